@@ -32,9 +32,14 @@ def sql_definitions() -> dict[str, str]:
     The statements are written for clarity rather than speed, and the tests hold the queries to them. Each
     is a file in its package's ``sql`` folder and builds on the relations in ``shared_relations.sql``.
     """
-    shared = files("lendscope").joinpath("shared_relations.sql").read_text("utf-8")
     return {
-        file.name.removesuffix(".sql"): f"{shared}\nSELECT * FROM (\n{file.read_text('utf-8')})"
+        file.name.removesuffix(".sql"): with_shared_relations(file.read_text("utf-8"))
         for module in _MODULES
         for file in sorted(files(module.__package__).joinpath("sql").iterdir(), key=lambda file: file.name)
     }
+
+
+def with_shared_relations(statement: str) -> str:
+    """Complete a DuckDB statement that uses the relations in ``shared_relations.sql``."""
+    shared = files("lendscope").joinpath("shared_relations.sql").read_text("utf-8")
+    return f"{shared}SELECT * FROM (\n{statement}\n)"

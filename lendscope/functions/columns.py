@@ -30,11 +30,6 @@ def number_array(numbers: Sequence[float]) -> Column:
     return F.from_json(F.lit(json.dumps(list(numbers))), "array<double>")
 
 
-def text_array(texts: Sequence[str]) -> Column:
-    """A constant array of strings that reaches the JVM in one call rather than one per element."""
-    return F.from_json(F.lit(json.dumps(list(texts))), "array<string>")
-
-
 def any_of(conditions: Iterable[Column]) -> Column:
     """True where at least one condition holds; false if there are no conditions."""
     return reduce(or_, conditions, F.lit(False))

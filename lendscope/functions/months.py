@@ -1,5 +1,7 @@
 """Calendar arithmetic on separate year and month numbers."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -44,12 +46,20 @@ def month_caption(
     return F.format_string(f"%s ({years.first}-%d)", name, F.least(last_year, F.lit(years.last)))
 
 
-def sum_by_calendar_month(value: str = "checkout_count") -> Column:
-    """Aggregate: an array with the sum of ``value`` for each ``checkout_month``, 0 for months without rows."""
-    sums = (f"sum(if(checkout_month = {month}, {value}, 0))" for month in CALENDAR_MONTHS)
+def sum_by_period(period: str, periods: Iterable[int], value: str = "checkout_count") -> Column:
+    """Aggregate: an array with the sum of ``value`` for each of the ``periods``, 0 where there is none.
+
+    Taking a bounded period out of the grouping key in this way leaves one row per title to shuffle.
+    """
+    sums = (f"sum(if({period} = {number}, coalesce({value}, 0), 0))" for number in periods)
     return F.expr(f"array({', '.join(sums)})")
 
 
+def sum_by_calendar_month(value: str = "checkout_count") -> Column:
+    """Aggregate: :func:`sum_by_period` for the twelve values of ``checkout_month``."""
+    return sum_by_period("checkout_month", CALENDAR_MONTHS, value)
+
+
 def sum_month_arrays(months: str) -> Column:
     """Aggregate: the month-by-month sum of arrays made by :func:`sum_by_calendar_month`."""
     sums = (f"sum(element_at({months}, {month}))" for month in CALENDAR_MONTHS)
@@ -77,3 +87,9 @@ def presence_flags(period: str, first: int, last: int) -> Column:
 def count_present(flags: ColumnOrName) -> Column:
     """The number of periods that :func:`presence_flags` marks."""
     return F.length(F.replace(flags, F.lit("0")))
+
+
+def present_offsets(flags: str) -> Column:
+    """The periods that :func:`presence_flags` marks, counted from 0. There must be at least one."""
+    marks = f"sequence(1, length(replace({flags}, '0')))"
+    return F.expr(f"transform({marks}, mark -> octet_length(substring_index({flags}, '1', mark)))")

@@ -36,7 +36,8 @@ def series_conditions(phrases: Mapping[str, str], formats: Sequence[str]) -> dic
 def without_accents(text: ColumnOrName) -> Column:
     """The text without accents, be they part of a letter or combining marks of their own."""
     unmarked = F.regexp_replace(text, r"\p{InCombiningDiacriticalMarks}", "")
-    return F.translate(unmarked, "".join(_BASE_LETTERS), "".join(_BASE_LETTERS.values()))
+    plain = F.translate(unmarked, "".join(_BASE_LETTERS), "".join(_BASE_LETTERS.values()))
+    return F.when(F.length(text) == F.octet_length(text), as_column(text)).otherwise(plain)
 
 
 def plain_text(text: ColumnOrName) -> Column:

@@ -6,21 +6,18 @@ from pyspark.sql import functions as F
 from lendscope.functions.counts import total_where
 from lendscope.jobs.support import DataCheckError
 from lendscope.operators.export_records import (
-    HEADER,
     LINE_KEY,
     QUARANTINE_COLUMNS,
-    RECORD,
     RECORD_COLUMNS,
-    REJECTED,
-    export_headers,
     has_outcome,
     judge_lines,
     with_record_columns,
 )
 from lendscope.operators.multiline import judge_multiline_records
-from lendscope.sources.exports import FILE_KEY, ExportPaths, read_export_lines
+from lendscope.sources.exports import FILE_KEY, ExportPaths, read_exports
 from lendscope.sources.scratch import materialize, scratch_scope
 from lendscope.sources.stored import StoredTable, store
+from lendscope.sources.tables import HEADER, LOADED_LINES, RECORD, REJECTED
 
 
 class ExportLoad:
@@ -31,7 +28,11 @@ class ExportLoad:
     """
 
     def __init__(self, spark: SparkSession, output_dir: str):
-        self.table = StoredTable(spark, f"{output_dir}/lines", partition_by=["outcome"])
+        self.table = StoredTable(spark, f"{output_dir}/{LOADED_LINES}", partition_by=["outcome"])
+
+    def exists(self) -> bool:
+        """Whether a load has finished in the folder."""
+        return self.table.exists()
 
     def records(self) -> DataFrame:
         """The typed checkout table, with each record's place in the exports."""
@@ -56,10 +57,9 @@ def load_exports(spark: SparkSession, exports: ExportPaths, output_dir: str, mul
     Exports may differ in their columns, column order and quoting, and later files need not repeat the
     header. With ``multiline``, quoted fields may run over several lines, which costs one shuffle.
     """
-    lines = read_export_lines(spark, exports)
     judge = judge_multiline_records if multiline else judge_lines
     load = ExportLoad(spark, output_dir)
-    load.table.overwrite(stored_lines(judge(lines, export_headers(lines))))
+    load.table.overwrite(stored_lines(judge(*read_exports(spark, exports))))
     return load
 
 
@@ -69,10 +69,10 @@ def quarantine_exports(spark: SparkSession, exports: ExportPaths, output_dir: st
 
     Fails unless each file's header, loadable and written quarantine lines add up to its length.
     """
-    lines = read_export_lines(spark, exports)
+    lines, headers = read_exports(spark, exports)
     # Sound lines collapse into a count per file, so one parse yields the tally and the rejected lines.
     rejected = F.when(has_outcome(REJECTED), F.struct("line_no", "reason", "field_count", "line_text"))
-    judged = judge_lines(lines, export_headers(lines))
+    judged = judge_lines(lines, headers)
     tally = materialize(judged.groupBy(*FILE_KEY, "outcome", rejected.alias("line")).count(), "line-tally")
     quarantine = store(tally.where(has_outcome(REJECTED)).select(*FILE_KEY, "line.*"), f"{output_dir}/quarantine")
 

@@ -11,11 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendscope.domain import HOLIDAY_FORMATS, HOLIDAY_PHRASES, REPORTING_YEARS, Years
+from lendscope.functions.columns import any_of
 from lendscope.functions.formats import display_label
 from lendscope.functions.months import is_calendar_month
 from lendscope.functions.ratios import scaled_ratio
+from lendscope.functions.titles import series_conditions
 from lendscope.jobs.support import store_all
-from lendscope.operators.export_records import export_headers, export_records, lines_mentioning
+from lendscope.operators.export_records import export_records, lines_mentioning
 from lendscope.operators.rows import with_count
 from lendscope.operators.totals import totals_by, with_pie_shares
 from lendscope.plans.format_mix import monthly_mix_sql
@@ -24,7 +26,7 @@ from lendscope.plans.overview import checkout_range, describe_schema, table_over
 from lendscope.plans.rankings import top_titles
 from lendscope.plans.seasonality import title_match_counts, title_seasonality
 from lendscope.plans.uncataloged import uncataloged_share
-from lendscope.sources.exports import ExportPaths, read_export_lines
+from lendscope.sources.exports import ExportPaths, read_exports
 from lendscope.sources.scratch import materialize, scratch_scope
 from lendscope.sources.tables import CORE_COLUMNS
 from lendscope.sources.views import register_view
@@ -37,7 +39,7 @@ def basic_profile_report(spark: SparkSession, exports: ExportPaths, output_dir:
     Writes one table per section, and ``columns`` with the loaded table's schema. Returns the written
     figures as ``section``, ``item`` and ``amount``.
     """
-    records = export_records(read_export_lines(spark, exports))
+    records = export_records(*read_exports(spark, exports))
     checkouts = materialize(with_count(records.select(*CORE_COLUMNS), strict), "profile-records")
     results = {
         "columns": describe_schema(records),
@@ -76,22 +78,23 @@ def holiday_seasonality_report(
     output_dir: str,
     phrases: Mapping[str, str] = HOLIDAY_PHRASES,
     formats: Sequence[str] = HOLIDAY_FORMATS,
+    strict: bool = False,
 ) -> DataFrame:
     """In which months each series of titles is borrowed.
 
     Writes ``monthly_totals`` and ``series_rows``, which also lists series without a match. All records
     stay available to SQL as ``library``, where ``SEASONALITY_STATEMENT`` gives the same totals.
     """
-    lines = read_export_lines(spark, exports)
-    headers = export_headers(lines)
-    register_view(export_records(lines, headers))
+    lines, headers = read_exports(spark, exports)
+    register_view(export_records(lines, headers), strict=strict)
 
     with scratch_scope():
         candidates = export_records(lines_mentioning(lines, phrases.values()), headers)
-        candidates = materialize(candidates.select(*CORE_COLUMNS), "holiday-records")
+        matches = candidates.where(any_of(series_conditions(phrases, formats).values()))
+        matches = materialize(with_count(matches.select(*CORE_COLUMNS), strict), "holiday-records")
         results = {
-            "monthly_totals": title_seasonality(candidates, phrases, formats),
-            "series_rows": title_match_counts(candidates, phrases, formats),
+            "monthly_totals": title_seasonality(matches, phrases, formats),
+            "series_rows": title_match_counts(matches, phrases, formats),
         }
         tables = store_all(results, output_dir)
     series_rows = tables["series_rows"].withColumnRenamed("num_rows", "series_rows")
@@ -106,7 +109,7 @@ def format_trends_report(
     Writes ``by_year``, ``by_month`` and ``years_found``, and returns the first two as one table of
     ``grain`` and ``period``. All records stay available to SQL as ``library``.
     """
-    records = export_records(read_export_lines(spark, exports))
+    records = export_records(*read_exports(spark, exports))
     with scratch_scope():
         monthly = materialize(monthly_mix_sql(records, years=years, strict=strict), "monthly-mix")
         month_share = F.when(is_calendar_month("period"), F.col("share_pct"))

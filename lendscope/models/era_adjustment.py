@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from lendscope.domain import REPORTING_YEARS, Years
 from lendscope.functions.columns import number_array
-from lendscope.functions.months import month_indexes
+from lendscope.functions.months import month_indexes, presence_flags, present_offsets
 from lendscope.operators.rows import dated_loans, titled
 from lendscope.operators.totals import totals_by
 from lendscope.sources.scratch import materialize
@@ -21,14 +21,14 @@ def era_adjusted_title_demand(checkouts: DataFrame, years: Years = REPORTING_YEA
     returns one number per month of the year range.
     """
     start, end = month_indexes(years)
-    cells = totals_by(dated_loans(titled(checkouts), years), "title", F.expr(f"int(month_index - {start}) AS month"))
+    rows = dated_loans(titled(checkouts), years).withColumn("month", F.col("month_index") - start)
+    month_totals = totals_by(rows, "month").collect()
     titles = materialize(
-        cells.groupBy("title")
-        .agg(F.expr("collect_list((month, total_checkouts)) AS cells"), F.expr("sum(total_checkouts) AS total"))
-        .selectExpr("title", "cells.month AS months", "cells", "total"),
+        rows.groupBy("title")
+        .agg(presence_flags("month", 0, end - start).alias("flags"), F.sum("checkout_count").alias("total"))
+        .select("title", present_offsets("flags").alias("months"), "total"),
         "title-months",
     )
-    month_totals = titles.select(F.inline("cells")).groupBy("month").sum("total_checkouts").collect()
 
     factors = [1.0] * (end - start + 1)
     for _ in range(iterations - 1):

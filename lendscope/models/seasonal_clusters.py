@@ -2,20 +2,18 @@
 
 from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lendscope.domain import CALENDAR_MONTHS, REPORTING_YEARS, Years
+from lendscope.domain import REPORTING_YEARS, Years
 from lendscope.functions.columns import number_array
 from lendscope.functions.months import peak_month, sum_month_arrays
 from lendscope.plans.seasonality import title_month_profiles
 from lendscope.sources.scratch import materialize
 
-_MONTHS = len(CALENDAR_MONTHS)
-
-_DISTANCES = f"""
-    transform(means, mean -> {" + ".join(f"pow(profile[{month}] - mean[{month}], 2)" for month in range(_MONTHS))})
-"""
+_Means = dict[int, list[float]]
 
 
 class SeasonalClusters(NamedTuple):
@@ -34,9 +32,9 @@ def seasonal_title_clusters(
 ) -> SeasonalClusters:
     """Group long-lived titles by the shares of their checkouts in each calendar month, with k-means.
 
-    The search starts from ``k`` runs of neighboring peak months rather than at random. So the result is
-    repeatable, and never worse than that obvious grouping. It ends when at most the share ``tolerance`` of
-    the titles has a nearer mean than that of its own cluster.
+    The search starts from ``k`` runs of neighboring peak months, which MLlib's KMeans cannot be told to do.
+    So the result is repeatable, and never worse than that obvious grouping. It ends when at most the share
+    ``tolerance`` of the titles has a nearer mean than that of its own cluster. An iteration is one scan.
     """
     profiles = materialize(
         title_month_profiles(checkouts, years).select(
@@ -46,43 +44,42 @@ def seasonal_title_clusters(
         ),
         "month-profiles",
     )
-    assigned = profiles.withColumn("cluster_id", F.expr(f"int((peak_month - 1) * {k} DIV {_MONTHS})"))
-    means, _ = _next_means(assigned.withColumn("nearest", F.col("cluster_id")), k)
-
-    for _ in range(max_iterations):
-        measured = _with_distances(assigned, means).withColumn("nearest", _nearest())
-        next_means, moving_share = _next_means(measured, k)
+    cluster = F.expr(f"int((peak_month - 1) * {k} DIV 12)")
+    means, _ = _regroup(profiles, cluster, cluster)
+    for _ in range(max_iterations if means else 0):
+        nearest = _nearest(means)
+        next_means, moving_share = _regroup(profiles, cluster, nearest)
         if moving_share <= tolerance:
             break
-        assigned = _with_distances(profiles, means).withColumn("cluster_id", _nearest())
-        means = next_means
+        cluster, means = nearest, next_means
 
-    titles = _with_distances(assigned, means)
+    mean = F.get(F.array(*(number_array(means.get(number, [])) for number in range(k))), "cluster_id")
+    titles = profiles.withColumn("cluster_id", cluster).withColumn("mean_profile", mean)
+    distance = "aggregate(zip_with(profile, mean_profile, (a, b) -> a - b), 0D, (sum, gap) -> sum + gap * gap)"
     return SeasonalClusters(
-        titles.selectExpr("title", "peak_month", "cluster_id", "distances[cluster_id] AS distance"),
-        titles.groupBy("cluster_id", F.expr("means[cluster_id] AS mean_profile")).agg(F.count("*").alias("num_titles")),
+        titles.selectExpr("title", "peak_month", "cluster_id", f"{distance} AS distance"),
+        titles.groupBy("cluster_id", "mean_profile").agg(F.count("*").alias("num_titles")),
     )
 
 
-def _with_distances(profiles: DataFrame, means: list[list[float] | None]) -> DataFrame:
-    """Add the squared ``distances`` to all means; null for an empty cluster."""
-    columns = (number_array(mean) if mean else F.lit(None).cast("array<double>") for mean in means)
-    return profiles.withColumn("means", F.array(*columns)).withColumn("distances", F.expr(_DISTANCES))
+def _nearest(means: _Means) -> Column:
+    numbers, centers = np.array(list(means), dtype=np.int32), np.array(list(means.values()))
 
+    @F.arrow_udf("int")
+    def nearest(profiles: pa.Array) -> pa.Array:
+        points = profiles.flatten().to_numpy().reshape(-1, 1, centers.shape[1])
+        return pa.array(numbers[np.square(points - centers).sum(axis=2).argmin(axis=1)])
 
-def _nearest() -> Column:
-    return F.expr("int(array_position(distances, array_min(distances)) - 1)")
+    return nearest("profile")
 
 
-def _next_means(measured: DataFrame, k: int) -> tuple[list[list[float] | None], float]:
-    """The mean profile of the titles ``nearest`` to each cluster, and the share of them not yet in it."""
-    groups = measured.groupBy("nearest").agg(
-        sum_month_arrays("profile").alias("sums"),
-        F.count("*").alias("size"),
-        F.expr("count_if(nearest != cluster_id)").alias("moving"),
+def _regroup(profiles: DataFrame, old: Column, new: Column) -> tuple[_Means, float]:
+    """The mean profile of each ``new`` cluster, and the share of titles whose ``old`` cluster is another."""
+    groups = (
+        profiles.withColumns({"old": old, "new": new})
+        .groupBy("new")
+        .agg(sum_month_arrays("profile").alias("sums"), F.expr("count(*) AS size"), F.expr("count_if(old != new) AS moving"))
+        .collect()
     )
-    means, moving, size = [None] * k, 0, 0
-    for group in groups.collect():
-        means[group.nearest] = [total / group.size for total in group.sums]
-        moving, size = moving + group.moving, size + group.size
-    return means, moving / max(size, 1)
+    means = {group.new: [total / group.size for total in group.sums] for group in sorted(groups)}
+    return means, sum(group.moving for group in groups) / max(1, sum(group.size for group in groups))

@@ -1,15 +1,20 @@
-"""Broad themes of the catalog, learned from titles and subject headings."""
+"""Broad themes of the catalog, learned from titles and subject headings.
+
+Catalog texts are a handful of words about one thing, so the model is a mixture with one theme per item
+rather than a blend of themes. It is fitted by classification EM: a naive Bayes model is trained on the
+present themes, and then assigns all items anew, also those without headings. Catalogers put the main subject
+first, so the themes start from the words that most often lead an item, and a rerun finds the same ones.
+"""
 
 from typing import NamedTuple
 
-from pyspark.ml.clustering import LDA
+import numpy as np
+from pyspark.ml.classification import NaiveBayes, NaiveBayesModel
 from pyspark.ml.feature import CountVectorizerModel, StopWordsRemover
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendscope.domain import REPORTING_YEARS, Years
-from lendscope.functions.columns import text_array
 from lendscope.functions.formats import material_group
 from lendscope.functions.titles import is_placeholder, work_name
 from lendscope.operators.rows import dated_loans
@@ -17,75 +22,92 @@ from lendscope.operators.totals import totals_by
 from lendscope.session import shuffle_partitions
 from lendscope.sources.scratch import materialize
 
-# The model knows at most this many words. A word must describe a few items, but not a large part of all.
+# The model knows at most this many words. A word must describe a few items, but not most of them.
 VOCABULARY_SIZE = 10_000
 MIN_WORD_ITEMS = 3
-MAX_WORD_SHARE = 0.3
+MAX_WORD_SHARE = 0.5
 
 WORDS_PER_THEME = 5
 NO_THEME = "(no theme)"
 
+_CELL = ["checkout_year", "material_group"]
+
 
 class Topics(NamedTuple):
-    """``themes`` describes each theme by its leading words; ``shares`` traces it by year and format group."""
+    """``items`` gives the theme of each title with its headings; ``shares`` traces the themes over time."""
 
-    themes: DataFrame
+    items: DataFrame
     shares: DataFrame
 
 
-def subject_topics(
-    checkouts: DataFrame, years: Years = REPORTING_YEARS, k: int = 12, iterations: int = 20, seed: int = 1
-) -> Topics:
-    """Learn ``k`` themes with latent Dirichlet allocation, and divide each year's and format's checkouts among them.
+def subject_topics(checkouts: DataFrame, years: Years = REPORTING_YEARS, k: int = 16, iterations: int = 3) -> Topics:
+    """Learn up to ``k`` themes, and give each one's share of the checkouts of every year and format group.
 
-    A document is a distinct title with its headings, so a best seller weighs no more in learning than any
-    other item. An item's checkouts go to its leading theme. Items without a known word are reported under a
-    null ``topic_id``, so the shares of a year and format group add up to 1.
+    An item is a distinct title with its headings, so a best seller weighs no more in learning than any
+    other. A theme is named by its most telling words. Items without a known word have a null ``topic_id``,
+    so the shares of a year and format group add up to 1.
     """
-    spark = checkouts.sparkSession
     # An item has at most one cell per year of the range and format group.
     items = materialize(
         totals_by(dated_loans(checkouts, years), "title", "subjects", "checkout_year", material_group())
-        .repartition(shuffle_partitions(spark), "title", "subjects")
+        .repartition(shuffle_partitions(checkouts.sparkSession), "title", "subjects")
         .groupBy("title", "subjects")
-        .agg(F.expr("collect_list((checkout_year, material_group, total_checkouts)) AS cells"))
-        .select(_words().alias("words"), "cells"),
+        .agg(F.collect_list(F.struct(*_CELL, "total_checkouts")).alias("cells"))
+        .withColumn("words", _words()),
         "catalog-words",
     )
+    themed = _with_themes(items, k, iterations)
+    totals = totals_by(themed.select("topic_id", "theme", F.inline("cells")), "topic_id", "theme", *_CELL, value="total_checkouts")
+    share = F.col("total_checkouts") / F.sum("total_checkouts").over(Window.partitionBy(*_CELL))
+    return Topics(themed.select("title", "subjects", "topic_id", "theme"), totals.withColumn("share", share))
+
+
+def _with_themes(items: DataFrame, k: int, iterations: int) -> DataFrame:
     vocabulary = _vocabulary(items)
-    if vocabulary:
-        vectors = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features").transform(items)
-        model = LDA(k=k, maxIter=iterations, seed=seed, subsamplingRate=0.25, learningOffset=1.0).fit(vectors)
-        items = model.transform(vectors).withColumn("weights", vector_to_array("topicDistribution"))
-        topic_id = F.expr("if(array_max(weights) > 0, int(array_position(weights, array_max(weights)) - 1), NULL)")
-        words = F.transform("termIndices", lambda index: text_array(vocabulary)[index])
-        themes = model.describeTopics(WORDS_PER_THEME).select(
-            F.col("topic").alias("topic_id"), F.array_join(words, ", ").alias("theme")
-        )
-    else:
-        topic_id, themes = F.lit(None).cast("int"), spark.createDataFrame([], "topic_id int, theme string")
-
-    cell = ["checkout_year", "material_group"]
-    totals = totals_by(items.select(topic_id.alias("topic_id"), F.inline("cells")), "topic_id", *cell, value="total_checkouts")
-    shares = totals.join(F.broadcast(themes), "topic_id", "left").select(
-        "topic_id",
-        F.coalesce("theme", F.lit(NO_THEME)).alias("theme"),
-        *cell,
-        "total_checkouts",
-        (F.col("total_checkouts") / F.sum("total_checkouts").over(Window.partitionBy(*cell))).alias("share"),
+    seeds = [word for word in sorted(vocabulary, key=vocabulary.get, reverse=True)[:k] if vocabulary[word]]
+    if not seeds:
+        return items.withColumns({"topic_id": F.lit(None).cast("int"), "theme": F.lit(NO_THEME)})
+
+    encoder = CountVectorizerModel.from_vocabulary(list(vocabulary), "words", "features")
+    vectors = encoder.transform(items)
+    has_known_word = F.size(F.unwrap_udt("features")["values"]) > 0
+    first_theme = F.array_position(F.lit(seeds), F.get("words", 0)) - 1
+
+    learner = NaiveBayes(smoothing=0.1, rawPredictionCol="", probabilityCol="")
+    model = learner.fit(vectors.withColumn("label", first_theme).where("label >= 0"))
+    for _ in range(iterations):
+        model = learner.fit(model.transform(vectors.where(has_known_word)).withColumnRenamed("prediction", "label"))
+
+    names = F.lit(_theme_names(model, list(vocabulary)))
+    return (
+        model.transform(vectors)
+        .withColumn("topic_id", F.when(has_known_word, F.col("prediction").cast("int")))
+        .withColumn("theme", F.coalesce(F.get(names, "topic_id"), F.lit(NO_THEME)))
     )
-    return Topics(themes, shares)
 
 
 def _words() -> Column:
-    """The words of an item's headings and work name. Placeholder titles and stop words say nothing."""
+    """The words of an item's headings, then those of its work name. A placeholder title says nothing."""
     text = F.concat_ws(" ", F.lower("subjects"), F.when(~is_placeholder(), work_name()))
-    stop_words = text_array(StopWordsRemover.loadDefaultStopWords("english"))
-    return F.filter(F.regexp_extract_all(text, F.lit(r"\p{L}{2,}"), 0), lambda word: ~F.array_contains(stop_words, word))
+    return F.regexp_extract_all(text, F.lit(r"\p{L}{2,}"), 0)
+
+
+def _vocabulary(items: DataFrame) -> dict[str, int]:
+    """The words that can tell themes apart, commonest first, each with the number of items that it leads."""
+    stop_words = set(StopWordsRemover.loadDefaultStopWords("english"))
+    words = (
+        items.select(F.posexplode(F.array_distinct("words")).alias("place", "word"))
+        .groupBy("word")
+        .agg(F.expr("count(*) AS described"), F.expr("count_if(place = 0) AS led"))
+        .where(F.col("described").between(MIN_WORD_ITEMS, MAX_WORD_SHARE * items.count()))
+        .orderBy(F.desc("described"), "word")
+        .limit(VOCABULARY_SIZE)
+    )
+    return {row.word: row.led for row in words.collect() if row.word not in stop_words}
 
 
-def _vocabulary(items: DataFrame) -> list[str]:
-    """The commonest of the words that are neither too rare nor too common to tell themes apart."""
-    frequencies = items.select(F.explode(F.array_distinct("words")).alias("word")).groupBy("word").count()
-    telling = frequencies.where(F.col("count").between(MIN_WORD_ITEMS, MAX_WORD_SHARE * items.count()))
-    return [row.word for row in telling.orderBy(F.desc("count"), "word").limit(VOCABULARY_SIZE).collect()]
+def _theme_names(model: NaiveBayesModel, vocabulary: list[str]) -> list[str]:
+    """For each theme, the words that are both frequent in it and rare outside it."""
+    weights = np.exp(model.theta.toArray() + model.pi.toArray()[:, None])
+    ranked = np.argsort(-(weights**2) / weights.sum(axis=0), axis=1, kind="stable")
+    return [", ".join(vocabulary[word] for word in words[:WORDS_PER_THEME]) for words in ranked]

@@ -10,32 +10,13 @@ from lendscope.functions.counts import parse_count, parse_int
 from lendscope.functions.csv_fields import csv_tokens, field_count, field_text_sql, field_value_sql
 from lendscope.operators.joins import join_lookup
 from lendscope.sources.exports import FILE_KEY
-from lendscope.sources.tables import CSV_NAMES, INTEGER_COLUMNS
-
-# The three outcomes of a line.
-HEADER, RECORD, REJECTED = "header", "record", "rejected"
+from lendscope.sources.tables import CSV_NAMES, HEADER, INTEGER_COLUMNS, RECORD, REJECTED
 
 LINE_KEY = (*FILE_KEY, "line_no")
 RECORD_COLUMNS = (*CSV_NAMES, "checkout_count", "extra_columns")
 QUARANTINE_COLUMNS = (*LINE_KEY, "reason", "field_count", "line_text")
 
 
-def export_headers(lines: DataFrame) -> DataFrame:
-    """Each export's ``header_text``, which is its first line by file name and line number.
-
-    A pass without the text finds the highest number with which any file begins, normally 1. That bound
-    reaches the Parquet scan, which then skips nearly all of the text.
-    """
-    file_starts = lines.groupBy(*FILE_KEY).agg(F.min("line_no").alias("line_no"))
-    latest_start = file_starts.agg(F.max("line_no")).first()[0] or 0
-    return (
-        lines.where(F.col("line_no") <= latest_start)
-        .groupBy("export_id")
-        .agg(F.min(F.struct("file_name", "line_no", "line_text")).alias("first"))
-        .selectExpr("export_id", "first.line_text AS header_text")
-    )
-
-
 def judge_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
     """Add each line's ``outcome``, its ``field_count``, and the ``reason`` if it is rejected.
 
@@ -82,9 +63,9 @@ def with_record_columns(judged: DataFrame) -> DataFrame:
     )
 
 
-def export_records(lines: DataFrame, headers: DataFrame | None = None) -> DataFrame:
-    """The loadable lines as a checkout table. Pass ``headers`` if ``lines`` is only a part of the exports."""
-    judged = judge_lines(lines, export_headers(lines) if headers is None else headers)
+def export_records(lines: DataFrame, headers: DataFrame) -> DataFrame:
+    """The loadable lines as a checkout table."""
+    judged = judge_lines(lines, headers)
     return with_record_columns(judged.where(has_outcome(RECORD))).select(*LINE_KEY, *RECORD_COLUMNS)
 
 

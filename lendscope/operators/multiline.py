@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 
 from lendscope.functions.columns import evaluated_once
 from lendscope.functions.csv_fields import csv_tokens, field_count
-from lendscope.operators.export_records import REJECTED, judge_lines
+from lendscope.operators.export_records import judge_lines
 from lendscope.operators.joins import join_lookup
 from lendscope.operators.ordered import scan_blocks
 from lendscope.sources.exports import FILE_KEY
 from lendscope.sources.scratch import materialize
+from lendscope.sources.tables import REJECTED
 
 LINES_PER_BLOCK = 50_000
 

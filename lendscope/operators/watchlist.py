@@ -5,10 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lendscope.functions.titles import character_grams
 from lendscope.operators.joins import join_lookup
 
-_ANCHOR_LENGTH = 4
+# A phrase is anchored on this many of its bytes, or on a single one if it is shorter.
+_ANCHOR_BYTES = 4
 
 _RULE_APPLIES = """
     CASE match_kind
@@ -23,22 +23,29 @@ _RULE_APPLIES = """
 def match_series(items: DataFrame, watchlist: DataFrame, item_key: Sequence[str]) -> DataFrame:
     """Each item once for every series that has a rule for its ``title`` and ``material_type``.
 
-    A title that holds a phrase holds every piece of it. So each rule is filed under one short piece, its
-    anchor, titles are joined to rules on their own pieces, and only those rules are tested in full.
+    A title that holds a phrase holds every piece of it. So each rule is filed under the hash of one short
+    piece, its anchor, titles are joined to rules on the hashes of all their pieces, and only those rules
+    are tested in full. Pieces are cut from the UTF-8 bytes, where finding a position takes no counting.
+
     Items must be unique in ``item_key``. Sum up rows beforehand, so that a popular title is matched once.
     """
-    pieces = F.concat(character_grams("title", _ANCHOR_LENGTH), character_grams("title", 1))
-    candidates = join_lookup(
-        items.withColumn("anchor", F.explode(pieces)), _anchored_rules(watchlist), ["anchor"], spread_by=item_key
+    pieces = (
+        items.withColumn("bytes", F.col("title").cast("binary"))
+        .withColumn("width", F.expr(f"explode(array(1, {_ANCHOR_BYTES}))"))
+        .withColumn("start", F.expr("explode(sequence(1, length(bytes)))"))
+        .withColumn("anchor", F.expr("xxhash64(substring(bytes, start, width))"))
     )
+    candidates = join_lookup(pieces, _anchored_rules(watchlist), ["anchor"], spread_by=item_key)
     return candidates.where(_RULE_APPLIES).select(*items.columns, "series_name").distinct()
 
 
 def _anchored_rules(watchlist: DataFrame) -> DataFrame:
-    """The rules with a phrase. Choosing anchors by hash keeps phrases that begin alike apart."""
-    pieces = character_grams("phrase", _ANCHOR_LENGTH)
-    lowest = F.array_min(F.transform(pieces, lambda piece: F.struct(F.xxhash64(piece), piece.alias("piece"))))
-    anchor = F.coalesce(lowest["piece"], F.substring("phrase", 1, 1))
-    return watchlist.where("phrase != ''").select(
-        anchor.alias("anchor"), "series_name", "match_kind", "phrase", "formats"
+    """The rules with a phrase. Taking the piece with the lowest hash keeps phrases that begin alike apart."""
+    return (
+        watchlist.where("phrase != ''")
+        .withColumn("bytes", F.col("phrase").cast("binary"))
+        .withColumn("width", F.expr(f"if(length(bytes) < {_ANCHOR_BYTES}, 1, {_ANCHOR_BYTES})"))
+        .withColumn("starts", F.expr("sequence(1, length(bytes) - width + 1)"))
+        .withColumn("anchor", F.expr("array_min(transform(starts, start -> xxhash64(substring(bytes, start, width))))"))
+        .select("anchor", "series_name", "match_kind", "phrase", "formats")
     )

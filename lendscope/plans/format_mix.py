@@ -17,7 +17,7 @@ from lendscope.sources.views import run_sql
 MONTHLY_MIX_STATEMENT = """
     SELECT checkout_year,
            checkout_month,
-           if(array_contains(:keep, material_type), material_type, :tail) AS material_group,
+           if(material_type IN (:keep), material_type, :tail) AS material_group,
            sum(checkout_count) AS total_checkouts
     FROM library
     WHERE checkout_year BETWEEN :first_year AND :last_year

@@ -50,11 +50,12 @@ def edition_clusters(checkouts: DataFrame) -> DataFrame:
 
     A cluster is named after its smallest title. All-zero numbers are fillers and tie nothing.
     """
-    editions = materialize(totals_by(with_count(titled(checkouts)), "title", "isbn"), "editions")
-    numbers = editions.withColumn("node", node_id("title")).select("node", F.explode(list_entries("isbn")).alias("key"))
+    editions = totals_by(with_count(titled(checkouts)), "title", "isbn")
+    editions = materialize(editions.withColumn("node", node_id("title")), "editions")
+    numbers = editions.select("node", F.explode(list_entries("isbn")).alias("key"))
     edges = edges_by_shared_key(numbers.where("replace(key, '0') != ''"))
 
-    titles = totals_by(editions, "title", value="total_checkouts").withColumn("node", node_id("title"))
+    titles = totals_by(editions, "node", "title", value="total_checkouts")
     members = materialize(with_component(titles, edges), "cluster-members")
     clusters = members.groupBy("component").agg(
         F.min("title").alias("cluster_title"),
@@ -132,14 +133,17 @@ def _slip_keys(editions: DataFrame) -> DataFrame:
     Two names that differ by a dropped, added, replaced or swapped letter become equal when at most one
     letter is deleted from each, so matching on those variants needs no comparison of pairs.
     """
-    variants = editions.selectExpr(
-        "node",
-        "author",
-        r"regexp_extract_all(name, '\\p{N}+', 0) AS numbers",
-        f"if(length(name) < {MIN_SLIP_LENGTH}, array(name), array_union(array(name),"
-        " transform(sequence(1, length(name)), at -> overlay(name PLACING '' FROM at FOR 1)))) AS variants",
-    ).selectExpr("node", "author", "numbers", "explode(variants) AS variant")
-    variants = variants.withColumn("hash", F.xxhash64("numbers", "variant"))
+    deletions = "transform(sequence(1, length(name)), at -> overlay(name PLACING '' FROM at FOR 1))"
+    variants = (
+        editions.withColumn("numbers", F.regexp_replace("name", r"\P{N}+", " "))
+        .selectExpr(
+            "node",
+            "author",
+            "trim(numbers) AS numbers",
+            f"explode(array_union(array(name), if(length(name) < {MIN_SLIP_LENGTH}, array(), {deletions}))) AS variant",
+        )
+        .withColumn("hash", F.xxhash64("numbers", "variant"))
+    )
 
     # Nearly all variants belong to one edition. They are weeded out by hash, before any text is shuffled.
     claim = F.when(F.col("author") != "", F.xxhash64("author"))
@@ -148,6 +152,6 @@ def _slip_keys(editions: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("editions"), (F.min(claim) != F.max(claim)).alias("is_contested"))
         .where("editions > 1")
     )
-    return join_lookup(variants, materialize(common, "common-variants"), ["hash"], spread_by=["node"]).selectExpr(
-        "node", "concat_ws('/', variant, numbers, if(is_contested, author, '')) AS key"
-    )
+    shared = join_lookup(variants, materialize(common, "common-variants"), ["hash"], spread_by=["node"])
+    keys = shared.selectExpr("node", "concat_ws('/', variant, numbers, if(is_contested, author, '')) AS key")
+    return materialize(keys, "slip-keys")

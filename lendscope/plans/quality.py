@@ -8,8 +8,9 @@ from lendscope.functions.columns import evaluated_once
 from lendscope.functions.counts import count_fault
 from lendscope.functions.csv_fields import field_value_sql
 from lendscope.functions.months import is_calendar_month, month_index, month_start
-from lendscope.operators.export_records import RECORD, REJECTED, export_headers, has_outcome, judge_lines
+from lendscope.operators.export_records import has_outcome, judge_lines
 from lendscope.operators.rows import in_years, with_count
+from lendscope.sources.tables import RECORD, REJECTED
 
 # The faults of a row, in the order in which they are listed.
 ROW_FAULTS = ("format", "year", "month", "count", "title")
@@ -28,14 +29,14 @@ _TYPE_NEEDED = r"""
 """
 
 
-def schema_columns(lines: DataFrame) -> DataFrame:
+def schema_columns(lines: DataFrame, headers: DataFrame) -> DataFrame:
     """Each export's columns with the narrowest type that all their values allow, and their missing values.
 
     A changed layout or a spoiled column thus shows before loading. One thousands comma makes a ``string``.
     """
     # Header lines stay in, so that an export without records still lists its columns.
     fields = (
-        judge_lines(lines, export_headers(lines))
+        judge_lines(lines, headers)
         .where(~has_outcome(REJECTED))
         .select("export_id", "tokens", has_outcome(RECORD).alias("is_record"), F.posexplode("column_names"))
         .withColumn("value", F.expr(f"if(is_record, {field_value_sql('tokens[pos]')}, NULL)"))
@@ -109,8 +110,15 @@ def column_profile(df: DataFrame) -> DataFrame:
 
 
 def repeated_key_audit(checkouts: DataFrame) -> DataFrame:
-    """Titles reported more than once for a format and month, and the checkouts that exact copies add."""
-    variants = with_count(checkouts.groupBy(*checkouts.columns).agg(F.count("*").alias("copies")))
+    """Titles reported more than once for a format and month, and the checkouts that exact copies add.
+
+    The descriptive columns only need to be told apart within a key, so they are shuffled as a 128-bit digest.
+    """
+    details = [checkouts[column] for column in checkouts.columns if column not in (*CHECKOUT_KEY, "checkouts")]
+    # The hash passes over nulls, so their places are hashed as well.
+    hashed = [*details, *map(F.isnull, details)]
+    digest = (F.xxhash64(F.lit(half), *hashed).alias(f"digest_{half}") for half in range(2))
+    variants = with_count(checkouts.groupBy(*CHECKOUT_KEY, "checkouts", *digest).agg(F.count("*").alias("copies")))
     return (
         variants.groupBy(*CHECKOUT_KEY)
         .agg(

@@ -18,7 +18,8 @@ from lendscope.plans import (
     watchlist,
     works,
 )
-from lendscope.sources.tables import read_checkouts, read_table
+from lendscope.sources.exports import read_exports
+from lendscope.sources.tables import read_checkouts, read_table, table_path
 
 
 def row_count(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,7 +54,7 @@ def years_covered(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def schema_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each export's columns with the types that their values allow."""
-    return quality.schema_columns(read_table(spark, data_dir, "export_lines"))
+    return quality.schema_columns(*read_exports(spark, table_path(data_dir, "export_lines")))
 
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,11 +15,8 @@ from lendscope.sources.views import run_sql
 
 SEASONALITY_STATEMENT = """
     SELECT series_name, checkout_month, sum(checkout_count) AS total_checkouts
-    FROM (
-        SELECT checkout_month, checkout_count, explode(map_keys(found)) AS series_name
-        FROM (SELECT *, map_filter(:phrases, (series, phrase) -> contains(title, phrase)) AS found FROM library)
-        WHERE array_contains(:formats, material_type) AND size(found) > 0
-    )
+    FROM library LATERAL VIEW explode(:phrases) AS series_name, phrase
+    WHERE material_type IN (:formats) AND contains(title, phrase)
     GROUP BY series_name, checkout_month
     ORDER BY series_name, checkout_month
 """

@@ -7,10 +7,12 @@ or in the listed ones. A row counts once per series, however many of that series
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lendscope.domain import REPORTING_YEARS, Years
+from lendscope.domain import CALENDAR_MONTHS, REPORTING_YEARS, Years
+from lendscope.functions.columns import evaluated_once
+from lendscope.functions.counts import parse_count
 from lendscope.functions.formats import material_group
-from lendscope.functions.months import is_calendar_month
-from lendscope.operators.rows import dated_loans, titled, with_count
+from lendscope.functions.months import is_calendar_month, sum_by_calendar_month, sum_by_period, sum_month_arrays
+from lendscope.operators.rows import dated_loans, titled
 from lendscope.operators.totals import totals_by
 from lendscope.operators.watchlist import match_series
 
@@ -19,39 +21,44 @@ _ITEM = ("title", "material_type")
 
 def watchlist_seasonality(checkouts: DataFrame, watchlist: DataFrame) -> DataFrame:
     """Rows, different titles and checkouts of every series in every calendar month, zeros included."""
-    rows = with_count(titled(checkouts).where(is_calendar_month()))
-    nothing = watchlist.selectExpr(
-        "series_name", "explode(sequence(1, 12)) AS checkout_month", "0L AS num_rows", "0L AS total_checkouts"
+    items = (
+        titled(checkouts)
+        .where(is_calendar_month())
+        .withColumn("checkout_count", evaluated_once(parse_count()))
+        .groupBy(*_ITEM)
+        .agg(sum_by_calendar_month("1").alias("rows"), sum_by_calendar_month().alias("totals"))
     )
+    zeros = "array_repeat(0L, 12)"
+    has_rows = ", ".join(f"int(element_at(rows, {month}) > 0)" for month in CALENDAR_MONTHS)
     return (
-        _matched_periods(rows, watchlist, "checkout_month")
-        .unionByName(nothing, allowMissingColumns=True)
-        .groupBy("series_name", "checkout_month")
-        .agg(
-            F.sum("num_rows").alias("num_rows"),
-            F.count_distinct("title").alias("distinct_titles"),
-            F.sum("total_checkouts").alias("total_checkouts"),
+        match_series(items, watchlist, _ITEM)
+        .select("series_name", "title", "rows", "totals")
+        .union(watchlist.selectExpr("series_name", "NULL", zeros, zeros))
+        .groupBy("series_name", "title")
+        .agg(sum_month_arrays("rows").alias("rows"), sum_month_arrays("totals").alias("totals"))
+        .withColumn("titles", F.expr(f"array({has_rows})"))
+        .groupBy("series_name")
+        .agg(*(sum_month_arrays(figure).alias(figure) for figure in ("rows", "titles", "totals")))
+        .withColumn("checkout_month", F.expr("explode(sequence(1, 12))"))
+        .selectExpr(
+            "series_name",
+            "checkout_month",
+            "element_at(rows, checkout_month) AS num_rows",
+            "element_at(titles, checkout_month) AS distinct_titles",
+            "element_at(totals, checkout_month) AS total_checkouts",
         )
     )
 
 
 def watchlist_format_trends(checkouts: DataFrame, watchlist: DataFrame, years: Years = REPORTING_YEARS) -> DataFrame:
     """How each series' checkouts divide among the format groups, year by year."""
-    matched = _matched_periods(dated_loans(titled(checkouts), years), watchlist, "checkout_year")
+    by_year = sum_by_period("checkout_year", range(years.first, years.last + 1))
+    items = dated_loans(titled(checkouts), years).groupBy(*_ITEM).agg(by_year.alias("by_year"))
+    matched = (
+        match_series(items, watchlist, _ITEM)
+        .select("series_name", material_group(), F.posexplode("by_year").alias("offset", "checkout_count"))
+        .where("checkout_count > 0")
+    )
+    totals = totals_by(matched, "series_name", (F.col("offset") + years.first).alias("checkout_year"), "material_group")
     series_total = F.sum("total_checkouts").over(Window.partitionBy("series_name", "checkout_year"))
-    totals = totals_by(matched, "series_name", "checkout_year", material_group(), value="total_checkouts")
     return totals.withColumn("share", F.col("total_checkouts") / series_total)
-
-
-def _matched_periods(rows: DataFrame, watchlist: DataFrame, period: str) -> DataFrame:
-    """Rows and total per series, title, format and period.
-
-    A title and format is matched once and carries its periods along: 12 months, or the years of the range.
-    """
-    items = (
-        rows.groupBy(*_ITEM, period)
-        .agg(F.count("*").alias("num_rows"), F.sum("checkout_count").alias("total_checkouts"))
-        .groupBy(*_ITEM)
-        .agg(F.collect_list(F.struct(period, "num_rows", "total_checkouts")).alias("periods"))
-    )
-    return match_series(items, watchlist, _ITEM).select("series_name", *_ITEM, F.inline("periods"))

@@ -16,6 +16,8 @@ RFC_4180 = {
     "encoding": "UTF-8",
     "quote": '"',
     "escape": '"',
+    # Left unset this is NUL, which the reader would then drop from fields that also hold a quote.
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }

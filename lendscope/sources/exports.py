@@ -6,13 +6,14 @@ number as its id; any other gets a hash of its path.
 """
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lendscope.operators.joins import join_lookup
 from lendscope.sources.scratch import materialize
-from lendscope.sources.tables import SCHEMAS
+from lendscope.sources.tables import SCHEMAS, across_all_cores
 
 ExportPaths = str | Sequence[str]
 
@@ -22,18 +23,43 @@ _PART_ENDING = r"_[a-z]{2}(\.[A-Za-z0-9.]+)?\z"
 _NUMBERED_EXPORT = r"/export_([0-9]{1,18})(\.[A-Za-z0-9.]+)?\z"
 
 
-def read_export_lines(spark: SparkSession, paths: ExportPaths) -> DataFrame:
-    """The lines of export files, given as files, folders or glob patterns.
+class Exports(NamedTuple):
+    """The ``lines`` of some exports, and each export's ``header_text`` in ``headers``."""
+
+    lines: DataFrame
+    headers: DataFrame
+
+
+def read_exports(spark: SparkSession, paths: ExportPaths) -> Exports:
+    """Export files, given as files, folders or glob patterns.
 
     Paths ending in ``.parquet`` are archives that already hold exports as a table of lines.
     """
     paths = [paths] if isinstance(paths, str) else list(paths)
     archives = [path for path in paths if path.rstrip("/").endswith(".parquet")]
-    if not paths or archives and archives != paths:
+    if not paths or (archives and archives != paths):
         raise ValueError("Give either CSV files or Parquet archives of lines.")
     if archives:
-        return spark.read.schema(SCHEMAS["export_lines"]).parquet(*archives)
-    return number_lines(_with_origin(spark.read.text(paths, lineSep="\n")))
+        lines = spark.read.schema(SCHEMAS["export_lines"]).parquet(*archives)
+        return Exports(across_all_cores(lines), export_headers(lines))
+    lines = number_lines(_with_origin(spark.read.text(paths, lineSep="\n")))
+    return Exports(lines, export_headers(lines))
+
+
+def export_headers(lines: DataFrame) -> DataFrame:
+    """Each export's ``header_text``, which is its first line by file name and line number.
+
+    A pass without the text finds the highest number with which any file begins, normally 1. That bound
+    reaches the Parquet scan, which then skips nearly all of the text.
+    """
+    file_starts = lines.groupBy(*FILE_KEY).agg(F.min("line_no").alias("line_no"))
+    latest_start = file_starts.agg(F.max("line_no")).first()[0] or 0
+    return (
+        lines.where(F.col("line_no") <= latest_start)
+        .groupBy("export_id")
+        .agg(F.min(F.struct("file_name", "line_no", "line_text")).alias("first"))
+        .selectExpr("export_id", "first.line_text AS header_text")
+    )
 
 
 def stream_export_files(spark: SparkSession, landing_dir: str, files_per_batch: int | None = None) -> DataFrame:

@@ -19,8 +19,8 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{_checkpoint_dir(spark).rstrip('/')}/lendscope-{application}/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(df: DataFrame, purpose: str) -> DataFrame:
-    """Compute ``df`` once into a shared Parquet table, and return that table.
+def materialize(df: DataFrame, purpose: str, reader: SparkSession | None = None) -> DataFrame:
+    """Compute ``df`` once into a shared Parquet table, and return that table, in another session if given.
 
     This cuts the lineage in a way that outlives any executor. Later steps read only the columns they
     need, and Spark knows the table's real size when it plans their joins.
@@ -32,7 +32,7 @@ def materialize(df: DataFrame, purpose: str) -> DataFrame:
     if cleanup := _cleanup.get():
         parent, name = path.rsplit("/", 1)
         cleanup.callback(SharedFolder(spark, parent).remove, name)
-    return spark.read.schema(df.schema).parquet(path)
+    return (reader or spark).read.schema(df.schema).parquet(path)
 
 
 @contextmanager

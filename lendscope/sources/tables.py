@@ -4,6 +4,9 @@ Their schemas are stated here, so reading one starts no inference job.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from lendscope.sources.stored import StoredTable
 
 # The columns of the checkout table and the names that head them in CSV files.
 CSV_NAMES = {
@@ -23,6 +26,10 @@ CSV_NAMES = {
 INTEGER_COLUMNS = ("checkout_year", "checkout_month")
 CORE_COLUMNS = ("material_type", "checkout_year", "checkout_month", "checkouts", "title")
 
+# The table in which an export load keeps its lines, and the three outcomes of a line.
+LOADED_LINES = "lines"
+HEADER, RECORD, REJECTED = "header", "record", "rejected"
+
 _CORE = "material_type string, checkout_year int, checkout_month int, checkouts string, title string"
 
 SCHEMAS = {
@@ -49,10 +56,25 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_checkouts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The checkout table: a count of checkouts per title, format and month, without a key."""
+    """The checkout table: a count of checkouts per title, format and month, without a key.
+
+    The output folder of an export load serves as a data folder too, with its records as this table.
+    """
+    loaded = StoredTable(spark, f"{data_dir}/{LOADED_LINES}")
+    if loaded.exists():
+        return loaded.read().where(F.col("outcome") == RECORD).select(*CSV_NAMES)
     return read_table(spark, data_dir, "title_checkouts")
 
 
+def across_all_cores(scan: DataFrame) -> DataFrame:
+    """Spread a file scan that has too few splits to occupy the cluster, ahead of costly work on each row.
+
+    A scan with enough splits, as any large one has, is returned as it is and not shuffled.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """A table as a stream that delivers its present files and then those that are added to it."""
     reader = spark.readStream.schema(SCHEMAS[name])

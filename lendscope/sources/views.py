@@ -1,5 +1,6 @@
 """The checkout table under a SQL name."""
 
+import re
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
@@ -35,9 +36,15 @@ def run_sql(
 ) -> DataFrame:
     """Register the rows and answer a statement with ``:named`` parameters.
 
-    Parameters are bound as values, so quotes, ``%`` and ``_`` in them are plain text. A list becomes a
-    SQL array and a dict a SQL map.
+    Parameters are bound as values, so quotes, ``%`` and ``_`` in them are plain text. A dict becomes a SQL
+    map. A list becomes a SQL array, or in ``IN (:name)`` one value per item, which the scan can filter on.
     """
     register_view(checkouts, name, strict)
-    values = {parameter: literal(value) for parameter, value in (parameters or {}).items()}
-    return checkouts.sparkSession.sql(statement, args=values)
+    values = dict(parameters or {})
+    for parameter, value in list(values.items()):
+        if isinstance(value, list | tuple):
+            items = {f"{parameter}_item_{at}": item for at, item in enumerate(value)}
+            markers = ", ".join(f":{item}" for item in items)
+            statement = re.sub(rf"(?i)\bIN\s*\(\s*:{parameter}\s*\)", f"IN ({markers})", statement)
+            values.update(items)
+    return checkouts.sparkSession.sql(statement, args={key: literal(value) for key, value in values.items()})

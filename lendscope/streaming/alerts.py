@@ -14,7 +14,6 @@ from lendscope.operators.ranking import top_k_per_group
 from lendscope.operators.rows import monthly_loans, titled
 from lendscope.operators.totals import totals_by
 from lendscope.operators.watchlist import match_series
-from lendscope.sources.scratch import materialize
 from lendscope.sources.stored import StoredTable, read_stored
 from lendscope.streaming.feed import unique_messages
 from lendscope.streaming.runner import start_batches
@@ -39,7 +38,7 @@ def start_watchlist_alerts(
         if table.tag() == batch_id:
             return
         matches = match_series(batch, watchlist, ["message_id"])
-        moments = materialize(totals_by(matches, *_WATCH, "published_at"), "series-moments")
+        moments = totals_by(matches, *_WATCH, "published_at")
         table.overwrite(_advance(table.read(), moments, threshold), tag=batch_id)
 
     return start_batches(messages, add_messages, table.path, interval)

@@ -20,7 +20,7 @@ _MONTH = ["checkout_year", "checkout_month"]
 _CELL = [*_MONTH, "material_group"]
 
 
-def start_format_mix(history: DataFrame, feed: DataFrame, output_dir: str, interval: str | None = None) -> StreamingQuery:
+def start_format_mix(feed: DataFrame, history: DataFrame, output_dir: str, interval: str | None = None) -> StreamingQuery:
     """Keep ``format_mix``, the monthly total and share of each format group, as the feed adds to ``history``."""
     table = StoredTable(history.sparkSession, f"{output_dir}/format_mix")
     if not table.exists():

@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lendscope.jobs.ingest import ExportLoad, file_ledger, stored_lines
-from lendscope.operators.export_records import export_headers, judge_lines
+from lendscope.operators.export_records import judge_lines
 from lendscope.operators.joins import join_lookup
-from lendscope.sources.exports import FILE_KEY, number_lines
+from lendscope.sources.exports import FILE_KEY, export_headers, number_lines
 from lendscope.sources.scratch import scratch_scope
 from lendscope.sources.stored import StoredTable
+from lendscope.sources.tables import LOADED_LINES
 from lendscope.streaming.runner import start_query
 
 
@@ -25,10 +26,14 @@ class GrowingExportLoad(ExportLoad):
     """
 
     def __init__(self, spark: SparkSession, output_dir: str):
-        self.table = StoredTable(spark, f"{output_dir}/lines", partition_by=["batch_id", "outcome"])
+        self.table = StoredTable(spark, f"{output_dir}/{LOADED_LINES}", partition_by=["batch_id", "outcome"])
         self._ledger = StoredTable(spark, f"{output_dir}/ledger", partition_by=["batch_id"])
         self._headers = StoredTable(spark, f"{output_dir}/headers")
 
+    def exists(self) -> bool:
+        """Whether a batch has finished in the folder."""
+        return self._ledger.exists()
+
     def ledger(self) -> DataFrame:
         """What each file contributed."""
         return self._ledger.read().drop("batch_id")

@@ -32,7 +32,7 @@ def stream_format_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly format mix of the history and the feed together."""
     output_dir = _output(spark)
     history = read_checkouts(spark, data_dir)
-    dashboards.start_format_mix(history, stream_table(spark, data_dir, "checkout_feed"), output_dir).awaitTermination()
+    dashboards.start_format_mix(stream_table(spark, data_dir, "checkout_feed"), history, output_dir).awaitTermination()
     return dashboards.read_format_mix(spark, output_dir)
 
 

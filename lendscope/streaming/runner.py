@@ -6,7 +6,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from lendscope.sources.scratch import scratch_scope
+from lendscope.sources.scratch import materialize, scratch_scope
 
 # A redelivery must be recognized however late it comes, so no watermark ever drops an id from the state.
 # RocksDB keeps that state off the heap, and with changelogs a batch uploads only what it changed.
@@ -32,12 +32,9 @@ def start_batches(
 
     @scratch_scope()
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        # Running the whole batch once commits the state, however much of it ``apply_batch`` then reads.
-        batch.persist().count()
-        try:
-            apply_batch(batch, batch_id)
-        finally:
-            batch.unpersist()
+        # Storing the batch runs the stateful steps exactly once, however often ``apply_batch`` reads it. It is
+        # read back in the caller's session because the stream's own has adaptive execution switched off.
+        apply_batch(materialize(batch, "batch", reader=stream.sparkSession), batch_id)
 
     writer = stream.writeStream.outputMode("update").foreachBatch(on_batch)
     return start_query(stream.sparkSession, writer, table_path, interval)

@@ -18,6 +18,7 @@ def spark(tmp_path_factory):
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",
             "spark.log.level": "ERROR",
+            "spark.sql.maxMetadataStringLength": "1000",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         },
@@ -38,6 +39,12 @@ def awkward_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables())
 
 
+@pytest.fixture(params=["sample_dir", "awkward_dir"])
+def data_dir(request):
+    """Ordinary and awkward tables in turn."""
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory):
     """Tables without rows."""

@@ -7,8 +7,10 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
-from lendscope.catalog import sql_definitions
+from lendscope.catalog import sql_definitions, with_shared_relations
+from lendscope.sources.stored import StoredTable
 from lendscope.sources.tables import SCHEMAS
 
 _ARROW_TYPES = {
@@ -34,10 +36,11 @@ def frame(spark, rows, schema="title_checkouts"):
 
 
 def add_part(data_dir, name, rows):
-    """Add a file of rows to a table that is kept as a folder."""
+    """Add a file of rows to a table that is kept as a folder, so that a running stream sees it only whole."""
     folder = Path(data_dir, f"{name}.parquet")
     folder.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(rows, name), folder / f"part-{len(list(folder.iterdir())):03d}.parquet")
+    pq.write_table(arrow_table(rows, name), folder / ".draft")
+    (folder / ".draft").rename(folder / f"part-{len(list(folder.iterdir())):03d}.parquet")
 
 
 def write_tables(data_dir, **tables):
@@ -71,7 +74,12 @@ def assert_matches_definition(df, name, data_dir):
     """The DataFrame has the columns, types and rows that the query's SQL definition gives."""
     expected, actual = duckdb_result(sql_definitions()[name], data_dir), df.toArrow()
     assert [(field.name, field.type) for field in actual.schema] == [(field.name, field.type) for field in expected.schema]
-    _assert_close(*([tuple(row.values()) for row in table.to_pylist()] for table in (actual, expected)))
+    _assert_close(_arrow_rows(actual), _arrow_rows(expected))
+
+
+def exact_rows(statement, data_dir):
+    """The rows of a DuckDB statement that may use the relations which the SQL definitions share."""
+    return _arrow_rows(duckdb_result(with_shared_relations(statement), data_dir))
 
 
 def duckdb_result(statement, data_dir):
@@ -100,6 +108,25 @@ def settings(spark, values):
                 spark.conf.set(name, value)
 
 
+@contextmanager
+def stop_before(table_name):
+    """Expect the block to die after writing the files of a stored table, just before it would switch to them."""
+    save = StoredTable._save
+
+    def save_or_stop(table, commit):
+        if Path(table.path).name == table_name:
+            raise InterruptedError("stopped for the test")
+        save(table, commit)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped for the test"):
+        patch.setattr(StoredTable, "_save", save_or_stop)
+        yield
+
+
+def _arrow_rows(table):
+    return list(zip(*(column.to_pylist() for column in table.columns)))
+
+
 def _assert_close(actual, expected):
     for got, wanted in zip(ordered(actual), ordered(expected)):
         assert len(got) == len(wanted) and all(map(_is_close, got, wanted)), f"{got} is not {wanted}"
