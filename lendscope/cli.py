@@ -18,7 +18,7 @@ from lendscope.sources.exports import stream_export_files
 from lendscope.sources.scratch import scratch_scope
 from lendscope.sources.stored import read_stored, store
 from lendscope.sources.tables import read_checkouts, read_table, stream_table
-from lendscope.sources.views import run_sql
+from lendscope.sources.views import register_view, run_sql
 from lendscope.streaming import alerts, dashboards, exports, feed, revisions
 
 Arguments = argparse.Namespace
@@ -59,7 +59,8 @@ def _query(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def _sql(spark: SparkSession, args: Arguments) -> DataFrame:
     """Answer a SQL statement on the view 'library'."""
-    return run_sql(read_checkouts(spark, args.data), args.statement, args.parameters, strict=args.strict)
+    register_view(read_checkouts(spark, args.data), strict=args.strict)
+    return run_sql(spark, args.statement, args.parameters)
 
 
 def _show(spark: SparkSession, args: Arguments) -> DataFrame:

@@ -79,7 +79,8 @@ def presence_flags(period: str, first: int, last: int) -> Column:
     """
     words = []
     for start in range(first, last + 1, _BITS_PER_WORD):
-        bit = f"if({period} BETWEEN {start} AND {start + _BITS_PER_WORD - 1}, shiftleft(1L, int({period} - {start})), 0)"
+        in_word = f"{period} BETWEEN {start} AND {start + _BITS_PER_WORD - 1}"
+        bit = f"if({in_word}, shiftleft(1L, int({period} - {start})), 0)"
         words.append(f"rpad(reverse(bin(bit_or({bit}))), {_BITS_PER_WORD}, '0')")
     return F.expr(f"concat({', '.join(words)})")
 

@@ -61,6 +61,11 @@ def list_entries(text: ColumnOrName) -> Column:
     return F.array_distinct(F.regexp_extract_all(text, F.lit("[^, ](?:[^,]*[^, ])?"), 0))
 
 
+def edition_numbers(isbn: ColumnOrName = "isbn") -> Column:
+    """The entries of a list of edition numbers, without the all-zero ones that only fill the field."""
+    return list_entries(F.regexp_replace(isbn, r"(?<![^,]) *+0++ *+(?![^,])", ""))
+
+
 def character_grams(text: ColumnOrName, length: int) -> Column:
     """The distinct substrings of ``length`` code points, found in one pass over the whole text."""
     return F.array_distinct(F.regexp_extract_all(text, F.lit(f"(?s)(?=(.{{{length}}}))."), 1))

@@ -10,9 +10,16 @@ from pyspark.sql import functions as F
 
 from lendscope.domain import CHECKOUT_KEY, REPORTING_YEARS, Years
 from lendscope.functions.formats import material_group
-from lendscope.operators.joins import fits_broadcast, join_lookup
+from lendscope.operators.joins import join_lookup
 from lendscope.operators.ordered import scan_blocks, with_sorted_blocks
-from lendscope.operators.revisions import CHANGE_COLUMNS, changes, is_known_kind, last_changes, with_key
+from lendscope.operators.revisions import (
+    CHANGE_COLUMNS,
+    changes,
+    is_known_kind,
+    last_changes,
+    with_key,
+    with_original_totals,
+)
 from lendscope.operators.rows import in_years, with_count
 from lendscope.operators.totals import totals_by
 from lendscope.sources.scratch import materialize, scratch_scope
@@ -133,22 +140,16 @@ def _timelines(all_changes: DataFrame) -> DataFrame:
 
 
 def _unrevised(summary: DataFrame) -> DataFrame:
-    return _with_partition(
-        summary.selectExpr(
-            "checkout_year", "material_group", "original_total", "original_total AS restated_total", "0L AS changed_keys"
-        )
-    )
+    """Rows of the summary as they are before any correction."""
+    figures = ("original_total", "original_total AS restated_total", "0L AS changed_keys")
+    return _with_partition(summary.selectExpr("checkout_year", "material_group", *figures))
 
 
 def _movements(rows: DataFrame, corrected: DataFrame) -> DataFrame:
     """What each corrected key adds to its row of the summary."""
-    rows, corrected = with_key(rows), with_key(corrected)
-    key_hashes = corrected.select(F.xxhash64("key").alias("key_hash"))
-    if fits_broadcast(key_hashes):
-        rows = rows.join(F.broadcast(key_hashes), F.xxhash64("key") == F.col("key_hash"), "left_semi")
     return (
-        corrected.join(totals_by(rows, "key"), "key", "left")
-        .withColumn("movement", F.zeroifnull("checkout_count") - F.zeroifnull("total_checkouts"))
+        with_original_totals(corrected, rows)
+        .withColumn("movement", F.zeroifnull("checkout_count") - F.col("original"))
         .select(
             "checkout_year",
             material_group(),

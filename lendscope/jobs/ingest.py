@@ -9,11 +9,11 @@ from lendscope.operators.export_records import (
     LINE_KEY,
     QUARANTINE_COLUMNS,
     RECORD_COLUMNS,
+    classify_lines,
     has_outcome,
-    judge_lines,
     with_record_columns,
 )
-from lendscope.operators.multiline import judge_multiline_records
+from lendscope.operators.multiline import classify_multiline_records
 from lendscope.sources.exports import FILE_KEY, ExportPaths, read_exports
 from lendscope.sources.scratch import materialize, scratch_scope
 from lendscope.sources.stored import StoredTable, store
@@ -57,9 +57,9 @@ def load_exports(spark: SparkSession, exports: ExportPaths, output_dir: str, mul
     Exports may differ in their columns, column order and quoting, and later files need not repeat the
     header. With ``multiline``, quoted fields may run over several lines, which costs one shuffle.
     """
-    judge = judge_multiline_records if multiline else judge_lines
+    classify = classify_multiline_records if multiline else classify_lines
     load = ExportLoad(spark, output_dir)
-    load.table.overwrite(stored_lines(judge(*read_exports(spark, exports))))
+    load.table.overwrite(stored_lines(classify(*read_exports(spark, exports))))
     return load
 
 
@@ -72,8 +72,8 @@ def quarantine_exports(spark: SparkSession, exports: ExportPaths, output_dir: st
     lines, headers = read_exports(spark, exports)
     # Sound lines collapse into a count per file, so one parse yields the tally and the rejected lines.
     rejected = F.when(has_outcome(REJECTED), F.struct("line_no", "reason", "field_count", "line_text"))
-    judged = judge_lines(lines, headers)
-    tally = materialize(judged.groupBy(*FILE_KEY, "outcome", rejected.alias("line")).count(), "line-tally")
+    classified = classify_lines(lines, headers)
+    tally = materialize(classified.groupBy(*FILE_KEY, "outcome", rejected.alias("line")).count(), "line-tally")
     quarantine = store(tally.where(has_outcome(REJECTED)).select(*FILE_KEY, "line.*"), f"{output_dir}/quarantine")
 
     unbalanced = (
@@ -90,10 +90,10 @@ def quarantine_exports(spark: SparkSession, exports: ExportPaths, output_dir: st
     return quarantine
 
 
-def stored_lines(judged: DataFrame) -> DataFrame:
-    """Judged lines as they are kept: records as typed columns, and only rejected lines as raw text."""
-    line_count = F.col("line_count") if "line_count" in judged.columns else F.lit(1).cast("bigint")
-    return with_record_columns(judged).select(
+def stored_lines(classified: DataFrame) -> DataFrame:
+    """Classified lines as they are kept: records as typed columns, and only rejected lines as raw text."""
+    line_count = F.col("line_count") if "line_count" in classified.columns else F.lit(1).cast("bigint")
+    return with_record_columns(classified).select(
         *LINE_KEY,
         line_count.alias("line_count"),
         *RECORD_COLUMNS,

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from lendscope.sources.csv_files import RFC_4180
 from lendscope.sources.stored import StoredTable
-from lendscope.sources.tables import CSV_NAMES
+from lendscope.sources.tables import CSV_NAMES, across_all_cores
 
 # A file with line breaks inside its fields is read by one task, so files must stay of moderate size.
 ROWS_PER_FILE = 1_000_000
@@ -17,10 +17,8 @@ _OPTIONS = {**RFC_4180, "header": True, "multiLine": True, "lineSep": "\n", "max
 def publish_csv(checkouts: DataFrame, output_dir: str, min_files: int = 4) -> str:
     """Replace the published CSV files, each with a header, and return the folder that holds the new ones."""
     rows = checkouts.select(*(F.col(column).alias(name) for column, name in CSV_NAMES.items()))
-    if len(checkouts.inputFiles()) < min_files:
-        rows = rows.repartition(max(min_files, checkouts.rdd.getNumPartitions()))
-    (folder,) = _table(checkouts.sparkSession, output_dir).overwrite(rows).current_folders()
-    return folder
+    published = _table(checkouts.sparkSession, output_dir).overwrite(across_all_cores(rows, min_files))
+    return published.current_folders()[0]
 
 
 def read_published_csv(spark: SparkSession, output_dir: str) -> DataFrame:

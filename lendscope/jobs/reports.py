@@ -56,7 +56,8 @@ def basic_profile_report(spark: SparkSession, exports: ExportPaths, output_dir:
 
     def figures(section: str, **items: str) -> DataFrame:
         amounts = ", ".join(f"'{item}', bigint({column})" for item, column in items.items())
-        return tables[section].selectExpr(f"'{section}' AS section", f"stack({len(items)}, {amounts}) AS (item, amount)")
+        rows = f"stack({len(items)}, {amounts}) AS (item, amount)"
+        return tables[section].selectExpr(f"'{section}' AS section", rows)
 
     def totals(section: str, key: str) -> DataFrame:
         return tables[section].selectExpr(f"'{section}' AS section", f"{key} AS item", "total_checkouts AS amount")

@@ -1,8 +1,8 @@
 WITH books AS (
     SELECT * FROM export_records WHERE material_type = 'BOOK'
 ), folded AS (
-    SELECT if(material_type IN ('BOOK', 'AUDIOBOOK', 'SOUNDDISC', 'SONG', 'VIDEODISC', 'EBOOK', 'VIDEOCASS', 'MAGAZINE'),
-              material_type, 'OTHER') AS bar, n
+    SELECT if(material_type IN ('BOOK', 'AUDIOBOOK', 'SOUNDDISC', 'SONG', 'VIDEODISC', 'EBOOK', 'VIDEOCASS',
+                                'MAGAZINE'), material_type, 'OTHER') AS bar, n
     FROM export_records
     UNION ALL
     SELECT 'OTHER', 0

@@ -50,10 +50,9 @@ def validate_rows(checkouts: DataFrame, output_dir: str, years: Years = REPORTIN
     quarantine = result.quarantine()
     counts = ", ".join(f"'{fault}', count_if(find_in_set('{fault}', faults) > 0)" for fault in ROW_FAULTS)
     fault_counts = quarantine.selectExpr(f"stack({len(ROW_FAULTS)}, {counts}) AS (fault, num_rows)")
-    given, accepted, rejected, _ = run_together(
-        spark,
-        [checkouts.count, result.accepted().count, quarantine.count, lambda: result.fault_counts.overwrite(fault_counts)],
-    )
+    result.fault_counts.overwrite(fault_counts)
+
+    given, accepted, rejected = run_together(spark, [checkouts.count, result.accepted().count, quarantine.count])
     if accepted + rejected != given:
         raise DataCheckError(f"{accepted} accepted and {rejected} quarantined rows do not make {given}.")
     return result

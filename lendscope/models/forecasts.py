@@ -69,6 +69,7 @@ def format_demand_forecast(
 
     # The level stands for the middle of its year, which lies 5.5 months before that year's last month.
     drift = F.expr("coalesce(level - level_before, 0) * (checkout_month + 5.5) / 12") * TREND_DAMPING
+    forecast = F.greatest(F.col("level") + drift, F.lit(0.0)) * F.expr("coalesce(season, 1)")
     scored = (
         levels.withColumn("checkout_month", F.expr("explode(sequence(1, 12))"))
         .join(seasons, cell, "left")
@@ -76,7 +77,7 @@ def format_demand_forecast(
         .select(
             *cell,
             F.zeroifnull("total_checkouts").alias("actual_checkouts"),
-            (F.greatest(F.col("level") + drift, F.lit(0.0)) * F.expr("coalesce(season, 1)")).alias("forecast_checkouts"),
+            forecast.alias("forecast_checkouts"),
             "baseline",
         )
     )

@@ -78,7 +78,11 @@ def _regroup(profiles: DataFrame, old: Column, new: Column) -> tuple[_Means, flo
     groups = (
         profiles.withColumns({"old": old, "new": new})
         .groupBy("new")
-        .agg(sum_month_arrays("profile").alias("sums"), F.expr("count(*) AS size"), F.expr("count_if(old != new) AS moving"))
+        .agg(
+            sum_month_arrays("profile").alias("sums"),
+            F.count("*").alias("size"),
+            F.expr("count_if(old != new)").alias("moving"),
+        )
         .collect()
     )
     means = {group.new: [total / group.size for total in group.sums] for group in sorted(groups)}

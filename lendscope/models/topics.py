@@ -57,7 +57,8 @@ def subject_topics(checkouts: DataFrame, years: Years = REPORTING_YEARS, k: int
         "catalog-words",
     )
     themed = _with_themes(items, k, iterations)
-    totals = totals_by(themed.select("topic_id", "theme", F.inline("cells")), "topic_id", "theme", *_CELL, value="total_checkouts")
+    cells = themed.select("topic_id", "theme", F.inline("cells"))
+    totals = totals_by(cells, "topic_id", "theme", *_CELL, value="total_checkouts")
     share = F.col("total_checkouts") / F.sum("total_checkouts").over(Window.partitionBy(*_CELL))
     return Topics(themed.select("title", "subjects", "topic_id", "theme"), totals.withColumn("share", share))
 

@@ -17,7 +17,7 @@ RECORD_COLUMNS = (*CSV_NAMES, "checkout_count", "extra_columns")
 QUARANTINE_COLUMNS = (*LINE_KEY, "reason", "field_count", "line_text")
 
 
-def judge_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
+def classify_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
     """Add each line's ``outcome``, its ``field_count``, and the ``reason`` if it is rejected.
 
     The reasons, of which the first that applies is given, are ``blank``, ``quoting``, ``header`` (the
@@ -25,15 +25,9 @@ def judge_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
     stay on the row for :func:`with_record_columns`.
     """
     is_header = F.col("line_text") == F.col("header_text")
-    reason = (
-        F.when(is_header, None)
-        .when(F.col("line_text") == "", "blank")
-        .when(F.col("field_count").isNull(), "quoting")
-        .when(F.col("column_names").isNull(), "header")
-        .when(F.col("field_count") != F.size("column_names"), "field_count")
-    )
+    reason = F.when(is_header, None).when(F.col("line_text") == "", "blank").otherwise(layout_fault())
     return (
-        join_lookup(lines, _layouts(headers), ["export_id"], spread_by=["file_name", "line_no"])
+        join_lookup(lines, export_layouts(headers), ["export_id"], spread_by=["file_name", "line_no"])
         .withColumn("tokens", evaluated_once(csv_tokens("line_text")))
         .withColumn("field_count", F.when(F.col("line_text") != "", field_count("tokens")))
         .withColumn("reason", reason)
@@ -41,12 +35,21 @@ def judge_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
     )
 
 
+def layout_fault() -> Column:
+    """Why a text with this ``field_count`` cannot be loaded under these ``column_names``; null if it can."""
+    return (
+        F.when(F.isnull("field_count"), "quoting")
+        .when(F.isnull("column_names"), "header")
+        .when(F.col("field_count") != F.size("column_names"), "field_count")
+    )
+
+
 def has_outcome(outcome: str) -> Column:
-    """Whether a judged line has the given outcome."""
+    """Whether a classified line has the given outcome."""
     return F.col("outcome") == outcome
 
 
-def with_record_columns(judged: DataFrame) -> DataFrame:
+def with_record_columns(classified: DataFrame) -> DataFrame:
     """Add the columns of the checkout table, and any further ones as text in the map ``extra_columns``.
 
     Empty and absent fields are null, and so are all fields of a line that is no record.
@@ -57,7 +60,7 @@ def with_record_columns(judged: DataFrame) -> DataFrame:
     )
     extra = f"transform_values(extra_positions, (name, position) -> {field_value_sql('get(fields, position)')})"
     return (
-        judged.withColumn("fields", F.when(has_outcome(RECORD), F.col("tokens")))
+        classified.withColumn("fields", F.when(has_outcome(RECORD), F.col("tokens")))
         .selectExpr("*", *known, f"{extra} AS extra_columns")
         .withColumns({**{column: parse_int(column) for column in INTEGER_COLUMNS}, "checkout_count": parse_count()})
     )
@@ -65,8 +68,8 @@ def with_record_columns(judged: DataFrame) -> DataFrame:
 
 def export_records(lines: DataFrame, headers: DataFrame) -> DataFrame:
     """The loadable lines as a checkout table."""
-    judged = judge_lines(lines, headers)
-    return with_record_columns(judged.where(has_outcome(RECORD))).select(*LINE_KEY, *RECORD_COLUMNS)
+    classified = classify_lines(lines, headers)
+    return with_record_columns(classified.where(has_outcome(RECORD))).select(*LINE_KEY, *RECORD_COLUMNS)
 
 
 def lines_mentioning(lines: DataFrame, phrases: Iterable[str]) -> DataFrame:
@@ -74,7 +77,7 @@ def lines_mentioning(lines: DataFrame, phrases: Iterable[str]) -> DataFrame:
     return lines.where(any_of(F.col("line_text").contains(phrase.replace('"', '""')) for phrase in phrases))
 
 
-def _layouts(headers: DataFrame) -> DataFrame:
+def export_layouts(headers: DataFrame) -> DataFrame:
     """Where each export keeps its columns, counted from 0. Of equal names the first counts; -1 is absent."""
     known = "array(" + ", ".join(f"'{name}'" for name in CSV_NAMES.values()) + ")"
     position = "CAST(array_position(column_names, name) AS int) - 1"

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from lendscope.functions.columns import evaluated_once
 from lendscope.functions.csv_fields import csv_tokens, field_count
-from lendscope.operators.export_records import judge_lines
+from lendscope.operators.export_records import classify_lines, export_layouts, layout_fault
 from lendscope.operators.joins import join_lookup
 from lendscope.operators.ordered import scan_blocks
 from lendscope.sources.exports import FILE_KEY
@@ -17,21 +17,23 @@ LINES_PER_BLOCK = 50_000
 _SPAN_KEY = (*FILE_KEY, "span")
 
 
-def judge_multiline_records(lines: DataFrame, headers: DataFrame, lines_per_block: int = LINES_PER_BLOCK) -> DataFrame:
-    """As ``judge_lines``, for records that end only where their file's quotes so far are even.
+def classify_multiline_records(
+    lines: DataFrame, headers: DataFrame, lines_per_block: int = LINES_PER_BLOCK
+) -> DataFrame:
+    """As ``classify_lines``, for records that end only where their file's quotes so far are even.
 
     A record stands at its first line, with the number of its lines in ``line_count``. One stray quote can
-    open a span that runs to the end of a huge file, so a span is judged line by line and put together
-    only if it is valid CSV. The lines of any other span are rejected one by one, for ``quoting``.
+    open a span that runs to the end of a huge file, so a span is checked line by line and put together
+    only if it makes a record. The lines of any other span are rejected one by one, with the span's reason.
     """
     marked = materialize(_with_spans(lines, lines_per_block), "quoted-spans")
     in_spans = marked.where("span IS NOT NULL")
-    broken_spans = materialize(_broken_spans(in_spans), "broken-spans")
+    broken_spans = materialize(_broken_spans(in_spans, headers), "broken-spans")
     in_spans = join_lookup(in_spans, broken_spans, _SPAN_KEY, spread_by=["line_no"], how="left")
 
     one_line = (*FILE_KEY, "line_no", "line_text", "1L AS line_count")
     joined = (
-        in_spans.where("is_broken IS NULL")
+        in_spans.where("reason IS NULL")
         .groupBy(*_SPAN_KEY)
         .agg(F.sort_array(F.collect_list(F.struct("line_no", "line_text"))).alias("parts"))
         .selectExpr(
@@ -42,8 +44,8 @@ def judge_multiline_records(lines: DataFrame, headers: DataFrame, lines_per_bloc
         )
     )
     records = marked.where("span IS NULL").selectExpr(*one_line).unionByName(joined)
-    broken = in_spans.where("is_broken").selectExpr(*one_line, f"'{REJECTED}' AS outcome", "'quoting' AS reason")
-    return judge_lines(records, headers).unionByName(broken, allowMissingColumns=True)
+    broken = in_spans.where("reason IS NOT NULL").selectExpr(*one_line, f"'{REJECTED}' AS outcome", "reason")
+    return classify_lines(records, headers).unionByName(broken, allowMissingColumns=True)
 
 
 def _with_spans(lines: DataFrame, lines_per_block: int) -> DataFrame:
@@ -61,12 +63,23 @@ def _with_spans(lines: DataFrame, lines_per_block: int) -> DataFrame:
     )
 
 
-def _broken_spans(in_spans: DataFrame) -> DataFrame:
-    """Spans that never close, or have a line that is invalid even with its open quotes supplied."""
+def _broken_spans(in_spans: DataFrame, headers: DataFrame) -> DataFrame:
+    """The spans that make no record, with the ``reason``.
+
+    A span is valid CSV if it closes and each of its lines is valid once its open quotes are supplied. Two
+    neighboring lines then have exactly one field in common.
+    """
     closed_text = F.expr("""concat(if(starts_quoted, '"', ''), line_text, if(ends_quoted, '"', ''))""")
-    return (
+    is_valid = ~F.bool_and("ends_quoted") & F.bool_and(F.isnotnull("fields"))
+    spans = (
         in_spans.withColumn("tokens", evaluated_once(csv_tokens(closed_text)))
+        .withColumn("fields", field_count("tokens"))
         .groupBy(*_SPAN_KEY)
-        .agg((F.bool_or(field_count("tokens").isNull()) | F.bool_and("ends_quoted")).alias("is_broken"))
-        .where("is_broken")
+        .agg(F.when(is_valid, F.sum(F.col("fields") - 1) + 1).alias("field_count"))
+    )
+    layouts = export_layouts(headers).select("export_id", "column_names")
+    return (
+        join_lookup(spans, layouts, ["export_id"], spread_by=["file_name", "span"])
+        .select(*_SPAN_KEY, layout_fault().alias("reason"))
+        .where("reason IS NOT NULL")
     )

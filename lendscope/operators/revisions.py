@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from lendscope.domain import CHECKOUT_KEY
 from lendscope.functions.counts import parse_count
+from lendscope.operators.joins import fits_broadcast
 
 # A change is ordered by the first two of these columns.
 CHANGE_COLUMNS = ("revised_at", "revision_id", "is_deleted", "checkout_count")
@@ -42,3 +43,16 @@ def last_changes(all_changes: DataFrame, **aggregates: Column) -> DataFrame:
 def with_key(df: DataFrame) -> DataFrame:
     """Add the checkout key as one struct column, ``key``, on which joins take nulls as equal."""
     return df.withColumn("key", F.struct(*CHECKOUT_KEY))
+
+
+def with_original_totals(corrected: DataFrame, rows: DataFrame) -> DataFrame:
+    """Add the ``key`` and its ``original`` total in the counted ``rows``, which is 0 if there is none.
+
+    If the corrected keys are few enough to broadcast, all other rows are dropped before the shuffle.
+    """
+    rows, corrected = with_key(rows), with_key(corrected)
+    key_hashes = corrected.select(F.xxhash64("key").alias("key_hash"))
+    if fits_broadcast(key_hashes):
+        rows = rows.join(F.broadcast(key_hashes), F.xxhash64("key") == F.col("key_hash"), "left_semi")
+    originals = rows.groupBy("key").agg(F.sum("checkout_count").alias("original"))
+    return corrected.join(originals, "key", "left").fillna(0, "original")

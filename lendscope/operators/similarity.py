@@ -92,12 +92,11 @@ def _signature(pieces: Column, bands: int) -> Column:
         starts = np.cumsum(sizes) - sizes
         hashes = piece_hashes.flatten().to_numpy().view(np.uint32)
         buckets = np.zeros((bands, len(sizes)), dtype=np.uint64)
-        for slot in np.ndindex(factors.shape):
-            buckets[slot[0]] += np.minimum.reduceat(hashes * factors[slot] + offsets[slot], starts) * weights[slot]
-        columns = {
-            "size": pa.array(sizes, pa.int32()),
-            "buckets": pa.FixedSizeListArray.from_arrays(buckets.T.ravel().view(np.int64), bands).cast(pa.list_(pa.int64())),
-        }
+        for band, row in np.ndindex(factors.shape):
+            permuted = hashes * factors[band, row] + offsets[band, row]
+            buckets[band] += np.minimum.reduceat(permuted, starts) * weights[band, row]
+        per_text = pa.FixedSizeListArray.from_arrays(buckets.T.ravel().view(np.int64), bands)
+        columns = {"size": pa.array(sizes, pa.int32()), "buckets": per_text.cast(pa.list_(pa.int64()))}
         for index, word in enumerate(_FINGERPRINT):
             bits = (hashes // 64 % len(_FINGERPRINT) == index).astype(np.int64) << (hashes % 64)
             columns[word] = pa.array(np.bitwise_or.reduceat(bits, starts))

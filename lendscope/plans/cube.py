@@ -34,6 +34,7 @@ def _title_counts(rows: DataFrame) -> DataFrame:
     title's months as twelve bits takes the month out of both the key and the expansion.
     """
     by_year_and_group = [[], ["checkout_year"], ["material_group"], ["checkout_year", "material_group"]]
+    months_and_all = "array_append(filter(sequence(1, 12), month -> getbit(months, month) = 1), NULL)"
     return (
         rows.where("title IS NOT NULL")
         .groupBy("title", "checkout_year", "material_group")
@@ -42,10 +43,5 @@ def _title_counts(rows: DataFrame) -> DataFrame:
         .agg(F.bit_or("months").alias("months"))
         .groupBy("checkout_year", "material_group", "months")
         .agg(F.count("*").alias("titles"))
-        .selectExpr(
-            "checkout_year",
-            "material_group",
-            "titles",
-            "explode(array_append(filter(sequence(1, 12), month -> getbit(months, month) = 1), NULL)) AS checkout_month",
-        )
+        .selectExpr("checkout_year", "material_group", "titles", f"explode({months_and_all}) AS checkout_month")
     )

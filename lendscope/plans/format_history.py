@@ -35,9 +35,10 @@ def format_year_over_year(checkouts: DataFrame, years: Years = REPORTING_YEARS)
         " AS (checkout_year, this_year, last_year)",
     )
     same_month = Window.partitionBy("checkout_year", "checkout_month")
+    is_shared = (F.max("this_year").over(same_month) > 0) & (F.max("last_year").over(same_month) > 0)
     return (
-        in_both_roles.withColumn("shared", F.least(*(F.max(role).over(same_month) for role in ("this_year", "last_year"))))
-        .where("shared > 0")
+        in_both_roles.withColumn("is_shared", is_shared)
+        .where("is_shared")
         .withColumn("shared_months", F.expr("size(collect_set(checkout_month) OVER (PARTITION BY checkout_year))"))
         .groupBy("checkout_year", "material_group", "shared_months")
         .agg(F.sum("this_year").alias("total_checkouts"), F.sum("last_year").alias("previous_checkouts"))
@@ -118,9 +119,10 @@ def format_change_points(checkouts: DataFrame, years: Years = REPORTING_YEARS, m
     Cutting n values after the k-th lowers the squared error by k(n-k)/n times the squared difference of
     the two means, so running sums score every cut at once. Of equally good cuts the earliest wins.
     """
+    month_total = F.sum("total_checkouts").over(Window.partitionBy("month_index"))
     shares = (
         monthly_series(checkouts, years)
-        .withColumn("share", F.expr("try_divide(total_checkouts, sum(total_checkouts) OVER (PARTITION BY month_index))"))
+        .withColumn("share", F.try_divide("total_checkouts", month_total))
         .where("share IS NOT NULL")
     )
     series = Window.partitionBy("material_group")
@@ -135,8 +137,9 @@ def format_change_points(checkouts: DataFrame, years: Years = REPORTING_YEARS, m
             "noise": F.avg("share").over(series) * _TIE_TOLERANCE,
         }
     ).where(F.least("n_before", "n_after") >= min_run)
+    score = F.expr("sqrt(n_before * n_after / (n_before + n_after)) * abs(share_before - share_after)")
     return (
-        cuts.withColumn("score", F.expr("sqrt(n_before * n_after / (n_before + n_after)) * abs(share_before - share_after)"))
+        cuts.withColumn("score", score)
         .withColumn("best_score", F.max("score").over(series))
         .where("score >= best_score - noise")
         .groupBy("material_group")

@@ -12,7 +12,7 @@ from lendscope.functions.months import is_calendar_month, month_caption
 from lendscope.functions.ratios import format_percent
 from lendscope.operators.rows import dated_loans, in_years, with_count
 from lendscope.operators.totals import MIN_SHARE, totals_by, with_pie_shares
-from lendscope.sources.views import run_sql
+from lendscope.sources.views import register_view, run_sql
 
 MONTHLY_MIX_STATEMENT = """
     SELECT checkout_year,
@@ -44,7 +44,8 @@ def monthly_mix_sql(
 ) -> DataFrame:
     """The total per year, month and format group, asked in SQL. Yearly and monthly mix both roll up from it."""
     parameters = {"keep": list(keep), "tail": TREND_TAIL, "first_year": years.first, "last_year": years.last}
-    return run_sql(checkouts, MONTHLY_MIX_STATEMENT, parameters, strict=strict)
+    register_view(checkouts, strict=strict)
+    return run_sql(checkouts.sparkSession, MONTHLY_MIX_STATEMENT, parameters)
 
 
 def material_share_by_year(

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from lendscope.functions.columns import evaluated_once
 from lendscope.functions.titles import (
     creator_key,
+    edition_numbers,
     is_placeholder,
-    list_entries,
     plain_text,
     without_accents,
     work_name,
@@ -52,8 +52,7 @@ def edition_clusters(checkouts: DataFrame) -> DataFrame:
     """
     editions = totals_by(with_count(titled(checkouts)), "title", "isbn")
     editions = materialize(editions.withColumn("node", node_id("title")), "editions")
-    numbers = editions.select("node", F.explode(list_entries("isbn")).alias("key"))
-    edges = edges_by_shared_key(numbers.where("replace(key, '0') != ''"))
+    edges = edges_by_shared_key(editions.select("node", F.explode(edition_numbers()).alias("key")))
 
     titles = totals_by(editions, "node", "title", value="total_checkouts")
     members = materialize(with_component(titles, edges), "cluster-members")

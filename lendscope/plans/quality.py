@@ -8,8 +8,9 @@ from lendscope.functions.columns import evaluated_once
 from lendscope.functions.counts import count_fault
 from lendscope.functions.csv_fields import field_value_sql
 from lendscope.functions.months import is_calendar_month, month_index, month_start
-from lendscope.operators.export_records import has_outcome, judge_lines
-from lendscope.operators.rows import in_years, with_count
+from lendscope.operators.export_records import classify_lines, export_records, has_outcome
+from lendscope.operators.rows import dated_loans, in_years, with_count
+from lendscope.operators.totals import totals_by
 from lendscope.sources.tables import RECORD, REJECTED
 
 # The faults of a row, in the order in which they are listed.
@@ -36,7 +37,7 @@ def schema_columns(lines: DataFrame, headers: DataFrame) -> DataFrame:
     """
     # Header lines stay in, so that an export without records still lists its columns.
     fields = (
-        judge_lines(lines, headers)
+        classify_lines(lines, headers)
         .where(~has_outcome(REJECTED))
         .select("export_id", "tokens", has_outcome(RECORD).alias("is_record"), F.posexplode("column_names"))
         .withColumn("value", F.expr(f"if(is_record, {field_value_sql('tokens[pos]')}, NULL)"))
@@ -150,3 +151,60 @@ def format_month_gaps(checkouts: DataFrame, years: Years = REPORTING_YEARS) -> D
             (month - previous - 1).cast("int").alias("missing_months"),
         )
     )
+
+
+def lending_outages(checkouts: DataFrame, years: Years = REPORTING_YEARS, max_share: float = 0.25) -> DataFrame:
+    """Months in which a lending system reported under ``max_share`` of its usual checkouts, and the shortfall.
+
+    This finds closures and half-delivered months, which leave no gap. Usual is the median of the twelve
+    months before. Only months from a year after a system's first to its last are judged.
+    """
+    # A system has at most one entry per month of the year range.
+    months = (
+        totals_by(dated_loans(checkouts, years), "checkout_type", "month_index")
+        .groupBy("checkout_type")
+        .agg(
+            F.expr("map_from_entries(collect_list((month_index, total_checkouts))) AS by_month"),
+            F.expr("sequence(min(month_index), max(month_index)) AS life"),
+        )
+        .select("checkout_type", "by_month", F.posexplode("life").alias("age", "month_index"))
+        .selectExpr("checkout_type", "age", "month_index", "coalesce(by_month[month_index], 0) AS total_checkouts")
+    )
+    year_before = Window.partitionBy("checkout_type").orderBy("month_index").rowsBetween(-12, -1)
+    return (
+        months.withColumn("usual_checkouts", F.percentile("total_checkouts", 0.5).over(year_before))
+        .where((F.col("age") >= 12) & (F.col("total_checkouts") < max_share * F.col("usual_checkouts")))
+        .select(
+            "checkout_type",
+            month_start().alias("month_start"),
+            "total_checkouts",
+            "usual_checkouts",
+            F.expr("usual_checkouts - total_checkouts AS shortfall"),
+        )
+    )
+
+
+def export_overlap(lines: DataFrame, headers: DataFrame) -> DataFrame:
+    """How much of each export an export with a lower id holds too, which loading both would count twice.
+
+    Records are the same if they agree in title, format, year, month and parsed count.
+    """
+    records = export_records(lines, headers)
+    copies = records.groupBy("export_id", *CHECKOUT_KEY, "checkout_count").agg(F.count("*").alias("records"))
+    firsts = (
+        copies.groupBy(*CHECKOUT_KEY, "checkout_count")
+        .agg(F.min("export_id").alias("export_id"), F.min_by("records", "export_id").alias("records"))
+        .selectExpr("export_id", "checkout_count", "0L AS records", "-records AS repeated")
+    )
+    # Every record starts out as repeated, and the first export that holds it takes that back.
+    return (
+        copies.selectExpr("export_id", "checkout_count", "records", "records AS repeated")
+        .union(firsts)
+        .groupBy("export_id")
+        .agg(
+            F.expr("sum(records) AS num_records"),
+            F.expr("sum(repeated) AS repeated_records"),
+            F.expr("coalesce(sum(records * checkout_count), 0) AS total_checkouts"),
+            F.expr("coalesce(sum(repeated * checkout_count), 0) AS repeated_checkouts"),
+        )
+    )

@@ -15,6 +15,7 @@ from lendscope.plans import (
     subjects,
     title_history,
     uncataloged,
+    vintages,
     watchlist,
     works,
 )
@@ -57,6 +58,11 @@ def schema_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.schema_columns(*read_exports(spark, table_path(data_dir, "export_lines")))
 
 
+def export_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records of each export that an earlier export holds too."""
+    return quality.export_overlap(*read_exports(spark, table_path(data_dir, "export_lines")))
+
+
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing values, variety and the commonest value of every column."""
     return quality.column_profile(read_checkouts(spark, data_dir))
@@ -72,6 +78,11 @@ def format_month_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.format_month_gaps(read_checkouts(spark, data_dir))
 
 
+def lending_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Months in which a lending system reported far less than usual."""
+    return quality.lending_outages(read_checkouts(spark, data_dir))
+
+
 def uncataloged_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """The percentage of checkouts that have a placeholder title."""
     return uncataloged.uncataloged_share(read_checkouts(spark, data_dir))
@@ -82,6 +93,11 @@ def uncataloged_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return uncataloged.uncataloged_trend(read_checkouts(spark, data_dir))
 
 
+def missing_title_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Suggested titles for untitled rows, found through their edition numbers."""
+    return uncataloged.missing_title_recovery(read_checkouts(spark, data_dir))
+
+
 def material_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The total of every format code."""
     return format_totals.material_totals(read_checkouts(spark, data_dir))
@@ -163,6 +179,12 @@ def format_change_points(spark: SparkSession, data_dir: str) -> DataFrame:
     return format_history.format_change_points(read_checkouts(spark, data_dir))
 
 
+def format_trend_vintages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The yearly format totals as they stood after each month of corrections."""
+    revisions = read_table(spark, data_dir, "checkout_revisions")
+    return vintages.format_trend_vintages(read_checkouts(spark, data_dir), revisions)
+
+
 def title_match_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that each holiday search finds."""
     return seasonality.title_match_counts(read_checkouts(spark, data_dir))

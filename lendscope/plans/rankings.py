@@ -40,7 +40,8 @@ def top_titles_by_year_format(checkouts: DataFrame, years: Years = REPORTING_YEA
 
 def top_creators_by_year(checkouts: DataFrame, years: Years = REPORTING_YEARS, k: int = 5) -> DataFrame:
     """Each year's most borrowed creators, with the name styles of the physical and digital catalogs merged."""
-    spellings = totals_by(dated_loans(checkouts.where("creator IS NOT NULL"), years), "checkout_year", "creator", "title")
+    rows = dated_loans(checkouts.where("creator IS NOT NULL"), years)
+    spellings = totals_by(rows, "checkout_year", "creator", "title")
     creators = (
         spellings.withColumn("creator_key", evaluated_once(creator_key()))
         .where("creator_key != ''")
@@ -64,20 +65,22 @@ def title_pareto_ranking(checkouts: DataFrame, tier_a_pct: int = 80, tier_b_pct:
 
     whole = F.col("whole")
     pct_before = (F.col("cumulative_checkouts") - F.col("total_checkouts")) * 100
+    tier = F.when(pct_before < whole * tier_a_pct, "A").when(pct_before < whole * tier_b_pct, "B").otherwise("C")
     return ranked.withColumn("whole", blocks.select(F.sum("total_checkouts")).scalar()).select(
         "title",
         "position",
         "total_checkouts",
         "cumulative_checkouts",
         (F.col("cumulative_checkouts") / whole).alias("cumulative_share"),
-        F.when(pct_before < whole * tier_a_pct, "A").when(pct_before < whole * tier_b_pct, "B").otherwise("C").alias("tier"),
+        tier.alias("tier"),
     )
 
 
 def title_rank_movers(checkouts: DataFrame, years: Years = REPORTING_YEARS, max_rank: int = 100) -> DataFrame:
     """Each year's leading titles, ties included, with their rank among all titles of the year before."""
     yearly = totals_by(dated_loans(titled(checkouts), years), "checkout_year", "title")
-    ranks = total_levels(yearly, ["checkout_year"]).selectExpr("checkout_year", "total_checkouts", "above + 1 AS year_rank")
+    level, previous_level = ["checkout_year", "total_checkouts"], ["previous_year", "previous_total"]
+    ranks = total_levels(yearly, ["checkout_year"]).selectExpr(*level, "above + 1 AS year_rank")
     # At most ``max_rank`` levels per year, however many titles tie on them.
     leading_levels = F.broadcast(ranks.where(F.col("year_rank") <= max_rank))
 
@@ -85,8 +88,8 @@ def title_rank_movers(checkouts: DataFrame, years: Years = REPORTING_YEARS, max_
     return (
         yearly.withColumn("previous_year", F.max("checkout_year").over(year_before))
         .withColumn("previous_total", F.max("total_checkouts").over(year_before))
-        .join(leading_levels, ["checkout_year", "total_checkouts"])
-        .join(ranks.toDF("previous_year", "previous_total", "previous_rank"), ["previous_year", "previous_total"], "left")
+        .join(leading_levels, level)
+        .join(ranks.toDF(*previous_level, "previous_rank"), previous_level, "left")
         .selectExpr(
             "checkout_year",
             "title",

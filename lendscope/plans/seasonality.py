@@ -7,11 +7,17 @@ from pyspark.sql import functions as F
 
 from lendscope.domain import CALENDAR_MONTHS, HOLIDAY_FORMATS, HOLIDAY_PHRASES, REPORTING_YEARS, Years
 from lendscope.functions.columns import any_of, literal
-from lendscope.functions.months import count_present, peak_month, presence_flags, sum_by_calendar_month, sum_month_arrays
+from lendscope.functions.months import (
+    count_present,
+    peak_month,
+    presence_flags,
+    sum_by_calendar_month,
+    sum_month_arrays,
+)
 from lendscope.functions.titles import series_conditions
 from lendscope.operators.rows import dated_loans, titled, with_count
 from lendscope.operators.totals import totals_by
-from lendscope.sources.views import run_sql
+from lendscope.sources.views import register_view, run_sql
 
 SEASONALITY_STATEMENT = """
     SELECT series_name, checkout_month, sum(checkout_count) AS total_checkouts
@@ -65,7 +71,8 @@ def title_seasonality_sql(
     strict: bool = False,
 ) -> DataFrame:
     """:func:`title_seasonality` from SQL text on the view ``library``, given ``:phrases`` and ``:formats``."""
-    return run_sql(checkouts, statement, {"phrases": phrases, "formats": list(formats)}, strict=strict)
+    register_view(checkouts, strict=strict)
+    return run_sql(checkouts.sparkSession, statement, {"phrases": phrases, "formats": list(formats)})
 
 
 def title_month_profiles(

@@ -1,5 +1,7 @@
 WITH RECURSIVE numbers AS (
-    SELECT DISTINCT title, trim(unnest(string_split(isbn, ',')), ' ') AS number FROM title_checkouts WHERE title IS NOT NULL
+    SELECT DISTINCT title, trim(unnest(string_split(isbn, ',')), ' ') AS number
+    FROM title_checkouts
+    WHERE title IS NOT NULL
 ), links AS (
     SELECT DISTINCT a.title AS source, b.title AS target
     FROM numbers a JOIN numbers b USING (number)

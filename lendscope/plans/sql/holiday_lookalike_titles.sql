@@ -11,8 +11,8 @@ WITH series_months AS (
     WHERE title IN (SELECT title FROM titled_loans GROUP BY title HAVING count(DISTINCT checkout_year) >= 3)
     GROUP BY title, checkout_month
 )
-SELECT series_name, title, sum(s.total * t.total) / sqrt(s.squares * t.squares) AS similarity, total_checkouts
+SELECT series_name, title, sum(s.total * t.total) / sqrt(s.squares::DOUBLE * t.squares) AS similarity, total_checkouts
 FROM series_months s JOIN title_months t USING (checkout_month)
 WHERE NOT contains(title, phrase)
 GROUP BY series_name, title, total_checkouts, s.squares, t.squares
-HAVING 100 * sum(s.total * t.total) * sum(s.total * t.total) >= 81 * s.squares * t.squares
+HAVING similarity >= 0.9

@@ -1,5 +1,6 @@
 WITH columns AS (
-    SELECT export_id, generate_subscripts(names, 1)::INTEGER AS position, unnest(names) AS column_name FROM export_headers
+    SELECT export_id, generate_subscripts(names, 1)::INTEGER AS position, unnest(names) AS column_name
+    FROM export_headers
 ), cells AS (
     SELECT *, regexp_full_match(value, '[+-]?[0-9]+') AS is_integer
     FROM (

@@ -9,8 +9,10 @@ from lendscope.domain import REPORTING_YEARS, UNCATALOGED_PREFIX, UNKNOWN_TITLE,
 from lendscope.functions.counts import total_where
 from lendscope.functions.formats import material_group
 from lendscope.functions.ratios import percent
-from lendscope.functions.titles import is_placeholder
+from lendscope.functions.titles import edition_numbers, is_placeholder
+from lendscope.operators.joins import join_lookup
 from lendscope.operators.rows import dated_loans, with_count
+from lendscope.sources.scratch import materialize
 
 
 def uncataloged_share(
@@ -41,3 +43,38 @@ def uncataloged_trend(checkouts: DataFrame, years: Years = REPORTING_YEARS) -> D
         )
         .withColumn("placeholder_share", F.expr("(unknown_checkouts + uncataloged_checkouts) / total_checkouts"))
     )
+
+
+def missing_title_recovery(checkouts: DataFrame) -> DataFrame:
+    """Suggest a title, from their edition numbers, for rows whose own is missing, blank or a placeholder.
+
+    There is one row per ``isbn`` text of such rows. Each number in it points to the proper title that carries
+    that number on the most rows; ``confidence`` is that title's share of the number's properly titled rows.
+    The most confident number decides. Ties go to the smallest title, and no match gives null.
+    """
+    has_title = F.coalesce((F.trim("title") != "") & ~is_placeholder(), F.lit(False))
+    numbered = checkouts.where("isbn IS NOT NULL")
+    number = F.explode(edition_numbers()).alias("number")
+
+    owners = (
+        numbered.where(has_title)
+        .select("title", number)
+        .groupBy("number", "title")
+        .count()
+        .groupBy("number")
+        .agg(F.expr("min((-count, title)).title AS owner"), F.expr("max(count) / sum(count) AS confidence"))
+    )
+    orphans = (
+        with_count(numbered.where(~has_title))
+        .groupBy("isbn")
+        .agg(F.count("*").alias("num_rows"), F.zeroifnull(F.sum("checkout_count")).alias("total_checkouts"))
+        .select("*", number)
+    )
+    return (
+        join_lookup(orphans, materialize(owners, "number-owners"), ["number"], spread_by=["isbn"], how="left")
+        .groupBy("isbn", "num_rows", "total_checkouts")
+        .agg(
+            F.expr("min((-coalesce(confidence, 0), owner)).owner AS recovered_title"),
+            F.max("confidence").alias("confidence"),
+        )
+    )

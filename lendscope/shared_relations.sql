@@ -3,7 +3,8 @@ WITH RECURSIVE
 -- The checkout table with each row's count and format group.
 counted AS (
     SELECT *,
-           TRY_CAST(regexp_extract(replace(checkouts, ',', ''), '^[[:space:]]*([+-]?[0-9]+)[[:space:]]*$', 1) AS INTEGER) AS n,
+           TRY_CAST(regexp_extract(replace(checkouts, ',', ''),
+                                   '^[[:space:]]*([+-]?[0-9]+)[[:space:]]*$', 1) AS INTEGER) AS n,
            CASE WHEN material_type IN ('BOOK', 'VIDEODISC', 'EBOOK', 'AUDIOBOOK', 'SOUNDDISC', 'VIDEOCASS', 'SONG')
                 THEN material_type ELSE 'Other' END AS material_group
     FROM title_checkouts
@@ -55,7 +56,8 @@ watched AS (
 ),
 feed_messages AS (
     SELECT DISTINCT *,
-           TRY_CAST(regexp_extract(replace(checkouts, ',', ''), '^[[:space:]]*([+-]?[0-9]+)[[:space:]]*$', 1) AS INTEGER) AS n,
+           TRY_CAST(regexp_extract(replace(checkouts, ',', ''),
+                                   '^[[:space:]]*([+-]?[0-9]+)[[:space:]]*$', 1) AS INTEGER) AS n,
            CASE WHEN material_type IN ('BOOK', 'VIDEODISC', 'EBOOK', 'AUDIOBOOK', 'SOUNDDISC', 'VIDEOCASS', 'SONG')
                 THEN material_type ELSE 'Other' END AS material_group,
            CASE WHEN checkout_month BETWEEN 1 AND 12
@@ -64,7 +66,8 @@ feed_messages AS (
 ),
 known_revisions AS (
     SELECT DISTINCT *,
-           TRY_CAST(regexp_extract(replace(checkouts, ',', ''), '^[[:space:]]*([+-]?[0-9]+)[[:space:]]*$', 1) AS INTEGER) AS n
+           TRY_CAST(regexp_extract(replace(checkouts, ',', ''),
+                                   '^[[:space:]]*([+-]?[0-9]+)[[:space:]]*$', 1) AS INTEGER) AS n
     FROM checkout_revisions
     WHERE change_kind IN ('upsert', 'delete')
 ),
@@ -104,9 +107,12 @@ export_headers AS (
 ),
 read_records AS (
     SELECT *,
-           TRY_CAST(regexp_extract(year_text, '^[[:space:]]*([+-]?[0-9]+)[[:space:]]*$', 1) AS INTEGER) AS checkout_year,
-           TRY_CAST(regexp_extract(month_text, '^[[:space:]]*([+-]?[0-9]+)[[:space:]]*$', 1) AS INTEGER) AS checkout_month,
-           TRY_CAST(regexp_extract(replace(checkouts, ',', ''), '^[[:space:]]*([+-]?[0-9]+)[[:space:]]*$', 1) AS INTEGER) AS n,
+           TRY_CAST(regexp_extract(year_text,
+                                   '^[[:space:]]*([+-]?[0-9]+)[[:space:]]*$', 1) AS INTEGER) AS checkout_year,
+           TRY_CAST(regexp_extract(month_text,
+                                   '^[[:space:]]*([+-]?[0-9]+)[[:space:]]*$', 1) AS INTEGER) AS checkout_month,
+           TRY_CAST(regexp_extract(replace(checkouts, ',', ''),
+                                   '^[[:space:]]*([+-]?[0-9]+)[[:space:]]*$', 1) AS INTEGER) AS n,
            CASE WHEN material_type IN ('BOOK', 'VIDEODISC', 'EBOOK', 'AUDIOBOOK', 'SOUNDDISC', 'VIDEOCASS', 'SONG')
                 THEN material_type ELSE 'Other' END AS material_group
     FROM (

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from lendscope.operators.joins import join_lookup
 from lendscope.sources.scratch import materialize
-from lendscope.sources.tables import SCHEMAS, across_all_cores
+from lendscope.sources.tables import SCHEMAS, across_all_cores, new_files
 
 ExportPaths = str | Sequence[str]
 
@@ -64,10 +64,7 @@ def export_headers(lines: DataFrame) -> DataFrame:
 
 def stream_export_files(spark: SparkSession, landing_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """The text of export files as they land in a folder. Each batch can go to :func:`number_lines`."""
-    reader = spark.readStream
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return _with_origin(reader.text(landing_dir, lineSep="\n"))
+    return _with_origin(new_files(spark, files_per_batch).text(landing_dir, lineSep="\n"))
 
 
 def number_lines(text: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ Their schemas are stated here, so reading one starts no inference job.
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from lendscope.sources.stored import StoredTable
 
@@ -66,19 +67,22 @@ def read_checkouts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "title_checkouts")
 
 
-def across_all_cores(scan: DataFrame) -> DataFrame:
+def across_all_cores(scan: DataFrame, at_least: int = 1) -> DataFrame:
     """Spread a file scan that has too few splits to occupy the cluster, ahead of costly work on each row.
 
     A scan with enough splits, as any large one has, is returned as it is and not shuffled.
     """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
+    wanted = max(scan.sparkSession.sparkContext.defaultParallelism, at_least)
+    return scan.repartition(wanted) if scan.rdd.getNumPartitions() < wanted else scan
+
+
+def new_files(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
+    """A reader for streams of files. By default Spark would skip a file that lands with a week-old timestamp."""
+    reader = spark.readStream.option("maxFileAge", "36500d")
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """A table as a stream that delivers its present files and then those that are added to it."""
-    reader = spark.readStream.schema(SCHEMAS[name])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # The file source refuses the path of a single file, but takes a pattern that matches it.
-    return reader.parquet(table_path(data_dir, f"{{{name}}}"))
+    return new_files(spark, files_per_batch).schema(SCHEMAS[name]).parquet(table_path(data_dir, f"{{{name}}}"))

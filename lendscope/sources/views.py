@@ -3,7 +3,7 @@
 import re
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendscope.functions.columns import literal
@@ -27,19 +27,12 @@ def register_view(checkouts: DataFrame, name: str = VIEW_NAME, strict: bool = Fa
     with_count(checkouts, strict).withColumns(aliases).createOrReplaceTempView(name)
 
 
-def run_sql(
-    checkouts: DataFrame,
-    statement: str,
-    parameters: Mapping[str, object] | None = None,
-    name: str = VIEW_NAME,
-    strict: bool = False,
-) -> DataFrame:
-    """Register the rows and answer a statement with ``:named`` parameters.
+def run_sql(spark: SparkSession, statement: str, parameters: Mapping[str, object] | None = None) -> DataFrame:
+    """Answer a statement with ``:named`` parameters.
 
     Parameters are bound as values, so quotes, ``%`` and ``_`` in them are plain text. A dict becomes a SQL
     map. A list becomes a SQL array, or in ``IN (:name)`` one value per item, which the scan can filter on.
     """
-    register_view(checkouts, name, strict)
     values = dict(parameters or {})
     for parameter, value in list(values.items()):
         if isinstance(value, list | tuple):
@@ -47,4 +40,4 @@ def run_sql(
             markers = ", ".join(f":{item}" for item in items)
             statement = re.sub(rf"(?i)\bIN\s*\(\s*:{parameter}\s*\)", f"IN ({markers})", statement)
             values.update(items)
-    return checkouts.sparkSession.sql(statement, args={key: literal(value) for key, value in values.items()})
+    return spark.sql(statement, args={key: literal(value) for key, value in values.items()})

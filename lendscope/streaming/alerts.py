@@ -15,7 +15,7 @@ from lendscope.operators.rows import monthly_loans, titled
 from lendscope.operators.totals import totals_by
 from lendscope.operators.watchlist import match_series
 from lendscope.sources.stored import StoredTable, read_stored
-from lendscope.streaming.feed import unique_messages
+from lendscope.streaming.redeliveries import drop_redeliveries
 from lendscope.streaming.runner import start_batches
 
 ALERT_THRESHOLD = 20
@@ -28,11 +28,15 @@ _PROGRESS_SCHEMA = (
 
 
 def start_watchlist_alerts(
-    feed: DataFrame, watchlist: DataFrame, output_dir: str, interval: str | None = None, threshold: int = ALERT_THRESHOLD
+    feed: DataFrame,
+    watchlist: DataFrame,
+    output_dir: str,
+    interval: str | None = None,
+    threshold: int = ALERT_THRESHOLD,
 ) -> StreamingQuery:
     """Keep ``series_progress``: each watched series' monthly total, and when it reached ``threshold``."""
     table = StoredTable(feed.sparkSession, f"{output_dir}/series_progress").create(StructType.fromDDL(_PROGRESS_SCHEMA))
-    messages = unique_messages(monthly_loans(titled(feed)).drop("checkouts", "checkout_type"))
+    messages = drop_redeliveries(monthly_loans(titled(feed)).drop("checkouts", "checkout_type"))
 
     def add_messages(batch: DataFrame, batch_id: int) -> None:
         if table.tag() == batch_id:

@@ -13,14 +13,16 @@ from lendscope.operators.ranking import largest_first, top_k_per_group
 from lendscope.operators.rows import loans, monthly_loans, titled
 from lendscope.operators.totals import totals_by
 from lendscope.sources.stored import StoredTable, read_stored
-from lendscope.streaming.feed import unique_messages
+from lendscope.streaming.redeliveries import drop_redeliveries
 from lendscope.streaming.runner import start_batches
 
 _MONTH = ["checkout_year", "checkout_month"]
 _CELL = [*_MONTH, "material_group"]
 
 
-def start_format_mix(feed: DataFrame, history: DataFrame, output_dir: str, interval: str | None = None) -> StreamingQuery:
+def start_format_mix(
+    feed: DataFrame, history: DataFrame, output_dir: str, interval: str | None = None
+) -> StreamingQuery:
     """Keep ``format_mix``, the monthly total and share of each format group, as the feed adds to ``history``."""
     table = StoredTable(history.sparkSession, f"{output_dir}/format_mix")
     if not table.exists():
@@ -35,7 +37,8 @@ def start_format_mix(feed: DataFrame, history: DataFrame, output_dir: str, inter
         )
         table.overwrite(stored.join(changed, _MONTH, "left_anti").unionByName(_mix(parts)).hint("rebalance"))
 
-    return start_batches(_cell_totals(unique_messages(feed)), upsert_months, table.path, interval)
+    messages = feed.select("message_id", "material_type", *_MONTH, "checkouts")
+    return start_batches(_cell_totals(drop_redeliveries(messages)), upsert_months, table.path, interval)
 
 
 def read_format_mix(spark: SparkSession, output_dir: str) -> DataFrame:
@@ -50,7 +53,7 @@ def start_top_titles(feed: DataFrame, output_dir: str, interval: str | None = No
     list and the titles that it changed.
     """
     totals = (
-        unique_messages(loans(titled(feed)))
+        drop_redeliveries(loans(titled(feed)).select("message_id", "material_type", "title", "checkout_count"))
         .groupBy(material_group(), "title")
         .agg(F.sum("checkout_count").alias("total_checkouts"), F.count("*").alias("messages"))
     )

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lendscope.jobs.ingest import ExportLoad, file_ledger, stored_lines
-from lendscope.operators.export_records import judge_lines
+from lendscope.operators.export_records import classify_lines
 from lendscope.operators.joins import join_lookup
 from lendscope.sources.exports import FILE_KEY, export_headers, number_lines
 from lendscope.sources.scratch import scratch_scope
@@ -45,8 +45,8 @@ class GrowingExportLoad(ExportLoad):
             lines = join_lookup(lines, loaded, FILE_KEY, spread_by=["line_no"], how="left")
             lines = lines.where("batch_id IS NULL").drop("batch_id")
 
-        judged = judge_lines(lines, self._remember(export_headers(lines)))
-        self.table.overwrite_partitions(stored_lines(judged).withColumn("batch_id", F.lit(batch_id)))
+        classified = classify_lines(lines, self._remember(export_headers(lines)))
+        self.table.overwrite_partitions(stored_lines(classified).withColumn("batch_id", F.lit(batch_id)))
         entries = file_ledger(self.table.read().where(F.col("batch_id") == batch_id))
         self._ledger.overwrite_partitions(entries.withColumn("batch_id", F.lit(batch_id)), tag=batch_id)
 

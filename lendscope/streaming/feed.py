@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from lendscope.functions.months import is_calendar_month, month_index
 from lendscope.operators.rows import with_count
 from lendscope.sources.stored import StoredTable, read_stored
+from lendscope.streaming.redeliveries import drop_redeliveries
 from lendscope.streaming.runner import start_batches, start_query
 
 _MESSAGE_COLUMNS = (
@@ -21,11 +22,6 @@ _MESSAGE_COLUMNS = (
 _DAY = ["checkout_type", "published_on"]
 
 
-def unique_messages(feed: DataFrame) -> DataFrame:
-    """Each message once, however late its redelivery comes."""
-    return feed.dropDuplicates(["message_id"])
-
-
 def lag_months() -> Column:
     """Calendar months from the reported month to that of ``published_at``; null without a real month."""
     published = month_index(F.year("published_at"), F.month("published_at"))
@@ -35,7 +31,7 @@ def lag_months() -> Column:
 def start_feed_append(feed: DataFrame, output_dir: str, interval: str | None = None) -> StreamingQuery:
     """Append every message exactly once to ``messages``, with its parsed count and its reporting lag."""
     path = f"{output_dir}/messages"
-    messages = with_count(unique_messages(feed)).select(*_MESSAGE_COLUMNS, lag_months())
+    messages = drop_redeliveries(with_count(feed).select(*_MESSAGE_COLUMNS, lag_months()))
     return start_query(feed.sparkSession, messages.writeStream.format("parquet").option("path", path), path, interval)
 
 
@@ -44,16 +40,18 @@ def read_messages(spark: SparkSession, output_dir: str) -> DataFrame:
     return spark.read.parquet(f"{output_dir}/messages")
 
 
-def start_feed_health(feed: DataFrame, output_dir: str, interval: str | None = None, late_from: int = 2) -> StreamingQuery:
+def start_feed_health(
+    feed: DataFrame, output_dir: str, interval: str | None = None, late_from: int = 2
+) -> StreamingQuery:
     """Keep ``feed_health``: each lending system's daily deliveries, messages, and late or unreadable ones.
 
     A message is late if it is published ``late_from`` or more calendar months after the month it reports.
     """
-    deliveries = with_count(feed).select(
-        "message_id", "checkout_type", F.col("published_at").cast("date").alias("published_on"), "checkout_count", lag_months()
-    )
+    dated = with_count(feed).withColumn("published_on", F.col("published_at").cast("date"))
+    deliveries = dated.select("message_id", *_DAY, "checkout_count", lag_months())
+    # Every message enters the count once with its id, and every delivery once more without one.
     daily = (
-        unique_messages(deliveries)
+        drop_redeliveries(deliveries)
         .unionByName(deliveries.select(*_DAY), allowMissingColumns=True)
         .groupBy(*_DAY)
         .agg(

@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from lendscope.domain import CHECKOUT_KEY
 from lendscope.operators.revisions import changes, last_changes
 from lendscope.sources.stored import StoredTable, read_stored
+from lendscope.streaming.redeliveries import drop_redeliveries
 from lendscope.streaming.runner import start_batches
 
 _FOLDED_BATCH = -1
@@ -24,7 +25,7 @@ def start_revision_state(
     Revisions are ordered by their own time and id, so one that arrives late never undoes a newer one.
     """
     spark = revisions.sparkSession
-    states = last_changes(changes(revisions).dropDuplicates(["revision_id"]), revisions=F.count("*"))
+    states = last_changes(drop_redeliveries(changes(revisions), "revision_id"), revisions=F.count("*"))
     table = StoredTable(spark, f"{output_dir}/revision_state", partition_by=["batch_id"]).create(states.schema)
 
     def upsert_keys(changed: DataFrame, batch_id: int) -> None:

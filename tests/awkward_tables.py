@@ -11,7 +11,7 @@ ODD_YEARS = [None, 0, -5, 1900, 2004, 2005, 2025, 2026, 9999, INT_MAX, -INT_MAX
 ODD_MONTHS = [None, 0, 13, -1, INT_MAX]
 ODD_COUNTS = [
     *[None, "", " ", ",", "0", "-0", "-3", "+4", "+", "007", " 7 ", "\t8\n", "1,204", "1,2,3", ", 5", "-,2"],
-    *["12.5", "12.0", "1e3", "0x1F", "1_000", "1 204", "n/a", "１２", "\x017", "7\x7f", "\xa07", "7 "],
+    *["12.5", "12.0", "1e3", "0x1F", "1_000", "1 204", "n/a", "１２", "\x017", "7\x7f", "\xa07", "7\u2028"],
     *["2,147,483,648", "-2147483649", "9" * 40, "0" * 30 + "9"],
 ]
 ODD_TITLES = [
@@ -21,11 +21,14 @@ ODD_TITLES = [
     *["It's the Great Pumpkin, Charlie Brown", "It’s the Great Pumpkin, Charlie Brown"],
     *["It's the Great Pumpkin, Charlie Brown ; A Charlie Brown Christmas ; A Charlie Brown Christmas"],
     *['"', '""', 'Say "hi", ok', "Ends in \\", '\\"', "Two\nlines", "Two\r\nlines", "Return\r", "100% _pure_"],
-    *["Ｍ wide", "\U0001f319 moon", "Café", "Café", "ЁЛКА : роман", "漢字の本", "﻿Marked"],
+    *["Ｍ wide", "\U0001f319 moon", "Café", "Cafe\u0301", "ЁЛКА : роман", "漢字の本", "\ufeffMarked"],
 ]
 WORKS = [f"The {kind} of {place}" for kind in ("otter", "harbor", "ledger") for place in ("Arvo", "Belka", "Cumor")]
 TITLES = [style.format(work) for work in WORKS for style in ("{}", "{} : a novel / Ann Lee.", "{} (Unabridged)")]
-CREATORS = [None, "", "1950-", "Lee, Ann, 1950-", "Ann Lee", "ANN  LEE", "Ann Ann Lee", "Émile Roux", "Emile Roux", "Öz"]
+CREATORS = [
+    *[None, "", "1950-", "Lee, Ann, 1950-", "Ann Lee", "ANN  LEE", "Ann Ann Lee"],
+    *["Émile Roux", "Emile Roux", "Öz"],
+]
 SUBJECTS = [None, "", " , ,", "Sea", "sea, SEA ,Maps", "Maps,\tMaps", "Été, old  maps,", "Fiction, Sea stories"]
 PUBLISHERS = [None, "", "Quay Press,", "Quay Audio", "Tern Home Video"]
 PUBLISHED = [None, "", "2014", "c2019.", "[201-?]", "[n.d.]", "2020, c2011.", "20211", "9999", "0000", "２０１４"]
@@ -101,7 +104,10 @@ def _csv_line(draw, values):
 def _export_lines(draw):
     layouts = {
         1: ("MaterialType,CheckoutYear,CheckoutMonth,Checkouts,Title", [0, 1, 2, 3, 4]),
-        -2: ('"Title",Note,Checkouts,"Title",,"a ""b"", c",CheckoutYear,MaterialType,Note', [4, 5, 3, 0, 8, 6, 1, 0, 7]),
+        -2: (
+            '"Title",Note,Checkouts,"Title",,"a ""b"", c",CheckoutYear,MaterialType,Note',
+            [4, 5, 3, 0, 8, 6, 1, 0, 7],
+        ),
         3: ('Title,"Checkouts', [4, 3]),
         4: ("", [4]),
         5: ("Title", [4]),
@@ -125,8 +131,8 @@ def _rules():
     return [
         *[("christmas", "contains", "A Charlie Brown Christmas", ["BOOK", "VIDEODISC"])] * 2,
         *[("christmas", "contains", "Christmas", None), ("otters", "prefix", "The otter", ["BOOK", None, "BOOK"])],
-        *[("exact", "equals", "The harbor of Arvo", None), ("exact", "equals", " ", None), ("exact", "equals", "ab", None)],
-        *[("marks", "contains", mark, None) for mark in ("%", "_", "\\", '"', "\n", "\U0001f319", "́", "o\r\nl")],
+        *[("exact", "equals", title, None) for title in ("The harbor of Arvo", " ", "ab")],
+        *[("marks", "contains", mark, None) for mark in ("%", "_", "\\", '"', "\n", "\U0001f319", "\u0301", "o\r\nl")],
         *[("moon", "prefix", "\U0001f319 mo", None), ("late", "prefix", "of", None), ("blank", "contains", "e", [""])],
         *[("never", "contains", phrase, None) for phrase in (None, "", ".*")],
         *[("never", kind, "otter", None) for kind in (None, "CONTAINS", "sounds_like")],

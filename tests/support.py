@@ -73,7 +73,7 @@ def assert_rows(df, expected):
 def assert_matches_definition(df, name, data_dir):
     """The DataFrame has the columns, types and rows that the query's SQL definition gives."""
     expected, actual = duckdb_result(sql_definitions()[name], data_dir), df.toArrow()
-    assert [(field.name, field.type) for field in actual.schema] == [(field.name, field.type) for field in expected.schema]
+    assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types)
     _assert_close(_arrow_rows(actual), _arrow_rows(expected))
 
 

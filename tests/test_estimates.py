@@ -67,7 +67,9 @@ def test_heavy_titles_are_exact_even_when_counters_collide(spark, sample_dir):
 def test_sampled_totals(spark, data_dir, tmp_path):
     result = summaries.store_sample(read_checkouts(spark, data_dir), str(tmp_path))
     found = defaultdict(lambda: (0, 0), {row[:2]: row[2:4] for row in tuples(result)})
-    statement = "SELECT checkout_year, material_group, count(*), sum(n)::INT, sum(n * n)::INT FROM dated_loans GROUP BY ALL"
+    statement = """
+        SELECT checkout_year, material_group, count(*), sum(n)::INT, sum(n * n)::INT FROM dated_loans GROUP BY ALL
+    """
     for year, group, rows, total, squares in exact_rows(statement, data_dir):
         sampled_rows, estimate = found[year, group]
         assert abs(sampled_rows - rows / 10) <= 1.8 * math.sqrt(rows)

@@ -61,10 +61,10 @@ def test_percentages(spark):
 
 def test_labels(spark):
     assert evaluate(spark, formats.display_label("x"), ["VIDEOCASS", "KIT", None]) == ["VHS", "KIT", None]
-    assert evaluate(spark, counts.format_count("x"), [0, -1997, 2**53 + 1, None], "bigint") == [
-        *["0", "-1,997", "9,007,199,254,740,993", None]
-    ]
-    assert evaluate(spark, months.month_caption("x"), [10, 11], "int") == ["October (2005-2025)", "November (2005-2024)"]
+    amounts = evaluate(spark, counts.format_count("x"), [0, -1997, 2**53 + 1, None], "bigint")
+    assert amounts == ["0", "-1,997", "9,007,199,254,740,993", None]
+    captions = evaluate(spark, months.month_caption("x"), [10, 11], "int")
+    assert captions == ["October (2005-2025)", "November (2005-2024)"]
 
 
 def test_presence_flags_across_word_boundaries(spark):
@@ -77,12 +77,13 @@ def test_presence_flags_across_word_boundaries(spark):
 def test_text_keys(spark):
     spellings = ["The  Otter : a novel / A B.", "THE OTTER (Unabridged)", "The\notter! [video]", "/x", "Été 2"]
     assert evaluate(spark, titles.work_name("x"), spellings) == [*["the otter"] * 3, "", "été 2"]
-    assert evaluate(spark, titles.creator_key("x"), ["Lee, Ann, 1950-", "Ann LEE", "1950-"]) == ["ann lee", "ann lee", ""]
-    assert evaluate(spark, titles.without_accents("x"), ["Café", "Café", "漢字"]) == ["Cafe", "Cafe", "漢字"]
+    names = ["Lee, Ann, 1950-", "Ann LEE", "1950-"]
+    assert evaluate(spark, titles.creator_key("x"), names) == ["ann lee", "ann lee", ""]
+    assert evaluate(spark, titles.without_accents("x"), ["Café", "Cafe\u0301", "漢字"]) == ["Cafe", "Cafe", "漢字"]
     assert evaluate(spark, titles.list_entries("x"), [" a b ,, a b,c\t, "]) == [["a b", "c\t"]]
-    assert evaluate(spark, titles.character_grams("x", 3), ["ab", "aaaa", "\U0001f319\nab"]) == [
-        *[[], ["aaa"], ["\U0001f319\na", "\nab"]]
-    ]
+    assert evaluate(spark, titles.edition_numbers("x"), ["0, 010 ,000,0 0,00"]) == [["010", "0 0"]]
+    grams = evaluate(spark, titles.character_grams("x", 3), ["ab", "aaaa", "\U0001f319\nab"])
+    assert grams == [[], ["aaa"], ["\U0001f319\na", "\nab"]]
 
 
 def split_in_spark(spark, lines):

@@ -8,14 +8,14 @@ import pytest
 from pyspark.errors import PySparkException
 
 from lendscope.domain import HOLIDAY_FORMATS, HOLIDAY_PHRASES
-from lendscope.functions.columns import literal
 from lendscope.jobs import corrections, ingest, publish, refresh, reports, validation
 from lendscope.jobs.support import DataCheckError
-from lendscope.operators.multiline import judge_multiline_records
+from lendscope.operators.multiline import classify_multiline_records
 from lendscope.plans.seasonality import SEASONALITY_STATEMENT
 from lendscope.sources.exports import read_exports
 from lendscope.sources.stored import StoredTable, read_stored
 from lendscope.sources.tables import CORE_COLUMNS, CSV_NAMES, read_checkouts, read_table, table_path
+from lendscope.sources.views import run_sql
 from tests.support import add_part, assert_matches_definition, assert_rows, frame, stop_before, tuples, write_tables
 from tests.tiny import CHRISTMAS, TINY, write_export
 
@@ -58,7 +58,8 @@ def test_loading_line_by_line_accounts_for_every_line(spark, tmp_path):
 def test_multiline_loading_recovers_records_and_quarantines_the_rest(spark, tmp_path):
     (tmp_path / "export_1_aa").write_text(DAMAGED)
     load = ingest.load_exports(spark, f"{tmp_path}/export_1_aa", f"{tmp_path}/out", multiline=True)
-    assert_rows(load.records().select("line_no", "line_count", "title"), [(2, 2, 'Two,\n"quoted" lines'), (7, 1, "Plain")])
+    records = load.records().select("line_no", "line_count", "title")
+    assert_rows(records, [(2, 2, 'Two,\n"quoted" lines'), (7, 1, "Plain")])
     assert sorted(row.line_no for row in load.quarantine().collect()) == [4, 5, 6, 8, 9]
     assert_rows(load.ledger(), [(1, "export_1_aa", 9, 1, 3, 5, 1204)])
 
@@ -66,8 +67,8 @@ def test_multiline_loading_recovers_records_and_quarantines_the_rest(spark, tmp_
 def test_multiline_records_may_cross_blocks(spark, awkward_dir):
     exports = read_exports(spark, table_path(awkward_dir, "export_lines"))
     columns = ["export_id", "file_name", "line_no", "line_count", "line_text", "outcome"]
-    in_small_blocks = judge_multiline_records(*exports, lines_per_block=3).select(columns)
-    assert_rows(in_small_blocks, tuples(judge_multiline_records(*exports).select(columns)))
+    in_small_blocks = classify_multiline_records(*exports, lines_per_block=3).select(columns)
+    assert_rows(in_small_blocks, tuples(classify_multiline_records(*exports).select(columns)))
 
 
 def test_quarantine_notices_a_lost_line(spark, tmp_path, monkeypatch):
@@ -89,12 +90,12 @@ def test_profile_report_writes_its_sections_and_a_rerun_replaces_them(spark, tmp
 
 
 def test_seasonality_report_lists_empty_series_and_answers_in_sql(spark, tmp_path):
-    without_halloween = [row for row in TINY if row[2] != 10]
-    result = reports.holiday_seasonality_report(spark, write_export(tmp_path / "in", without_halloween), f"{tmp_path}/out")
+    without_october = write_export(tmp_path / "in", [row for row in TINY if row[2] != 10])
+    result = reports.holiday_seasonality_report(spark, without_october, f"{tmp_path}/out")
 
     assert tuples(result) == [("christmas", 11, 9, 3), ("christmas", 12, 1500, 3)]
     assert_rows(read_stored(spark, f"{tmp_path}/out/series_rows"), [("christmas", 3), ("halloween", 0)])
-    in_sql = spark.sql(SEASONALITY_STATEMENT, {"phrases": literal(HOLIDAY_PHRASES), "formats": literal(HOLIDAY_FORMATS)})
+    in_sql = run_sql(spark, SEASONALITY_STATEMENT, {"phrases": HOLIDAY_PHRASES, "formats": HOLIDAY_FORMATS})
     assert tuples(in_sql) == tuples(read_stored(spark, f"{tmp_path}/out/monthly_totals"))
 
 
@@ -102,7 +103,12 @@ def test_trends_report_writes_ordered_tables_and_offers_the_records(spark, tmp_p
     reports.format_trends_report(spark, write_export(tmp_path / "in"), f"{tmp_path}/out")
 
     by_year = tuples(read_stored(spark, f"{tmp_path}/out/by_year").select("period", "material_group", "share_pct"))
-    assert by_year[-4:] == [(2025, "AUDIOBOOK", None), (2025, "EBOOK", 99.9), (2025, "SONG", 0.1), (2025, "VIDEOCASS", None)]
+    assert by_year[-4:] == [
+        (2025, "AUDIOBOOK", None),
+        (2025, "EBOOK", 99.9),
+        (2025, "SONG", 0.1),
+        (2025, "VIDEOCASS", None),
+    ]
     assert by_year == sorted(by_year, key=lambda row: row[:2])
     assert_rows(read_stored(spark, f"{tmp_path}/out/years_found"), [(3,)])
     assert spark.sql("SELECT count(*) FROM library").first()[0] == 18
@@ -130,10 +136,8 @@ def test_a_stopped_refresh_publishes_nothing_and_resumes(spark, tmp_path):
     figures = refresh.refresh_summaries(read_checkouts(spark, data), out)
     assert StoredTable(spark, f"{out}/runs/2/formats").current_folders() == finished
     assert refresh.read_summary(spark, out, "formats").count() == 11
-    assert_rows(
-        figures,
-        [("formats", 11, 5221), ("book_titles", 6, 1356), ("holidays", 3, 1929), ("by_year", 13, 5141), ("by_month", 13, 5141)],
-    )
+    trends = [("by_year", 13, 5141), ("by_month", 13, 5141)]
+    assert_rows(figures, [("formats", 11, 5221), ("book_titles", 6, 1356), ("holidays", 3, 1929), *trends])
 
 
 def test_a_resumed_refresh_redoes_summaries_of_changed_input(spark, tmp_path):
@@ -156,14 +160,16 @@ def test_a_refresh_whose_totals_disagree_is_not_published(spark, tmp_path, monke
 def test_published_csv_reads_back_in_spark_and_elsewhere(spark, tmp_path):
     draw = random.Random(3)
 
+    # Made-up values, full of the characters that CSV writers and readers tend to damage.
     def text():
-        return "".join(draw.choices('"",,\\\n\r\t #a\'é\U0001f319﻿\x85\x00', k=draw.randrange(6)))
+        return "".join(draw.choices('"",,\\\n\r\t #a\'é\U0001f319\ufeff\x85\x00', k=draw.randrange(6)))
 
     rows = [(text(), draw.choice([None, -1]), 13, *(text() for _ in range(9))) for _ in range(1500)] + [(None,) * 12]
     publish.publish_csv(frame(spark, TINY), str(tmp_path))
     folder = publish.publish_csv(frame(spark, rows), str(tmp_path))
 
-    assert_rows(publish.read_published_csv(spark, str(tmp_path)), [tuple(value or None for value in row) for row in rows])
+    expected = [tuple(value or None for value in row) for row in rows]
+    assert_rows(publish.read_published_csv(spark, str(tmp_path)), expected)
     files, records = list(Path(folder).glob("*.csv")), []
     for file in files:
         with file.open(encoding="utf-8", newline="") as content:

@@ -30,12 +30,11 @@ def test_variant_pairs_against_comparing_all_titles(spark, data_dir):
 
 
 def test_every_spelling_of_a_text_pairs_with_every_spelling_of_a_similar_one(spark, as_if_large):
-    short, long = ["The silent harbor", "THE SILENT HARBOR!", "the  silent harbor"], ["The silent harbors", "The Silent Harbors"]
-    pairs = matching.title_variant_pairs(frame(spark, [loan(title) for title in [*short, *long, "a b", "ab", "AB"] * 2]))
-    assert_rows(
-        pairs,
-        [(a, b, 1.0 if (a in short) == (b in short) else 15 / 16) for a, b in itertools.combinations(sorted(short + long), 2)],
-    )
+    short = ["The silent harbor", "THE SILENT HARBOR!", "the  silent harbor"]
+    titles = sorted([*short, "The silent harbors", "The Silent Harbors"])
+    rows = frame(spark, [loan(title) for title in [*titles, "a b", "ab", "AB"] * 2])
+    expected = [(a, b, 1.0 if (a in short) == (b in short) else 15 / 16) for a, b in itertools.combinations(titles, 2)]
+    assert_rows(matching.title_variant_pairs(rows), expected)
 
 
 def test_edition_clusters_follow_long_chains_and_crowded_numbers(spark, as_if_large):
@@ -47,10 +46,11 @@ def test_edition_clusters_follow_long_chains_and_crowded_numbers(spark, as_if_la
 
 
 def test_works_are_resolved_across_styles_and_slips_but_not_across_volumes_or_creators(spark):
+    # The titles, their typing slips and the names are made up for the test.
     works = [
         [
             ("The silent café : a novel / Ann Lee.", "Lee, Ann, 1950-"),
-            ("The Silent Café: A Novel (Unabridged)", "Ann Lee"),
+            ("The Silent Cafe\u0301: A Novel (Unabridged)", "Ann Lee"),
             ("The slient cafe [video]", None),
             ("THE  SILENT CAF / by Ann Lee.", None),
         ],

@@ -108,7 +108,8 @@ def test_format_classifier_labels_every_item_without_looking_at_held_out_formats
             PARTITION BY title, creator, publisher ORDER BY count(material_type) DESC, material_group
         ) = 1
     """
-    assert_rows(predictions.dropna(subset="predicted_group").drop("predicted_group"), exact_rows(statement, awkward_dir))
+    answered = predictions.dropna(subset="predicted_group")
+    assert_rows(answered.drop("predicted_group"), exact_rows(statement, awkward_dir))
 
     misleading = checkouts.withColumn("material_type", F.expr("if(length(title) % 5 = 0, 'SONG', material_type)"))
     again = format_classifier.missing_format_prediction(misleading).predictions
@@ -140,5 +141,6 @@ def test_topics_recover_planted_themes_also_for_items_without_headings(spark):
 
 def test_topic_shares_divide_all_checkouts(spark, data_dir):
     shares = topics.subject_topics(read_checkouts(spark, data_dir)).shares
-    exact = exact_rows("SELECT checkout_year, material_group, sum(n)::INT, 1::DOUBLE FROM dated_loans GROUP BY 1, 2", data_dir)
+    statement = "SELECT checkout_year, material_group, sum(n)::INT, 1::DOUBLE FROM dated_loans GROUP BY 1, 2"
+    exact = exact_rows(statement, data_dir)
     assert_rows(shares.groupBy("checkout_year", "material_group").sum("total_checkouts", "share"), exact)

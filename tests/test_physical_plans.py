@@ -13,6 +13,7 @@ ANALYSES = [name for name, query in named_queries().items() if query.__module__
 SCANS = {
     "approx_heavy_titles": 2,
     "ebook_print_substitution": 2,
+    "format_trend_vintages": 2,
     "holiday_lookalike_titles": 2,
     "title_lifetimes": 2,
     "subject_trends": 3,

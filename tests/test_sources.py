@@ -26,7 +26,7 @@ def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
 
 
 def test_windows_line_ends_byte_order_marks_and_compression(spark, tmp_path):
-    (tmp_path / "a b+c%_aa.csv.gz").write_bytes(gzip.compress("﻿Title\r\nx\ry\r\n\r\nlast".encode()))
+    (tmp_path / "a b+c%_aa.csv.gz").write_bytes(gzip.compress("\ufeffTitle\r\nx\ry\r\n\r\nlast".encode()))
     lines = read_exports(spark, str(tmp_path)).lines.drop("export_id")
     assert_rows(lines, [("a b+c%_aa.csv.gz", *line) for line in enumerate(["Title", "x\ry", "", "last"], 1)])
 

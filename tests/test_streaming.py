@@ -63,7 +63,8 @@ def test_small_batches_with_a_crash_give_the_defined_result(spark, awkward_dir,
 
 def test_a_late_message_moves_an_alert_forward_while_the_job_runs(spark, tmp_path):
     def publish(message_id, day, count):
-        add_part(tmp_path, "checkout_feed", [(message_id, datetime(2026, 2, day), "Desk", "BOOK", 2026, 1, count, "Otter")])
+        message = (message_id, datetime(2026, 2, day), "Desk", "BOOK", 2026, 1, count, "Otter")
+        add_part(tmp_path, "checkout_feed", [message])
 
     publish(1, 10, "19")
     rules, out = frame(spark, [(1, "otters", "equals", "Otter")], "title_watchlist"), f"{tmp_path}/out"

@@ -38,7 +38,7 @@ def csv_text(rows):
     return text.getvalue()
 
 
-def write_export(folder, rows=TINY, name="Checkouts_part", repeat_header=False):
+def write_export(folder, rows=TINY, name="download", repeat_header=False):
     """Write rows as an export in three files, of which the second is the largest, and return their paths."""
     Path(folder).mkdir(parents=True, exist_ok=True)
     paths = []
