@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from lendscope.functions.columns import ColumnOrName
 
 # A comma and the RFC 4180 field after it, or the end of the text. Matches must touch (\G), so only
-# valid text reaches the end. Possessive loops keep the JVM's stack flat on fields of any length.
-_TOKEN = r'\G(?:,(?:"(?:[^"]++|"")*+"|[^",]*+)|\z)'
+# valid text reaches the end. The possessive loop keeps the JVM's stack flat on fields of any length.
+_TOKEN = r'\G(?:,(?:"[^"]*"(?:"[^"]*")*+|[^",]*)|\z)'
 
 
 def csv_tokens(text: ColumnOrName) -> Column:

@@ -39,7 +39,7 @@ def basic_profile_report(spark: SparkSession, exports: ExportPaths, output_dir:
     Writes one table per section, and ``columns`` with the loaded table's schema. Returns the written
     figures as ``section``, ``item`` and ``amount``.
     """
-    records = export_records(*read_exports(spark, exports))
+    records = export_records(*read_exports(spark, exports, numbered=False))
     checkouts = materialize(with_count(records.select(*CORE_COLUMNS), strict), "profile-records")
     results = {
         "columns": describe_schema(records),
@@ -86,7 +86,7 @@ def holiday_seasonality_report(
     Writes ``monthly_totals`` and ``series_rows``, which also lists series without a match. All records
     stay available to SQL as ``library``, where ``SEASONALITY_STATEMENT`` gives the same totals.
     """
-    lines, headers = read_exports(spark, exports)
+    lines, headers = read_exports(spark, exports, numbered=False)
     register_view(export_records(lines, headers), strict=strict)
 
     with scratch_scope():
@@ -110,7 +110,7 @@ def format_trends_report(
     Writes ``by_year``, ``by_month`` and ``years_found``, and returns the first two as one table of
     ``grain`` and ``period``. All records stay available to SQL as ``library``.
     """
-    records = export_records(*read_exports(spark, exports))
+    records = export_records(*read_exports(spark, exports, numbered=False))
     with scratch_scope():
         monthly = materialize(monthly_mix_sql(records, years=years, strict=strict), "monthly-mix")
         month_share = F.when(is_calendar_month("period"), F.col("share_pct"))

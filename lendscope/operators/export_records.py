@@ -10,7 +10,7 @@ from lendscope.functions.counts import parse_count, parse_int
 from lendscope.functions.csv_fields import csv_tokens, field_count, field_text_sql, field_value_sql
 from lendscope.operators.joins import join_lookup
 from lendscope.sources.exports import FILE_KEY
-from lendscope.sources.tables import CSV_NAMES, HEADER, INTEGER_COLUMNS, RECORD, REJECTED
+from lendscope.sources.tables import CORE_COLUMNS, CSV_NAMES, HEADER, INTEGER_COLUMNS, RECORD, REJECTED
 
 LINE_KEY = (*FILE_KEY, "line_no")
 RECORD_COLUMNS = (*CSV_NAMES, "checkout_count", "extra_columns")
@@ -27,7 +27,7 @@ def classify_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
     is_header = F.col("line_text") == F.col("header_text")
     reason = F.when(is_header, None).when(F.col("line_text") == "", "blank").otherwise(layout_fault())
     return (
-        join_lookup(lines, export_layouts(headers), ["export_id"], spread_by=["file_name", "line_no"])
+        join_lookup(lines, export_layouts(headers), ["export_id"], spread_by=["line_no", "line_text"])
         .withColumn("tokens", evaluated_once(csv_tokens("line_text")))
         .withColumn("field_count", F.when(F.col("line_text") != "", field_count("tokens")))
         .withColumn("reason", reason)
@@ -54,14 +54,16 @@ def with_record_columns(classified: DataFrame) -> DataFrame:
 
     Empty and absent fields are null, and so are all fields of a line that is no record.
     """
-    known = (
-        f"{field_value_sql(f'get(fields, known_positions[{index}])')} AS {column}"
+    values = {
+        column: f"{field_value_sql(f'get(fields, known_positions[{index}])')} AS {column}"
         for index, column in enumerate(CSV_NAMES)
-    )
+    }
+    # The core columns are parsed and filtered on, so a generator keeps them from being unquoted for each use.
+    core = f"inline(array(struct({', '.join(values.pop(column) for column in CORE_COLUMNS)})))"
     extra = f"transform_values(extra_positions, (name, position) -> {field_value_sql('get(fields, position)')})"
     return (
         classified.withColumn("fields", F.when(has_outcome(RECORD), F.col("tokens")))
-        .selectExpr("*", *known, f"{extra} AS extra_columns")
+        .selectExpr("*", core, *values.values(), f"{extra} AS extra_columns")
         .withColumns({**{column: parse_int(column) for column in INTEGER_COLUMNS}, "checkout_count": parse_count()})
     )
 

@@ -7,13 +7,19 @@ from pyspark.sql import functions as F
 
 
 def largest_first(name: str) -> list[Column]:
-    """The order of all rankings: total descending, then ``name`` by code point, nulls last in both."""
-    return [F.desc_nulls_last("total_checkouts"), F.asc_nulls_last(name)]
+    """Ascending sort keys for all rankings: total descending, then ``name`` by code point, nulls last in both."""
+    return [F.isnull("total_checkouts"), -F.col("total_checkouts"), F.isnull(name), F.col(name)]
 
 
 def top_k(df: DataFrame, order: Sequence[Column], k: int) -> DataFrame:
-    """The first ``k`` rows in ``order``, with their ``position``. Each task passes on only its own ``k``."""
-    return df.orderBy(*order).limit(k).withColumn("position", F.row_number().over(Window.orderBy(*order)))
+    """The first ``k`` rows by the ascending keys ``order``, with their ``position``. A task passes on only ``k``."""
+    entry = F.struct(F.struct(*order).alias("keys"), F.struct("*").alias("row"))
+    return (
+        df.orderBy(*order)
+        .limit(k)
+        .select(F.posexplode(F.sort_array(F.collect_list(entry))))
+        .selectExpr("col.row.*", "pos + 1 AS position")
+    )
 
 
 def top_k_per_group(df: DataFrame, keys: Sequence[str], order: Sequence[Column], k: int) -> DataFrame:

@@ -6,7 +6,10 @@ Four filters stand between all pairs and the exact comparison, and only the firs
 2. A crowded bucket, which shared boilerplate causes, is split by its texts' rarest pieces (the prefix
    filter of Chaudhuri et al. 2006).
 3. A part that is still large is cut into tiles, so that its work spreads over many tasks.
-4. Within the join, a 256-bit fingerprint gives a lower bound on how many pieces differ (Sandes et al. 2017).
+4. Each piece flips one bit of a text's fingerprint. Within the join, the bits in which two fingerprints
+   differ give a lower bound on the pieces in which the texts do (the bitmap filter of Sandes et al. 2017).
+
+Pieces are compared by their 64-bit hashes.
 """
 
 import math
@@ -43,13 +46,15 @@ def similar_texts(
     band_misses = 1 - threshold**HASHES_PER_BAND
     bands = math.ceil(math.log(miss_chance, band_misses)) if band_misses else 1
 
+    pieces = F.transform(character_grams("text", PIECE_LENGTH), lambda piece: F.xxhash64(piece))
     signed = materialize(
         texts.where(F.length("text") >= PIECE_LENGTH)
         .select("text")
         .distinct()
         .repartition(shuffle_partitions(texts.sparkSession))
-        .select(F.monotonically_increasing_id().alias("id"), "text", _signature(_pieces("text"), bands).alias("signed"))
-        .select("id", "text", "signed.*"),
+        .withColumn("pieces", evaluated_once(pieces))
+        .withColumn("signed", _signature("pieces", bands))
+        .select(F.monotonically_increasing_id().alias("id"), "text", "pieces", "signed.*"),
         "signatures",
     )
     members = signed.select("id", "size", *_FINGERPRINT, F.explode("buckets").alias("bucket"))
@@ -64,22 +69,17 @@ def similar_texts(
             _tiled_pairs(split, bucket_limit, threshold)
         )
 
-    shared = F.size(F.array_intersect(_pieces("text_a"), _pieces("text_b")))
     return (
         candidates.distinct()
-        .join(signed.selectExpr("id AS id_a", "text AS text_a", "size AS size_a"), "id_a")
-        .join(signed.selectExpr("id AS id_b", "text AS text_b", "size AS size_b"), "id_b")
-        .withColumn("shared", evaluated_once(shared))
-        .selectExpr("text_a", "text_b", "shared / (size_a + size_b - shared) AS similarity")
+        .join(signed.selectExpr("id AS id_a", "text AS text_a", "pieces AS pieces_a"), "id_a")
+        .join(signed.selectExpr("id AS id_b", "text AS text_b", "pieces AS pieces_b"), "id_b")
+        .withColumn("shared", evaluated_once(F.size(F.array_intersect("pieces_a", "pieces_b"))))
+        .selectExpr("text_a", "text_b", "shared / (size(pieces_a) + size(pieces_b) - shared) AS similarity")
         .where(F.col("similarity") >= threshold)
     )
 
 
-def _pieces(text: str) -> Column:
-    return character_grams(text, PIECE_LENGTH)
-
-
-def _signature(pieces: Column, bands: int) -> Column:
+def _signature(pieces: str, bands: int) -> Column:
     """The ``size``, the fingerprint and the MinHash ``buckets`` of a non-empty set of pieces."""
     random = np.random.default_rng(0)
     factors, offsets = random.integers(0, 2**32, (2, bands, HASHES_PER_BAND), dtype=np.uint32) | np.uint32(1)
@@ -90,7 +90,7 @@ def _signature(pieces: Column, bands: int) -> Column:
     def sign(piece_hashes: pa.Array) -> pa.Array:
         sizes = piece_hashes.value_lengths().to_numpy()
         starts = np.cumsum(sizes) - sizes
-        hashes = piece_hashes.flatten().to_numpy().view(np.uint32)
+        hashes = piece_hashes.flatten().to_numpy().astype(np.uint32)
         buckets = np.zeros((bands, len(sizes)), dtype=np.uint64)
         for band, row in np.ndindex(factors.shape):
             permuted = hashes * factors[band, row] + offsets[band, row]
@@ -99,10 +99,10 @@ def _signature(pieces: Column, bands: int) -> Column:
         columns = {"size": pa.array(sizes, pa.int32()), "buckets": per_text.cast(pa.list_(pa.int64()))}
         for index, word in enumerate(_FINGERPRINT):
             bits = (hashes // 64 % len(_FINGERPRINT) == index).astype(np.int64) << (hashes % 64)
-            columns[word] = pa.array(np.bitwise_or.reduceat(bits, starts))
+            columns[word] = pa.array(np.bitwise_xor.reduceat(bits, starts))
         return pa.StructArray.from_arrays(columns.values(), list(columns))
 
-    return sign(F.transform(pieces, lambda piece: F.hash(piece)))
+    return sign(pieces)
 
 
 def _large_buckets(members: DataFrame, limit: int) -> DataFrame:
@@ -114,9 +114,7 @@ def _large_buckets(members: DataFrame, limit: int) -> DataFrame:
 def _split_by_rare_pieces(members: DataFrame, signed: DataFrame, threshold: float) -> DataFrame:
     """Replace each bucket by one per rare piece. Two similar texts share a piece among their rarest."""
     members = materialize(members, "crowded-members")
-    pieces = signed.join(members.select("id").distinct(), "id").select(
-        "id", "size", F.explode(_pieces("text")).alias("piece")
-    )
+    pieces = signed.join(members.select("id").distinct(), "id").selectExpr("id", "size", "explode(pieces) AS piece")
     frequencies = materialize(pieces.groupBy("piece").count(), "piece-frequencies")
     rare_pieces = (
         join_lookup(pieces, frequencies, ["piece"], spread_by=["id"])

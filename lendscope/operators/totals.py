@@ -52,10 +52,11 @@ def fill_months(totals: DataFrame, key: str) -> DataFrame:
         totals.groupBy(key)
         .agg(F.expr("map_from_entries(collect_list((month_index, total_checkouts)))").alias("by_month"))
         .selectExpr(
-            "*",
-            "min(array_min(map_keys(by_month))) OVER () AS first_month",
-            "max(array_max(map_keys(by_month))) OVER () AS last_month",
+            f"collect_list(({key}, by_month)) AS series",
+            "min(array_min(map_keys(by_month))) AS first_month",
+            "max(array_max(map_keys(by_month))) AS last_month",
         )
+        .select(F.inline("series"), "first_month", "last_month")
         .withColumn("month_index", F.expr("explode(sequence(first_month, last_month))"))
         .selectExpr(key, "month_index", "coalesce(try_element_at(by_month, month_index), 0) AS total_checkouts")
     )

@@ -70,6 +70,7 @@ def years_covered(checkouts: DataFrame, years: Years = REPORTING_YEARS) -> DataF
         periods.distinct()
         .groupBy("checkout_year")
         .agg(F.count("month").alias("months_present"))
-        .selectExpr("checkout_year", "count(*) OVER () AS num_years", "months_present")
-        .orderBy("checkout_year")
+        .selectExpr("count(*) AS num_years", "sort_array(collect_list((checkout_year, months_present))) AS years")
+        .select("num_years", F.inline("years"))
+        .select("checkout_year", "num_years", "months_present")
     )

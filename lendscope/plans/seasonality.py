@@ -2,11 +2,11 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendscope.domain import CALENDAR_MONTHS, HOLIDAY_FORMATS, HOLIDAY_PHRASES, REPORTING_YEARS, Years
-from lendscope.functions.columns import any_of, literal
+from lendscope.functions.columns import any_of, evaluated_once, literal
 from lendscope.functions.months import (
     count_present,
     peak_month,
@@ -140,17 +140,18 @@ def holiday_lookalike_titles(
         dated_loans(series_rows(checkouts, phrases, formats), years)
         .groupBy("series_name")
         .agg(sum_by_calendar_month().alias("pattern"))
+        .withColumn("pattern_squares", _dot("pattern", "pattern"))
     )
-    cosine = f"{_dot('by_month', 'pattern')} / sqrt({_dot('by_month', 'by_month')} * {_dot('pattern', 'pattern')})"
+    cosine = _dot("by_month", "pattern") / F.sqrt(_dot("by_month", "by_month") * F.col("pattern_squares"))
     return (
         title_month_profiles(checkouts, years)
         .select("*", F.explode(literal(phrases)).alias("series_name", "phrase"))
         .where("NOT contains(title, phrase)")
         .join(F.broadcast(series_profiles), "series_name")
-        .selectExpr("series_name", "title", f"{cosine} AS similarity", "total_checkouts")
+        .select("series_name", "title", evaluated_once(cosine).alias("similarity"), "total_checkouts")
         .where(F.col("similarity") >= min_similarity)
     )
 
 
-def _dot(left: str, right: str) -> str:
-    return "(" + " + ".join(f"double({left}[{month - 1}]) * {right}[{month - 1}]" for month in CALENDAR_MONTHS) + ")"
+def _dot(left: str, right: str) -> Column:
+    return F.expr(f"aggregate(zip_with({left}, {right}, (a, b) -> double(a) * b), 0D, (sum, product) -> sum + product)")

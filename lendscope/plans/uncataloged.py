@@ -58,9 +58,11 @@ def missing_title_recovery(checkouts: DataFrame) -> DataFrame:
 
     owners = (
         numbered.where(has_title)
-        .select("title", number)
-        .groupBy("number", "title")
+        .groupBy("title", "isbn")
         .count()
+        .select("title", "count", number)
+        .groupBy("number", "title")
+        .agg(F.sum("count").alias("count"))
         .groupBy("number")
         .agg(F.expr("min((-count, title)).title AS owner"), F.expr("max(count) / sum(count) AS confidence"))
     )

@@ -48,19 +48,17 @@ def ebook_print_substitution(checkouts: DataFrame, years: Years = REPORTING_YEAR
     book, ebook = (total_where(F.col("material_type") == code).alias(code.lower()) for code in ("BOOK", "EBOOK"))
     before, after = (-months, -1), (0, months - 1)
 
-    # One row per month of the year range.
-    in_time = Window.orderBy("month_index")
+    # One row per month of the year range: every month adds to the periods of the months around it.
     all_print = (
         rows.groupBy("month_index")
         .agg(book)
-        .select(
-            "month_index",
-            F.sum("book").over(in_time.rangeBetween(*before)).alias("all_before"),
-            F.sum("book").over(in_time.rangeBetween(*after)).alias("all_after"),
-            F.expr("month_index - min(month_index) OVER () AS months_before"),
-            F.expr("max(month_index) OVER () - month_index + 1 AS months_after"),
-        )
-        .where(F.least("months_before", "months_after") >= months)
+        .selectExpr("min(month_index) AS first", "max(month_index) AS last", "collect_list((month_index, book)) AS all")
+        .select("first", "last", F.inline("all"))
+        .withColumn("since", F.expr(f"explode(sequence({-months}, {months - 1}))"))
+        .withColumn("month_index", F.expr("month_index - since"))
+        .where(f"month_index - {months} >= first AND month_index + {months - 1} <= last")
+        .groupBy("month_index")
+        .agg(F.expr("sum(if(since < 0, book, 0)) AS all_before"), F.expr("sum(if(since >= 0, book, 0)) AS all_after"))
     )
 
     work = Window.partitionBy("work_name").orderBy("month_index")

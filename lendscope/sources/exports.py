@@ -2,7 +2,8 @@
 
 An export is one download, often cut into files whose names end ``_aa``, ``_ab`` and so on. Files in one
 folder that differ only in that ending belong together. An export named ``export_<number>`` has that
-number as its id; any other gets a hash of its path.
+number as its id, and if one of its files is found in several folders, the first copy is used. Any other
+export gets a hash of its path as its id.
 """
 
 from collections.abc import Sequence
@@ -30,10 +31,11 @@ class Exports(NamedTuple):
     headers: DataFrame
 
 
-def read_exports(spark: SparkSession, paths: ExportPaths) -> Exports:
+def read_exports(spark: SparkSession, paths: ExportPaths, numbered: bool = True) -> Exports:
     """Export files, given as files, folders or glob patterns.
 
-    Paths ending in ``.parquet`` are archives that already hold exports as a table of lines.
+    Paths ending in ``.parquet`` are archives that already hold exports as a table of lines. Numbering the
+    lines of CSV files takes a temporary copy of them; without ``numbered``, their ``line_no`` is null.
     """
     paths = [paths] if isinstance(paths, str) else list(paths)
     archives = [path for path in paths if path.rstrip("/").endswith(".parquet")]
@@ -42,7 +44,10 @@ def read_exports(spark: SparkSession, paths: ExportPaths) -> Exports:
     if archives:
         lines = spark.read.schema(SCHEMAS["export_lines"]).parquet(*archives)
         return Exports(across_all_cores(lines), export_headers(lines))
-    lines = number_lines(_with_origin(spark.read.text(paths, lineSep="\n")))
+    text = _with_origin(spark.read.text(paths, lineSep="\n"))
+    if not numbered:
+        return _unnumbered(text)
+    lines = number_lines(text)
     return Exports(lines, export_headers(lines))
 
 
@@ -54,12 +59,7 @@ def export_headers(lines: DataFrame) -> DataFrame:
     """
     file_starts = lines.groupBy(*FILE_KEY).agg(F.min("line_no").alias("line_no"))
     latest_start = file_starts.agg(F.max("line_no")).first()[0] or 0
-    return (
-        lines.where(F.col("line_no") <= latest_start)
-        .groupBy("export_id")
-        .agg(F.min(F.struct("file_name", "line_no", "line_text")).alias("first"))
-        .selectExpr("export_id", "first.line_text AS header_text")
-    )
+    return _first_per_export(lines.where(F.col("line_no") <= latest_start))
 
 
 def stream_export_files(spark: SparkSession, landing_dir: str, files_per_batch: int | None = None) -> DataFrame:
@@ -71,34 +71,58 @@ def number_lines(text: DataFrame) -> DataFrame:
     """Give freshly read lines their export and their position in the file.
 
     Many tasks read one large file, each a split of it. A line's number is its place in its split plus
-    the sizes of the earlier splits, so no line is sorted or shuffled. If a file of a numbered export
-    is found in several folders, its first copy is used.
+    the sizes of the earlier splits, so no line is sorted or shuffled.
     """
     lines = materialize(text.withColumn("serial", F.monotonically_increasing_id()), "export-text")
-    export = F.regexp_replace("path", _PART_ENDING, "")
     earlier_splits = Window.partitionBy("path").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
     splits = (
         lines.groupBy("path", "split")
         .agg(F.count("*").alias("size"), F.min("serial").alias("first_serial"))
-        .select(
-            "path",
-            "split",
-            F.coalesce(F.regexp_extract(export, _NUMBERED_EXPORT, 1).try_cast("bigint"), F.xxhash64(export)).alias(
-                "export_id"
-            ),
-            F.expr("url_decode(replace(substring_index(path, '/', -1), '+', '%2B'))").alias("file_name"),
-            (F.zeroifnull(F.sum("size").over(earlier_splits)) + 1 - F.col("first_serial")).alias("shift"),
-        )
+        .withColumn("lines_before", F.zeroifnull(F.sum("size").over(earlier_splits)))
+    )
+    splits = materialize(_with_file_key(splits), "export-splits")
+    return join_lookup(lines, splits, ["path", "split"], spread_by=["serial"]).selectExpr(
+        *FILE_KEY, "lines_before + serial - first_serial + 1 AS line_no", "line_text"
+    )
+
+
+def _unnumbered(text: DataFrame) -> Exports:
+    first_lines = (
+        text.where("split = 0")
+        .withColumn("serial", F.monotonically_increasing_id())
+        .groupBy("path")
+        .agg(F.min_by("line_text", "serial").alias("line_text"))
+    )
+    files = materialize(_with_file_key(first_lines), "export-files")
+    lines = join_lookup(text, files.drop("line_text"), ["path"], spread_by=["split"])
+    return Exports(
+        lines.selectExpr(*FILE_KEY, "bigint(NULL) AS line_no", "line_text"),
+        _first_per_export(files.withColumn("line_no", F.lit(1))),
+    )
+
+
+def _first_per_export(lines: DataFrame) -> DataFrame:
+    first = F.min(F.struct("file_name", "line_no", "line_text"))
+    return lines.groupBy("export_id").agg(first["line_text"].alias("header_text"))
+
+
+def _with_file_key(parts: DataFrame) -> DataFrame:
+    """Derive ``export_id`` and ``file_name`` from the ``path`` of files or splits, and drop later copies."""
+    export = F.regexp_replace("path", _PART_ENDING, "")
+    number = F.regexp_extract(export, _NUMBERED_EXPORT, 1).try_cast("bigint")
+    return (
+        parts.withColumn("export_id", F.coalesce(number, F.xxhash64(export)))
+        .withColumn("file_name", F.expr("url_decode(replace(substring_index(path, '/', -1), '+', '%2B'))"))
         .withColumn("first_copy", F.min("path").over(Window.partitionBy(*FILE_KEY)))
         .where("path = first_copy")
         .drop("first_copy")
     )
-    return join_lookup(lines, materialize(splits, "export-splits"), ["path", "split"], spread_by=["serial"]).selectExpr(
-        *FILE_KEY,
-        "serial + shift AS line_no",
-        r"if(endswith(value, '\r'), left(value, length(value) - 1), value) AS line_text",
-    )
 
 
 def _with_origin(text: DataFrame) -> DataFrame:
-    return text.selectExpr("_metadata.file_path AS path", "_metadata.file_block_start AS split", "value")
+    """Each line without its line end, with the file and the split of it from which it was read."""
+    return text.selectExpr(
+        "_metadata.file_path AS path",
+        "_metadata.file_block_start AS split",
+        r"if(endswith(value, '\r'), left(value, length(value) - 1), value) AS line_text",
+    )

@@ -17,6 +17,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lendscope.sources.filesystem import SharedFolder
@@ -63,6 +64,9 @@ class StoredTable:
         """The table as it is now. Later writes do not change the returned DataFrame."""
         commit = self._required_commit()
         schema = StructType.fromJson(commit.schema)
+        if not commit.folders:
+            columns = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
+            return self._spark.range(0).select(*columns)
         paths = [f"{self.path}/{folder}" for folder in commit.folders.values()]
         rows = self._spark.read.load(paths, self._file_format, schema, basePath=self.path, **self._options)
         return rows.select(*schema.names)

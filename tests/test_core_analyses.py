@@ -5,7 +5,7 @@ from pyspark.errors import SparkRuntimeException
 
 from lendscope.domain import Years
 from lendscope.plans import format_history, format_mix, format_totals, overview, rankings, seasonality, uncataloged
-from lendscope.sources.views import run_sql
+from lendscope.sources.views import register_view, run_sql
 from tests.support import assert_rows, frame, tuples
 from tests.tiny import CHRISTMAS, PUMPKIN, TINY
 
@@ -82,9 +82,10 @@ def test_match_counts_include_searches_that_find_nothing(tiny):
     assert_rows(seasonality.title_match_counts(tiny, {"none": "Easter"}), [("none", 0)])
 
 
-def test_sql_can_use_the_csv_column_names(tiny):
+def test_sql_can_use_the_csv_column_names(spark, tiny):
+    register_view(tiny)
     statement = "SELECT CheckoutYear, max(Checkouts) FROM library WHERE MaterialType = :code GROUP BY 1 ORDER BY 1"
-    assert tuples(run_sql(tiny, statement, {"code": "VIDEODISC"})) == [(2005, "400"), (2006, "300")]
+    assert tuples(run_sql(spark, statement, {"code": "VIDEODISC"})) == [(2005, "400"), (2006, "300")]
 
 
 def test_yearly_totals_come_in_order_with_inclusive_bounds(tiny):

@@ -23,6 +23,9 @@ def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "2000", "spark.sql.files.openCostInBytes": "0"}):
         lines = read_exports(spark, str(tmp_path)).lines
         assert_rows(lines, [(7, "export_7_aa", number, text) for number, text in enumerate(texts, 1)])
+        unnumbered = read_exports(spark, str(tmp_path), numbered=False)
+        assert_rows(unnumbered.headers, [(7, "line 1")])
+        assert_rows(unnumbered.lines, [(7, "export_7_aa", None, text) for text in texts])
 
 
 def test_windows_line_ends_byte_order_marks_and_compression(spark, tmp_path):
@@ -31,11 +34,12 @@ def test_windows_line_ends_byte_order_marks_and_compression(spark, tmp_path):
     assert_rows(lines, [("a b+c%_aa.csv.gz", *line) for line in enumerate(["Title", "x\ry", "", "last"], 1)])
 
 
-def test_files_form_exports_by_folder_and_name(spark, tmp_path):
+@pytest.mark.parametrize("numbered", [True, False])
+def test_files_form_exports_by_folder_and_name(spark, tmp_path, numbered):
     for path in ("x/part_aa", "x/part_ab", "x/other_aa", "y/part_aa", "x/export_5_aa", "y/export_5_aa"):
         (tmp_path / path).parent.mkdir(exist_ok=True)
         (tmp_path / path).write_text(path)
-    lines, headers = read_exports(spark, f"{tmp_path}/*/*")
+    lines, headers = read_exports(spark, f"{tmp_path}/*/*", numbered)
     assert lines.count() == 5
     assert_rows(headers.select("header_text"), [("x/part_aa",), ("x/other_aa",), ("y/part_aa",), ("x/export_5_aa",)])
 
