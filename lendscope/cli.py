@@ -6,6 +6,7 @@ import json
 import logging
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException, SparkRuntimeException
 from pyspark.sql import DataFrame, SparkSession
 
 from lendscope.catalog import named_queries
@@ -47,8 +48,8 @@ def main(argv: Sequence[str] | None = None) -> None:
             result = args.run(build_session(args.master, dict(args.conf)), args)
             if result is not None:
                 result.show(args.rows, truncate=False)
-    except DataCheckError as failure:
-        raise SystemExit(f"Check failed: {failure}") from failure
+    except (AnalysisException, SparkRuntimeException, DataCheckError, OSError) as failure:
+        raise SystemExit(f"lendscope: {failure}") from failure
 
 
 def _query(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -149,12 +150,17 @@ def _stream(spark: SparkSession, args: Arguments) -> None:
     start(*inputs, args.out, args.interval).awaitTermination()
 
 
+def _setting(text: str) -> tuple[str, str]:
+    name, equals, value = text.partition("=")
+    if not equals:
+        raise argparse.ArgumentTypeError(f"'{text}' is not of the form name=value")
+    return name, value
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="lendscope", description=__doc__)
     parser.add_argument("--master", help="Spark master, such as local[8]")
-    parser.add_argument(
-        "--conf", action="append", default=[], type=lambda text: text.split("=", 1), help="Spark setting as name=value"
-    )
+    parser.add_argument("--conf", action="append", default=[], type=_setting, help="Spark setting as name=value")
     parser.add_argument("--rows", type=int, default=50, help="rows of the result to print")
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="List the named queries.")

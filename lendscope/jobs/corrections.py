@@ -110,14 +110,15 @@ def restate_format_trends(
         summary.overwrite(_unrevised(originals.withColumn("original_total", F.zeroifnull("total_checkouts"))))
 
     batch = changes(in_years(revisions, years))
-    touched = _touched_by(batch)
+    # Naming the years themselves lets the scan of the checkouts skip all others too.
+    touched = F.col("checkout_year").isin([year for (year,) in batch.select("checkout_year").distinct().collect()])
     if corrections.exists():
         batch = batch.unionByName(corrections.read().where(touched).select(*batch.columns))
     corrected = corrections.overwrite_partitions(_with_partition(last_changes(batch))).read().where(touched)
 
     restated = (
         _unrevised(summary.read().where(touched))
-        .unionByName(_movements(_with_partition(rows).where(touched), corrected))
+        .unionByName(_movements(rows.where(touched), corrected))
         .groupBy("checkout_year", "material_group", "year_partition")
         .agg(*(F.sum(figure).alias(figure) for figure in ("original_total", "restated_total", "changed_keys")))
     )

@@ -48,23 +48,28 @@ def format_demand_forecast(
     """Each format group's checkouts in every month of ``target_year``.
 
     The forecast is the level of the last twelve months, moved along a damped trend, times the month's
-    seasonal index. Errors are summed absolute differences; the baseline is the group's mean month.
+    seasonal index. Levels are medians of seasonally adjusted totals, so one burst does not carry over.
+    Errors are summed absolute differences; the baseline is the group's mean month.
     """
     rows = dated_loans(checkouts, Years(first_year, target_year))
     monthly = materialize(totals_by(rows, "month_index", material_group()), "format-months")
     is_past = F.col("month_index") < target_year * 12
-    history = with_trend_ratio(fill_months(monthly.where(is_past), "material_group")).withColumn(
-        "years_back", F.expr("(max(month_index) OVER (PARTITION BY material_group) - month_index) DIV 12")
+
+    cell = ["material_group", "checkout_month"]
+    same_cell = Window.partitionBy(*cell)
+    ratios, years_seen = F.zeroifnull(F.sum("ratio").over(same_cell)), F.count("ratio").over(same_cell)
+    history = (
+        with_trend_ratio(fill_months(monthly.where(is_past), "material_group"))
+        .withColumn("years_back", F.expr("(max(month_index) OVER (PARTITION BY material_group) - month_index) DIV 12"))
+        .withColumn("checkout_month", calendar_month())
+        .withColumn("season", (ratios + NEUTRAL_YEARS) / (years_seen + NEUTRAL_YEARS))
     )
+    seasons = history.groupBy(*cell).agg(F.max("season").alias("season"))
     levels = history.groupBy("material_group").agg(
-        F.expr("avg(total_checkouts) FILTER (WHERE years_back = 0)").alias("level"),
-        F.expr("avg(total_checkouts) FILTER (WHERE years_back = 1)").alias("level_before"),
+        F.expr("median(total_checkouts / season) FILTER (WHERE years_back = 0)").alias("level"),
+        F.expr("median(total_checkouts / season) FILTER (WHERE years_back = 1)").alias("level_before"),
         (F.sum("total_checkouts") / (12 * (target_year - first_year))).alias("baseline"),
     )
-    cell = ["material_group", "checkout_month"]
-    seasons = history.groupBy("material_group", calendar_month().alias("checkout_month")).agg(
-        ((F.sum("ratio") + NEUTRAL_YEARS) / (F.count("ratio") + NEUTRAL_YEARS)).alias("season")
-    )
     actuals = monthly.where(~is_past).withColumn("checkout_month", calendar_month())
 
     # The level stands for the middle of its year, which lies 5.5 months before that year's last month.

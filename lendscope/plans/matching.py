@@ -30,8 +30,8 @@ _STATED_CREATOR = r"(?i)/\s*(?:(?:\p{L}+\s+)?by\s+)?((?:[^.;]|(?<=\b\p{L})\.)++)
 def title_variant_pairs(checkouts: DataFrame, threshold: float = 0.8) -> DataFrame:
     """Pairs of different titles whose plain texts share at least ``threshold`` of their three-letter pieces.
 
-    Every similarity is exact and no pair with similarity 1 is missed; of the pairs right at the threshold,
-    about one in two hundred is. Titles with the same plain text are searched for as one.
+    Every similarity is exact and no pair with similarity 1 is missed. A pair right at the threshold is
+    missed with a chance under 0.5%. Titles with the same plain text are searched for as one.
     """
     titles = titled(checkouts).select("title").distinct().withColumn("text", evaluated_once(plain_text("title")))
     titles = materialize(titles.where(F.length("text") >= PIECE_LENGTH), "title-texts")

@@ -45,6 +45,8 @@ def read_exports(spark: SparkSession, paths: ExportPaths, numbered: bool = True)
         lines = spark.read.schema(SCHEMAS["export_lines"]).parquet(*archives)
         return Exports(across_all_cores(lines), export_headers(lines))
     text = _with_origin(spark.read.text(paths, lineSep="\n"))
+    if not text.inputFiles():
+        raise FileNotFoundError(f"There are no export files in {', '.join(paths)}")
     if not numbered:
         return _unnumbered(text)
     lines = number_lines(text)

@@ -27,11 +27,10 @@ def materialize(df: DataFrame, purpose: str, reader: SparkSession | None = None)
     """
     spark = df.sparkSession
     path = scratch_path(spark, purpose)
-    # The write fails if the folder exists, so a scope only ever removes a folder that was made here.
-    df.write.parquet(path, mode="errorifexists")
     if cleanup := _cleanup.get():
         parent, name = path.rsplit("/", 1)
         cleanup.callback(SharedFolder(spark, parent).remove, name)
+    df.write.parquet(path)
     return (reader or spark).read.schema(df.schema).parquet(path)
 
 

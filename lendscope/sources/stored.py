@@ -29,6 +29,7 @@ Tag = int | str | None
 class _Commit:
     number: int
     schema: dict
+    partition_by: list[str]
     folders: dict[str, str]
     tag: Tag
 
@@ -74,7 +75,7 @@ class StoredTable:
     def create(self, schema: StructType) -> "StoredTable":
         """Start an empty table, unless there is one already."""
         if not self.exists():
-            self._save(_Commit(1, schema.jsonValue(), {}, None))
+            self._save(_Commit(1, schema.jsonValue(), self._partition_by, {}, None))
         return self
 
     def overwrite(self, df: DataFrame, tag: Tag = None) -> "StoredTable":
@@ -100,6 +101,8 @@ class StoredTable:
 
     def _write(self, df: DataFrame, tag: Tag, keep_others: bool) -> None:
         previous = self._last_commit()
+        if previous and previous.partition_by != self._partition_by:
+            raise FileExistsError(f"{self.path} holds another job's table, partitioned by {previous.partition_by}")
         write = f"write=w{uuid.uuid4().hex}"
         df.write.save(f"{self.path}/{write}", self._file_format, partitionBy=self._partition_by, **self._options)
 
@@ -109,7 +112,8 @@ class StoredTable:
             folders.update({partition: f"{write}/{partition}" for partition in partitions})
         else:
             folders["all"] = write
-        self._save(_Commit(previous.number + 1 if previous else 1, df.schema.jsonValue(), folders, tag))
+        number = previous.number + 1 if previous else 1
+        self._save(_Commit(number, df.schema.jsonValue(), self._partition_by, folders, tag))
 
     def _save(self, commit: _Commit) -> None:
         self._folder.create_text(f"commit-{commit.number:010d}.json", json.dumps(asdict(commit)))

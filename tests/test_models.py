@@ -13,6 +13,7 @@ from lendscope.sources.stored import read_stored
 from lendscope.sources.tables import read_checkouts
 from tests.support import assert_rows, exact_rows, frame, tuples
 
+MONTHS = range(1, 13)
 FORECASTS = [forecasts.format_demand_forecast, forecasts.title_demand_forecast]
 
 
@@ -60,6 +61,13 @@ def test_format_forecast_beats_the_long_run_mean(spark, sample_dir, tmp_path):
     assert model_error <= 0.85 * baseline_error
 
 
+def test_format_forecast_keeps_the_season_and_ignores_a_burst(spark):
+    steady = [("BOOK", year, month, "200" if month == 7 else "100") for year in range(2005, 2024) for month in MONTHS]
+    predictions = forecasts.format_demand_forecast(frame(spark, [*steady, ("BOOK", 2023, 11, "50,000")])).predictions
+    forecast = {row.checkout_month: row.forecast_checkouts for row in predictions.collect()}
+    assert forecast == pytest.approx({month: 200 if month == 7 else 100 for month in MONTHS}, rel=0.1)
+
+
 def test_title_forecast_beats_repeating_last_year(spark, sample_dir):
     predictions, scores = forecasts.title_demand_forecast(read_checkouts(spark, sample_dir))
     statement = """

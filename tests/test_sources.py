@@ -44,6 +44,11 @@ def test_files_form_exports_by_folder_and_name(spark, tmp_path, numbered):
     assert_rows(headers.select("header_text"), [("x/part_aa",), ("x/other_aa",), ("y/part_aa",), ("x/export_5_aa",)])
 
 
+def test_a_folder_without_exports_is_an_error_rather_than_an_empty_load(spark, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        read_exports(spark, str(tmp_path))
+
+
 def test_csv_files_and_archives_cannot_be_mixed(spark):
     with pytest.raises(ValueError, match="either"):
         read_exports(spark, ["part_aa", "lines.parquet"])
@@ -81,6 +86,14 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
     assert_rows(table.read(), [(0,), (1,)])
 
 
+def test_a_table_with_another_layout_is_not_touched(spark, tmp_path):
+    rows = frame(spark, [(2019, "a")], "year int, value string")
+    table = StoredTable(spark, str(tmp_path), partition_by=["year"]).overwrite(rows)
+    with pytest.raises(FileExistsError):
+        StoredTable(spark, str(tmp_path), partition_by=["value"]).overwrite_partitions(rows)
+    assert_rows(table.read(), [(2019, "a")])
+
+
 def test_a_table_is_missing_until_it_is_created(spark, tmp_path):
     table = StoredTable(spark, f"{tmp_path}/new")
     with pytest.raises(FileNotFoundError):
