@@ -7,18 +7,16 @@ from lendscope.functions.columns import evaluated_once
 from lendscope.functions.csv_fields import csv_tokens, field_count
 from lendscope.operators.export_records import classify_lines, export_layouts, layout_fault
 from lendscope.operators.joins import join_lookup
-from lendscope.operators.ordered import scan_blocks
+from lendscope.operators.ordered import ROWS_PER_BLOCK, scan_blocks
 from lendscope.sources.exports import FILE_KEY
 from lendscope.sources.scratch import materialize
 from lendscope.sources.tables import REJECTED
 
-LINES_PER_BLOCK = 50_000
-
 _SPAN_KEY = (*FILE_KEY, "span")
 
 
 def classify_multiline_records(
-    lines: DataFrame, headers: DataFrame, lines_per_block: int = LINES_PER_BLOCK
+    lines: DataFrame, headers: DataFrame, lines_per_block: int = ROWS_PER_BLOCK
 ) -> DataFrame:
     """As ``classify_lines``, for records that end only where their file's quotes so far are even.
 

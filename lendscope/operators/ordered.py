@@ -12,13 +12,16 @@ from pyspark.sql import functions as F
 
 from lendscope.sources.scratch import materialize
 
+ROWS_PER_BLOCK = 2**14
 
-def with_sorted_blocks(df: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Add ``block``, which numbers evenly filled, consecutive ranges of the ascending ``order``.
 
-    The ranges come from sampling, so the result is stored to give all its readers the same blocks.
+def with_sorted_blocks(df: DataFrame, order: Sequence[str], rows_per_block: int = ROWS_PER_BLOCK) -> DataFrame:
+    """Add ``block``, which numbers consecutive runs of at most ``rows_per_block`` in the ascending ``order``.
+
+    A distributed sort finds its ranges by sampling, so the result is stored to give all readers the same blocks.
     """
-    return materialize(df.repartitionByRange(*order).withColumn("block", F.spark_partition_id()), "sorted-blocks")
+    block = F.expr(f"monotonically_increasing_id() DIV {rows_per_block}")
+    return materialize(df.orderBy(*order).withColumn("block", block), "sorted-blocks")
 
 
 def scan_blocks(

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendscope.domain import REPORTING_YEARS, Years
-from lendscope.functions.columns import evaluated_once
 from lendscope.functions.counts import parse_count
 from lendscope.functions.months import is_calendar_month, month_index
 
@@ -26,7 +25,7 @@ def titled(checkouts: DataFrame) -> DataFrame:
 
 def loans(checkouts: DataFrame) -> DataFrame:
     """The rows that report lending, with their positive ``checkout_count``."""
-    return checkouts.withColumn("checkout_count", evaluated_once(parse_count())).where("checkout_count > 0")
+    return with_count(checkouts).where("checkout_count > 0")
 
 
 def monthly_loans(checkouts: DataFrame) -> DataFrame:

@@ -1,4 +1,7 @@
-"""The analyses. Each takes DataFrames and returns one, and leaves the action to its caller.
+"""The analyses, each from DataFrames to a DataFrame.
+
+Most only build a plan and leave the action to their caller. Those that search, iterate or must measure a
+lookup run their earlier steps at once and keep them in the checkpoint folder.
 
 Text always compares exactly, repeated rows always count, and null is a group value like any other.
 """

@@ -4,10 +4,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendscope.domain import REPORTING_YEARS, Years
-from lendscope.functions.columns import evaluated_once
-from lendscope.functions.counts import parse_count
 from lendscope.functions.formats import material_group
-from lendscope.operators.rows import dated_loans, in_years, loans, titled
+from lendscope.operators.rows import dated_loans, in_years, loans, titled, with_count
 from lendscope.operators.totals import totals_by
 
 # 2^14 registers give a standard error of about 0.8% in at most 16 KB.
@@ -42,13 +40,13 @@ def distinct_title_estimates(sketches: DataFrame) -> DataFrame:
 
 def approx_count_quantiles(checkouts: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """The typical and the extreme count per row of each format code. Ranks are off by 1/``accuracy`` at most."""
-    counts = checkouts.select("material_type", evaluated_once(parse_count()).alias("count")).where("count IS NOT NULL")
-    quantiles = F.percentile_approx("count", list(QUANTILES.values()), accuracy)
-    return counts.groupBy("material_type").agg(
+    counted = with_count(checkouts).where("checkout_count IS NOT NULL")
+    quantiles = F.percentile_approx("checkout_count", list(QUANTILES.values()), accuracy)
+    return counted.groupBy("material_type").agg(
         F.count("*").alias("num_rows"),
-        F.min("count").alias("min_count"),
+        F.min("checkout_count").alias("min_count"),
         *(quantiles[index].alias(name) for index, name in enumerate(QUANTILES)),
-        F.max("count").alias("max_count"),
+        F.max("checkout_count").alias("max_count"),
     )
 
 
@@ -59,17 +57,17 @@ def approx_heavy_titles(checkouts: DataFrame, min_share: float = 0.005, counters
     and a group has at most 1/``min_share`` heavy counters, which bounds their broadcast. The second pass
     totals only the titles on those counters, so no heavy title is missed and the figures are exact.
     """
-    rows = titled(checkouts).select(
-        material_group(), "title", "checkouts", F.pmod(F.xxhash64("title"), counters).alias("counter")
+    rows = loans(titled(checkouts)).select(
+        material_group(), "title", "checkout_count", F.pmod(F.xxhash64("title"), counters).alias("counter")
     )
     heavy_counters = (
-        totals_by(loans(rows), "material_group", "counter")
+        totals_by(rows, "material_group", "counter")
         .withColumn("group_checkouts", F.sum("total_checkouts").over(Window.partitionBy("material_group")))
         .where(F.col("total_checkouts") / F.col("group_checkouts") >= min_share)
         .drop("total_checkouts")
     )
     return (
-        loans(rows.join(F.broadcast(heavy_counters), ["material_group", "counter"]))
+        rows.join(F.broadcast(heavy_counters), ["material_group", "counter"])
         .groupBy("material_group", "title")
         .agg(F.sum("checkout_count").alias("estimated_checkouts"), F.max("group_checkouts").alias("group_checkouts"))
         .where(F.col("estimated_checkouts") / F.col("group_checkouts") >= min_share)

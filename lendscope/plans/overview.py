@@ -4,8 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendscope.domain import REPORTING_YEARS, Years
+from lendscope.functions.columns import evaluated_once
+from lendscope.functions.counts import parse_count
 from lendscope.functions.months import is_calendar_month
-from lendscope.operators.rows import in_years, with_count
+from lendscope.operators.rows import in_years
 
 
 def describe_schema(df: DataFrame) -> DataFrame:
@@ -53,7 +55,7 @@ def checkout_range(checkouts: DataFrame, material: str = "BOOK") -> DataFrame:
     """The extreme counts on the rows of one format, both as raw text ('9' above '1,204') and as numbers."""
     # Count texts repeat a great deal, so it pays to parse each of them only once.
     texts = checkouts.where(F.col("material_type") == material).select("checkouts").distinct()
-    return with_count(texts).selectExpr(
+    return texts.withColumn("checkout_count", evaluated_once(parse_count())).selectExpr(
         "min(checkouts) AS min_text",
         "max(checkouts) AS max_text",
         "min(checkout_count) AS min_checkouts",

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendscope.domain import REPORTING_YEARS, Years
-from lendscope.functions.months import peak_month, presence_flags, present_offsets, sum_by_calendar_month
+from lendscope.functions.months import peak_month, sum_by_calendar_month, sum_month_arrays
 from lendscope.functions.titles import list_entries
-from lendscope.operators.rows import dated_loans, titled
+from lendscope.operators.rows import dated_loans
 
 
 def subject_trends(checkouts: DataFrame, years: Years = REPORTING_YEARS) -> DataFrame:
@@ -15,32 +15,28 @@ def subject_trends(checkouts: DataFrame, years: Years = REPORTING_YEARS) -> Data
     A row counts fully for each heading that it lists, so a year's shares can add up to more than 1.
     """
     rows = dated_loans(checkouts, years)
-    subject = F.explode(list_entries(F.lower("subjects"))).alias("subject")
-    cell = ["subject", "checkout_year"]
-    totals = (
-        rows.select("*", subject)
-        .groupBy(*cell)
-        .agg(F.sum("checkout_count").alias("total_checkouts"), sum_by_calendar_month().alias("by_month"))
-    )
-    # Titles are counted apart, with their years as flags, so they are shuffled once per heading, not per year.
-    title_counts = (
-        titled(rows)
-        .select("*", subject)
-        .groupBy("subject", "title")
-        .agg(presence_flags("checkout_year", *years).alias("flags"))
-        .select("subject", F.explode(present_offsets("flags")).alias("offset"))
-        .groupBy("subject", (F.col("offset") + years.first).alias("checkout_year"))
-        .count()
-    )
     # One row per year of the range.
     year_totals = rows.groupBy("checkout_year").agg(F.sum("checkout_count").alias("year_total"))
+    # A title's rows are summed per year first, so that far fewer lists are split.
+    listings = (
+        rows.where("subjects IS NOT NULL")
+        .groupBy("title", "subjects", "checkout_year")
+        .agg(F.sum("checkout_count").alias("total_checkouts"), sum_by_calendar_month().alias("by_month"))
+        .withColumn("subject", F.explode(list_entries(F.lower("subjects"))))
+    )
     return (
-        totals.join(title_counts, cell, "left")
+        listings.groupBy("subject", "checkout_year")
+        .agg(
+            F.sum("total_checkouts").alias("total_checkouts"),
+            F.count_distinct("title").alias("distinct_titles"),
+            sum_month_arrays("by_month").alias("by_month"),
+        )
         .join(F.broadcast(year_totals), "checkout_year")
         .select(
-            *cell,
+            "subject",
+            "checkout_year",
             "total_checkouts",
-            F.zeroifnull("count").alias("distinct_titles"),
+            "distinct_titles",
             F.expr("total_checkouts / year_total AS year_share"),
             peak_month("by_month").alias("peak_month"),
         )

@@ -8,11 +8,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendscope.domain import CALENDAR_MONTHS, REPORTING_YEARS, Years
-from lendscope.functions.columns import evaluated_once
-from lendscope.functions.counts import parse_count
 from lendscope.functions.formats import material_group
 from lendscope.functions.months import is_calendar_month, sum_by_calendar_month, sum_by_period, sum_month_arrays
-from lendscope.operators.rows import dated_loans, titled
+from lendscope.operators.rows import dated_loans, titled, with_count
 from lendscope.operators.totals import totals_by
 from lendscope.operators.watchlist import match_series
 
@@ -22,9 +20,7 @@ _ITEM = ("title", "material_type")
 def watchlist_seasonality(checkouts: DataFrame, watchlist: DataFrame) -> DataFrame:
     """Rows, different titles and checkouts of every series in every calendar month, zeros included."""
     items = (
-        titled(checkouts)
-        .where(is_calendar_month())
-        .withColumn("checkout_count", evaluated_once(parse_count()))
+        with_count(titled(checkouts).where(is_calendar_month()))
         .groupBy(*_ITEM)
         .agg(sum_by_calendar_month("1").alias("rows"), sum_by_calendar_month().alias("totals"))
     )

@@ -24,11 +24,12 @@ def evaluate(spark, expression, values, kind="string"):
 @pytest.mark.parametrize("ansi", ["true", "false"])
 def test_counts_and_their_faults(spark, ansi):
     cases = {
-        **{"7": 7, "+7": 7, " 7 ": 7, "\t7\r\n": 7, "007": 7, "-3": -3, "1,204": 1204, "1,2,3": 123},
+        **{"0": 0, "9": 9, "+7": 7, " 7 ": 7, "\t7\r\n": 7, "007": 7, "-3": -3, "1,204": 1204, "1,2,3": 123},
         **{"2,147,483,647": 2**31 - 1, "-2147483648": -(2**31), None: None},
         **dict.fromkeys(["", ",", " , "], "empty"),
         **dict.fromkeys(["2147483648", "3,000,000,000", "9" * 50], "out_of_range"),
-        **dict.fromkeys(["12.5", "12.0", "1e3", "1_000", "0x1F", "n/a", "1 204", "１２", "+", "\x017"], "not_integer"),
+        **dict.fromkeys(["12.5", "12.0", "1e3", "1_000", "0x1F", "n/a", "1 204", "１２", "\x017"], "not_integer"),
+        **dict.fromkeys(["+", "-", "/", ":", "x"], "not_integer"),
     }
     with support.settings(spark, {"spark.sql.ansi.enabled": ansi}):
         parsed = evaluate(spark, counts.parse_count("x"), cases)

@@ -41,8 +41,8 @@ def test_salted_join_spreads_a_hot_key_and_keeps_the_result(spark, skewed, as_if
 @pytest.mark.parametrize("keys", [[], ["key"]])
 def test_scanning_blocks_equals_a_plain_window(skewed, as_if_large, keys):
     rows = skewed.withColumn("moment", F.hash("id"))
-    blocks = with_sorted_blocks(rows, [*keys, "moment", "id"])
-    assert blocks.groupBy("block").count().agg(F.max("count")).first()[0] < 6000 / 4
+    blocks = with_sorted_blocks(rows, [*keys, "moment", "id"], rows_per_block=64)
+    assert blocks.groupBy("block").count().agg(F.max("count")).first()[0] <= 64
 
     scanned = scan_blocks(blocks, keys, ["moment", "id"], {"so_far": F.col("id")}, {"following": F.col("id")})
     window = Window.partitionBy(*keys).orderBy("moment", "id")
