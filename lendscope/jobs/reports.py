@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendscope.domain import HOLIDAY_FORMATS, HOLIDAY_PHRASES, REPORTING_YEARS, Years
-from lendscope.functions.columns import any_of
+from lendscope.functions.columns import any_of, evaluated_once
 from lendscope.functions.formats import display_label
 from lendscope.functions.months import is_calendar_month
 from lendscope.functions.ratios import scaled_ratio
@@ -91,8 +91,10 @@ def holiday_seasonality_report(
 
     with scratch_scope():
         candidates = export_records(lines_mentioning(lines, phrases.values()), headers)
+        # Each phrase tests the title, which is not to be unquoted anew for every one of them.
+        candidates = candidates.select(evaluated_once(F.struct(*CORE_COLUMNS)).alias("record")).select("record.*")
         matches = candidates.where(any_of(series_conditions(phrases, formats).values()))
-        matches = materialize(with_count(matches.select(*CORE_COLUMNS), strict), "holiday-records")
+        matches = materialize(with_count(matches, strict), "holiday-records")
         results = {
             "monthly_totals": title_seasonality(matches, phrases, formats),
             "series_rows": title_match_counts(matches, phrases, formats),

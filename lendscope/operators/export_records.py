@@ -10,7 +10,7 @@ from lendscope.functions.counts import parse_count, parse_int
 from lendscope.functions.csv_fields import csv_tokens, field_count, field_text_sql, field_value_sql
 from lendscope.operators.joins import join_lookup
 from lendscope.sources.exports import FILE_KEY
-from lendscope.sources.tables import CORE_COLUMNS, CSV_NAMES, HEADER, INTEGER_COLUMNS, RECORD, REJECTED
+from lendscope.sources.tables import CSV_NAMES, HEADER, INTEGER_COLUMNS, RECORD, REJECTED
 
 LINE_KEY = (*FILE_KEY, "line_no")
 RECORD_COLUMNS = (*CSV_NAMES, "checkout_count", "extra_columns")
@@ -58,13 +58,16 @@ def with_record_columns(classified: DataFrame) -> DataFrame:
         column: f"{field_value_sql(f'get(fields, known_positions[{index}])')} AS {column}"
         for index, column in enumerate(CSV_NAMES)
     }
-    # The core columns are parsed and filtered on, so a generator keeps them from being unquoted for each use.
-    core = f"inline(array(struct({', '.join(values.pop(column) for column in CORE_COLUMNS)})))"
+    # Parsing and filtering mention a number many times, so generators see that it is unquoted and parsed once.
+    number_texts = ", ".join(values.pop(column) for column in (*INTEGER_COLUMNS, "checkouts"))
+    numbers = F.struct(*(parse_int(column).alias(column) for column in INTEGER_COLUMNS))
     extra = f"transform_values(extra_positions, (name, position) -> {field_value_sql('get(fields, position)')})"
     return (
         classified.withColumn("fields", F.when(has_outcome(RECORD), F.col("tokens")))
-        .selectExpr("*", core, *values.values(), f"{extra} AS extra_columns")
-        .withColumns({**{column: parse_int(column) for column in INTEGER_COLUMNS}, "checkout_count": parse_count()})
+        .selectExpr("*", f"inline(array(struct({number_texts})))", *values.values(), f"{extra} AS extra_columns")
+        .withColumn("numbers", evaluated_once(numbers))
+        .drop(*INTEGER_COLUMNS)
+        .select("*", "numbers.*", parse_count().alias("checkout_count"))
     )
 
 
