@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from lendscope.llm.decontamination import flag_contamination
 from lendscope.llm.mixing import cyclic_weights, plan_mix
+from lendscope.llm.near_duplicates import near_duplicate_groups
+from lendscope.llm.repeated_passages import remove_repeated_passages
 from lendscope.llm.token_counts import count_tokens
 from lendscope.llm.token_files import read_tokens, write_tokens
 from lendscope.sources.scratch import scratch_path
@@ -34,6 +36,18 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan.selectExpr("doc_id", "size", "source_size", "target", "size * copies AS taken", "copies", "source")
 
 
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near duplicates, by shingles of two words."""
+    return near_duplicate_groups(read_corpus_table(spark, data_dir), shingle_words=2).drop("row")
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words each document loses to earlier ones, and a digest of the others, joined by single spaces."""
+    kept_words = F.trim(F.regexp_replace("text", r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]", " "))
+    cleaned = remove_repeated_passages(read_corpus_table(spark, data_dir).select("doc_id", "text"))
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256"))
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document holds a passage of the benchmark."""
     flagged = flag_contamination(read_corpus_table(spark, data_dir), read_corpus_table(spark, data_dir, "benchmark"))
