@@ -1,39 +1,37 @@
 """The corpus operators with their production settings, each applied to the whole tables of a data folder."""
 
 import os
+from importlib.resources import files
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendscope.llm.decontamination import flag_contamination
+from lendscope.llm.language import fit_language_model, identify_language
 from lendscope.llm.mixing import cyclic_weights, plan_mix
 from lendscope.llm.near_duplicates import near_duplicate_groups
+from lendscope.llm.neighbours import nearest_neighbours
+from lendscope.llm.quality import fit_quality_model, score_quality
 from lendscope.llm.repeated_passages import remove_repeated_passages
 from lendscope.llm.token_counts import count_tokens
 from lendscope.llm.token_files import read_tokens, write_tokens
-from lendscope.sources.scratch import scratch_path
+from lendscope.llm.toxicity import fit_toxicity_model, score_toxicity
+from lendscope.llm.vector_index import build_index
+from lendscope.operators.joins import join_lookup
+from lendscope.sources.scratch import materialize, scratch_path
 from lendscope.sources.tables import table_path
 
 SOURCE_WEIGHTS = (1, 2, 3)
+TOXICITY_THRESHOLD = 0.3
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 2
 CONTEXT_TOKENS = 2048
 
 
-def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
-    """One of the tables ``documents``, ``labels``, ``benchmark`` and ``embeddings``."""
-    return spark.read.parquet(table_path(data_dir, name))
-
-
-def tokenizer_path() -> str:
-    """The production vocabulary, in the folder that the environment variable ``TOKENIZER_DIR`` names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
-
-
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that a mix as large as the corpus takes from each document."""
     plan = plan_mix(read_corpus_table(spark, data_dir), cyclic_weights(SOURCE_WEIGHTS))
-    return plan.selectExpr("doc_id", "size", "source_size", "target", "size * copies AS taken", "copies", "source")
+    return plan.selectExpr("doc_id", "size", "source_size", "target", "size * copies AS taken", "copies")
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,6 +39,19 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicate_groups(read_corpus_table(spark, data_dir), shingle_words=2).drop("row")
 
 
+def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language, by a model that has not seen the held-out quarter."""
+    docs = read_corpus_table(spark, data_dir)
+    model = fit_language_model(docs.where(~_held_out()))
+    return identify_language(docs.select("doc_id", "text"), model).select("doc_id", _held_out(), "lang_pred", "score")
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability of being prose rather than junk, learned without labels."""
+    docs = read_corpus_table(spark, data_dir).select("doc_id", "text")
+    return score_quality(docs, fit_quality_model(docs)).select("doc_id", "score", "keep")
+
+
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words each document loses to earlier ones, and a digest of the others, joined by single spaces."""
     kept_words = F.trim(F.regexp_replace("text", r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]", " "))
@@ -48,10 +59,26 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256"))
 
 
-def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each document holds a passage of the benchmark."""
-    flagged = flag_contamination(read_corpus_table(spark, data_dir), read_corpus_table(spark, data_dir, "benchmark"))
-    return flagged.select("doc_id", "contaminated", "n_items", "first_item")
+def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest among all vectors, for each vector whose id is a multiple of 100."""
+    embeddings = read_corpus_table(spark, data_dir, "embeddings")
+    return nearest_neighbours(build_index(embeddings), embeddings.where("vec_id % 100 = 0"), k=10)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, by a model that has not seen the held-out quarter.
+
+    Documents that are labelled harmless count as unlabelled, and their labels only serve to estimate the prior.
+    """
+    docs = read_corpus_table(spark, data_dir).select("doc_id", "text")
+    labels = read_corpus_table(spark, data_dir, "labels").where(~_held_out())
+    prior = labels.agg(F.avg(F.expr("int(toxic = 1)"))).first()[0] or 0.0
+    confirmed = materialize(labels.where("toxic = 1").select("doc_id").distinct(), "confirmed-toxic")
+    toxic = join_lookup(docs, confirmed, ["doc_id"], spread_by=["text"])
+
+    scored = score_toxicity(docs, fit_toxicity_model(toxic, docs.where(~_held_out()), prior))
+    predicted = (F.col("score") >= TOXICITY_THRESHOLD).cast("int").alias("predicted")
+    return scored.select("doc_id", _held_out(), "score", predicted)
 
 
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,14 +87,41 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > CONTEXT_TOKENS).alias("over_limit"))
 
 
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds a passage of the benchmark, and of how many items."""
+    docs = read_corpus_table(spark, data_dir).select("doc_id", "text")
+    flagged = flag_contamination(docs, read_corpus_table(spark, data_dir, "benchmark"))
+    return flagged.select("doc_id", "contaminated", "n_items")
+
+
 def token_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's place and checksum in the corpus's token files."""
-    return write_and_verify_tokens(read_corpus_table(spark, data_dir))
+    return write_and_describe_tokens(read_corpus_table(spark, data_dir))
 
 
-def write_and_verify_tokens(docs: DataFrame, path: str | None = None) -> DataFrame:
+def write_and_describe_tokens(docs: DataFrame, path: str | None = None) -> DataFrame:
     """Write token files, by default to a fresh shared folder, and describe each document as it reads back."""
     path = path or scratch_path(docs.sparkSession, "tokens")
     write_tokens(docs, path, tokenizer_path(), END_ID)
     stored = read_tokens(docs.sparkSession, path)
     return stored.select("doc_id", "start", "n_tokens", F.crc32("id_bytes").alias("ids_crc32"))
+
+
+def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
+    """One of the tables ``documents``, ``labels``, ``benchmark`` and ``embeddings``."""
+    return spark.read.parquet(table_path(data_dir, name))
+
+
+def tokenizer_path() -> str:
+    """The production vocabulary, in the folder that the environment variable ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+
+
+def sql_definition(name: str) -> str:
+    """The brute-force DuckDB statement that ``near_duplicates`` or ``repeated_passages`` must agree with."""
+    return files(__package__).joinpath("sql", f"{name}.sql").read_text("utf-8")
+
+
+def _held_out() -> Column:
+    """A fixed quarter of the documents. One without an id is not among them."""
+    return (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2).alias("held_out")
