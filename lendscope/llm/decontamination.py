@@ -73,7 +73,8 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds
         "benchmark-seeds",
     )
     survivors = _bloom_filtered(_seeds(docs.select(row_key(), text()), seeds, padding=0), known)
-    probes = materialize(_with_context(survivors, seeds).selectExpr("row", "place", "seed", "context AS seen"), "probes")
+    probes = _with_context(survivors, seeds).selectExpr("row", "place", "seed", "context AS seen")
+    probes = materialize(probes, "seed-probes")
 
     agreeing = "array_compact(transform(seen, (token, i) -> if(token = context[i], i, NULL)))"
     openers = f"filter(sequence(0, size(same) - needed), i -> same[i + needed - 1] - same[i] < {seeds.window})"
@@ -133,7 +134,8 @@ def _seeds(texts: DataFrame, seeds: SpacedSeeds, padding: int) -> DataFrame:
 def _with_context(rows: DataFrame, seeds: SpacedSeeds) -> DataFrame:
     """Add the ``context`` of all windows that can hold the seed, and the agreements ``needed`` in such a window."""
     context = F.slice("tokens", F.col("place") + 1, seeds.lead + seeds.window)
-    return rows.withColumns({"context": context, "needed": F.least("n_tokens", F.lit(seeds.window - seeds.substitutions))})
+    needed = F.least("n_tokens", F.lit(seeds.window - seeds.substitutions))
+    return rows.withColumns({"context": context, "needed": needed})
 
 
 def _bloom_filtered(rows: DataFrame, known: DataFrame) -> DataFrame:

@@ -52,7 +52,8 @@ class Ftrl:
     def weights(self, state: np.ndarray) -> np.ndarray:
         """The weights that a state implies. They are exactly 0 where the evidence stays within ``l1``."""
         pull, squares = state
-        return -np.sign(pull) * np.maximum(np.abs(pull) - self.l1, 0) / ((self.beta + np.sqrt(squares)) / self.alpha + self.l2)
+        resistance = (self.beta + np.sqrt(squares)) / self.alpha + self.l2
+        return -np.sign(pull) * np.maximum(np.abs(pull) - self.l1, 0) / resistance
 
     def update(self, state: np.ndarray, rows: SparseRows, targets: np.ndarray) -> None:
         """Learn from a few examples, touching only the features that they have."""

@@ -76,7 +76,7 @@ def _stray_tiles(members: DataFrame, tile_weight: int) -> DataFrame:
 
 
 def _link_tiles(tiles: DataFrame, details: DataFrame, related: Relation) -> DataFrame:
-    """Links ``src``, ``dst`` between labels. In a tile, each row that ``seeks`` meets the later ones that ``offers``."""
+    """Links ``src``, ``dst`` between labels. In a tile, a row that ``seeks`` meets each later one that ``offers``."""
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (_spanning_links(rows, related) for rows in _whole_tiles(batches))

@@ -44,7 +44,8 @@ def near_duplicate_groups(
     if shingle_words < 1:
         raise ValueError("A shingle has at least one word")
     sketch = text_function(
-        partial(_sketch, minhash, shingle_words), "n_shingles long, fingerprint binary, signature binary, bands array<long>"
+        partial(_sketch, minhash, shingle_words),
+        "n_shingles long, fingerprint binary, signature binary, bands array<long>",
     )
     sketches = docs.select(row_key(), sketch(text()).alias("sketch")).select("row", "sketch.*")
     sketches = materialize(sketches, "minhash-sketches")
@@ -86,7 +87,8 @@ def _confirmed_components(
     docs: DataFrame, nodes: DataFrame, shingle_words: int, minhash: BitMinHash, tile_members: int
 ) -> DataFrame:
     buckets = nodes.selectExpr("explode(bands) AS group", "node", "1 AS weight")
-    families = connect_within_groups(buckets, nodes.select("node", "signature"), partial(_suspect, minhash), tile_members)
+    signatures = nodes.select("node", "signature")
+    families = connect_within_groups(buckets, signatures, partial(_suspect, minhash), tile_members)
 
     suspects = materialize(nodes.join(families, "node").drop("bands", "fingerprint"), "minhash-suspects")
     members = suspects.selectExpr("component AS group", "node", f"ceil(n_shingles / {_SHINGLES_PER_MEMBER}) AS weight")
@@ -122,7 +124,8 @@ def _sketch(minhash: BitMinHash, shingle_words: int, texts: pa.Array) -> pa.Arra
 
 def _suspect(minhash: BitMinHash, rows: pa.RecordBatch) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
     """The test of whether the signatures of two rows leave it possible that they reach the threshold."""
-    signatures, least = flat_bytes(rows["signature"])[0].view(np.uint64).reshape(len(rows), -1), minhash.least_estimate()
+    signatures = flat_bytes(rows["signature"])[0].view(np.uint64).reshape(len(rows), -1)
+    least = minhash.least_estimate()
     return lambda left, right: minhash.estimate(signatures[left], signatures[right]) >= least
 
 

@@ -56,7 +56,7 @@ def nearest_neighbours(index: VectorIndex, queries: DataFrame, k: int = 10, n_pr
 def probes_for_recall(
     index: VectorIndex, queries: DataFrame, k: int = 10, recall: float = TARGET_RECALL, sample: int = TUNING_QUERIES
 ) -> int:
-    """How many lists hold the share ``recall`` of the true neighbours, which brute force finds for ``sample`` queries."""
+    """How many lists hold the share ``recall`` of the true neighbours, by brute force for ``sample`` queries."""
     tried = _usable_queries(index, queries).orderBy(F.xxhash64("query_id")).limit(sample)
     exact = _search(index, materialize(tried, "vector-trials"), k, n_probe=len(index.centroids))
     return int(exact.selectExpr(f"percentile_disc({recall}) WITHIN GROUP (ORDER BY probe)").first()[0] or 0) + 1
@@ -91,7 +91,8 @@ def _search(index: VectorIndex, queries: DataFrame, k: int, n_probe: int, first_
 
     visitors = probes.withColumn("block", F.pmod(F.xxhash64("query_id"), n_blocks).cast("int"))
     visitors = visitors.withColumn("part", F.explode(F.sequence(F.lit(0), n_parts - 1)))
-    parts = index.parts.where(F.col("part") < n_parts).withColumn("block", F.explode(F.sequence(F.lit(0), n_blocks - 1)))
+    parts = index.parts.where(F.col("part") < n_parts)
+    parts = parts.withColumn("block", F.explode(F.sequence(F.lit(0), n_blocks - 1)))
     found = (
         visitors.groupBy("list", "part", "block")
         .cogroup(parts.groupBy("list", "part", "block"))

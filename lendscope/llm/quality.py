@@ -68,7 +68,8 @@ def fit_quality_model(docs: DataFrame, max_examples: int = MAX_EXAMPLES, trainer
 
     posterior = text_function(lambda texts: pa.array(labels.posterior(votes(texts))), "double")
     sample = sample_by_label(docs.select(F.lit("any").alias("label"), text()), max_examples)
-    examples = sample.withColumn("good", posterior("text")).selectExpr("ticket", "text", "array(1 - good, good) AS target")
+    target = F.expr("array(1 - good, good) AS target")
+    examples = sample.withColumn("good", posterior("text")).select("ticket", "text", target)
     return QualityModel(labels, trainer.fit(materialize(examples, "quality-examples"), _features, 2**FEATURE_BITS, 2))
 
 

@@ -12,7 +12,8 @@ from lendscope.llm.words import Words, split_words
 GOOD, ABSTAIN, BAD = 1, 0, -1
 
 # The bits of a word's shape: the kinds of characters in it, and how it ends, how long it is and what it follows.
-LOWER, UPPER, FOREIGN, DIGIT, PUNCTUATION, SYMBOL, SENTENCE_END, HEAPED_MARKS, SHORT, ECHO = (1 << bit for bit in range(10))
+LOWER, UPPER, FOREIGN, DIGIT, PUNCTUATION, SYMBOL = 1, 2, 4, 8, 16, 32
+SENTENCE_END, HEAPED_MARKS, SHORT, ECHO = 64, 128, 256, 512
 
 # A share of fewer words than this says too little to vote on.
 _FEWEST_WORDS = 8

@@ -39,7 +39,8 @@ def window_anchors(words: np.ndarray, window: int, anchor_words: int) -> np.ndar
     which fit the most windows, so neighbouring windows mostly share their anchor.
     """
     starts = range(0, len(words) - window + 1, _WINDOWS_PER_PIECE)
-    pieces = [_anchors(words[start : start + _WINDOWS_PER_PIECE + window - 1], window, anchor_words) for start in starts]
+    size = _WINDOWS_PER_PIECE + window - 1
+    pieces = [_anchors(words[start : start + size], window, anchor_words) for start in starts]
     return np.concatenate([words[:0], *pieces])
 
 

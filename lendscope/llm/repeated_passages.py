@@ -38,7 +38,9 @@ _ROW = "row struct<doc_id: long, content: long>"
 _CLEANED = "text string, n_words long, n_removed long, removed array<struct<start: long, length: long>>"
 
 
-def remove_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS, anchor_words: int = ANCHOR_WORDS) -> DataFrame:
+def remove_repeated_passages(
+    docs: DataFrame, window: int = WINDOW_WORDS, anchor_words: int = ANCHOR_WORDS
+) -> DataFrame:
     """Cut from ``text`` every run of ``window`` words that also occurs in a document with a smaller ``doc_id``.
 
     Adds ``n_words`` and ``n_removed``, and lists the ``removed`` spans by their first word and length. A word goes
@@ -81,7 +83,9 @@ def _spans_by_row(spans: DataFrame, name: str) -> DataFrame:
     def listed(value: Column) -> Column:
         return F.sort_array(F.collect_list(value))
 
-    edges = spans.groupBy("row").agg(listed(F.col("start")).alias("starts"), listed(F.expr("start + length")).alias("ends"))
+    edges = spans.groupBy("row").agg(
+        listed(F.col("start")).alias("starts"), listed(F.expr("start + length")).alias("ends")
+    )
     joined = F.zip_with(
         F.array_except("starts", "ends"),
         F.array_except("ends", "starts"),

@@ -79,7 +79,8 @@ def _encode_chunks(rows: DataFrame, encoder: Callable[[], Encoder], chunk: int,
             for index, whole in enumerate(scalar.as_py() for scalar in batch["text"]):
                 starts = range(0, max(len(whole) - overlap, 1), chunk)
                 pieces = [whole[start : start + chunk + overlap] for start in starts]
-                yield pa.record_batch({"row": batch["row"].take([index] * len(starts)), "start": starts, "text": pieces})
+                row = batch["row"].take([index] * len(starts))
+                yield pa.record_batch({"row": row, "start": starts, "text": pieces})
 
     def describe(piece: str) -> dict:
         located, edge = encoder().locate(piece), encoder().longest_special + _EDGE_CHARACTERS

@@ -55,7 +55,8 @@ def fit_toxicity_model(
     """
     if not 0 <= prior <= 1:
         raise ValueError("The prior is a share between 0 and 1")
-    toxic, unlabelled = toxic.select(F.lit(1).alias("label"), text()), unlabelled.select(F.lit(0).alias("label"), text())
+    toxic = toxic.select(F.lit(1).alias("label"), text())
+    unlabelled = unlabelled.select(F.lit(0).alias("label"), text())
     n_toxic, n_unlabelled = toxic.count(), unlabelled.count()
     if not (n_toxic and n_unlabelled and prior):
         return ToxicityModel(np.zeros(0, np.int32), np.zeros(0), _log_odds(prior))
@@ -80,7 +81,9 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return unpack(rows, score=F.col("score"))
 
 
-def minimize_pu_risk(rows: SparseRows, is_positive: np.ndarray, prior: float, n_features: int) -> tuple[np.ndarray, float]:
+def minimize_pu_risk(
+    rows: SparseRows, is_positive: np.ndarray, prior: float, n_features: int
+) -> tuple[np.ndarray, float]:
     """Weights, none negative, and a bias with a small non-negative risk under the sigmoid loss.
 
     That loss is bounded, so a prior that is somewhat too high cannot be paid for with ever larger margins.

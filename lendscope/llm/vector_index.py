@@ -60,7 +60,8 @@ def usable_vectors(embeddings: DataFrame) -> DataFrame:
     Those with a null id cannot, nor can vectors that are null, all zero, or hold a null or non-finite value.
     """
     vectors = embeddings.selectExpr("CAST(vec_id AS long) AS vec_id", "CAST(embedding AS array<double>) AS vector")
-    return vectors.where("vec_id IS NOT NULL AND forall(vector, x -> abs(x) < double('inf')) AND exists(vector, x -> x != 0)")
+    is_finite, has_direction = "forall(vector, x -> abs(x) < double('inf'))", "exists(vector, x -> x != 0)"
+    return vectors.where(f"vec_id IS NOT NULL AND {is_finite} AND {has_direction}")
 
 
 def build_index(
@@ -88,10 +89,12 @@ def build_index(
 
     def pack(part: pa.Table) -> pa.Table:
         originals = matrix_of(part["vector"])
-        stored = {"ids": part["vec_id"].to_numpy(), "column_blocks": column_blocks(originals, rotation), "originals": originals}
-        return pa.table({"list": part["list"][:1], "part": part["part"][:1]} | {k: [v.tobytes()] for k, v in stored.items()})
+        stored = (part["vec_id"].to_numpy(), column_blocks(originals, rotation), originals)
+        columns = [part["list"][:1], part["part"][:1], *([values.tobytes()] for values in stored)]
+        return pa.table(columns, ["list", "part", "ids", "column_blocks", "originals"])
 
-    listed = materialize(vectors.distinct().withColumn("list", F.arrow_udf(nearest_list, "int")("vector")), "vector-lists")
+    listed = vectors.distinct().withColumn("list", F.arrow_udf(nearest_list, "int")("vector"))
+    listed = materialize(listed, "vector-lists")
     sizes = rows_per_list(listed, len(centroids))
     n_parts = np.maximum(-(-sizes // part_rows), 1)
     parts = (

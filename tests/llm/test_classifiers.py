@@ -31,7 +31,8 @@ def language_model(labelled_docs):
 
 def test_a_sample_is_bounded_per_label_and_ignores_copies(spark):
     rows = [("many", f"text {index}") for index in range(2000)] + [("few", "same")] * 30 + [("few", "other")]
-    sizes = dict(sample_by_label(frame(spark, rows, "label string, text string"), 100).groupBy("label").count().collect())
+    sample = sample_by_label(frame(spark, rows, "label string, text string"), 100)
+    sizes = dict(sample.groupBy("label").count().collect())
     assert sizes["few"] == 2 and 70 <= sizes["many"] <= 100
 
 
@@ -53,7 +54,8 @@ def test_calibration_undoes_overconfidence():
 
 def test_the_language_model_does_not_depend_on_the_partitioning(labelled_docs, language_model):
     again = fit_language_model(labelled_docs.repartition(3), trainer=Ftrl(shard_rows=50))
-    assert np.allclose(again.weights, language_model.weights, atol=1e-5) and again.temperature == language_model.temperature
+    assert np.allclose(again.weights, language_model.weights, atol=1e-5)
+    assert again.temperature == language_model.temperature
 
 
 def test_a_language_is_told_from_the_whole_text_and_nothing_else(language_model):
@@ -93,7 +95,8 @@ def test_expectation_maximisation_recovers_the_accuracies_of_labellers():
 
 
 def test_quality_agrees_with_labels_that_it_has_never_seen(spark, sample_dir):
-    scored = queries.quality_scores(spark, sample_dir).join(queries.read_corpus_table(spark, sample_dir, "labels"), "doc_id")
+    labels = queries.read_corpus_table(spark, sample_dir, "labels")
+    scored = queries.quality_scores(spark, sample_dir).join(labels, "doc_id")
     assert share(scored.where("quality = 1"), "keep") >= 0.98
     assert share(scored.where("quality = 0"), "keep") <= 0.05
 

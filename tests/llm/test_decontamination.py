@@ -23,13 +23,17 @@ def flagged(spark, texts, *items):
 
 def test_any_two_substitutions_are_tolerated_and_no_three(spark, as_if_large):
     changes = [places for count in range(4) for places in combinations(range(13), count)]
-    texts = [f"{prose(seed, seed % 9)} {with_changes(ITEM, places)} {prose(seed, seed % 4)}" for seed, places in enumerate(changes)]
+    texts = [
+        f"{prose(seed, seed % 9)} {with_changes(ITEM, places)} {prose(seed, seed % 4)}"
+        for seed, places in enumerate(changes)
+    ]
     assert flagged(spark, texts, ITEM) == [len(places) <= 2 for places in changes]
 
 
 def test_case_and_punctuation_hide_nothing_and_the_place_is_reported(spark):
     text = f"{prose(0, 30_000)}\n«{ITEM.upper().replace(' ', ',  ')}»! {prose(1, 5)}"
-    overlaps = benchmark_overlaps(documents(spark, [(7, text)]), benchmark(spark, prose(2, 40, "bb"), f"so {ITEM} what"))
+    items = benchmark(spark, prose(2, 40, "bb"), f"so {ITEM} what")
+    overlaps = benchmark_overlaps(documents(spark, [(7, text)]), items)
     assert tuples(overlaps.select("row.doc_id", "item_id", "first_token", "last_token")) == [(7, 1, 30_000, 30_012)]
 
 

@@ -46,7 +46,8 @@ def test_a_deep_tree_misses_by_at_most_half_a_document_on_any_partitioning(spark
 
 def test_odd_rows_are_planned_and_copied_unchanged(odd_docs):
     plan = plan_mix(odd_docs, cyclic_weights((1, 2, 3))).collect()
-    assert Counter((row.doc_id, row.size) for row in plan) == Counter((row[0], len(words_of(row[1]))) for row in odd_rows())
+    sizes = Counter((doc_id, len(words_of(text))) for doc_id, text, *_ in odd_rows())
+    assert Counter((row.doc_id, row.size) for row in plan) == sizes
     assert all(row.copies == 0 for row in plan if row.size == 0)
 
     mixed = mix_sources(odd_docs, cyclic_weights((1, 2, 3)))

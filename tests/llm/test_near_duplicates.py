@@ -34,7 +34,8 @@ def all_pairs_groups(rows, size):
 @settings(deadline=None)
 @given(st.lists(st.text("aAbÉé \t\n\xa0", max_size=30), min_size=1), st.integers(1, 5))
 def test_shingle_sets_have_the_right_sizes(texts, size):
-    assert np.diff(shingle_sets(pa.array(texts), size).offsets).tolist() == [len(shingles(text, size)) for text in texts]
+    sizes = np.diff(shingle_sets(pa.array(texts), size).offsets)
+    assert sizes.tolist() == [len(shingles(text, size)) for text in texts]
 
 
 @pytest.mark.parametrize("bits", [1, 2, 4, 8])

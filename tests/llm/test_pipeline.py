@@ -28,7 +28,8 @@ def test_planted_documents_go_and_clean_ones_are_mixed(spark, tmp_path):
     copies = Counter(row.doc_id for row in result.collect())
     assert {doc_id: count for doc_id, count in copies.items() if doc_id >= 50} == dict.fromkeys(range(50, 55), 3)
     assert [count for doc_id, count in copies.items() if doc_id < 50] == [1] * 30
-    assert bag(read_tokens(spark, f"{tmp_path}/tokens").select("doc_id", "start")) == bag(result.select("doc_id", "start"))
+    stored = read_tokens(spark, f"{tmp_path}/tokens")
+    assert bag(stored.select("doc_id", "start")) == bag(result.select("doc_id", "start"))
 
 
 @pytest.mark.parametrize("table", ["odd_docs", "no_docs"])

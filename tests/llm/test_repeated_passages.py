@@ -28,7 +28,7 @@ def kept_words(rows, window):
 
 
 @settings(deadline=None, max_examples=60)
-@given(st.lists(st.tuples(st.lists(st.integers(0, 5), min_size=1, max_size=6), st.integers(1, 5)), min_size=8, max_size=14))
+@given(st.lists(st.tuples(st.lists(st.integers(0, 5), min_size=1, max_size=6), st.integers(1, 5)), min_size=8))
 def test_an_anchor_depends_on_its_window_alone(repeats):
     words = scramble(np.array([word for unit, times in repeats for word in unit * times]))
     alone = [window_anchors(words[start : start + 30], 30, 3)[0] for start in range(len(words) - 29)]
@@ -58,7 +58,8 @@ def test_white_space_outside_the_removed_spans_stays(spark):
 @pytest.mark.parametrize("window", [7, 50])
 def test_shared_and_periodic_passages_match_brute_force(spark, as_if_large, window):
     draw = random.Random(window)
-    passages = [prose(0, window - 1), prose(1, window), prose(2, 3 * window), "la " * window, "la " * 130, "ha ho " * 60]
+    passages = [prose(0, window - 1), prose(1, window), prose(2, 3 * window)]
+    passages += ["la " * window, "la " * 130, "ha ho " * 60]
     rows = [
         (doc_id, " ".join(draw.choice([*passages, prose(draw.random(), 30, "bb")]) for _ in range(draw.randint(0, 4))))
         for doc_id in draw.sample(range(-100, 1000), 120)

@@ -27,7 +27,7 @@ from tests.support import assert_rows
 # Pieces around which tokenizers behave specially.
 TRICKY = (
     *("a", "Wo", "rd", "it", "'s", "'ll", "'", ".", ",", "...", "!", "12", "İ", "Σ", "ß", "漢字", "😀", "\x00", "▁"),
-    *(" ", " ", " ", "  ", "\n", "\t", "\xa0", "　", "\x1c", "é", "̣́", "가", "ᆨ"),
+    *(" ", " ", " ", "  ", "\n", "\t", "\xa0", "\u3000", "\x1c", "e\u0301", "\u0301\u0323", "\u1100\u1161", "\u11a8"),
     *("<|endoftext|>", "<|ENDOFTEXT|>", "<|", "</s>"),
 )
 
@@ -61,9 +61,11 @@ def test_spliced_counts_are_exact_even_where_overlaps_must_widen(spark, name):
     draw = random.Random(0)
     texts = ["".join(draw.choices(TRICKY, k=draw.randint(20, 300))) for _ in range(200)]
     texts += [prose(0, 500)[:size] for size in (99, 100, 101, 163, 164, 165, 264, 265, 3000)]
-    texts += [f"{prose(1, 50)} {stretch} {prose(2, 50)}" for stretch in ("ab" * 700, " " * 900, "e" + "́" * 400, "7" * 500)]
+    unbroken = ("ab" * 700, " " * 900, "e" + "\u0301" * 400, "7" * 500)
+    texts += [f"{prose(1, 50)} {stretch} {prose(2, 50)}" for stretch in unbroken]
     counted = count_tokens(documents(spark, list(enumerate(texts))), vocabulary(name), chunk=100, overlap=64)
-    assert_rows(counted.select("doc_id", "n_tokens"), [(index, len(library(name)(text))) for index, text in enumerate(texts)])
+    expected = [(index, len(library(name)(text))) for index, text in enumerate(texts)]
+    assert_rows(counted.select("doc_id", "n_tokens"), expected)
 
 
 def test_odd_rows_are_counted_one_by_one(odd_docs, as_if_large):
@@ -73,7 +75,7 @@ def test_odd_rows_are_counted_one_by_one(odd_docs, as_if_large):
 
 
 @settings(deadline=None)
-@given(st.lists(st.lists(st.tuples(st.integers(0, 32), st.integers(1, 300)), min_size=1, max_size=4), min_size=1, max_size=4))
+@given(st.lists(st.lists(st.tuples(st.integers(0, 32), st.integers(1, 300)), min_size=1), min_size=1))
 def test_any_blocks_decode_together_or_alone(layout):
     draw = np.random.default_rng(0)
     parts = [np.concatenate([draw.integers(0, 2**bits, size, np.uint32) for bits, size in runs]) for runs in layout]
