@@ -1,21 +1,18 @@
 """Guessing an item's format from its catalog text, for rows that lack a format code."""
 
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendscope.domain import TREND_FORMATS, TREND_TAIL
 from lendscope.functions.formats import material_group
+from lendscope.models.naive_bayes import classify
 from lendscope.models.results import ScoredPredictions
 from lendscope.operators.rows import titled
 from lendscope.sources.scratch import materialize
 
 ITEM = ("title", "creator", "publisher")
 
-# A clue must occur on this many training items to be learned, and the model holds at most so many clues.
-MIN_CLUE_ITEMS = 5
-MAX_CLUES = 2**16
+SMOOTHING = 0.1
 
 _GROUPS = sorted([*TREND_FORMATS, TREND_TAIL])
 
@@ -27,7 +24,8 @@ def missing_format_prediction(checkouts: DataFrame) -> ScoredPredictions:
     are held out, which keeps all items of one title on the same side. The baseline always answers with
     the commonest training group.
     """
-    items = materialize(_items(checkouts).withColumn("clues", _clues()), "catalog-items")
+    described = _items(checkouts).withColumns({"clues": _clues(), "item": F.monotonically_increasing_id()})
+    items = materialize(described, "catalog-items")
     training = items.where("NOT is_test AND known_group IS NOT NULL")
     # One row per format group.
     sizes = sorted(training.groupBy("known_group").count().collect(), key=lambda size: (-size["count"], size[0]))
@@ -36,13 +34,9 @@ def missing_format_prediction(checkouts: DataFrame) -> ScoredPredictions:
     if len(groups) == 1:
         scored = items.withColumn("prediction", F.lit(0))
     else:
-        min_items = min(MIN_CLUE_ITEMS, sum(count for _, count in sizes))
-        encoder = CountVectorizer(
-            inputCol="clues", outputCol="features", minDF=min_items, vocabSize=MAX_CLUES, binary=True
-        ).fit(training)
-        label = F.array_position(F.lit(groups), F.col("known_group")) - 1
-        model = NaiveBayes(smoothing=0.5).fit(encoder.transform(training).withColumn("label", label))
-        scored = model.transform(encoder.transform(items))
+        label = F.when(~F.col("is_test"), F.array_position(F.lit(groups), F.col("known_group")) - 1)
+        clues = items.select("item", label.alias("label"), F.posexplode("clues").alias("place", "word"))
+        scored = items.join(classify(clues.withColumn("weight", F.lit(1)), len(groups), SMOOTHING), "item")
 
     predicted = F.get(F.lit(groups), F.col("prediction").cast("int")).alias("predicted_group")
     predictions = scored.select(*ITEM, "known_group", "is_test", predicted)
@@ -80,10 +74,11 @@ def _clues() -> Column:
     def shape(text: str) -> Column:
         return F.regexp_replace(F.regexp_replace(text, r"\p{Lu}[\p{L}\p{M}]*", "A"), r"[\p{L}\p{M}\p{N}&&[^A]]+", "a")
 
-    return F.concat(
+    clues = F.concat(
         found("title", F.lower("title"), r"[\[(]\p{L}+|[^\p{L}\p{N}\s]"),
-        found("title shape", shape("title"), r"\A(?:\S+\s*){1,3}"),
+        found("title shape", shape("title"), r"\S+(?:\s+\S+){0,2}"),
         found("creator shape", shape("creator"), r"(?s)\A.*"),
         found("publisher", F.lower("publisher"), r"\p{L}+|,"),
         F.array(F.lit("item")),
     )
+    return F.array_distinct(clues)

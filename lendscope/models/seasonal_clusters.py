@@ -1,5 +1,6 @@
 """Typical yearly borrowing patterns, such as winter, autumn or all year."""
 
+import logging
 from typing import NamedTuple
 
 import numpy as np
@@ -15,6 +16,8 @@ from lendscope.sources.scratch import materialize
 
 _Means = dict[int, list[float]]
 
+_log = logging.getLogger(__name__)
+
 
 class SeasonalClusters(NamedTuple):
     """``titles`` gives each title's cluster and squared distance; ``clusters`` each cluster's size and mean."""
@@ -34,7 +37,8 @@ def seasonal_title_clusters(
 
     The search starts from ``k`` runs of neighboring peak months, which MLlib's KMeans cannot be told to do.
     So the result is repeatable, and never worse than that obvious grouping. It ends when at most the share
-    ``tolerance`` of the titles has a nearer mean than that of its own cluster. An iteration is one scan.
+    ``tolerance`` of the titles has a nearer mean than that of its own cluster, or else with a warning after
+    ``max_iterations``. An iteration is one scan.
     """
     profiles = materialize(
         title_month_profiles(checkouts, years).select(
@@ -46,12 +50,14 @@ def seasonal_title_clusters(
     )
     cluster = F.expr(f"int((peak_month - 1) * {k} DIV 12)")
     means, _ = _regroup(profiles, cluster, cluster)
-    for _ in range(max_iterations if means else 0):
-        nearest = _nearest(means)
+    for _ in range(max_iterations):
+        nearest = _nearest(means) if means else cluster
         next_means, moving_share = _regroup(profiles, cluster, nearest)
         if moving_share <= tolerance:
             break
         cluster, means = nearest, next_means
+    else:
+        _log.warning("The clusters were still changing after %d iterations.", max_iterations)
 
     mean = F.get(F.array(*(number_array(means.get(number, [])) for number in range(k))), "cluster_id")
     titles = profiles.withColumn("cluster_id", cluster).withColumn("mean_profile", mean)

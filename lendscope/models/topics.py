@@ -4,34 +4,36 @@ Catalog texts are a handful of words about one thing, so the model is a mixture
 rather than a blend of themes. It is fitted by classification EM: a naive Bayes model is trained on the
 present themes, and then assigns all items anew, also those without headings. Catalogers put the main subject
 first, so the themes start from the words that most often lead an item, and a rerun finds the same ones.
+Every word but the stop words counts, the more the rarer it is.
 """
 
+import logging
 from typing import NamedTuple
 
-import numpy as np
-from pyspark.ml.classification import NaiveBayes, NaiveBayesModel
-from pyspark.ml.feature import CountVectorizerModel, StopWordsRemover
+from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendscope.domain import REPORTING_YEARS, Years
 from lendscope.functions.formats import material_group
+from lendscope.functions.title_parts import telling_subtitle, without_notes
 from lendscope.functions.titles import is_placeholder, work_name
+from lendscope.models.naive_bayes import classify
+from lendscope.operators.joins import join_lookup
+from lendscope.operators.ranking import top_k_per_group
 from lendscope.operators.rows import dated_loans
 from lendscope.operators.totals import totals_by
 from lendscope.session import shuffle_partitions
 from lendscope.sources.scratch import materialize
 
-# The model knows at most this many words. A word must describe a few items, but not most of them.
-VOCABULARY_SIZE = 10_000
-MIN_WORD_ITEMS = 3
-MAX_WORD_SHARE = 0.5
-
+SMOOTHING = 0.1
 WORDS_PER_THEME = 5
 NO_THEME = "(no theme)"
 
 _CELL = ["checkout_year", "material_group"]
 
+_log = logging.getLogger(__name__)
+
 
 class Topics(NamedTuple):
     """``items`` gives the theme of each title with its headings; ``shares`` traces the themes over time."""
@@ -40,12 +42,15 @@ class Topics(NamedTuple):
     shares: DataFrame
 
 
-def subject_topics(checkouts: DataFrame, years: Years = REPORTING_YEARS, k: int = 16, iterations: int = 3) -> Topics:
+def subject_topics(
+    checkouts: DataFrame, years: Years = REPORTING_YEARS, k: int = 16, tolerance: float = 0.01, max_iterations: int = 50
+) -> Topics:
     """Learn up to ``k`` themes, and give each one's share of the checkouts of every year and format group.
 
     An item is a distinct title with its headings, so a best seller weighs no more in learning than any
-    other. A theme is named by its most telling words. Items without a known word have a null ``topic_id``,
-    so the shares of a year and format group add up to 1.
+    other. A theme is named by its most telling words. Only items without any word have a null ``topic_id``, and
+    the shares of a year and format group add up to 1. Learning ends when at most the share ``tolerance`` of the
+    items changes its theme, or else with a warning after ``max_iterations``.
     """
     # An item has at most one cell per year of the range and format group.
     items = materialize(
@@ -53,62 +58,53 @@ def subject_topics(checkouts: DataFrame, years: Years = REPORTING_YEARS, k: int
         .repartition(shuffle_partitions(checkouts.sparkSession), "title", "subjects")
         .groupBy("title", "subjects")
         .agg(F.collect_list(F.struct(*_CELL, "total_checkouts")).alias("cells"))
-        .withColumn("words", _words()),
+        .withColumns({"words": _words(), "item": F.monotonically_increasing_id()}),
         "catalog-words",
     )
-    themed = _with_themes(items, k, iterations)
+    themed = items.join(_themes(items, k, tolerance, max_iterations), "item", "left").fillna(NO_THEME, "theme")
     cells = themed.select("topic_id", "theme", F.inline("cells"))
     totals = totals_by(cells, "topic_id", "theme", *_CELL, value="total_checkouts")
     share = F.col("total_checkouts") / F.sum("total_checkouts").over(Window.partitionBy(*_CELL))
     return Topics(themed.select("title", "subjects", "topic_id", "theme"), totals.withColumn("share", share))
 
 
-def _with_themes(items: DataFrame, k: int, iterations: int) -> DataFrame:
-    vocabulary = _vocabulary(items)
-    seeds = [word for word in sorted(vocabulary, key=vocabulary.get, reverse=True)[:k] if vocabulary[word]]
+def _themes(items: DataFrame, k: int, tolerance: float, max_iterations: int) -> DataFrame:
+    """The ``topic_id`` and ``theme`` of each ``item`` that has a word."""
+    uses = items.select("item", F.posexplode("words").alias("place", "word"))
+    weight = F.log((items.count() + 1) / F.count("*")).alias("weight")
+    vocabulary = materialize(uses.groupBy("word").agg(weight, F.expr("count_if(place = 0) AS led")), "vocabulary")
+    seeds = [row.word for row in vocabulary.where("led > 0").orderBy(F.desc("led"), "word").take(k)]
     if not seeds:
-        return items.withColumns({"topic_id": F.lit(None).cast("int"), "theme": F.lit(NO_THEME)})
-
-    encoder = CountVectorizerModel.from_vocabulary(list(vocabulary), "words", "features")
-    vectors = encoder.transform(items)
-    has_known_word = F.size(F.unwrap_udt("features")["values"]) > 0
-    first_theme = F.array_position(F.lit(seeds), F.get("words", 0)) - 1
-
-    learner = NaiveBayes(smoothing=0.1, rawPredictionCol="", probabilityCol="")
-    model = learner.fit(vectors.withColumn("label", first_theme).where("label >= 0"))
-    for _ in range(iterations):
-        model = learner.fit(model.transform(vectors.where(has_known_word)).withColumnRenamed("prediction", "label"))
-
-    names = F.lit(_theme_names(model, list(vocabulary)))
-    return (
-        model.transform(vectors)
-        .withColumn("topic_id", F.when(has_known_word, F.col("prediction").cast("int")))
-        .withColumn("theme", F.coalesce(F.get(names, "topic_id"), F.lit(NO_THEME)))
-    )
+        return uses.selectExpr("item", "int(NULL) AS topic_id", "string(NULL) AS theme")
 
+    words = materialize(join_lookup(uses, vocabulary.drop("led"), ["word"], spread_by=["item"]), "weighted-words")
+    first_theme = F.nullif(F.array_position(F.lit(seeds), F.get("words", 0)), F.lit(0)) - 1
+    labels = items.select("item", first_theme.cast("int").alias("label"))
+    for _ in range(max_iterations):
+        assigned = materialize(classify(words.join(labels, "item"), len(seeds), SMOOTHING), "themes")
+        labels = assigned.selectExpr("item", "prediction AS label")
+        if assigned.selectExpr("avg(int(NOT label <=> prediction))").first()[0] <= tolerance:
+            break
+    else:
+        _log.warning("The themes were still changing after %d iterations.", max_iterations)
 
-def _words() -> Column:
-    """The words of an item's headings, then those of its work name. A placeholder title says nothing."""
-    text = F.concat_ws(" ", F.lower("subjects"), F.when(~is_placeholder(), work_name()))
-    return F.regexp_extract_all(text, F.lit(r"\p{L}{2,}"), 0)
-
-
-def _vocabulary(items: DataFrame) -> dict[str, int]:
-    """The words that can tell themes apart, commonest first, each with the number of items that it leads."""
-    stop_words = set(StopWordsRemover.loadDefaultStopWords("english"))
-    words = (
-        items.select(F.posexplode(F.array_distinct("words")).alias("place", "word"))
-        .groupBy("word")
-        .agg(F.expr("count(*) AS described"), F.expr("count_if(place = 0) AS led"))
-        .where(F.col("described").between(MIN_WORD_ITEMS, MAX_WORD_SHARE * items.count()))
-        .orderBy(F.desc("described"), "word")
-        .limit(VOCABULARY_SIZE)
-    )
-    return {row.word: row.led for row in words.collect() if row.word not in stop_words}
+    # One row per theme.
+    names = F.broadcast(materialize(_theme_names(words.join(labels, "item")), "theme-names"))
+    return labels.join(names, "label").withColumnRenamed("label", "topic_id")
 
 
-def _theme_names(model: NaiveBayesModel, vocabulary: list[str]) -> list[str]:
-    """For each theme, the words that are both frequent in it and rare outside it."""
-    weights = np.exp(model.theta.toArray() + model.pi.toArray()[:, None])
-    ranked = np.argsort(-(weights**2) / weights.sum(axis=0), axis=1, kind="stable")
-    return [", ".join(vocabulary[word] for word in words[:WORDS_PER_THEME]) for words in ranked]
+def _words() -> Column:
+    """The different words of an item's headings, then of its name and subtitle. A placeholder title says nothing."""
+    name = F.concat_ws(" ", work_name(without_notes("title")), telling_subtitle(without_notes("title")))
+    text = F.concat_ws(" ", F.lower("subjects"), F.when(~is_placeholder(), name))
+    stop_words = F.split(F.lit(" ".join(StopWordsRemover.loadDefaultStopWords("english"))), " ")
+    return F.array_except(F.regexp_extract_all(text, F.lit(r"\p{L}{2,}"), 0), stop_words)
+
+
+def _theme_names(words: DataFrame) -> DataFrame:
+    """For each ``label``, the words that are both frequent in its theme and rare outside it."""
+    counts = words.groupBy("label", "word").count()
+    telling = counts.withColumn("telling", F.expr("pow(count, 2) / sum(count) OVER (PARTITION BY word)"))
+    best = top_k_per_group(telling, ["label"], [F.desc("telling"), F.col("word")], WORDS_PER_THEME)
+    name = F.expr("array_join(sort_array(collect_list((position, word))).word, ', ')")
+    return best.groupBy("label").agg(name.alias("theme"))

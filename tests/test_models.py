@@ -147,6 +147,38 @@ def test_topics_recover_planted_themes_also_for_items_without_headings(spark):
     assert all(theme_of[item.title].lower() in item.theme.split(", ")[:3] for item in items)
 
 
+def spelled(number):
+    return "w" + "".join(chr(ord("a") + int(digit)) for digit in f"{number:06d}")
+
+
+def test_every_item_gets_a_theme_however_many_words_there_are(spark):
+    rows = [("BOOK", 2020, 1, "1", f"{spelled(word)} {copy}") for word in range(15_000) for copy in range(3)]
+    assert topics.subject_topics(frame(spark, rows)).items.where("topic_id IS NOT NULL").count() == 45_000
+
+
+def test_the_format_classifier_learns_from_a_rare_clue_among_very_many(spark):
+    def item(code, title, publisher):
+        return code, 2020, 1, "1", title, *[None] * 5, publisher
+
+    # Each of 70,000 words occurs on two items of one format.
+    rows = [
+        item(["BOOK", "SONG"][at % 2], f"T{copy}{at:05d}", " ".join(map(spelled, range(10 * at, 10 * at + 10))))
+        for at in range(7000)
+        for copy in range(2)
+    ]
+    rows += [item("SONG", "T200000", "Zither"), item("BOOK", "T200001", "Quill")]
+    rows += [item(None, "T300000", "Zither"), item(None, "T300001", "Quill")]
+    predictions = format_classifier.missing_format_prediction(frame(spark, rows)).predictions
+    unknown = predictions.where("known_group IS NULL").select("publisher", "predicted_group")
+    assert_rows(unknown, [("Zither", "SONG"), ("Quill", "BOOK")])
+
+
+@pytest.mark.parametrize("model", [topics.subject_topics, seasonal_clusters.seasonal_title_clusters])
+def test_a_model_that_has_not_converged_says_so(spark, sample_dir, caplog, model):
+    model(read_checkouts(spark, sample_dir), tolerance=0, max_iterations=1)
+    assert "still changing after 1 iterations" in caplog.text
+
+
 def test_topic_shares_divide_all_checkouts(spark, data_dir):
     shares = topics.subject_topics(read_checkouts(spark, data_dir)).shares
     statement = "SELECT checkout_year, material_group, sum(n)::INT, 1::DOUBLE FROM dated_loans GROUP BY 1, 2"
