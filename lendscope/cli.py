@@ -4,18 +4,21 @@ import argparse
 import inspect
 import json
 import logging
+import re
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.errors import AnalysisException, SparkRuntimeException
 from pyspark.sql import DataFrame, SparkSession
 
 from lendscope.catalog import named_queries
-from lendscope.jobs import corrections, ingest, publish, refresh, reports, summaries, validation
+from lendscope.jobs import corrections, downloads, ingest, publish, refresh, reports, summaries, validation, warehouse
 from lendscope.jobs.support import DataCheckError
 from lendscope.models import forecasts, format_classifier, seasonal_clusters, topics
 from lendscope.models.results import store_results
 from lendscope.session import build_session
-from lendscope.sources.exports import stream_export_files
+from lendscope.sources.export_files import ExportFileError, ExportPaths
+from lendscope.sources.exports import list_export_files, stream_export_files
 from lendscope.sources.scratch import scratch_scope
 from lendscope.sources.stored import read_stored, store
 from lendscope.sources.tables import read_checkouts, read_table, stream_table
@@ -48,7 +51,7 @@ def main(argv: Sequence[str] | None = None) -> None:
             result = args.run(build_session(args.master, dict(args.conf)), args)
             if result is not None:
                 result.show(args.rows, truncate=False)
-    except (AnalysisException, SparkRuntimeException, DataCheckError, OSError) as failure:
+    except (AnalysisException, SparkRuntimeException, DataCheckError, ExportFileError, OSError) as failure:
         raise SystemExit(f"lendscope: {failure}") from failure
 
 
@@ -69,24 +72,48 @@ def _show(spark: SparkSession, args: Arguments) -> DataFrame:
     return read_stored(spark, args.table)
 
 
+def _files(spark: SparkSession, args: Arguments) -> DataFrame:
+    """List which CSV files form which export, and which are copies."""
+    files = list_export_files(spark, _export_paths(args), known_columns=False)
+    return files.select("export_id", "path", "copy_of", "header_text").orderBy("export_id", "path")
+
+
+def _schema(spark: SparkSession, args: Arguments) -> None:
+    """Print and store the columns and types of raw CSV files."""
+    schema = reports.raw_schema_report(spark, _export_paths(args), args.out)
+    schema.show(schema.count(), truncate=False)
+
+
+def _downloads(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Merge repeated downloads into one table, or log the changes between them."""
+    if args.kind == "changes":
+        return downloads.log_download_changes(spark, _export_paths(args), args.out)
+    return downloads.consolidate_downloads(spark, _export_paths(args), args.out).ledger()
+
+
+def _warehouse(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Split the checkout table into a catalog of items and slim facts."""
+    return warehouse.Warehouse(spark, args.out).load(read_checkouts(spark, args.data), args.load_id).item_summary()
+
+
 def _ingest(spark: SparkSession, args: Arguments) -> DataFrame:
     """Load CSV exports into a checkout table, with a quarantine."""
-    return ingest.load_exports(spark, args.exports, args.out, args.multiline).ledger()
+    return ingest.load_exports(spark, _export_paths(args), args.out, args.multiline).ledger()
 
 
 def _quarantine(spark: SparkSession, args: Arguments) -> DataFrame:
     """List the lines of CSV exports that cannot be loaded."""
-    return ingest.quarantine_exports(spark, args.exports, args.out)
+    return ingest.quarantine_exports(spark, _export_paths(args), args.out)
 
 
 def _report(spark: SparkSession, args: Arguments) -> DataFrame:
     """Run a standard report straight from CSV exports."""
     report = {
-        "profile": reports.basic_profile_report,
+        "profile": partial(reports.basic_profile_report, export_columns=args.export_columns),
         "seasonality": reports.holiday_seasonality_report,
         "trends": reports.format_trends_report,
     }[args.kind]
-    return report(spark, args.exports, args.out, strict=args.strict)
+    return report(spark, _export_paths(args), args.out, strict=args.strict)
 
 
 def _summarize(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -150,6 +177,17 @@ def _stream(spark: SparkSession, args: Arguments) -> None:
     start(*inputs, args.out, args.interval).awaitTermination()
 
 
+def _export_paths(args: Arguments) -> ExportPaths:
+    """The paths as they are, or grouped by export if all have the form ``<id>=<path>``."""
+    matches = [re.fullmatch(r"([0-9]+)=(.+)", path) for path in args.exports]
+    if not all(matches):
+        return args.exports
+    groups = {}
+    for match in matches:
+        groups.setdefault(int(match[1]), []).append(match[2])
+    return groups
+
+
 def _setting(text: str) -> tuple[str, str]:
     name, equals, value = text.partition("=")
     if not equals:
@@ -166,7 +204,9 @@ def _parser() -> argparse.ArgumentParser:
     commands.add_parser("list", help="List the named queries.")
 
     options = {
-        "exports": {"nargs": "+", "help": "export files, folders or glob patterns"},
+        "exports": {"nargs": "+", "help": "export files, folders or glob patterns; or each as <export id>=<path>"},
+        "--export-columns": {"action": "store_true", "help": "let the profile also type the exports' own columns"},
+        "--load-id": {"type": int, "default": 1, "help": "number of this load; a repeated one replaces its facts"},
         "--data": {"required": True, "help": "folder with the input tables"},
         "--out": {"required": True, "help": "folder for the result tables"},
         "--strict": {"action": "store_true", "help": "stop on an unreadable count"},
@@ -191,9 +231,13 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("--out", help="folder in which to store the result")
     command(_sql, "statement", "--data", "--parameters", "--strict")
     command(_show, "table")
+    command(_files, "exports")
+    command(_schema, "exports", "--out")
+    command(_downloads, "exports", "--out", kinds=["merge", "changes"])
+    command(_warehouse, "--data", "--out", "--load-id")
     command(_ingest, "exports", "--out", "--multiline")
     command(_quarantine, "exports", "--out")
-    command(_report, "exports", "--out", "--strict", kinds=["profile", "seasonality", "trends"])
+    command(_report, "exports", "--out", "--strict", "--export-columns", kinds=["profile", "seasonality", "trends"])
     command(_summarize, "--data", "--out", kinds=["reports", "cube", "sketches", "sample"])
     command(_validate, "--data", "--out", "--strict")
     command(_publish, "--data", "--out")

@@ -2,15 +2,16 @@
 
 A correction sets or deletes the total of one title, format and month, and a key's last correction by time
 and id decides. Every table here remembers deletions too, so batches may repeat and come in any order. The
-tables are partitioned by year, and a batch reads and rewrites only the years that it touches.
+tables are partitioned by year, and a batch rewrites at most the years that it touches.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendscope.domain import CHECKOUT_KEY, REPORTING_YEARS, Years
 from lendscope.functions.formats import material_group
-from lendscope.operators.joins import join_lookup
+from lendscope.jobs.yearly import touched_by, with_partition, yearly_table
+from lendscope.operators.joins import fits_broadcast, join_lookup
 from lendscope.operators.ordered import scan_blocks, with_sorted_blocks
 from lendscope.operators.revisions import (
     CHANGE_COLUMNS,
@@ -25,42 +26,42 @@ from lendscope.operators.totals import totals_by
 from lendscope.sources.scratch import materialize, scratch_scope
 from lendscope.sources.stored import StoredTable
 
-# Each of these years has a partition. Missing and absurd years share partition 0, which bounds their number.
-_PARTITION_YEARS = Years(2000, 2099)
+FOLD_EVERY = 20
 
 
 @scratch_scope()
-def merge_revisions(checkouts: DataFrame, revisions: DataFrame, output_dir: str) -> DataFrame:
+def merge_revisions(
+    checkouts: DataFrame, revisions: DataFrame, output_dir: str, fold_every: int = FOLD_EVERY
+) -> DataFrame:
     """Merge corrections into ``monthly_totals``, which the first call fills from ``checkouts``.
 
-    Revisions of unknown kind go to ``quarantined_revisions``. Returns :func:`read_monthly_totals`.
+    A batch writes only the keys that it revises, as a pending partition with a negative number. Once there are
+    ``fold_every`` of those, they are folded into their years. Revisions of unknown kind go to
+    ``quarantined_revisions``. Returns :func:`read_monthly_totals`, which applies what is still pending.
     """
     spark = checkouts.sparkSession
-    table = _yearly_table(spark, f"{output_dir}/monthly_totals")
+    table = yearly_table(spark, f"{output_dir}/monthly_totals")
     if not table.exists():
         originals = totals_by(with_count(checkouts), *CHECKOUT_KEY).selectExpr(
             "*", "CAST(NULL AS timestamp_ntz) AS revised_at", "bigint(NULL) AS revision_id", "false AS is_deleted"
         )
-        table.overwrite(_with_partition(originals))
+        table.overwrite(with_partition(originals))
 
-    quarantine = StoredTable(spark, f"{output_dir}/quarantined_revisions")
-    unknown = revisions.where(~is_known_kind())
-    quarantine.overwrite((quarantine.read().unionByName(unknown) if quarantine.exists() else unknown).distinct())
+    _quarantine(revisions.where(~is_known_kind()).distinct(), f"{output_dir}/quarantined_revisions")
 
-    batch = changes(revisions)
-    stored = table.read().where(_touched_by(batch))
-    earlier = stored.where("revision_id IS NOT NULL").withColumnRenamed("total_checkouts", "checkout_count")
-    deciding = materialize(last_changes(batch.unionByName(earlier.select(*batch.columns))), "deciding-revisions")
-    # Both sides are unique in the key, so this join has no hot key whichever way Spark runs it.
-    untouched = with_key(stored).join(with_key(deciding), "key", "left_anti").drop("key")
-    revised = _with_partition(deciding.withColumnRenamed("checkout_count", "total_checkouts"))
-    table.overwrite_partitions(untouched.unionByName(revised))
+    pending = range(-1 - sum(int(partition) < 0 for partition in table.partitions()), 0)
+    revised = last_changes(changes(revisions)).withColumnRenamed("checkout_count", "total_checkouts")
+    table.overwrite_partitions(revised.withColumn("year_partition", F.lit(pending[0])).to(table.read().schema))
+    if len(pending) >= fold_every:
+        stored = table.read()
+        touched = stored.where(touched_by(stored.where("year_partition < 0")) | F.expr("year_partition < 0"))
+        table.overwrite_partitions(with_partition(_with_pending_applied(touched)), dropping=pending)
     return read_monthly_totals(spark, output_dir)
 
 
 def read_monthly_totals(spark: SparkSession, output_dir: str) -> DataFrame:
     """The total of every key that is not deleted, with the ``revision_id`` that set it, if any."""
-    totals = _yearly_table(spark, f"{output_dir}/monthly_totals").read()
+    totals = _with_pending_applied(yearly_table(spark, f"{output_dir}/monthly_totals").read())
     return totals.where("NOT is_deleted").select(*CHECKOUT_KEY, "total_checkouts", "revision_id")
 
 
@@ -72,11 +73,11 @@ def update_revision_history(revisions: DataFrame, output_dir: str) -> DataFrame:
     place between the ones that were stored before.
     """
     spark = revisions.sparkSession
-    table = _yearly_table(spark, f"{output_dir}/revision_history")
+    table = yearly_table(spark, f"{output_dir}/revision_history")
     batch = changes(revisions)
     if table.exists():
         batch_keys = materialize(with_key(batch).selectExpr("key", "true AS is_revised").distinct(), "revised-keys")
-        stored = with_key(table.read().where(_touched_by(batch)))
+        stored = with_key(table.read().where(touched_by(batch)))
         stored = join_lookup(stored, batch_keys, ["key"], spread_by=["revision_id"], how="left")
         timelines = _timelines(batch.unionByName(stored.where("is_revised").select(*batch.columns)))
         table.overwrite_partitions(timelines.unionByName(stored.where("is_revised IS NULL").select(*timelines.columns)))
@@ -87,7 +88,7 @@ def update_revision_history(revisions: DataFrame, output_dir: str) -> DataFrame:
 
 def read_revision_history(spark: SparkSession, output_dir: str) -> DataFrame:
     """Every value that a correction has set, with its version, when it was valid and what ended it."""
-    history = _yearly_table(spark, f"{output_dir}/revision_history").read()
+    history = yearly_table(spark, f"{output_dir}/revision_history").read()
     return history.where("NOT is_deleted").selectExpr(
         "revision_id", *CHECKOUT_KEY, "checkout_count", "version", "revised_at AS valid_from", "valid_to", "ended_by"
     )
@@ -102,8 +103,8 @@ def restate_format_trends(
     revision, and only those keys are ever totalled by title.
     """
     spark = checkouts.sparkSession
-    summary = _yearly_table(spark, f"{output_dir}/format_trends")
-    corrections = _yearly_table(spark, f"{output_dir}/corrections")
+    summary = yearly_table(spark, f"{output_dir}/format_trends")
+    corrections = yearly_table(spark, f"{output_dir}/corrections")
     rows = with_count(in_years(checkouts, years))
     if not summary.exists():
         originals = totals_by(rows, "checkout_year", material_group())
@@ -114,7 +115,7 @@ def restate_format_trends(
     touched = F.col("checkout_year").isin([year for (year,) in batch.select("checkout_year").distinct().collect()])
     if corrections.exists():
         batch = batch.unionByName(corrections.read().where(touched).select(*batch.columns))
-    corrected = corrections.overwrite_partitions(_with_partition(last_changes(batch))).read().where(touched)
+    corrected = corrections.overwrite_partitions(with_partition(last_changes(batch))).read().where(touched)
 
     restated = (
         _unrevised(summary.read().where(touched))
@@ -125,6 +126,24 @@ def restate_format_trends(
     return summary.overwrite_partitions(restated).read().drop("year_partition")
 
 
+def _quarantine(unknown: DataFrame, path: str) -> None:
+    """Append the revisions that the quarantine does not hold yet."""
+    table = StoredTable(unknown.sparkSession, path, partition_by=["batch"])
+    if table.exists():
+        unknown = unknown.join(table.read(), "revision_id", "left_anti")
+    table.overwrite_partitions(unknown.withColumn("batch", F.lit(len(table.partitions()) + 1)))
+
+
+def _with_pending_applied(stored: DataFrame) -> DataFrame:
+    """One row per key of the monthly totals. Rows that no revision has touched are not grouped."""
+    pending = with_key(stored.where("year_partition < 0")).select("key")
+    original = with_key(stored.where("revision_id IS NULL"))
+    untouched = original.join(F.broadcast(pending) if fits_broadcast(pending) else pending, "key", "left_anti")
+    revised = stored.where("revision_id IS NOT NULL").withColumnRenamed("total_checkouts", "checkout_count")
+    deciding = last_changes(revised).withColumnRenamed("checkout_count", "total_checkouts")
+    return untouched.drop("key", "year_partition").unionByName(deciding)
+
+
 def _timelines(all_changes: DataFrame) -> DataFrame:
     """Each change once, with the number of upserts so far and the time and kind of the key's next change."""
     order = CHANGE_COLUMNS[:2]
@@ -137,13 +156,13 @@ def _timelines(all_changes: DataFrame) -> DataFrame:
     )
     ended_by = F.expr("CASE WHEN next_deletes THEN 'delete' WHEN NOT next_deletes THEN 'upsert' END")
     labelled = timelines.withColumns({"version": F.col("version").cast("int"), "ended_by": ended_by})
-    return _with_partition(labelled.drop("next_deletes"))
+    return with_partition(labelled.drop("next_deletes"))
 
 
 def _unrevised(summary: DataFrame) -> DataFrame:
     """Rows of the summary as they are before any correction."""
     figures = ("original_total", "original_total AS restated_total", "0L AS changed_keys")
-    return _with_partition(summary.selectExpr("checkout_year", "material_group", *figures))
+    return with_partition(summary.selectExpr("checkout_year", "material_group", *figures))
 
 
 def _movements(rows: DataFrame, corrected: DataFrame) -> DataFrame:
@@ -160,18 +179,3 @@ def _movements(rows: DataFrame, corrected: DataFrame) -> DataFrame:
             "year_partition",
         )
     )
-
-
-def _yearly_table(spark: SparkSession, path: str) -> StoredTable:
-    return StoredTable(spark, path, partition_by=["year_partition"])
-
-
-def _with_partition(df: DataFrame) -> DataFrame:
-    year = F.col("checkout_year")
-    return df.withColumn("year_partition", F.when(year.between(*_PARTITION_YEARS), year).otherwise(0))
-
-
-def _touched_by(batch: DataFrame) -> Column:
-    """A filter for the partitions in which the batch has rows."""
-    partitions = _with_partition(batch).select("year_partition").distinct().collect()
-    return F.col("year_partition").isin([row.year_partition for row in partitions])

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from lendscope.functions.counts import total_where
 from lendscope.jobs.support import DataCheckError
 from lendscope.operators.export_records import (
-    LINE_KEY,
     QUARANTINE_COLUMNS,
     RECORD_COLUMNS,
     classify_lines,
@@ -14,10 +13,11 @@ from lendscope.operators.export_records import (
     with_record_columns,
 )
 from lendscope.operators.multiline import classify_multiline_records
-from lendscope.sources.exports import FILE_KEY, ExportPaths, read_exports
+from lendscope.sources.export_files import FILE_KEY, ExportPaths
+from lendscope.sources.exports import place_columns, read_exports, with_line_numbers
 from lendscope.sources.scratch import materialize, scratch_scope
 from lendscope.sources.stored import StoredTable, store
-from lendscope.sources.tables import HEADER, LOADED_LINES, RECORD, REJECTED
+from lendscope.sources.tables import HEADER, LOADED_LINES, RECORD, REJECTED, read_loaded_lines
 
 
 class ExportLoad:
@@ -27,8 +27,11 @@ class ExportLoad:
     and the checkout table and its quarantine always change together.
     """
 
+    _partition_by = ("outcome",)
+
     def __init__(self, spark: SparkSession, output_dir: str):
-        self.table = StoredTable(spark, f"{output_dir}/{LOADED_LINES}", partition_by=["outcome"])
+        self.table = StoredTable(spark, f"{output_dir}/{LOADED_LINES}", self._partition_by)
+        self._spark, self._output_dir = spark, output_dir
 
     def exists(self) -> bool:
         """Whether a load has finished in the folder."""
@@ -36,18 +39,19 @@ class ExportLoad:
 
     def records(self) -> DataFrame:
         """The typed checkout table, with each record's place in the exports."""
-        return self._lines().where(has_outcome(RECORD)).select(*LINE_KEY, "line_count", *RECORD_COLUMNS)
+        records = with_line_numbers(self._lines()).where(has_outcome(RECORD))
+        return records.select(*FILE_KEY, "line_no", "line_count", *RECORD_COLUMNS)
 
     def quarantine(self) -> DataFrame:
         """The text that could not be loaded, with its place and the reason."""
-        return self._lines().where(has_outcome(REJECTED)).select(*QUARANTINE_COLUMNS)
+        return with_line_numbers(self._lines()).where(has_outcome(REJECTED)).select(*QUARANTINE_COLUMNS)
 
     def ledger(self) -> DataFrame:
         """What each file contributed."""
         return file_ledger(self._lines())
 
     def _lines(self) -> DataFrame:
-        return self.table.read()
+        return read_loaded_lines(self._spark, self._output_dir)
 
 
 @scratch_scope()
@@ -69,15 +73,18 @@ def quarantine_exports(spark: SparkSession, exports: ExportPaths, output_dir: st
 
     Fails unless each file's header, loadable and written quarantine lines add up to its length.
     """
-    lines, headers = read_exports(spark, exports)
-    # Sound lines collapse into a count per file, so one parse yields the tally and the rejected lines.
+    classified = classify_lines(*read_exports(spark, exports))
+    # Sound lines collapse into a count per split, so one parse yields the tally and the rejected lines.
+    *split_key, _ = place_columns(classified)
     rejected = F.when(has_outcome(REJECTED), F.struct("line_no", "reason", "field_count", "line_text"))
-    classified = classify_lines(lines, headers)
-    tally = materialize(classified.groupBy(*FILE_KEY, "outcome", rejected.alias("line")).count(), "line-tally")
-    quarantine = store(tally.where(has_outcome(REJECTED)).select(*FILE_KEY, "line.*"), f"{output_dir}/quarantine")
+    tally = classified.groupBy(*split_key, "outcome", rejected.alias("line"))
+    tally = materialize(tally.agg(F.count("*").alias("count"), F.min("line_no").alias("first")), "line-tally")
+    splits = tally.groupBy(*split_key).agg(F.sum("count").alias("size"), F.min("first").alias("first_line_no"))
+    listed = with_line_numbers(tally.where(has_outcome(REJECTED)).select(*split_key, "line.*"), splits)
+    quarantine = store(listed, f"{output_dir}/quarantine")
 
     unbalanced = (
-        lines.selectExpr(*FILE_KEY, "1L AS lines")
+        splits.selectExpr(*FILE_KEY, "size AS lines")
         .union(tally.where(~has_outcome(REJECTED)).selectExpr(*FILE_KEY, "-count"))
         .union(quarantine.selectExpr(*FILE_KEY, "-1L"))
         .groupBy(*FILE_KEY)
@@ -94,7 +101,7 @@ def stored_lines(classified: DataFrame) -> DataFrame:
     """Classified lines as they are kept: records as typed columns, and only rejected lines as raw text."""
     line_count = F.col("line_count") if "line_count" in classified.columns else F.lit(1).cast("bigint")
     return with_record_columns(classified).select(
-        *LINE_KEY,
+        *place_columns(classified),
         line_count.alias("line_count"),
         *RECORD_COLUMNS,
         "reason",

@@ -15,9 +15,13 @@ _OPTIONS = {**RFC_4180, "header": True, "multiLine": True, "lineSep": "\n", "max
 
 
 def publish_csv(checkouts: DataFrame, output_dir: str, min_files: int = 4) -> str:
-    """Replace the published CSV files, each with a header, and return the folder that holds the new ones."""
+    """Replace the published CSV files, each with a header, and return the folder that holds the new ones.
+
+    Afterwards ``csv/*/*.csv`` matches only these. The files of earlier runs are kept in ``csv/_replaced``.
+    """
     rows = checkouts.select(*(F.col(column).alias(name) for column, name in CSV_NAMES.items()))
     published = _table(checkouts.sparkSession, output_dir).overwrite(across_all_cores(rows, min_files))
+    published.archive_unused_folders()
     return published.current_folders()[0]
 
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lendscope.jobs import corrections, ingest, publish, refresh, reports, summaries, validation
+from lendscope.jobs import corrections, downloads, ingest, publish, refresh, reports, summaries, validation, warehouse
 from lendscope.operators.export_records import LINE_KEY
 from lendscope.sources.scratch import scratch_path
 from lendscope.sources.tables import CORE_COLUMNS, read_checkouts, read_table, table_path
@@ -27,6 +27,27 @@ def export_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.quarantine_exports(spark, _exports(data_dir), _output(spark))
 
 
+def download_consolidation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records of overlapping downloads that stay when nothing is counted twice."""
+    records = downloads.consolidate_downloads(spark, table_path(data_dir, "download_lines"), _output(spark)).records()
+    return records.select(*LINE_KEY, *_FORMAT_AND_MONTH, "checkout_count", "title", "first_export_id")
+
+
+def download_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the source added, withdrew or recounted from one download to the next."""
+    return downloads.log_download_changes(spark, table_path(data_dir, "download_lines"), _output(spark))
+
+
+def catalog_fact_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The catalog of items with lasting ids, and the figures of each item's facts."""
+    return warehouse.Warehouse(spark, _output(spark)).load(read_checkouts(spark, data_dir)).item_summary()
+
+
+def raw_schema_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The one schema that all exports form together, and where they disagree."""
+    return reports.raw_schema_report(spark, _exports(data_dir), _output(spark))
+
+
 def basic_profile_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size, ranges, leading books, format totals and uncataloged share of the exports."""
     return reports.basic_profile_report(spark, _exports(data_dir), _output(spark))

@@ -6,41 +6,49 @@ A run writes its summaries under ``runs/<number>``. Only when all are there and
 
 from collections.abc import Callable
 from functools import partial, reduce
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from lendscope.domain import HOLIDAY_FORMATS
+from lendscope.functions.formats import material_group
 from lendscope.jobs.support import DataCheckError, run_together
-from lendscope.operators.rows import with_count
+from lendscope.operators.rows import in_years, with_count
 from lendscope.operators.totals import totals_by
-from lendscope.plans.format_mix import material_by_month, material_by_year
-from lendscope.plans.format_totals import material_totals
 from lendscope.plans.seasonality import title_seasonality
+from lendscope.sources.scratch import materialize, scratch_scope
 from lendscope.sources.stored import StoredTable, read_stored
 
-SUMMARIES: dict[str, Callable[[DataFrame], DataFrame]] = {
-    "formats": material_totals,
+# These summaries roll up from one ``checkout_count`` per format, year and month.
+ROLLUPS: dict[str, Callable[[DataFrame], DataFrame]] = {
+    "formats": lambda cells: totals_by(cells, "material_type"),
+    "by_year": lambda cells: totals_by(in_years(cells), "checkout_year", material_group()),
+    "by_month": lambda cells: totals_by(in_years(cells), "checkout_month", material_group()),
+}
+TITLE_SUMMARIES: dict[str, Callable[[DataFrame], DataFrame]] = {
     "book_titles": lambda checkouts: totals_by(with_count(checkouts.where("material_type = 'BOOK'")), "title"),
     "holidays": title_seasonality,
-    "by_year": material_by_year,
-    "by_month": material_by_month,
 }
 
 
+@scratch_scope()
 def refresh_summaries(checkouts: DataFrame, output_dir: str) -> DataFrame:
-    """Rebuild and publish all :data:`SUMMARIES`, and return the rows and total of each written table.
+    """Rebuild and publish all summaries in three scans, and return the rows and total of each written table.
 
     After a stop, the next call goes on with the same run. It keeps the finished summaries, unless the
-    files behind ``checkouts`` have changed since.
+    rows of ``checkouts`` have changed since.
     """
     spark = checkouts.sparkSession
     published = StoredTable(spark, f"{output_dir}/published")
     run = (published.tag() or 0) + 1
-    tables = {name: StoredTable(spark, f"{output_dir}/runs/{run}/{name}") for name in SUMMARIES}
+    cells = materialize(_cells(checkouts), "format-cells")
+    source = cells.selectExpr("bit_xor(xxhash64(to_json(struct(*))))").first()[0] or 0
 
-    source = _fingerprint(checkouts)
-    unfinished = [name for name, table in tables.items() if source is None or table.tag() != source]
-    run_together(spark, (partial(tables[name].overwrite, SUMMARIES[name](checkouts), source) for name in unfinished))
+    summaries = {name: summary(cells) for name, summary in ROLLUPS.items()}
+    summaries |= {name: summary(checkouts) for name, summary in TITLE_SUMMARIES.items()}
+    tables = {name: StoredTable(spark, f"{output_dir}/runs/{run}/{name}") for name in summaries}
+    unfinished = [name for name, table in tables.items() if table.tag() != source]
+    run_together(spark, (partial(tables[name].overwrite, summaries[name], source) for name in unfinished))
 
     # One row per summary.
     figures = reduce(DataFrame.union, (_figures(name, table.read()) for name, table in tables.items())).toArrow()
@@ -51,7 +59,7 @@ def refresh_summaries(checkouts: DataFrame, output_dir: str) -> DataFrame:
 
 
 def read_summary(spark: SparkSession, output_dir: str, name: str) -> DataFrame:
-    """One of the :data:`SUMMARIES`, from the last published run."""
+    """One of the summaries, from the last published run."""
     run = StoredTable(spark, f"{output_dir}/published").tag()
     if run is None:
         raise FileNotFoundError(f"No summaries have been published in {output_dir}")
@@ -64,10 +72,11 @@ def _figures(name: str, summary: DataFrame) -> DataFrame:
     )
 
 
-def _fingerprint(df: DataFrame) -> int | None:
-    """A hash of the names, sizes and times of the files that ``df`` reads; None if it reads none."""
-    files = df.inputFiles()
-    if not files:
-        return None
-    listing = df.sparkSession.read.format("binaryFile").load([unquote(file) for file in files])
-    return listing.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").first()[0]
+def _cells(checkouts: DataFrame) -> DataFrame:
+    """The total of each format, year and month, and a checksum of all else that the summaries read from its rows."""
+    titled_count = F.when(F.col("material_type").isin("BOOK", *HOLIDAY_FORMATS), F.hash("title", "checkouts"))
+    return (
+        with_count(checkouts)
+        .groupBy("material_type", "checkout_year", "checkout_month")
+        .agg(F.sum("checkout_count").alias("checkout_count"), F.sum(titled_count).alias("checksum"))
+    )

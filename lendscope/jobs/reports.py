@@ -1,4 +1,4 @@
-"""The three standard reports, each all the way from CSV exports to chart-ready tables.
+"""The standard reports, each all the way from CSV exports to chart-ready tables.
 
 A report parses the exports once and keeps only what it needs, from which it then writes all its tables.
 With ``strict``, an unreadable count stops it before any table is replaced.
@@ -15,43 +15,66 @@ from lendscope.functions.columns import any_of, evaluated_once
 from lendscope.functions.formats import display_label
 from lendscope.functions.months import is_calendar_month
 from lendscope.functions.ratios import scaled_ratio
-from lendscope.functions.titles import series_conditions
+from lendscope.functions.titles import is_placeholder, series_conditions
 from lendscope.jobs.support import store_all
 from lendscope.operators.export_records import export_records, lines_mentioning
+from lendscope.operators.ranking import largest_first, top_k
 from lendscope.operators.rows import with_count
 from lendscope.operators.totals import totals_by, with_pie_shares
 from lendscope.plans.format_mix import monthly_mix_sql
-from lendscope.plans.format_totals import material_totals, material_totals_folded
-from lendscope.plans.overview import checkout_range, describe_schema, table_overview
-from lendscope.plans.rankings import top_titles
+from lendscope.plans.format_totals import format_bars
+from lendscope.plans.overview import checkout_range, describe_schema, overview_of_formats
+from lendscope.plans.schemas import column_figures, combined_schema, own_schemas, schema_columns
 from lendscope.plans.seasonality import title_match_counts, title_seasonality
-from lendscope.plans.uncataloged import uncataloged_share
-from lendscope.sources.exports import ExportPaths, read_exports
+from lendscope.plans.uncataloged import share_of_placeholders
+from lendscope.sources.export_files import ExportPaths
+from lendscope.sources.exports import read_exports
 from lendscope.sources.scratch import materialize, scratch_scope
 from lendscope.sources.tables import CORE_COLUMNS
 from lendscope.sources.views import register_view
 
 
 @scratch_scope()
-def basic_profile_report(spark: SparkSession, exports: ExportPaths, output_dir: str, strict: bool = False) -> DataFrame:
+def raw_schema_report(spark: SparkSession, exports: ExportPaths, output_dir: str) -> DataFrame:
+    """Write and return ``schema``, which all exports form together, and write each one's own as ``export_columns``.
+
+    The files may have any columns.
+    """
+    figures = materialize(column_figures(*read_exports(spark, exports, known_columns=False)), "column-figures")
+    results = {"schema": combined_schema(figures), "export_columns": own_schemas(figures)}
+    return store_all(results, output_dir)["schema"].orderBy("position")
+
+
+@scratch_scope()
+def basic_profile_report(
+    spark: SparkSession, exports: ExportPaths, output_dir: str, strict: bool = False, export_columns: bool = False
+) -> DataFrame:
     """Size, ranges, leading books, format totals and the uncataloged share of the exports.
 
-    Writes one table per section, and ``columns`` with the loaded table's schema. Returns the written
-    figures as ``section``, ``item`` and ``amount``.
+    Writes one table per section, and ``columns`` with the loaded table's schema. With ``export_columns``, a second
+    pass adds the exports' own columns and types. Returns the written figures as ``section``, ``item`` and ``amount``.
     """
-    records = export_records(*read_exports(spark, exports, numbered=False))
-    checkouts = materialize(with_count(records.select(*CORE_COLUMNS), strict), "profile-records")
+    lines, headers = read_exports(spark, exports)
+    records = export_records(lines, headers)
+    summary = materialize(_profile_summary(records, strict), "profile-summary")
+    books = summary.where("material_type = 'BOOK'")
+    per_format = summary.groupBy("material_type").agg(
+        F.sum("num_rows").alias("num_rows"), F.min("min_year").alias("min_year"), F.max("max_year").alias("max_year")
+    )
+    top_books = top_k(totals_by(books, "title", value="total_checkouts"), largest_first("title"), 5)
     results = {
         "columns": describe_schema(records),
-        "overview": table_overview(checkouts),
-        "book_range": checkout_range(checkouts),
-        "top_books": top_titles(checkouts),
-        "formats": material_totals(checkouts),
-        "folded": material_totals_folded(checkouts),
-        "uncataloged": uncataloged_share(checkouts).withColumn(
+        "overview": overview_of_formats(per_format),
+        "book_range": checkout_range(books),
+        "top_books": top_books.select("position", "title", "total_checkouts"),
+        "formats": totals_by(summary, "material_type", value="total_checkouts"),
+        "folded": format_bars(summary),
+        "uncataloged": share_of_placeholders(summary, F.col("is_placeholder"), "total_checkouts").withColumn(
             "basis_points", scaled_ratio("uncataloged_checkouts", "total_checkouts", 10_000)
         ),
     }
+    if export_columns:
+        results["export_columns"] = schema_columns(lines, headers)
     tables = store_all(results, output_dir)
 
     def figures(section: str, **items: str) -> DataFrame:
@@ -86,7 +109,7 @@ def holiday_seasonality_report(
     Writes ``monthly_totals`` and ``series_rows``, which also lists series without a match. All records
     stay available to SQL as ``library``, where ``SEASONALITY_STATEMENT`` gives the same totals.
     """
-    lines, headers = read_exports(spark, exports, numbered=False)
+    lines, headers = read_exports(spark, exports)
     register_view(export_records(lines, headers), strict=strict)
 
     with scratch_scope():
@@ -112,7 +135,7 @@ def format_trends_report(
     Writes ``by_year``, ``by_month`` and ``years_found``, and returns the first two as one table of
     ``grain`` and ``period``. All records stay available to SQL as ``library``.
     """
-    records = export_records(*read_exports(spark, exports, numbered=False))
+    records = export_records(*read_exports(spark, exports))
     with scratch_scope():
         monthly = materialize(monthly_mix_sql(records, years=years, strict=strict), "monthly-mix")
         month_share = F.when(is_calendar_month("period"), F.col("share_pct"))
@@ -125,6 +148,22 @@ def format_trends_report(
     return tables["by_year"].union(tables["by_month"])
 
 
+def _profile_summary(records: DataFrame, strict: bool) -> DataFrame:
+    """The records summed up as far as the profile allows. Only books keep their title and count text."""
+    rows = records.select(evaluated_once(F.struct(*CORE_COLUMNS)).alias("record")).select("record.*")
+    of_books = (F.expr(f"if(material_type = 'BOOK', {column}, NULL) AS {column}") for column in ("title", "checkouts"))
+    return (
+        with_count(rows, strict)
+        .groupBy("material_type", is_placeholder().alias("is_placeholder"), *of_books)
+        .agg(
+            F.count("*").alias("num_rows"),
+            F.min("checkout_year").alias("min_year"),
+            F.max("checkout_year").alias("max_year"),
+            F.sum("checkout_count").alias("total_checkouts"),
+        )
+    )
+
+
 def _mix(monthly: DataFrame, grain: str) -> DataFrame:
     totals = totals_by(monthly, F.col(f"checkout_{grain}").alias("period"), "material_group", value="total_checkouts")
     return (

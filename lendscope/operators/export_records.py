@@ -9,7 +9,7 @@ from lendscope.functions.columns import any_of, evaluated_once
 from lendscope.functions.counts import parse_count, parse_int
 from lendscope.functions.csv_fields import csv_tokens, field_count, field_text_sql, field_value_sql
 from lendscope.operators.joins import join_lookup
-from lendscope.sources.exports import FILE_KEY
+from lendscope.sources.export_files import FILE_KEY
 from lendscope.sources.tables import CSV_NAMES, HEADER, INTEGER_COLUMNS, RECORD, REJECTED
 
 LINE_KEY = (*FILE_KEY, "line_no")
@@ -26,9 +26,13 @@ def classify_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
     """
     is_header = F.col("line_text") == F.col("header_text")
     reason = F.when(is_header, None).when(F.col("line_text") == "", "blank").otherwise(layout_fault())
+    # Headers that are part of the plan have been measured already.
+    if headers.isLocal():
+        with_layouts = lines.join(F.broadcast(export_layouts(headers)), "export_id")
+    else:
+        with_layouts = join_lookup(lines, export_layouts(headers), ["export_id"], spread_by=["line_no", "line_text"])
     return (
-        join_lookup(lines, export_layouts(headers), ["export_id"], spread_by=["line_no", "line_text"])
-        .withColumn("tokens", evaluated_once(csv_tokens("line_text")))
+        with_layouts.withColumn("tokens", evaluated_once(csv_tokens("line_text")))
         .withColumn("field_count", F.when(F.col("line_text") != "", field_count("tokens")))
         .withColumn("reason", reason)
         .withColumn("outcome", F.when(is_header, HEADER).when(F.col("reason").isNull(), RECORD).otherwise(REJECTED))
@@ -74,7 +78,7 @@ def with_record_columns(classified: DataFrame) -> DataFrame:
 def export_records(lines: DataFrame, headers: DataFrame) -> DataFrame:
     """The loadable lines as a checkout table."""
     classified = classify_lines(lines, headers)
-    return with_record_columns(classified.where(has_outcome(RECORD))).select(*LINE_KEY, *RECORD_COLUMNS)
+    return with_record_columns(classified.where(has_outcome(RECORD))).select(*FILE_KEY, *RECORD_COLUMNS)
 
 
 def lines_mentioning(lines: DataFrame, phrases: Iterable[str]) -> DataFrame:

@@ -8,7 +8,8 @@ from lendscope.functions.csv_fields import csv_tokens, field_count
 from lendscope.operators.export_records import classify_lines, export_layouts, layout_fault
 from lendscope.operators.joins import join_lookup
 from lendscope.operators.ordered import ROWS_PER_BLOCK, scan_blocks
-from lendscope.sources.exports import FILE_KEY
+from lendscope.sources.export_files import FILE_KEY
+from lendscope.sources.exports import with_line_numbers
 from lendscope.sources.scratch import materialize
 from lendscope.sources.tables import REJECTED
 
@@ -24,6 +25,9 @@ def classify_multiline_records(
     open a span that runs to the end of a huge file, so a span is checked line by line and put together
     only if it makes a record. The lines of any other span are rejected one by one, with the span's reason.
     """
+    if "split" in lines.columns:
+        # Spans reach across splits, so this reading needs the true line numbers first.
+        lines = with_line_numbers(materialize(lines, "export-text"))
     marked = materialize(_with_spans(lines, lines_per_block), "quoted-spans")
     in_spans = marked.where("span IS NOT NULL")
     broken_spans = materialize(_broken_spans(in_spans, headers), "broken-spans")

@@ -69,11 +69,12 @@ def similar_texts(
             _tiled_pairs(split, bucket_limit, threshold)
         )
 
+    pairs = materialize(candidates.distinct(), "candidate-pairs")
+    for side, other in ("ab", "ba"):
+        texts = signed.selectExpr(*(f"{name} AS {name}_{side}" for name in ("id", "text", "pieces")))
+        pairs = join_lookup(pairs, texts, [f"id_{side}"], spread_by=[f"id_{other}"])
     return (
-        candidates.distinct()
-        .join(signed.selectExpr("id AS id_a", "text AS text_a", "pieces AS pieces_a"), "id_a")
-        .join(signed.selectExpr("id AS id_b", "text AS text_b", "pieces AS pieces_b"), "id_b")
-        .withColumn("shared", evaluated_once(F.size(F.array_intersect("pieces_a", "pieces_b"))))
+        pairs.withColumn("shared", evaluated_once(F.size(F.array_intersect("pieces_a", "pieces_b"))))
         .selectExpr("text_a", "text_b", "shared / (size(pieces_a) + size(pieces_b) - shared) AS similarity")
         .where(F.col("similarity") >= threshold)
     )

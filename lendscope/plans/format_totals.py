@@ -21,7 +21,12 @@ def material_totals_folded(
     checkouts: DataFrame, keep: Sequence[str] = MAIN_FORMATS, tail: str = MAIN_TAIL, strict: bool = False
 ) -> DataFrame:
     """Bar-chart data: the main formats and one bar for all others, labelled and ranked by size."""
-    bars = fold_tail(material_totals(checkouts, strict), "material_type", keep, tail)
+    return format_bars(material_totals(checkouts, strict), keep, tail)
+
+
+def format_bars(totals: DataFrame, keep: Sequence[str] = MAIN_FORMATS, tail: str = MAIN_TAIL) -> DataFrame:
+    """The bars of :func:`material_totals_folded`, from any table of ``total_checkouts`` by format."""
+    bars = fold_tail(totals, "material_type", keep, tail)
     labelled = bars.withColumn("total_label", format_count("total_checkouts"))
     return top_k(labelled, largest_first("material_type"), len(keep) + 1)
 

@@ -4,28 +4,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendscope.functions.columns import evaluated_once
-from lendscope.functions.titles import (
-    creator_key,
-    edition_numbers,
-    is_placeholder,
-    plain_text,
-    without_accents,
-    work_name,
-)
+from lendscope.functions.titles import edition_numbers, plain_text
 from lendscope.operators.components import edges_by_shared_key, node_id, with_component
 from lendscope.operators.joins import join_lookup
-from lendscope.operators.ranking import total_levels
-from lendscope.operators.rows import loans, titled, with_count
+from lendscope.operators.rows import titled, with_count
 from lendscope.operators.similarity import PIECE_LENGTH, similar_texts
 from lendscope.operators.totals import totals_by
 from lendscope.sources.scratch import materialize
 
-# Shorter names that differ in one letter are more often different words than typing slips.
-MIN_SLIP_LENGTH = 8
-
-# The name in a statement of responsibility such as "... / retold by Ann Lee. 2nd ed."
-_STATED_CREATOR = r"(?i)/\s*(?:(?:\p{L}+\s+)?by\s+)?((?:[^.;]|(?<=\b\p{L})\.)++)"
-
 
 def title_variant_pairs(checkouts: DataFrame, threshold: float = 0.8) -> DataFrame:
     """Pairs of different titles whose plain texts share at least ``threshold`` of their three-letter pieces.
@@ -64,93 +50,3 @@ def edition_clusters(checkouts: DataFrame) -> DataFrame:
     return join_lookup(members, materialize(clusters, "clusters"), ["component"], spread_by=["node"]).select(
         "title", "cluster_title", "cluster_size", "cluster_checkouts"
     )
-
-
-def work_resolution(checkouts: DataFrame) -> DataFrame:
-    """Decide which titles are the same work, and rank the works by their combined checkouts.
-
-    An edition is a work name and a creator, both freed of case, accents, spacing and name order. Editions
-    are one work if their names are equal or one typing slip apart, the numbers in them agree (so volumes
-    stay apart), and they have the same creator. An edition without a creator joins the others of its name
-    unless several creators claim that name. Placeholder titles name no work and are left out.
-
-    There is one row per work and title. A work goes by its most borrowed title and creator spelling, and
-    equal totals share a rank.
-    """
-    spellings = materialize(_spellings(checkouts), "spellings")
-    editions = spellings.select("node", "name", "author").distinct()
-    works_of_editions = with_component(editions.select("node"), edges_by_shared_key(_slip_keys(editions)))
-    members = join_lookup(
-        spellings, materialize(works_of_editions, "edition-works"), ["node"], spread_by=["title", "creator"]
-    )
-    titles = materialize(
-        members.groupBy("component", "title").agg(
-            F.sum("total_checkouts").alias("title_checkouts"),
-            F.expr("min((-total_checkouts, creator)) FILTER (WHERE creator IS NOT NULL)").alias("credit"),
-        ),
-        "work-titles",
-    )
-    works = materialize(
-        titles.groupBy("component").agg(
-            F.expr("min((-title_checkouts, title)).title").alias("work_title"),
-            F.expr("min(credit).creator").alias("work_creator"),
-            F.count("*").alias("work_titles"),
-            F.sum("title_checkouts").alias("total_checkouts"),
-        ),
-        "works",
-    )
-    named = join_lookup(titles, works, ["component"], spread_by=["title"])
-    return join_lookup(named, total_levels(works, []), ["total_checkouts"], spread_by=["title"]).selectExpr(
-        "lower(hex(component)) AS work_id",
-        "above + 1 AS work_rank",
-        "work_title",
-        "work_creator",
-        "work_titles",
-        "total_checkouts AS work_checkouts",
-        "title",
-        "title_checkouts",
-    )
-
-
-def _spellings(checkouts: DataFrame) -> DataFrame:
-    """The total of each raw title and creator, with the ``name``, ``author`` and ``node`` of its edition."""
-    credited = F.coalesce("creator", F.regexp_extract(without_accents("title"), _STATED_CREATOR, 1))
-    # A space between two digits keeps "volume 1 2" apart from "volume 12"; any other is spelling.
-    name = F.regexp_replace(work_name(without_accents("title")), r"(?<!\p{N}) | (?!\p{N})", "")
-    return (
-        totals_by(loans(titled(checkouts).where(~is_placeholder())), "title", "creator")
-        .withColumn("name", evaluated_once(name))
-        .where("name != ''")
-        .withColumn("author", creator_key(without_accents(credited)))
-        .withColumn("node", node_id("name", "author"))
-    )
-
-
-def _slip_keys(editions: DataFrame) -> DataFrame:
-    """``node`` and ``key``, such that editions with a common key are the same work.
-
-    Two names that differ by a dropped, added, replaced or swapped letter become equal when at most one
-    letter is deleted from each, so matching on those variants needs no comparison of pairs.
-    """
-    deletions = "transform(sequence(1, length(name)), at -> overlay(name PLACING '' FROM at FOR 1))"
-    variants = (
-        editions.withColumn("numbers", F.regexp_replace("name", r"\P{N}+", " "))
-        .selectExpr(
-            "node",
-            "author",
-            "trim(numbers) AS numbers",
-            f"explode(array_union(array(name), if(length(name) < {MIN_SLIP_LENGTH}, array(), {deletions}))) AS variant",
-        )
-        .withColumn("hash", F.xxhash64("numbers", "variant"))
-    )
-
-    # Nearly all variants belong to one edition. They are weeded out by hash, before any text is shuffled.
-    claim = F.when(F.col("author") != "", F.xxhash64("author"))
-    common = (
-        variants.groupBy("hash")
-        .agg(F.count("*").alias("editions"), (F.min(claim) != F.max(claim)).alias("is_contested"))
-        .where("editions > 1")
-    )
-    shared = join_lookup(variants, materialize(common, "common-variants"), ["hash"], spread_by=["node"])
-    keys = shared.selectExpr("node", "concat_ws('/', variant, numbers, if(is_contested, author, '')) AS key")
-    return materialize(keys, "slip-keys")

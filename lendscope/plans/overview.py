@@ -43,6 +43,11 @@ def table_overview(checkouts: DataFrame) -> DataFrame:
         F.min("checkout_year").alias("min_year"),
         F.max("checkout_year").alias("max_year"),
     )
+    return overview_of_formats(per_format)
+
+
+def overview_of_formats(per_format: DataFrame) -> DataFrame:
+    """The row of :func:`table_overview`, from each format's ``num_rows``, ``min_year`` and ``max_year``."""
     return per_format.selectExpr(
         "coalesce(sum(num_rows), 0) AS num_rows",
         "min(min_year) AS min_year",

@@ -6,48 +6,15 @@ from pyspark.sql import functions as F
 from lendscope.domain import CHECKOUT_KEY, REPORTING_YEARS, Years
 from lendscope.functions.columns import evaluated_once
 from lendscope.functions.counts import count_fault
-from lendscope.functions.csv_fields import field_value_sql
 from lendscope.functions.months import is_calendar_month, month_index, month_start
-from lendscope.operators.export_records import classify_lines, export_records, has_outcome
+from lendscope.operators.export_records import export_records
 from lendscope.operators.rows import dated_loans, in_years, with_count
 from lendscope.operators.totals import totals_by
-from lendscope.sources.tables import RECORD, REJECTED
+from lendscope.sources.scratch import materialize
 
 # The faults of a row, in the order in which they are listed.
 ROW_FAULTS = ("format", "year", "month", "count", "title")
 
-# Column types from narrow to wide, and the position in that list of the narrowest that holds a value.
-_TYPES = ("int", "bigint", "double", "string")
-_TYPE_NEEDED = r"""
-    CASE
-        WHEN value IS NULL THEN NULL
-        WHEN value NOT RLIKE '\\A[+-]?[0-9]+(\\.[0-9]+)?([eE][+-]?[0-9]+)?\\z' THEN 3
-        WHEN contains(value, '.') OR contains(value, 'e') OR contains(value, 'E') THEN 2
-        WHEN try_cast(value AS bigint) IS NULL THEN 2
-        WHEN try_cast(value AS bigint) NOT BETWEEN -2147483648 AND 2147483647 THEN 1
-        ELSE 0
-    END
-"""
-
-
-def schema_columns(lines: DataFrame, headers: DataFrame) -> DataFrame:
-    """Each export's columns with the narrowest type that all their values allow, and their missing values.
-
-    A changed layout or a spoiled column thus shows before loading. One thousands comma makes a ``string``.
-    """
-    # Header lines stay in, so that an export without records still lists its columns.
-    fields = (
-        classify_lines(lines, headers)
-        .where(~has_outcome(REJECTED))
-        .select("export_id", "tokens", has_outcome(RECORD).alias("is_record"), F.posexplode("column_names"))
-        .withColumn("value", F.expr(f"if(is_record, {field_value_sql('tokens[pos]')}, NULL)"))
-    )
-    widest = F.get(F.lit(list(_TYPES)), F.max(F.expr(_TYPE_NEEDED)))
-    return fields.groupBy("export_id", F.expr("pos + 1 AS position"), F.expr("col AS column_name")).agg(
-        F.coalesce(widest, F.lit("string")).alias("data_type"),
-        F.expr("count_if(is_record AND value IS NULL)").alias("null_values"),
-    )
-
 
 def unreadable_counts(checkouts: DataFrame) -> DataFrame:
     """The count texts that would stop a strict run or silently drop out of a lenient one, with the reason."""
@@ -156,31 +123,36 @@ def format_month_gaps(checkouts: DataFrame, years: Years = REPORTING_YEARS) -> D
 def lending_outages(checkouts: DataFrame, years: Years = REPORTING_YEARS, max_share: float = 0.25) -> DataFrame:
     """Months in which a lending system reported under ``max_share`` of its usual checkouts, and the shortfall.
 
-    This finds closures and half-delivered months, which leave no gap. Usual is the median of the twelve
-    months before. Only months from a year after a system's first to its last are judged.
+    This finds closures and half-delivered months, which leave no gap. Usual is the median of the last twelve
+    months that were no outage, so a long closure does not become the norm. A system is judged from a year after
+    its first month to the last month of the table, so one that has stopped is still reported.
     """
+    totals = materialize(totals_by(dated_loans(checkouts, years), "checkout_type", "month_index"), "system-months")
+    last_month = totals.agg(F.max("month_index")).first()[0] or 0
     # A system has at most one entry per month of the year range.
-    months = (
-        totals_by(dated_loans(checkouts, years), "checkout_type", "month_index")
-        .groupBy("checkout_type")
-        .agg(
-            F.expr("map_from_entries(collect_list((month_index, total_checkouts))) AS by_month"),
-            F.expr("sequence(min(month_index), max(month_index)) AS life"),
-        )
-        .select("checkout_type", "by_month", F.posexplode("life").alias("age", "month_index"))
-        .selectExpr("checkout_type", "age", "month_index", "coalesce(by_month[month_index], 0) AS total_checkouts")
+    systems = totals.groupBy("checkout_type").agg(
+        F.expr("map_from_entries(collect_list((month_index, total_checkouts))) AS by_month"),
+        F.expr(f"sequence(min(month_index), {last_month}) AS life"),
     )
-    year_before = Window.partitionBy("checkout_type").orderBy("month_index").rowsBetween(-12, -1)
+    usual = "if(size(past.sound) = 12, (array_sort(past.sound)[5] + array_sort(past.sound)[6]) / 2, NULL)"
+    usual_by_month = f"""
+        aggregate(
+            totals,
+            (CAST(array() AS array<bigint>) AS sound, CAST(array() AS array<double>) AS usual),
+            (past, total) -> (
+                if(total < {max_share} * {usual}, past.sound, slice(array_prepend(past.sound, total), 1, 12)) AS sound,
+                array_append(past.usual, {usual}) AS usual
+            )
+        ).usual
+    """
     return (
-        months.withColumn("usual_checkouts", F.percentile("total_checkouts", 0.5).over(year_before))
-        .where((F.col("age") >= 12) & (F.col("total_checkouts") < max_share * F.col("usual_checkouts")))
-        .select(
-            "checkout_type",
-            month_start().alias("month_start"),
-            "total_checkouts",
-            "usual_checkouts",
-            F.expr("usual_checkouts - total_checkouts AS shortfall"),
-        )
+        systems.withColumn("totals", F.expr("transform(life, month -> coalesce(by_month[month], 0))"))
+        .withColumn("usual", F.expr(usual_by_month))
+        .selectExpr("checkout_type", "inline(arrays_zip(life, totals, usual)) AS (month_index, total, usual)")
+        .where(F.col("total") < max_share * F.col("usual"))
+        .select("checkout_type", month_start().alias("month_start"), "total", "usual")
+        .withColumn("shortfall", F.expr("usual - total"))
+        .withColumnsRenamed({"total": "total_checkouts", "usual": "usual_checkouts"})
     )
 
 
@@ -191,6 +163,7 @@ def export_overlap(lines: DataFrame, headers: DataFrame) -> DataFrame:
     """
     records = export_records(lines, headers)
     copies = records.groupBy("export_id", *CHECKOUT_KEY, "checkout_count").agg(F.count("*").alias("records"))
+    copies = materialize(copies, "export-copies")
     firsts = (
         copies.groupBy(*CHECKOUT_KEY, "checkout_count")
         .agg(F.min("export_id").alias("export_id"), F.min_by("records", "export_id").alias("records"))

@@ -11,6 +11,9 @@ from lendscope.plans import (
     overview,
     quality,
     rankings,
+    resolution,
+    schemas,
+    search,
     seasonality,
     subjects,
     title_history,
@@ -55,12 +58,12 @@ def years_covered(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def schema_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each export's columns with the types that their values allow."""
-    return quality.schema_columns(*read_exports(spark, table_path(data_dir, "export_lines")))
+    return schemas.schema_columns(*read_exports(spark, table_path(data_dir, "export_lines")))
 
 
 def export_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The records of each export that an earlier export holds too."""
-    return quality.export_overlap(*read_exports(spark, table_path(data_dir, "export_lines")))
+    """The records of each repeated download that an earlier one holds too."""
+    return quality.export_overlap(*read_exports(spark, table_path(data_dir, "download_lines")))
 
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,7 +98,8 @@ def uncataloged_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def missing_title_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Suggested titles for untitled rows, found through their edition numbers."""
-    return uncataloged.missing_title_recovery(read_checkouts(spark, data_dir))
+    untitled = read_table(spark, data_dir, "untitled_checkouts")
+    return uncataloged.missing_title_recovery(read_checkouts(spark, data_dir).unionByName(untitled))
 
 
 def material_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -222,6 +226,11 @@ def watchlist_format_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     return watchlist.watchlist_format_trends(read_checkouts(spark, data_dir), rules)
 
 
+def title_word_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The titles that have all words of each watchlist phrase, also those that a literal search overlooks."""
+    return search.title_word_search(read_checkouts(spark, data_dir), read_table(spark, data_dir, "title_watchlist"))
+
+
 def top_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five most borrowed books of all time."""
     return rankings.top_titles(read_checkouts(spark, data_dir))
@@ -294,7 +303,7 @@ def edition_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def work_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Titles resolved into works, ranked by their combined checkouts."""
-    return matching.work_resolution(read_checkouts(spark, data_dir))
+    return resolution.work_resolution(read_checkouts(spark, data_dir))
 
 
 def approx_count_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,16 +1,15 @@
-WITH totals AS (
-    SELECT [checkout_type] AS system, month_start, sum(n) AS total FROM dated_loans GROUP BY ALL
-), months AS (
-    SELECT system, month_start, coalesce(total, 0)::BIGINT AS total
-    FROM (
-        SELECT system, unnest(generate_series(min(month_start), max(month_start), INTERVAL 1 MONTH))::DATE
-        FROM totals
-        GROUP BY system
-    ) AS lives (system, month_start)
-    LEFT JOIN totals USING (system, month_start)
+WITH RECURSIVE totals AS (
+    SELECT [checkout_type] AS system, month_start, sum(n)::BIGINT AS total FROM dated_loans GROUP BY ALL
+), months (system, month_start, total, sound_months) AS (
+    SELECT system, min(month_start), arg_min(total, month_start), []::BIGINT[] FROM totals GROUP BY system
+    UNION ALL
+    SELECT m.system, (m.month_start + INTERVAL 1 MONTH)::DATE, coalesce(t.total, 0),
+           if(len(sound_months) = 12 AND 4 * m.total < list_median(sound_months),
+              sound_months, list_append(sound_months, m.total)[-12:])
+    FROM months m LEFT JOIN totals t ON t.system = m.system AND t.month_start = m.month_start + INTERVAL 1 MONTH
+    WHERE m.month_start < (SELECT max(month_start) FROM totals)
 )
-SELECT a.system[1] AS checkout_type, a.month_start, a.total AS total_checkouts,
-       median(b.total) AS usual_checkouts, median(b.total) - a.total AS shortfall
-FROM months a JOIN months b ON a.system = b.system AND date_diff('month', b.month_start, a.month_start) BETWEEN 1 AND 12
-GROUP BY a.system, a.month_start, a.total
-HAVING count(*) = 12 AND 4 * a.total < median(b.total)
+SELECT system[1] AS checkout_type, month_start, total AS total_checkouts,
+       list_median(sound_months) AS usual_checkouts, usual_checkouts - total AS shortfall
+FROM months
+WHERE len(sound_months) = 12 AND 4 * total < usual_checkouts

@@ -4,7 +4,7 @@ WITH flagged AS (
                     false) AS has_title,
            list_distinct([trim(entry, ' ') FOR entry IN string_split(isbn, ',')
                           IF NOT regexp_full_match(entry, ' *0* *')]) AS numbers
-    FROM counted
+    FROM all_counted
 ), owners AS (
     SELECT number, title, count(*) / sum(count(*)) OVER (PARTITION BY number) AS confidence
     FROM (SELECT title, unnest(numbers) AS number FROM flagged WHERE has_title)

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendscope.domain import REPORTING_YEARS, UNCATALOGED_PREFIX, UNKNOWN_TITLE, Years
@@ -22,9 +22,13 @@ def uncataloged_share(
     strict: bool = False,
 ) -> DataFrame:
     """The checkouts of placeholder titles, all checkouts, and the first as a percentage of the second."""
-    totals = with_count(checkouts, strict).agg(
-        total_where(is_placeholder("title", exact, prefixes)).alias("uncataloged_checkouts"),
-        F.sum("checkout_count").alias("total_checkouts"),
+    return share_of_placeholders(with_count(checkouts, strict), is_placeholder("title", exact, prefixes))
+
+
+def share_of_placeholders(rows: DataFrame, placeholder: Column, count: str = "checkout_count") -> DataFrame:
+    """The row of :func:`uncataloged_share`, from counted rows or from totals."""
+    totals = rows.agg(
+        total_where(placeholder, count).alias("uncataloged_checkouts"), F.sum(count).alias("total_checkouts")
     )
     return totals.withColumn("share_pct", percent("uncataloged_checkouts", "total_checkouts", digits=2))
 

@@ -1,14 +1,16 @@
 -- Relations on which the SQL definitions of the queries build (DuckDB dialect).
 WITH RECURSIVE
--- The checkout table with each row's count and format group.
-counted AS (
+-- The checkout table and the loans booked without a title, with each row's count and format group.
+all_counted AS (
     SELECT *,
            TRY_CAST(regexp_extract(replace(checkouts, ',', ''),
                                    '^[[:space:]]*([+-]?[0-9]+)[[:space:]]*$', 1) AS INTEGER) AS n,
            CASE WHEN material_type IN ('BOOK', 'VIDEODISC', 'EBOOK', 'AUDIOBOOK', 'SOUNDDISC', 'VIDEOCASS', 'SONG')
                 THEN material_type ELSE 'Other' END AS material_group
-    FROM title_checkouts
+    FROM (SELECT *, false AS is_untitled FROM title_checkouts UNION ALL BY NAME
+          SELECT *, true AS is_untitled FROM untitled_checkouts)
 ),
+counted AS (SELECT * EXCLUDE (is_untitled) FROM all_counted WHERE NOT is_untitled),
 -- Rows with a positive count in a real month of the reporting years.
 dated_loans AS (
     SELECT *, try(make_date(checkout_year, checkout_month, 1)) AS month_start
@@ -78,9 +80,12 @@ last_revisions AS (
     QUALIFY row_number() OVER (same_key ORDER BY revised_at DESC, revision_id DESC) = 1
 ),
 -- Export text in two readings: line by line, and with lines joined until their file's quotes are even.
+-- The repeated downloads are read line by line.
 export_texts AS (
     SELECT 'single' AS reading, export_id, file_name, line_no, 1::BIGINT AS line_count, line_text FROM export_lines
     UNION ALL
+    SELECT 'download', export_id, file_name, line_no, 1, line_text FROM download_lines
+    UNION ALL
     SELECT 'joined', export_id, file_name, min(line_no), count(*), string_agg(line_text, chr(10) ORDER BY line_no)
     FROM (
         SELECT *, count_if(quotes_before % 2 = 0) OVER (PARTITION BY export_id, file_name ORDER BY line_no) AS record
@@ -99,12 +104,13 @@ split_texts AS (
            ] END AS fields
     FROM export_texts
 ),
-export_headers AS (
-    SELECT export_id, line_text AS header, fields AS names
+all_headers AS (
+    SELECT reading = 'download' AS is_download, export_id, line_text AS header, fields AS names
     FROM split_texts
-    WHERE reading = 'single'
-    QUALIFY row_number() OVER (PARTITION BY export_id ORDER BY file_name, line_no) = 1
+    WHERE reading <> 'joined'
+    QUALIFY row_number() OVER (PARTITION BY reading, export_id ORDER BY file_name, line_no) = 1
 ),
+export_headers AS (SELECT export_id, header, names FROM all_headers WHERE NOT is_download),
 read_records AS (
     SELECT *,
            TRY_CAST(regexp_extract(year_text,
@@ -122,8 +128,10 @@ read_records AS (
                fields[list_position(names, 'CheckoutMonth')] AS month_text,
                nullif(fields[list_position(names, 'Checkouts')], '') AS checkouts,
                nullif(fields[list_position(names, 'Title')], '') AS title
-        FROM split_texts JOIN export_headers USING (export_id)
+        FROM (SELECT *, reading = 'download' AS is_download FROM split_texts)
+        JOIN all_headers USING (is_download, export_id)
         WHERE line_text NOT IN ('', header) AND len(fields) = len(names)
     )
 ),
+download_records AS (SELECT * FROM read_records WHERE reading = 'download'),
 export_records AS (SELECT * FROM read_records WHERE reading = 'single')

@@ -1,15 +1,4 @@
-"""The checkout table as CSV files of one known layout, through Spark's own CSV source.
-
-Downloads that differ in layout or may be damaged go through :mod:`lendscope.jobs.ingest` instead.
-"""
-
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from lendscope.functions.counts import parse_int
-from lendscope.sources.tables import CSV_NAMES, INTEGER_COLUMNS
+"""The options under which Spark's own CSV source writes and reads the checkout table without loss."""
 
 # RFC 4180 doubles inner quotes and keeps white space. Spark's defaults do neither.
 RFC_4180 = {
@@ -21,26 +10,3 @@ RFC_4180 = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
-
-
-def read_csv_parts(spark: SparkSession, paths: Sequence[str], multiline: bool = False) -> DataFrame:
-    """The parts of one well-formed export as a checkout table, without a pass to infer types.
-
-    The first path holds the header; later parts may repeat it or not. Known columns are found by their
-    header name, and are null if absent. Further columns follow as text. ``multiline`` allows line breaks
-    in quoted fields, at the price of one task per file.
-    """
-    options = {**RFC_4180, "multiLine": multiline}
-    header = spark.read.options(**options).csv(paths[0]).first()
-    if header is None:
-        raise ValueError(f"{paths[0]} has no header line")
-
-    fields = [f"field_{position}" for position in range(len(header))]
-    rows = spark.read.options(**options).schema(", ".join(f"{field} string" for field in fields)).csv(list(paths))
-    records = rows.where(F.array(*fields) != F.lit(list(header)))
-
-    by_name = {name: F.col(fields[header.index(name)]) for name in header if name}
-    known = {column: by_name.pop(name, F.lit(None).cast("string")) for column, name in CSV_NAMES.items()}
-    known.update({column: parse_int(known[column]) for column in INTEGER_COLUMNS})
-    further = {f"extra_{name}" if name.lower() in known else name: value for name, value in by_name.items()}
-    return records.select(*(value.alias(name) for name, value in {**known, **further}.items()))

@@ -1,27 +1,25 @@
 """CSV exports as one table of lines: ``export_id``, ``file_name``, ``line_no``, ``line_text``.
 
-An export is one download, often cut into files whose names end ``_aa``, ``_ab`` and so on. Files in one
-folder that differ only in that ending belong together. An export named ``export_<number>`` has that
-number as its id, and if one of its files is found in several folders, the first copy is used. Any other
-export gets a hash of its path as its id.
+Many tasks read one large file, each a split of it, so a line's number is known only once all splits are counted.
+Lines of CSV files therefore come with their ``split``, and with a ``line_no`` that counts on within it from an
+arbitrary start. A job stores its result first, and :func:`with_line_numbers` then puts the numbers right. That way
+the files are read once, and their text is never copied.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lendscope.operators.joins import join_lookup
+from lendscope.sources.export_files import FILE_KEY, ExportPaths, first_lines, place_files, read_text
 from lendscope.sources.scratch import materialize
 from lendscope.sources.tables import SCHEMAS, across_all_cores, new_files
 
-ExportPaths = str | Sequence[str]
-
-FILE_KEY = ("export_id", "file_name")
-
-_PART_ENDING = r"_[a-z]{2}(\.[A-Za-z0-9.]+)?\z"
-_NUMBERED_EXPORT = r"/export_([0-9]{1,18})(\.[A-Za-z0-9.]+)?\z"
+# Up to so many headers of up to this length (16 MB in all) are kept in the plan rather than stored.
+_LOCAL_HEADERS = 1000
+_LOCAL_HEADER_BYTES = 2**14
 
 
 class Exports(NamedTuple):
@@ -31,100 +29,90 @@ class Exports(NamedTuple):
     headers: DataFrame
 
 
-def read_exports(spark: SparkSession, paths: ExportPaths, numbered: bool = True) -> Exports:
-    """Export files, given as files, folders or glob patterns.
+def read_exports(spark: SparkSession, paths: ExportPaths, known_columns: bool = True) -> Exports:
+    """Export files, given as files, folders or glob patterns; see :mod:`lendscope.sources.export_files`.
 
-    Paths ending in ``.parquet`` are archives that already hold exports as a table of lines. Numbering the
-    lines of CSV files takes a temporary copy of them; without ``numbered``, their ``line_no`` is null.
+    Paths ending in ``.parquet`` are archives that already hold exports as a table of numbered lines.
     """
-    paths = [paths] if isinstance(paths, str) else list(paths)
-    archives = [path for path in paths if path.rstrip("/").endswith(".parquet")]
-    if not paths or (archives and archives != paths):
-        raise ValueError("Give either CSV files or Parquet archives of lines.")
-    if archives:
+    if archives := archive_paths(paths):
         lines = spark.read.schema(SCHEMAS["export_lines"]).parquet(*archives)
-        return Exports(across_all_cores(lines), export_headers(lines))
-    text = _with_origin(spark.read.text(paths, lineSep="\n"))
-    if not text.inputFiles():
-        raise FileNotFoundError(f"There are no export files in {', '.join(paths)}")
-    if not numbered:
-        return _unnumbered(text)
-    lines = number_lines(text)
-    return Exports(lines, export_headers(lines))
+        return Exports(across_all_cores(lines), archive_headers(lines))
+    return exports_of_files(read_text(spark, paths), list_export_files(spark, paths, known_columns))
+
+
+def archive_paths(paths: ExportPaths) -> list[str]:
+    """The paths if they are Parquet archives of lines, and none if they are CSV files."""
+    listed = [paths] if isinstance(paths, str) else list(paths)
+    archives = [] if isinstance(paths, Mapping) else [path for path in listed if path.rstrip("/").endswith(".parquet")]
+    if not listed or (archives and archives != listed):
+        raise ValueError("Give either CSV files or Parquet archives of lines.")
+    return archives
+
 
+def list_export_files(spark: SparkSession, paths: ExportPaths, known_columns: bool = True) -> DataFrame:
+    """Every CSV file that is not empty, with its export, its header and the file of which it is a copy, if any."""
+    files = place_files(first_lines(spark, paths), known_columns=known_columns)
+    if files.isEmpty():
+        raise FileNotFoundError(f"There are no export files in {paths}")
+    return files
 
-def export_headers(lines: DataFrame) -> DataFrame:
+
+def exports_of_files(text: DataFrame, files: DataFrame) -> Exports:
+    """The lines of the ``text`` of placed ``files``, without those of copies."""
+    originals = files.where("copy_of IS NULL").select("path", *FILE_KEY)
+    lines = text.withColumn("line_no", F.monotonically_increasing_id())
+    lines = join_lookup(lines, originals, ["path"], spread_by=["split"])
+    headers = files.select("export_id", "header_text").distinct()
+    return Exports(lines.select(*FILE_KEY, "line_no", "line_text", "split"), headers)
+
+
+def archive_headers(lines: DataFrame) -> DataFrame:
     """Each export's ``header_text``, which is its first line by file name and line number.
 
-    A pass without the text finds the highest number with which any file begins, normally 1. That bound
-    reaches the Parquet scan, which then skips nearly all of the text.
+    Files normally begin at 1. That bound reaches the Parquet scan, which then skips nearly all of the text, while
+    a pass without the text shows whether it holds.
     """
     file_starts = lines.groupBy(*FILE_KEY).agg(F.min("line_no").alias("line_no"))
-    latest_start = file_starts.agg(F.max("line_no")).first()[0] or 0
-    return _first_per_export(lines.where(F.col("line_no") <= latest_start))
+
+    def headers_up_to(line_no: int) -> DataFrame:
+        candidates = lines.where(F.col("line_no") <= line_no).unionByName(file_starts, allowMissingColumns=True)
+        first = F.min(F.struct("file_name", "line_no", F.isnull("line_text"), "line_text"))
+        return candidates.groupBy("export_id").agg(first["line_text"].alias("header_text"))
+
+    short = F.when(F.octet_length("header_text") <= _LOCAL_HEADER_BYTES, F.col("header_text"))
+    few = headers_up_to(1).withColumn("header_text", short).limit(_LOCAL_HEADERS).toArrow()
+    if len(few) < _LOCAL_HEADERS and not few["header_text"].null_count:
+        return lines.sparkSession.createDataFrame(few)
+    return materialize(headers_up_to(file_starts.agg(F.max("line_no")).first()[0]), "export-headers")
+
+
+def place_columns(rows: DataFrame) -> list[str]:
+    """The columns that tell where a line stands, which include its ``split`` while its number is provisional."""
+    return [*FILE_KEY, *(["split"] if "split" in rows.columns else []), "line_no"]
 
 
-def stream_export_files(spark: SparkSession, landing_dir: str, files_per_batch: int | None = None) -> DataFrame:
-    """The text of export files as they land in a folder. Each batch can go to :func:`number_lines`."""
-    return _with_origin(new_files(spark, files_per_batch).text(landing_dir, lineSep="\n"))
+def split_sizes(rows: DataFrame) -> DataFrame:
+    """For each split that has one row for each of its lines, its ``size`` and the provisional ``first_line_no``."""
+    return rows.groupBy(*FILE_KEY, "split").agg(F.count("*").alias("size"), F.min("line_no").alias("first_line_no"))
 
 
-def number_lines(text: DataFrame) -> DataFrame:
-    """Give freshly read lines their export and their position in the file.
+def with_line_numbers(rows: DataFrame, splits: DataFrame | None = None) -> DataFrame:
+    """Give stored rows their true ``line_no``. If they are not all lines of their files, pass :func:`split_sizes`.
 
-    Many tasks read one large file, each a split of it. A line's number is its place in its split plus
-    the sizes of the earlier splits, so no line is sorted or shuffled.
+    A line's number is its place in its split plus the sizes of the earlier splits, so no line is sorted or shuffled.
     """
-    lines = materialize(text.withColumn("serial", F.monotonically_increasing_id()), "export-text")
-    earlier_splits = Window.partitionBy("path").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
-    splits = (
-        lines.groupBy("path", "split")
-        .agg(F.count("*").alias("size"), F.min("serial").alias("first_serial"))
-        .withColumn("lines_before", F.zeroifnull(F.sum("size").over(earlier_splits)))
-    )
-    splits = materialize(_with_file_key(splits), "export-splits")
-    return join_lookup(lines, splits, ["path", "split"], spread_by=["serial"]).selectExpr(
-        *FILE_KEY, "lines_before + serial - first_serial + 1 AS line_no", "line_text"
-    )
-
-
-def _unnumbered(text: DataFrame) -> Exports:
-    first_lines = (
-        text.where("split = 0")
-        .withColumn("serial", F.monotonically_increasing_id())
-        .groupBy("path")
-        .agg(F.min_by("line_text", "serial").alias("line_text"))
-    )
-    files = materialize(_with_file_key(first_lines), "export-files")
-    lines = join_lookup(text, files.drop("line_text"), ["path"], spread_by=["split"])
-    return Exports(
-        lines.selectExpr(*FILE_KEY, "bigint(NULL) AS line_no", "line_text"),
-        _first_per_export(files.withColumn("line_no", F.lit(1))),
-    )
-
-
-def _first_per_export(lines: DataFrame) -> DataFrame:
-    first = F.min(F.struct("file_name", "line_no", "line_text"))
-    return lines.groupBy("export_id").agg(first["line_text"].alias("header_text"))
-
-
-def _with_file_key(parts: DataFrame) -> DataFrame:
-    """Derive ``export_id`` and ``file_name`` from the ``path`` of files or splits, and drop later copies."""
-    export = F.regexp_replace("path", _PART_ENDING, "")
-    number = F.regexp_extract(export, _NUMBERED_EXPORT, 1).try_cast("bigint")
-    return (
-        parts.withColumn("export_id", F.coalesce(number, F.xxhash64(export)))
-        .withColumn("file_name", F.expr("url_decode(replace(substring_index(path, '/', -1), '+', '%2B'))"))
-        .withColumn("first_copy", F.min("path").over(Window.partitionBy(*FILE_KEY)))
-        .where("path = first_copy")
-        .drop("first_copy")
-    )
-
-
-def _with_origin(text: DataFrame) -> DataFrame:
-    """Each line without its line end, with the file and the split of it from which it was read."""
-    return text.selectExpr(
-        "_metadata.file_path AS path",
-        "_metadata.file_block_start AS split",
-        r"if(endswith(value, '\r'), left(value, length(value) - 1), value) AS line_text",
-    )
+    if "split" not in rows.columns:
+        return rows
+    earlier_splits = Window.partitionBy(*FILE_KEY).orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
+    shift = F.zeroifnull(F.sum("size").over(earlier_splits)) + 1 - F.col("first_line_no")
+    splits = split_sizes(rows) if splits is None else splits
+    shifts = materialize(splits.select(*FILE_KEY, "split", shift.alias("shift")), "export-splits")
+    numbered = join_lookup(rows, shifts, [*FILE_KEY, "split"], spread_by=["line_no"])
+    return numbered.withColumn("line_no", F.col("line_no") + F.col("shift")).select(*rows.drop("split").columns)
+
+
+def stream_export_files(spark: SparkSession, landing_dir: str, files_per_batch: int = 1000) -> DataFrame:
+    """The ``path`` of each file that lands in a folder. Its content is not read."""
+    schema = "path string, modificationTime timestamp, length long, content binary"
+    files = new_files(spark, files_per_batch).format("binaryFile").schema(schema).load(landing_dir)
+    return files.select(F.col("_metadata.file_path").alias("path"))

@@ -43,9 +43,15 @@ class SharedFolder:
             raise FileExistsError(target.toString())
 
     def remove(self, name: str) -> None:
-        """Remove a subfolder with all that it holds."""
+        """Remove a file, or a subfolder with all that it holds."""
         self._files.delete(self._child(name), True)
 
+    def move_into(self, name: str, subfolder: str) -> None:
+        """Move a file or folder into a subfolder, which is created if need be."""
+        self._files.mkdirs(self._child(subfolder))
+        if not self._files.rename(self._child(name), self._child(f"{subfolder}/{name}")):
+            raise OSError(f"Cannot move {self._child(name).toString()} into {subfolder}")
+
     def _child(self, name: str):
         return self._new_path(self._root, name)
 

@@ -8,12 +8,14 @@ file then names the folders that make up the table::
     totals/write=wa7/year=2018/part-*.parquet
     totals/write=wb3/year=2019/part-*.parquet
 
-Nothing is deleted, so a reader that began before a change can finish. A table has one writer at a time.
+A table has one writer at a time. A writer that keeps running, as a stream does, removes what it wrote itself once
+that is several versions old, which leaves a reader time to finish. What earlier runs wrote is never removed.
 """
 
 import json
 import uuid
-from collections.abc import Mapping, Sequence
+from collections import deque
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +26,8 @@ from lendscope.sources.filesystem import SharedFolder
 
 Tag = int | str | None
 
+KEPT_VERSIONS = 10
+
 
 @dataclass(frozen=True)
 class _Commit:
@@ -33,6 +37,14 @@ class _Commit:
     folders: dict[str, str]
     tag: Tag
 
+    @property
+    def file_name(self) -> str:
+        return f"commit-{self.number:010d}.json"
+
+    @property
+    def writes(self) -> set[str]:
+        return {folder.split("/")[0] for folder in self.folders.values()}
+
 
 class StoredTable:
     """A table in ``path``, optionally partitioned, whose readers never see a half-finished write."""
@@ -51,6 +63,8 @@ class StoredTable:
         self._file_format = file_format
         self._options = options or {}
         self._folder = SharedFolder(spark, path)
+        self._own_commits: deque[_Commit] = deque()
+        self._own_writes: set[str] = set()
 
     def exists(self) -> bool:
         """Whether any write has finished."""
@@ -78,16 +92,21 @@ class StoredTable:
             self._save(_Commit(1, schema.jsonValue(), self._partition_by, {}, None))
         return self
 
+    def partitions(self) -> list[str]:
+        """The values, as text, of the top-level partitions that hold rows."""
+        commit = self._last_commit()
+        return [name.partition("=")[2] for name in commit.folders] if commit else []
+
     def overwrite(self, df: DataFrame, tag: Tag = None) -> "StoredTable":
         """Replace all rows."""
-        self._write(df, tag, keep_others=False)
+        self._write(df, tag, dropping=None)
         return self
 
-    def overwrite_partitions(self, df: DataFrame, tag: Tag = None) -> "StoredTable":
-        """Replace or add the top-level partitions for which ``df`` has rows, and keep the others."""
+    def overwrite_partitions(self, df: DataFrame, tag: Tag = None, dropping: Iterable[int] = ()) -> "StoredTable":
+        """Replace or add the top-level partitions for which ``df`` has rows, and keep all others but ``dropping``."""
         if not self._partition_by:
             raise ValueError(f"{self.path} is not partitioned")
-        self._write(df, tag, keep_others=True)
+        self._write(df, tag, {f"{self._partition_by[0]}={value}" for value in dropping})
         return self
 
     def current_folders(self) -> list[str]:
@@ -96,27 +115,47 @@ class StoredTable:
 
     def unused_folders(self) -> list[str]:
         """Folders of replaced or unfinished writes, which can go once no job or reader is at work."""
-        used = {folder.split("/")[0] for folder in self._required_commit().folders.values()}
-        return [f"{self.path}/{name}" for name in self._folder.names("write=*") if name not in used]
+        return [f"{self.path}/{name}" for name in self._unused_writes()]
+
+    def archive_unused_folders(self) -> None:
+        """Keep the :meth:`unused_folders` under ``_replaced``, out of the way of tools that know no commits."""
+        for name in self._unused_writes():
+            self._folder.move_into(name, "_replaced")
+
+    def _unused_writes(self) -> list[str]:
+        used = self._required_commit().writes
+        return [name for name in self._folder.names(f"write=w{'[0-9a-f]' * 32}") if name not in used]
 
-    def _write(self, df: DataFrame, tag: Tag, keep_others: bool) -> None:
+    def _write(self, df: DataFrame, tag: Tag, dropping: set[str] | None) -> None:
         previous = self._last_commit()
         if previous and previous.partition_by != self._partition_by:
             raise FileExistsError(f"{self.path} holds another job's table, partitioned by {previous.partition_by}")
         write = f"write=w{uuid.uuid4().hex}"
         df.write.save(f"{self.path}/{write}", self._file_format, partitionBy=self._partition_by, **self._options)
 
-        folders = dict(previous.folders) if previous and keep_others else {}
+        kept = previous.folders if previous and dropping is not None else {}
+        folders = {name: folder for name, folder in kept.items() if name not in dropping}
         if self._partition_by:
             partitions = self._folder.names(f"{write}/{self._partition_by[0]}=*")
             folders.update({partition: f"{write}/{partition}" for partition in partitions})
         else:
             folders["all"] = write
         number = previous.number + 1 if previous else 1
-        self._save(_Commit(number, df.schema.jsonValue(), self._partition_by, folders, tag))
+        commit = _Commit(number, df.schema.jsonValue(), self._partition_by, folders, tag)
+        self._save(commit)
+        self._own_commits.append(commit)
+        self._own_writes.add(write)
+        self._remove_own_old_versions()
+
+    def _remove_own_old_versions(self) -> None:
+        if len(self._own_commits) > KEPT_VERSIONS:
+            self._folder.remove(self._own_commits.popleft().file_name)
+            for write in self._own_writes.difference(*(commit.writes for commit in self._own_commits)):
+                self._folder.remove(write)
+                self._own_writes.remove(write)
 
     def _save(self, commit: _Commit) -> None:
-        self._folder.create_text(f"commit-{commit.number:010d}.json", json.dumps(asdict(commit)))
+        self._folder.create_text(commit.file_name, json.dumps(asdict(commit)))
 
     def _last_commit(self) -> _Commit | None:
         name = self._folder.last_name("commit-*.json")

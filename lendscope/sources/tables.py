@@ -27,18 +27,22 @@ CSV_NAMES = {
 INTEGER_COLUMNS = ("checkout_year", "checkout_month")
 CORE_COLUMNS = ("material_type", "checkout_year", "checkout_month", "checkouts", "title")
 
-# The table in which an export load keeps its lines, and the three outcomes of a line.
-LOADED_LINES = "lines"
+# The tables in which an export load keeps its lines and a streamed one its ledger, and the three outcomes of a line.
+LOADED_LINES, LEDGER = "lines", "ledger"
 HEADER, RECORD, REJECTED = "header", "record", "rejected"
 
 _CORE = "material_type string, checkout_year int, checkout_month int, checkouts string, title string"
+_CHECKOUTS = (
+    f"{_CORE}, usage_class string, checkout_type string, isbn string, creator string, "
+    "subjects string, publisher string, publication_year string"
+)
+_LINES = "export_id bigint, file_name string, line_no bigint, line_text string"
 
 SCHEMAS = {
-    "title_checkouts": (
-        f"{_CORE}, usage_class string, checkout_type string, isbn string, creator string, "
-        "subjects string, publisher string, publication_year string"
-    ),
-    "export_lines": "export_id bigint, file_name string, line_no bigint, line_text string",
+    "title_checkouts": _CHECKOUTS,
+    "untitled_checkouts": _CHECKOUTS,
+    "export_lines": _LINES,
+    "download_lines": _LINES,
     "checkout_feed": f"message_id bigint, published_at timestamp_ntz, checkout_type string, {_CORE}",
     "checkout_revisions": f"revision_id bigint, revised_at timestamp_ntz, change_kind string, {_CORE}",
     "title_watchlist": "rule_id bigint, series_name string, match_kind string, phrase string, formats array<string>",
@@ -61,12 +65,19 @@ def read_checkouts(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The output folder of an export load serves as a data folder too, with its records as this table.
     """
-    loaded = StoredTable(spark, f"{data_dir}/{LOADED_LINES}")
-    if loaded.exists():
-        return loaded.read().where(F.col("outcome") == RECORD).select(*CSV_NAMES)
+    if StoredTable(spark, f"{data_dir}/{LOADED_LINES}").exists():
+        return read_loaded_lines(spark, data_dir).where(F.col("outcome") == RECORD).select(*CSV_NAMES)
     return read_table(spark, data_dir, "title_checkouts")
 
 
+def read_loaded_lines(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The lines of an export load. Of a streamed load, only the batches that have reached its ledger count."""
+    lines = StoredTable(spark, f"{output_dir}/{LOADED_LINES}").read()
+    if "batch_id" not in lines.columns:
+        return lines
+    return lines.where(F.col("batch_id") <= StoredTable(spark, f"{output_dir}/{LEDGER}").tag())
+
+
 def across_all_cores(scan: DataFrame, at_least: int = 1) -> DataFrame:
     """Spread a file scan that has too few splits to occupy the cluster, ahead of costly work on each row.
 

@@ -37,7 +37,7 @@ def run_sql(spark: SparkSession, statement: str, parameters: Mapping[str, object
     for parameter, value in list(values.items()):
         if isinstance(value, list | tuple):
             items = {f"{parameter}_item_{at}": item for at, item in enumerate(value)}
-            markers = ", ".join(f":{item}" for item in items)
+            markers = ", ".join(f":{item}" for item in items) or "SELECT NULL WHERE false"
             statement = re.sub(rf"(?i)\bIN\s*\(\s*:{parameter}\s*\)", f"IN ({markers})", statement)
             values.update(items)
     return spark.sql(statement, args={key: literal(value) for key, value in values.items()})

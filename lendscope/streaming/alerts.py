@@ -10,16 +10,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from lendscope.operators.joins import join_lookup
 from lendscope.operators.ranking import top_k_per_group
 from lendscope.operators.rows import monthly_loans, titled
 from lendscope.operators.totals import totals_by
 from lendscope.operators.watchlist import match_series
+from lendscope.sources.scratch import materialize
 from lendscope.sources.stored import StoredTable, read_stored
 from lendscope.streaming.redeliveries import drop_redeliveries
 from lendscope.streaming.runner import start_batches
 
 ALERT_THRESHOLD = 20
 
+_ITEM = ["title", "material_type"]
 _WATCH = ["series_name", "checkout_year", "checkout_month"]
 _PROGRESS_SCHEMA = (
     "series_name string, checkout_year int, checkout_month int, reached_at timestamp_ntz, "
@@ -41,7 +44,10 @@ def start_watchlist_alerts(
     def add_messages(batch: DataFrame, batch_id: int) -> None:
         if table.tag() == batch_id:
             return
-        matches = match_series(batch, watchlist, ["message_id"])
+        # Joins take the nulls inside a struct as equal.
+        item = F.struct(*_ITEM).alias("item")
+        series = match_series(batch.select(*_ITEM).distinct(), watchlist, _ITEM).select(item, "series_name")
+        matches = join_lookup(batch.select("*", item), materialize(series, "watched"), ["item"], ["message_id"])
         moments = totals_by(matches, *_WATCH, "published_at")
         table.overwrite(_advance(table.read(), moments, threshold), tag=batch_id)
 

@@ -11,23 +11,30 @@ from pyspark.sql.streaming import StreamingQuery
 from lendscope.jobs.ingest import ExportLoad, file_ledger, stored_lines
 from lendscope.operators.export_records import classify_lines
 from lendscope.operators.joins import join_lookup
-from lendscope.sources.exports import FILE_KEY, export_headers, number_lines
+from lendscope.sources.export_files import FILE_KEY, first_lines, literal_paths, place_files, read_text
+from lendscope.sources.exports import Exports, archive_headers, exports_of_files
 from lendscope.sources.scratch import scratch_scope
 from lendscope.sources.stored import StoredTable
-from lendscope.sources.tables import LOADED_LINES
+from lendscope.sources.tables import LEDGER
 from lendscope.streaming.runner import start_query
 
+COMPACT_EVERY = 50
+
 
 class GrowingExportLoad(ExportLoad):
     """The checkout table, quarantine and ledger that :func:`start_export_load` keeps in ``output_dir``.
 
     Each batch has its own partition in the lines and in the ledger, which a replay replaces. The ledger is
-    written last, and readers see only the batches in it, so the two are always in step.
+    written last, and readers see only the batches in it, so the two are always in step. The table ``files``
+    lists every CSV file that has landed, copies included.
     """
 
+    _partition_by = ("batch_id", "outcome")
+
     def __init__(self, spark: SparkSession, output_dir: str):
-        self.table = StoredTable(spark, f"{output_dir}/{LOADED_LINES}", partition_by=["batch_id", "outcome"])
-        self._ledger = StoredTable(spark, f"{output_dir}/ledger", partition_by=["batch_id"])
+        super().__init__(spark, output_dir)
+        self._ledger = StoredTable(spark, f"{output_dir}/{LEDGER}", partition_by=["batch_id"])
+        self._files = StoredTable(spark, f"{output_dir}/files", partition_by=["batch_id"])
         self._headers = StoredTable(spark, f"{output_dir}/headers")
 
     def exists(self) -> bool:
@@ -38,15 +45,33 @@ class GrowingExportLoad(ExportLoad):
         """What each file contributed."""
         return self._ledger.read().drop("batch_id")
 
-    def add_batch(self, lines: DataFrame, batch_id: int) -> None:
-        """Append whole files, leaving out those that an earlier batch has loaded."""
+    def add_files(self, paths: list[str], batch_id: int) -> None:
+        """Append CSV files, leaving out those that repeat an earlier one."""
+        files = first_lines(self._spark, paths, arrival=batch_id)
+        if self._files.exists():
+            files = files.union(self._files.read().where(F.col("batch_id") < batch_id).select(*files.columns))
+        placed = place_files(files, arrival=batch_id)
+        self._files.overwrite_partitions(placed.withColumn("batch_id", F.lit(batch_id)))
+        self._append(exports_of_files(read_text(self._spark, paths), placed), batch_id)
+
+    def add_archived_lines(self, lines: DataFrame, batch_id: int) -> None:
+        """Append whole files from an archive. There, an export and a name identify a file, so each is taken once."""
         if self._ledger.exists():
             loaded = self._ledger.read().where(F.col("batch_id") < batch_id).select(*FILE_KEY, "batch_id")
             lines = join_lookup(lines, loaded, FILE_KEY, spread_by=["line_no"], how="left")
             lines = lines.where("batch_id IS NULL").drop("batch_id")
-
-        classified = classify_lines(lines, self._remember(export_headers(lines)))
-        self.table.overwrite_partitions(stored_lines(classified).withColumn("batch_id", F.lit(batch_id)))
+        self._append(Exports(lines, self._remember(archive_headers(lines))), batch_id)
+
+    def compact(self, batches: range) -> None:
+        """Merge the partitions of finished batches into that of the last, in files of a good size."""
+        for table in (self.table, self._files, self._ledger):
+            if table.exists():
+                rows = table.read().where(F.col("batch_id").between(batches[0], batches[-1]))
+                merged = rows.withColumn("batch_id", F.lit(batches[-1])).hint("rebalance")
+                table.overwrite_partitions(merged, table.tag(), dropping=batches)
+
+    def _append(self, exports: Exports, batch_id: int) -> None:
+        self.table.overwrite_partitions(stored_lines(classify_lines(*exports)).withColumn("batch_id", F.lit(batch_id)))
         entries = file_ledger(self.table.read().where(F.col("batch_id") == batch_id))
         self._ledger.overwrite_partitions(entries.withColumn("batch_id", F.lit(batch_id)), tag=batch_id)
 
@@ -57,12 +82,10 @@ class GrowingExportLoad(ExportLoad):
             headers = known.unionByName(headers.join(known, "export_id", "left_anti"))
         return self._headers.overwrite(headers.hint("rebalance")).read()
 
-    def _lines(self) -> DataFrame:
-        last_complete_batch = self._ledger.tag()
-        return self.table.read().where(F.col("batch_id") <= last_complete_batch)
-
 
-def start_export_load(exports: DataFrame, output_dir: str, interval: str | None = None) -> StreamingQuery:
+def start_export_load(
+    exports: DataFrame, output_dir: str, interval: str | None = None, compact_every: int = COMPACT_EVERY
+) -> StreamingQuery:
     """Load a stream of export files into a :class:`GrowingExportLoad`.
 
     ``exports`` comes from ``stream_export_files`` for a landing folder of CSV files, or from ``stream_table``
@@ -72,6 +95,12 @@ def start_export_load(exports: DataFrame, output_dir: str, interval: str | None
 
     @scratch_scope()
     def add_batch(batch: DataFrame, batch_id: int) -> None:
-        load.add_batch(batch if "line_no" in batch.columns else number_lines(batch), batch_id)
+        if batch_id and batch_id % compact_every == 0:
+            load.compact(range(batch_id - compact_every, batch_id))
+        if "line_no" in batch.columns:
+            load.add_archived_lines(batch, batch_id)
+        else:
+            # The stream bounds the number of files in a batch.
+            load.add_files(literal_paths([row.path for row in batch.collect()]), batch_id)
 
     return start_query(exports.sparkSession, exports.writeStream.foreachBatch(add_batch), load.table.path, interval)

@@ -1,11 +1,11 @@
 """Starting a streaming query with its checkpoint beside its tables."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from lendscope.session import session_settings
 from lendscope.sources.scratch import materialize, scratch_scope
 
 # A redelivery must be recognized however late it comes, so no watermark ever drops an id from the state.
@@ -21,7 +21,9 @@ _STATE_SETTINGS = {
 def start_query(spark: SparkSession, writer: DataStreamWriter, table_path: str, interval: str | None) -> StreamingQuery:
     """Start the query that maintains the table in ``table_path``, with its checkpoint next to that folder."""
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    with _default_state_settings(spark):
+    # A starting query copies the session, so the settings that the user has not chosen are needed only meanwhile.
+    defaults = {name: value for name, value in _STATE_SETTINGS.items() if spark.conf.get(name, None) is None}
+    with session_settings(spark, defaults):
         return writer.option("checkpointLocation", f"{table_path}.checkpoint").trigger(**trigger).start()
 
 
@@ -38,16 +40,3 @@ def start_batches(
 
     writer = stream.writeStream.outputMode("update").foreachBatch(on_batch)
     return start_query(stream.sparkSession, writer, table_path, interval)
-
-
-@contextmanager
-def _default_state_settings(spark: SparkSession) -> Iterator[None]:
-    """Supply the settings that the user has not chosen, while a starting query copies the session."""
-    missing = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
-    for name in missing:
-        spark.conf.set(name, _STATE_SETTINGS[name])
-    try:
-        yield
-    finally:
-        for name in missing:
-            spark.conf.unset(name)

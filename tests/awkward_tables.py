@@ -48,6 +48,8 @@ def awkward_tables(seed=1):
             *[("BOOK", "Book", "text"), ("EBOOK", None, "text"), ("SONG", "Song", None)],
             *[("", "Blank", ""), ("UNUSED", "Unused", "text"), ("KIT", "Book", "object")],
         ],
+        "download_lines": _download_lines(draw),
+        "untitled_checkouts": [(*row[:4], draw.choice(ODD_TITLES[:13]), *row[5:8]) for row in checkouts[:400]],
     }
 
 
@@ -127,6 +129,19 @@ def _export_lines(draw):
     return lines
 
 
+def _download_lines(draw):
+    """Overlapping downloads of one source, each in another column order and with some rows changed."""
+    names = ["MaterialType", "CheckoutYear", "CheckoutMonth", "Checkouts", "Title"]
+    source, lines = [_core(draw, [2023, 2024], [1, 2, 3]) for _ in range(200)], []
+    for export_id, without_month in {-1: 3, 2: 1, 3: 2, 10: 7}.items():
+        order = draw.sample(range(5), 5)
+        rows = [_pick(draw, [row], [(*row[:3], "77", row[4])], 0.05) for row in draw.sample(source, 180)]
+        rows = [names, *(row for row in rows + rows[:9] if row[2] != without_month)]
+        texts = "\n".join(_csv_line(draw, [row[at] for at in order]) for row in rows).split("\n")
+        lines += [(export_id, f"part_a{'ab'[at >= 70]}", at + 1, text) for at, text in enumerate(texts)]
+    return lines
+
+
 def _rules():
     return [
         *[("christmas", "contains", "A Charlie Brown Christmas", ["BOOK", "VIDEODISC"])] * 2,

@@ -5,13 +5,28 @@ import os
 import pytest
 
 from lendscope.operators.joins import BROADCAST_LIMIT_SETTING
-from lendscope.session import build_session
+from lendscope.session import build_session, session_settings
 from tests.awkward_tables import awkward_tables
-from tests.support import settings, write_tables
+from tests.support import write_tables
+
+# These events would make up most of the log, and no test reads them.
+UNLOGGED_EVENTS = (
+    "SparkListenerTaskStart",
+    "SparkListenerTaskEnd",
+    "SparkListenerJobStart",
+    "SparkListenerStageSubmitted",
+    "org.apache.spark.sql.execution.ui.SparkListenerSQLAdaptiveExecutionUpdate",
+)
+
+
+@pytest.fixture(scope="session")
+def event_dir(tmp_path_factory):
+    """The folder of the session's event log."""
+    return tmp_path_factory.mktemp("events")
 
 
 @pytest.fixture(scope="session")
-def spark(tmp_path_factory):
+def spark(tmp_path_factory, event_dir):
     session = build_session(
         "local[*]",
         {
@@ -20,6 +35,12 @@ def spark(tmp_path_factory):
             "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
             "spark.log.level": "ERROR",
             "spark.sql.maxMetadataStringLength": "1000",
+            "spark.eventLog.enabled": "true",
+            "spark.eventLog.dir": str(event_dir),
+            "spark.eventLog.compress": "false",
+            "spark.eventLog.rolling.enabled": "false",
+            "spark.eventLog.excludedPatterns": ",".join(UNLOGGED_EVENTS),
+            "spark.sql.ui.explainMode": "simple",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         },
@@ -31,6 +52,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def sample_dir():
     """The sample tables, with 40,000 checkout rows."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds the samples sf0.01 and sf0.1.", pytrace=False)
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
@@ -60,5 +83,5 @@ def as_if_large(spark):
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
     }
-    with settings(spark, large):
+    with session_settings(spark, large):
         yield

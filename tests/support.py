@@ -92,22 +92,6 @@ def duckdb_result(statement, data_dir):
         return pa.table(connection.sql(statement))
 
 
-@contextmanager
-def settings(spark, values):
-    """Change session settings for a block."""
-    before = {name: spark.conf.get(name, None) for name in values}
-    for name, value in values.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
-
-
 @contextmanager
 def stop_before(table_name):
     """Expect the block to die after writing the files of a stored table, just before it would switch to them."""

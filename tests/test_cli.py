@@ -31,7 +31,17 @@ def test_loaded_exports_serve_as_a_data_folder(run, tmp_path, command):
     assert "2.37" in run("query", "uncataloged_share", "--data", tmp_path / "data")
 
 
-@pytest.mark.parametrize(("command", "expected"), [("report trends", "E-Book"), ("quarantine", "field_count")])
+def test_downloads_need_ids_to_tell_their_order(run, tmp_path):
+    old, new = write_export(tmp_path / "old"), write_export(tmp_path / "new")
+    with pytest.raises(SystemExit, match="order of the downloads is unknown"):
+        run("downloads", "merge", *old, *new, "--out", tmp_path / "out")
+    ledger = run("downloads", "merge", f"1={tmp_path}/old", f"2={tmp_path}/new", "--out", tmp_path / "out")
+    assert "superseded_lines" in ledger
+
+
+@pytest.mark.parametrize(
+    ("command", "expected"), [("report trends", "E-Book"), ("quarantine", "field_count"), ("schema", "CheckoutMonth")]
+)
 def test_commands_on_exports(run, tmp_path, command, expected):
     assert expected in run(*command.split(), *write_export(tmp_path / "in"), "--out", tmp_path / "out")
 
@@ -42,6 +52,7 @@ def test_commands_on_exports(run, tmp_path, command, expected):
         ("summarize reports", "published"),
         ("validate", "fault_counts"),
         ("publish", "csv"),
+        ("warehouse", "facts"),
         ("correct trends", "format_trends"),
         ("model format-forecast", "scores"),
         ("stream alerts", "series_progress"),

@@ -1,8 +1,11 @@
 """Every query that has a SQL definition returns just what that definition says, on ordinary and odd data."""
 
+import re
+
 import pytest
 
 from lendscope.catalog import named_queries, sql_definitions
+from tests.event_log import recorded_work
 from tests.support import assert_matches_definition
 
 DEFINED = list(sql_definitions())
@@ -13,8 +16,11 @@ def check(spark, name, data_dir):
 
 
 @pytest.mark.parametrize("name", DEFINED)
-def test_on_sample_tables(spark, sample_dir, name):
-    check(spark, name, sample_dir)
+def test_on_sample_tables_without_a_cross_join_or_rowwise_python_in_any_step(spark, event_dir, sample_dir, name):
+    with recorded_work(spark, event_dir) as work:
+        check(spark, name, sample_dir)
+    nodes = list(work.plan_nodes())
+    assert nodes and not [node for node in nodes if re.match("Cartesian|BroadcastNestedLoop|BatchEvalPython", node)]
 
 
 @pytest.mark.parametrize("name", DEFINED)

@@ -2,6 +2,7 @@
 
 import csv
 import random
+from datetime import datetime
 from pathlib import Path
 
 import pytest
@@ -16,6 +17,7 @@ from lendscope.sources.exports import read_exports
 from lendscope.sources.stored import StoredTable, read_stored
 from lendscope.sources.tables import CORE_COLUMNS, CSV_NAMES, read_checkouts, read_table, table_path
 from lendscope.sources.views import run_sql
+from tests.event_log import recorded_work
 from tests.support import add_part, assert_matches_definition, assert_rows, frame, stop_before, tuples, write_tables
 from tests.tiny import CHRISTMAS, TINY, write_export
 
@@ -89,6 +91,46 @@ def test_profile_report_writes_its_sections_and_a_rerun_replaces_them(spark, tmp
     assert (types["checkouts"], types["checkout_year"]) == ("string", "int")
 
 
+@pytest.mark.parametrize(
+    ("job", "copies"),
+    [
+        (ingest.load_exports, 1),
+        (ingest.quarantine_exports, 0),
+        (reports.raw_schema_report, 0),
+        (reports.basic_profile_report, 0),
+        (reports.holiday_seasonality_report, 0),
+        (reports.format_trends_report, 0),
+    ],
+)
+def test_csv_files_are_read_once_and_written_only_as_the_loaded_table(spark, event_dir, tmp_path, job, copies):
+    files = write_export(tmp_path / "in", TINY + TINY[-8:] * 2500)
+    with recorded_work(spark, event_dir) as work:
+        job(spark, files, f"{tmp_path}/out")
+    assert 20_000 < work.records("Read") < 21_000
+    assert work.records("Written") < copies * 20_000 + 500
+
+
+def test_the_schema_of_two_layouts(spark, tmp_path):
+    (tmp_path / "export_1_aa").write_text("Checkouts,Shelf,,Shelf\n1,2,x,y\n3,,x,y\n")
+    (tmp_path / "export_2_aa").write_text('Weight,"Checkouts",Shelf\n1.5,"1,204",9999999999\n')
+    combined = reports.raw_schema_report(spark, f"{tmp_path}/export_*", f"{tmp_path}/schema")
+    assert tuples(combined) == [
+        ("Checkouts", 1, "string", 2, 0, True),
+        ("Shelf", 2, "bigint", 2, 1, True),
+        ("Weight", 3, "double", 1, 2, False),
+    ]
+    own = tuples(read_stored(spark, f"{tmp_path}/schema/export_columns"))
+    assert {(1, 1, "Checkouts", "int", 0), (1, 4, "Shelf", "string", 0), (2, 2, "Checkouts", "string", 0)} < set(own)
+    reports.basic_profile_report(spark, f"{tmp_path}/export_*", f"{tmp_path}/profile", export_columns=True)
+    assert_rows(read_stored(spark, f"{tmp_path}/profile/export_columns"), own)
+
+
+def test_a_refresh_scans_the_checkouts_three_times(spark, event_dir, sample_dir, tmp_path):
+    with recorded_work(spark, event_dir) as work:
+        refresh.refresh_summaries(read_checkouts(spark, sample_dir), str(tmp_path))
+    assert sum("title_checkouts.parquet" in node for node in work.plan_nodes()) == 3
+
+
 def test_seasonality_report_lists_empty_series_and_answers_in_sql(spark, tmp_path):
     without_october = write_export(tmp_path / "in", [row for row in TINY if row[2] != 10])
     result = reports.holiday_seasonality_report(spark, without_october, f"{tmp_path}/out")
@@ -149,8 +191,8 @@ def test_a_resumed_refresh_redoes_summaries_of_changed_input(spark, tmp_path):
 
 
 def test_a_refresh_whose_totals_disagree_is_not_published(spark, tmp_path, monkeypatch):
-    by_month = refresh.SUMMARIES["by_month"]
-    monkeypatch.setitem(refresh.SUMMARIES, "by_month", lambda rows: by_month(rows).where("checkout_month != 12"))
+    by_month = refresh.ROLLUPS["by_month"]
+    monkeypatch.setitem(refresh.ROLLUPS, "by_month", lambda rows: by_month(rows).where("checkout_month != 12"))
     with pytest.raises(DataCheckError):
         refresh.refresh_summaries(frame(spark, TINY), str(tmp_path))
     with pytest.raises(FileNotFoundError):
@@ -170,7 +212,8 @@ def test_published_csv_reads_back_in_spark_and_elsewhere(spark, tmp_path):
 
     expected = [tuple(value or None for value in row) for row in rows]
     assert_rows(publish.read_published_csv(spark, str(tmp_path)), expected)
-    files, records = list(Path(folder).glob("*.csv")), []
+    files, records = list(tmp_path.glob("csv/*/*.csv")), []
+    assert {file.parent for file in files} == {Path(folder)} and list(tmp_path.glob("csv/_replaced/*/*.csv"))
     for file in files:
         with file.open(encoding="utf-8", newline="") as content:
             header, *lines = csv.reader(content, strict=True)
@@ -217,7 +260,27 @@ def test_corrections_may_come_late_twice_and_after_a_stop(spark, awkward_dir, tm
     assert_matches_definition(job(checkouts, early, str(tmp_path)), name, awkward_dir)
 
 
-@pytest.mark.parametrize("name", CORRECTION_JOBS)
+def test_a_small_merge_writes_only_its_keys_until_it_is_folded_into_its_year(spark, event_dir, tmp_path):
+    def merge(revision_id, day, kind, count):
+        revision = (revision_id, datetime(2026, 1, day), kind, "KIT", 2006, 1, count, "Uncataloged Folder or Bag")
+        batch = frame(spark, [revision], "checkout_revisions")
+        totals = corrections.merge_revisions(frame(spark, TINY), batch, str(tmp_path), fold_every=3)
+        return tuples(totals.where("material_type = 'KIT'").select("total_checkouts", "revision_id")), totals.count()
+
+    stored = StoredTable(spark, f"{tmp_path}/monthly_totals")
+    assert merge(1, 5, "upsert", "7") == ([(7, 1)], 18)
+    with recorded_work(spark, event_dir) as work:
+        assert merge(2, 9, "delete", None) == ([], 17)
+    assert work.records("Written") == 1
+
+    before = set(stored.current_folders())
+    assert merge(3, 6, "upsert", "8") == ([], 17)
+    assert [Path(folder).name for folder in set(stored.current_folders()) - before] == ["year_partition=2006"]
+    assert all(int(partition) > 0 for partition in stored.partitions())
+    assert [merge(4, 7, "upsert", "9"), merge(5, 10, "upsert", "10")] == [([], 17), ([(10, 5)], 18)]
+
+
+@pytest.mark.parametrize("name", ["restated_format_trends", "revision_history"])
 def test_corrections_rewrite_only_the_years_they_touch(spark, awkward_dir, tmp_path, name):
     job, table = CORRECTION_JOBS[name]
     checkouts, revisions = read_checkouts(spark, awkward_dir), read_table(spark, awkward_dir, "checkout_revisions")

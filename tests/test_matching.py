@@ -1,9 +1,10 @@
 """Bringing together the titles that belong together."""
 
 import itertools
+import random
 from collections import defaultdict
 
-from lendscope.plans import matching
+from lendscope.plans import matching, resolution
 from lendscope.sources.tables import read_checkouts
 from tests.support import assert_rows, exact_rows, frame, tuples
 
@@ -64,7 +65,8 @@ def test_works_are_resolved_across_styles_and_slips_but_not_across_volumes_or_cr
         [("Bats", "Bo Roux")],
     ]
     rows = [loan(title, 10 - at, creator=creator) for work in works for at, (title, creator) in enumerate(work)]
-    result = matching.work_resolution(frame(spark, [*rows, loan("<Unknown Title>"), loan("???"), loan(None)])).collect()
+    rows += [loan("<Unknown Title>"), loan("???"), loan(None)]
+    result = resolution.work_resolution(frame(spark, rows)).collect()
 
     found = defaultdict(list)
     for row in result:
@@ -74,8 +76,53 @@ def test_works_are_resolved_across_styles_and_slips_but_not_across_volumes_or_cr
     assert {(row.work_checkouts, row.work_rank) for row in result} == {(34, 1), (19, 2), (10, 4)}
 
 
+def resolved(spark, editions):
+    result = resolution.work_resolution(frame(spark, [loan(title, creator=creator) for title, creator in editions]))
+    found = defaultdict(list)
+    for row in result.collect():
+        found[row.work_id].append(row.title)
+    return sorted(map(sorted, found.values()))
+
+
+def test_volumes_subtitles_and_creators_anywhere_in_a_title_keep_works_apart(spark, as_if_large):
+    # The titles and names are made up for the test.
+    by_lee = [
+        ["Moon patrol : volume 1", "Moon patrol (Book One)"],
+        ["Moon patrol : volume 2"],
+        ["Moon patrol (Book 3)", "Moon Patrol [video] / Ann Lee. Vol. III"],
+        *([f"Harbor tales. Part {number}"] for number in ("I", "II", "III", "IV")),
+        ["Star gates : a new hope"],
+        ["Star gates : the empire returns"],
+        ["Otter days : notes on the river", "Otter days [audio]", "Otter Days: A Memior"],
+        ["The silent house"],
+        ["long " * 4000 + "title", "long " * 4000 + "titel"],
+    ]
+    others = [("The silent horde", "Cy Dunn"), ("The silent horse", None)]
+    editions = [(title, "Ann Lee") for work in by_lee for title in work] + others
+    assert resolved(spark, editions) == sorted([*map(sorted, by_lee), *([title] for title, _ in others)])
+
+
+def test_precision_and_recall_on_labelled_pairs(spark):
+    draw, work_of, editions = random.Random(4), {}, []
+    # Made-up works, each written in four house styles and twice more with a typing slip anywhere.
+    nouns = ["harbor", "ledger", "lantern", "orchard", "compass", "kitchen"]
+    for work, (first, second, volume) in enumerate(itertools.product(nouns, nouns, ["", ". Part 2", ". Part III"])):
+        name, (given, family) = f"The {first} of the {second}{volume}", draw.sample(["Ann", "Bo", "Cy", "Roux"], 2)
+        styles = [(f"{name} : a novel / {given} {family}.", f"{family}, {given}, 1950-"), (f"{name} [video]", None)]
+        styles += [(f"{name.upper()} (Unabridged)", f"{given} {family}"), (f"{name} / by {given} {family}.", None)]
+        for title, creator in draw.sample(styles, 2):
+            at = draw.choice([at for at, letter in enumerate(title) if letter.islower()])
+            styles.append((title[:at] + title[at + 1 :], creator))
+        work_of.update((title, work) for title, _ in styles)
+        editions += styles
+
+    found = {pair for work in resolved(spark, editions) for pair in itertools.combinations(work, 2)}
+    labelled = {pair for pair in itertools.combinations(sorted(work_of), 2) if work_of[pair[0]] == work_of[pair[1]]}
+    assert len(found & labelled) >= 0.99 * len(found) and len(found & labelled) >= 0.9 * len(labelled)
+
+
 def test_resolving_works_loses_no_checkout(spark, data_dir):
-    result = matching.work_resolution(read_checkouts(spark, data_dir))
+    result = resolution.work_resolution(read_checkouts(spark, data_dir))
     statement = """
         SELECT title, sum(n)::BIGINT FROM counted JOIN work_names USING (title)
         WHERE n > 0 AND title <> '<Unknown Title>' AND NOT starts_with(title, 'Uncataloged') GROUP BY title

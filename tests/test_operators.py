@@ -11,7 +11,8 @@ from lendscope.operators.components import connected_components
 from lendscope.operators.joins import BROADCAST_LIMIT_SETTING, fits_broadcast, salted_join
 from lendscope.operators.ordered import scan_blocks, with_sorted_blocks
 from lendscope.operators.similarity import similar_texts
-from tests.support import assert_rows, frame, settings, tuples
+from lendscope.session import session_settings
+from tests.support import assert_rows, frame, tuples
 
 
 @pytest.fixture
@@ -25,7 +26,7 @@ def largest_partition(df):
 
 
 def test_broadcast_size_is_measured_in_bytes(spark):
-    with settings(spark, {BROADCAST_LIMIT_SETTING: "5000"}):
+    with session_settings(spark, {BROADCAST_LIMIT_SETTING: "5000"}):
         assert fits_broadcast(spark.range(20))
         assert not fits_broadcast(spark.range(1).selectExpr("repeat('x', 5000)"))
 
@@ -75,7 +76,7 @@ def test_components_equal_those_of_a_flood_fill(spark, as_if_large, shape):
                 expected[node] = smallest
                 waiting += neighbors[node]
 
-    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "100"}):
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "100"}):
         components = connected_components(frame(spark, edges, "src bigint, dst bigint"), edges_per_chunk=200)
     assert_rows(components, list(expected.items()))
 

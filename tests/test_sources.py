@@ -8,40 +8,82 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from lendscope.sources.csv_files import read_csv_parts
-from lendscope.sources.exports import read_exports
+from lendscope.session import session_settings
+from lendscope.sources.export_files import ExportFileError
+from lendscope.sources.exports import list_export_files, read_exports, with_line_numbers
 from lendscope.sources.scratch import materialize, scratch_path, scratch_scope
-from lendscope.sources.stored import StoredTable, read_stored
-from lendscope.sources.tables import CORE_COLUMNS
-from tests.support import assert_rows, frame, settings
-from tests.tiny import TINY, write_export
+from lendscope.sources.stored import KEPT_VERSIONS, StoredTable, read_stored
+from lendscope.sources.views import register_view, run_sql
+from tests.support import assert_rows, frame
+from tests.tiny import TINY
+
+
+def write_files(folder, texts):
+    for name, text in texts.items():
+        (folder / name).parent.mkdir(exist_ok=True)
+        (folder / name).write_text(text)
+    return [str(folder / name) for name in texts]
+
+
+def numbered_lines(spark, paths):
+    return with_line_numbers(materialize(read_exports(spark, paths).lines, "lines"))
+
+
+def lines_by_header(spark, paths):
+    lines, headers = read_exports(spark, paths)
+    return lines.join(headers, "export_id").where("line_text != header_text").select("header_text", "line_text")
 
 
 def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
-    texts = [f"line {number}" * (number % 4) for number in range(1, 3001)]
+    texts = ["Title", *(f"line {number}" * (number % 4) for number in range(1, 3001))]
     (tmp_path / "export_7_aa").write_text("\n".join(texts) + "\n")
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "2000", "spark.sql.files.openCostInBytes": "0"}):
-        lines = read_exports(spark, str(tmp_path)).lines
-        assert_rows(lines, [(7, "export_7_aa", number, text) for number, text in enumerate(texts, 1)])
-        unnumbered = read_exports(spark, str(tmp_path), numbered=False)
-        assert_rows(unnumbered.headers, [(7, "line 1")])
-        assert_rows(unnumbered.lines, [(7, "export_7_aa", None, text) for text in texts])
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "2000", "spark.sql.files.openCostInBytes": "0"}):
+        assert_rows(numbered_lines(spark, str(tmp_path)), [(7, "export_7_aa", *line) for line in enumerate(texts, 1)])
+        assert_rows(read_exports(spark, str(tmp_path)).headers, [(7, "Title")])
 
 
 def test_windows_line_ends_byte_order_marks_and_compression(spark, tmp_path):
     (tmp_path / "a b+c%_aa.csv.gz").write_bytes(gzip.compress("\ufeffTitle\r\nx\ry\r\n\r\nlast".encode()))
-    lines = read_exports(spark, str(tmp_path)).lines.drop("export_id")
+    lines = numbered_lines(spark, str(tmp_path)).drop("export_id")
     assert_rows(lines, [("a b+c%_aa.csv.gz", *line) for line in enumerate(["Title", "x\ry", "", "last"], 1)])
 
 
-@pytest.mark.parametrize("numbered", [True, False])
-def test_files_form_exports_by_folder_and_name(spark, tmp_path, numbered):
-    for path in ("x/part_aa", "x/part_ab", "x/other_aa", "y/part_aa", "x/export_5_aa", "y/export_5_aa"):
-        (tmp_path / path).parent.mkdir(exist_ok=True)
-        (tmp_path / path).write_text(path)
-    lines, headers = read_exports(spark, f"{tmp_path}/*/*", numbered)
-    assert lines.count() == 5
-    assert_rows(headers.select("header_text"), [("x/part_aa",), ("x/other_aa",), ("y/part_aa",), ("x/export_5_aa",)])
+def test_files_form_exports_by_folder_name_and_header(spark, tmp_path):
+    files = {
+        **{"x/part_aa": "Title\na", "x/part_zaaa": "b", "y/part_aa": "ISBN\nc", "x/cut_00": "Creator", "x/cut_01": "d"},
+        **{"x/branch_ne.csv": "Checkouts,CheckoutYear\n1,2020", "x/branch_sw.csv": "CheckoutYear,Checkouts\n2020,2"},
+        **{"x/export_11": "Subjects\ne", "x/export_12_aa": "Publisher", "y/export_12_ab": "f", "x/empty_aa": ""},
+    }
+    expected = [("Title", "a"), ("Title", "b"), ("ISBN", "c"), ("Creator", "d"), ("Subjects", "e"), ("Publisher", "f")]
+    branches = [("Checkouts,CheckoutYear", "1,2020"), ("CheckoutYear,Checkouts", "2020,2")]
+    assert_rows(lines_by_header(spark, write_files(tmp_path, files)), expected + branches)
+
+
+def test_a_file_is_skipped_only_as_a_listed_copy(spark, tmp_path):
+    write_files(tmp_path, {"a [1]/export_1_aa": "Title\na", "b/export_1_aa": "Title\na"})
+    assert_rows(lines_by_header(spark, f"{tmp_path}/*"), [("Title", "a")])
+    copies = list_export_files(spark, f"{tmp_path}/*").where("copy_of IS NOT NULL").collect()
+    assert [Path(copy.path).parent.name for copy in copies] == ["b"]
+
+
+def test_files_of_one_name_with_other_lines_need_ids_of_their_own(spark, tmp_path):
+    old, new = write_files(tmp_path, {"2024/export_1_aa": "Title\na", "2025/export_1_aa": "Title\nb"})
+    with pytest.raises(ExportFileError, match="one name but other lines"):
+        read_exports(spark, [old, new])
+    lines = numbered_lines(spark, {2024: old, 2025: [new]}).where("line_no = 2")
+    assert_rows(lines.select("export_id", "line_text"), [(2024, "a"), (2025, "b")])
+
+
+@pytest.mark.parametrize(
+    ("files", "message"),
+    [
+        ({"part_ab": "BOOK,2020"}, "no header"),
+        ({"export_1_aa": "Title,ISBN", "export_1_ab": "ISBN,Title"}, "another header"),
+    ],
+)
+def test_files_that_would_load_garbled_are_refused(spark, tmp_path, files, message):
+    with pytest.raises(ExportFileError, match=message):
+        read_exports(spark, write_files(tmp_path, files))
 
 
 def test_a_folder_without_exports_is_an_error_rather_than_an_empty_load(spark, tmp_path):
@@ -54,16 +96,21 @@ def test_csv_files_and_archives_cannot_be_mixed(spark):
         read_exports(spark, ["part_aa", "lines.parquet"])
 
 
-@pytest.mark.parametrize("repeat_header", [False, True])
-def test_csv_parts_lose_no_row_with_or_without_later_headers(spark, tmp_path, repeat_header):
-    assert_rows(read_csv_parts(spark, write_export(tmp_path, repeat_header=repeat_header)).select(*CORE_COLUMNS), TINY)
+def test_an_empty_list_parameter_matches_nothing(spark):
+    register_view(frame(spark, TINY))
+    statement = "SELECT count_if(MaterialType IN (:codes)), count_if(MaterialType NOT IN (:codes)) FROM library"
+    assert_rows(run_sql(spark, statement, {"codes": []}), [(0, 18)])
 
 
-def test_csv_parts_find_columns_by_name_and_carry_others_along(spark, tmp_path):
-    (tmp_path / "part").write_text('Shelf,Title,CheckoutYear\n7a,"say ""hi"",\nok", 2020\n,x,soon\n')
-    rows = read_csv_parts(spark, [f"{tmp_path}/part"], multiline=True)
-    expected = [('say "hi",\nok', 2020, None, "7a"), ("x", None, None, None)]
-    assert_rows(rows.select("title", "checkout_year", "checkouts", "Shelf"), expected)
+def test_a_running_writer_removes_only_its_own_old_versions(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("mine")
+    (earlier_run,) = StoredTable(spark, str(tmp_path)).overwrite(spark.range(1)).current_folders()
+    table = StoredTable(spark, str(tmp_path))
+    for size in range(KEPT_VERSIONS + 3):
+        table.overwrite(spark.range(0, size, 1, 1))
+    assert table.read().count() == KEPT_VERSIONS + 2
+    assert [len(list(tmp_path.glob(kind))) for kind in ("write=*", "commit-*")] == [KEPT_VERSIONS + 1] * 2
+    assert Path(earlier_run).exists() and (tmp_path / "notes.txt").exists()
 
 
 def test_partitions_are_replaced_one_by_one(spark, tmp_path):

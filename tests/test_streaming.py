@@ -4,12 +4,14 @@ from datetime import datetime
 from pathlib import Path
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
+from lendscope.session import session_settings
 from lendscope.sources.exports import stream_export_files
 from lendscope.sources.tables import CORE_COLUMNS, read_checkouts, read_table, stream_table
 from lendscope.streaming import alerts, dashboards, exports, feed, revisions
 from tests.awkward_tables import awkward_tables
-from tests.support import add_part, assert_matches_definition, assert_rows, frame, settings, stop_before
+from tests.support import add_part, assert_matches_definition, assert_rows, frame, stop_before
 from tests.tiny import TINY, write_export
 
 READERS = {
@@ -24,7 +26,7 @@ READERS = {
 
 @pytest.fixture(autouse=True)
 def few_state_partitions(spark):
-    with settings(spark, {"spark.sql.shuffle.partitions": "2"}):
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "2"}):
         yield
 
 
@@ -89,12 +91,12 @@ def test_landing_csv_files_are_loaded_once_and_in_step_with_the_ledger(spark, tm
         (landing / day).mkdir(parents=True)
         for file in files:
             (landing / day / file.name).write_text(file.read_text() + extra)
-        exports.start_export_load(stream_export_files(spark, f"{landing}/*"), out).awaitTermination()
+        exports.start_export_load(stream_export_files(spark, f"{landing}/*"), out, compact_every=2).awaitTermination()
 
     land("monday", first)
     with stop_before("ledger"):
         land("tuesday", second, extra="too,few\n")
-    assert (load.records().count(), load.ledger().count()) == (3, 1)
+    assert (load.records().count(), read_checkouts(spark, out).count(), load.ledger().count()) == (3, 3, 1)
 
     land("wednesday", third, first)
     forget_last_commit(out)
@@ -105,6 +107,9 @@ def test_landing_csv_files_are_loaded_once_and_in_step_with_the_ledger(spark, tm
         load.ledger().drop("export_id"),
         [("export_9_aa", 4, 1, 3, 0, 1509), ("export_9_ab", 12, 0, 11, 1, 2607), ("export_9_ac", 4, 0, 4, 0, 105)],
     )
+    assert sorted(load.table.partitions()) == ["1", "2"]
+    with pytest.raises(StreamingQueryException, match="one name but other lines"):
+        land("friday", third, extra="BOOK,2020,1,1,Late\n")
 
 
 def test_starting_a_job_leaves_the_session_settings_alone(spark, empty_dir, tmp_path):
