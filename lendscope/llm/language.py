@@ -98,10 +98,10 @@ def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.
 def best_temperature(logits: np.ndarray, targets: np.ndarray) -> float:
     """The divisor of the logits with the least cross-entropy.
 
-    The targets are smoothed by Laplace's rule, since a sample without errors would otherwise prove certainty.
+    The targets are smoothed by one undecided example, since a sample without errors would otherwise prove certainty.
     """
     n_examples, n_classes = targets.shape
-    smoothed = (targets * n_examples + 1) / (n_examples + n_classes)
+    smoothed = (targets * n_examples + 1 / n_classes) / (n_examples + 1)
 
     def loss(temperature: float) -> float:
         scaled = logits / temperature

@@ -4,8 +4,8 @@ Unlabelled text is a mix of harmless text and a known share, the prior, of toxic
 can be estimated without any: it is the loss of calling the unlabelled text harmless, less the prior's share of that
 loss on the toxic examples. An estimate below zero shows overfitting, and training then steps back.
 
-A few words make a long text toxic, so the features are the presence of words and word stems. Counts over the whole
-corpus first find the cues among them: those that toxic examples have more often than chance explains.
+A few words make a long text toxic, so the features are damped counts of words and word stems, not their shares.
+Counts over the whole corpus first find the cues: the features that more toxic examples have than chance explains.
 """
 
 from dataclasses import dataclass
@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lendscope.llm.arrays import binary_array, flat_bytes, list_array, offsets_of, owners
+from lendscope.llm.arrays import binary_array, flat_bytes, list_array, offsets_of, owners, struct_array
 from lendscope.llm.documents import text, text_function, unpack
 from lendscope.llm.features import SparseRows, count_features, document_frequencies, sample_by_label
 from lendscope.llm.words import hash_spans, split_words
@@ -65,13 +65,13 @@ def fit_toxicity_model(
 
     def listed(texts: pa.Array) -> pa.Array:
         found = _cues_in(cues, texts)
-        return list_array(found.features, found.offsets)
+        return list_array(struct_array(cue=found.features, value=found.values), found.offsets)
 
     sample = sample_by_label(toxic.union(unlabelled), max_examples)
-    examples = sample.select("label", "ticket", text_function(listed, "array<long>")("text").alias("cues"))
-    examples = examples.toArrow().sort_by([("label", "ascending"), ("ticket", "ascending")])
-    features = pc.list_flatten(examples["cues"]).to_numpy()
-    rows = SparseRows(offsets_of(pc.list_value_length(examples["cues"]).to_numpy()), features, np.ones(len(features)))
+    found = text_function(listed, "array<struct<cue: long, value: float>>")("text").alias("found")
+    examples = sample.select("label", "ticket", found).orderBy("label", "ticket").toArrow()
+    offsets = offsets_of(pc.list_value_length(examples["found"]).to_numpy())
+    rows = SparseRows(offsets, *(field.to_numpy() for field in pc.list_flatten(examples["found"]).flatten()))
     return ToxicityModel(cues, *minimize_pu_risk(rows, examples["label"].to_numpy() == 1, prior, len(cues)))
 
 
@@ -117,11 +117,11 @@ def _find_cues(toxic: DataFrame, unlabelled: DataFrame, size_ratio: float) -> np
 
 
 def _cues_in(cues: np.ndarray, texts: pa.Array) -> SparseRows:
-    """Which of the ``cues``, by their number, each text has."""
+    """The ``cues`` that each text has, by their number, with one plus the logarithm of their count."""
     rows = _features(texts)
     numbers = np.searchsorted(cues, rows.features)
     found = np.flatnonzero(np.append(cues, -1)[numbers] == rows.features)
-    return SparseRows(np.searchsorted(found, rows.offsets), numbers[found], np.ones(len(found)))
+    return SparseRows(np.searchsorted(found, rows.offsets), numbers[found], 1 + np.log(rows.values[found]))
 
 
 def _features(texts: pa.Array) -> SparseRows:
