@@ -1,10 +1,12 @@
 """Hashed text features, their counts over a corpus, and bounded samples to train on."""
 
+import re
 from collections.abc import Callable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -13,6 +15,9 @@ from lendscope.llm.documents import SLICE_BYTES, slices
 from lendscope.operators.joins import join_lookup
 from lendscope.sources.scratch import materialize
 
+# A piece of a huge text ends after white space, if there is any in reach.
+_PIECE = re.compile(rf".{{1,{SLICE_BYTES}}}(?:\Z|(?<=\s))|.{{{SLICE_BYTES}}}", re.DOTALL)
+
 
 class SparseRows(NamedTuple):
     """A sparse matrix. Row ``i`` has the ``features`` and ``values`` from ``offsets[i]`` to ``offsets[i + 1]``."""
@@ -69,6 +74,18 @@ def count_features(occurrences: Sequence[tuple[np.ndarray, np.ndarray]], n_rows:
     return SparseRows(offsets, (keys & (2**bits - 1)).astype(np.int32), counts.astype(np.float32)).rows(0, n_rows)
 
 
+def count_in_pieces(count: Featurizer, texts: pa.Array) -> SparseRows:
+    """The counts of each whole text. Huge ones are added up piece by piece, so that memory stays bounded."""
+    if pc.max(pc.binary_length(texts)).as_py() <= SLICE_BYTES:
+        return count(texts)
+    rows = []
+    for whole in texts.to_pylist():
+        pieces = stack([count(pa.array([piece])) for piece in _PIECE.findall(whole) or [""]])
+        features, place = np.unique(pieces.features, return_inverse=True)
+        rows.append(SparseRows(np.array([0, len(features)]), features, np.bincount(place, pieces.values).astype("f4")))
+    return stack(rows)
+
+
 def document_frequencies(texts: DataFrame, featurize: Featurizer) -> DataFrame:
     """Each ``feature`` that occurs in any ``text``, with the number of ``documents`` that have it."""
 

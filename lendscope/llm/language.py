@@ -12,13 +12,15 @@ from pyspark.sql import functions as F
 
 from lendscope.llm.arrays import list_array, offsets_of, owners, struct_array
 from lendscope.llm.documents import text, text_function, unpack, with_fields
-from lendscope.llm.features import SparseRows, count_features, document_frequencies, sample_by_label
+from lendscope.llm.features import SparseRows, count_features, count_in_pieces, document_frequencies, sample_by_label
 from lendscope.llm.ftrl import Ftrl, softmax
 
 UNDETERMINED = "und"
 EXAMPLES_PER_LANGUAGE = 3000
 LONGEST_NGRAM = 3
 FEATURE_BITS = 17
+# Every task gets the weights, which take half a megabyte per language.
+MAX_LANGUAGES = 256
 
 # One example in so many is kept from training, to calibrate the scores on.
 _CALIBRATION_EVERY = 5
@@ -55,10 +57,13 @@ def fit_language_model(
     """Learn from the rows that have a ``lang``.
 
     Document frequencies come from all of them. The weights and the temperature are fitted on separate parts of a
-    sample of at most ``examples_per_language`` different texts for each language.
+    sample of at most ``examples_per_language`` different texts for each language. More than
+    :data:`MAX_LANGUAGES` different labels raise ``ValueError``.
     """
     rows = labelled.where("lang IS NOT NULL").select(F.col("lang").cast("string").alias("label"), text())
-    sizes = dict(rows.groupBy("label").count().collect())
+    sizes = dict(rows.groupBy("label").count().take(MAX_LANGUAGES + 1))
+    if len(sizes) > MAX_LANGUAGES:
+        raise ValueError(f"The column lang has more than {MAX_LANGUAGES} different values")
     languages = tuple(sorted(sizes))
     rarity = np.full(2**FEATURE_BITS, 1 + np.log1p(sum(sizes.values())), np.float32)
     if not languages:
@@ -130,6 +135,10 @@ def _tf_idf(rarity: np.ndarray, texts: pa.Array) -> SparseRows:
 
 
 def _ngram_counts(texts: pa.Array) -> SparseRows:
+    return count_in_pieces(_count_ngrams, texts)
+
+
+def _count_ngrams(texts: pa.Array) -> SparseRows:
     """The hashed n-grams of each text's characters, in lower case and with a space for all that is no letter."""
     padded = [f" {whole}{' ' * (LONGEST_NGRAM - 1)}" for whole in texts.to_pylist()]
     codes = np.frombuffer("".join(padded).encode("utf-32-le"), "<u4")

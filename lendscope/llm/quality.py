@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from lendscope.llm.arrays import binary_array, combine, flat_bytes, owners, scramble
 from lendscope.llm.documents import text, text_function, unpack
-from lendscope.llm.features import SparseRows, count_features, sample_by_label
+from lendscope.llm.features import SparseRows, count_features, count_in_pieces, sample_by_label
 from lendscope.llm.ftrl import Ftrl, softmax
 from lendscope.llm.quality_heuristics import BAD, GOOD, LABELLERS, preceding, votes, word_shapes
 from lendscope.llm.words import split_words
@@ -104,9 +104,13 @@ def fit_label_model(ballots: np.ndarray, counts: np.ndarray) -> LabelModel:
 
 def _features(texts: pa.Array) -> SparseRows:
     """The roots of the shares of words, of their shapes, and of pairs of shapes."""
+    counts = count_in_pieces(_count_words_and_shapes, texts)
+    return counts.with_unit_length(np.sqrt(counts.values))
+
+
+def _count_words_and_shapes(texts: pa.Array) -> SparseRows:
     words = split_words(texts)
     hashes, owner = words.hashes(), owners(words.offsets)
     shapes = scramble(word_shapes(words, hashes))
     kinds = (hashes, shapes, combine(preceding(shapes, words), shapes))
-    counts = count_features([(owner, kind) for kind in kinds], len(texts), FEATURE_BITS)
-    return counts.with_unit_length(np.sqrt(counts.values))
+    return count_features([(owner, kind) for kind in kinds], len(texts), FEATURE_BITS)

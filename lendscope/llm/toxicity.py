@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from lendscope.llm.arrays import binary_array, flat_bytes, list_array, offsets_of, owners, struct_array
 from lendscope.llm.documents import text, text_function, unpack
-from lendscope.llm.features import SparseRows, count_features, document_frequencies, sample_by_label
+from lendscope.llm.features import SparseRows, count_features, count_in_pieces, document_frequencies, sample_by_label
 from lendscope.llm.words import hash_spans, split_words
 
 MAX_EXAMPLES = 20_000
@@ -125,6 +125,10 @@ def _cues_in(cues: np.ndarray, texts: pa.Array) -> SparseRows:
 
 
 def _features(texts: pa.Array) -> SparseRows:
+    return count_in_pieces(_count_words_and_stems, texts)
+
+
+def _count_words_and_stems(texts: pa.Array) -> SparseRows:
     """Hashed words and stems, in lower case. ASCII punctuation separates words as white space does."""
     data, offsets = flat_bytes(pc.utf8_lower(texts))
     blanked = np.array([byte if byte > 0x7F or chr(byte).isalnum() else 0x20 for byte in range(256)], np.uint8)

@@ -5,12 +5,13 @@ import pyarrow as pa
 import pytest
 
 from lendscope.llm import queries
-from lendscope.llm.arrays import offsets_of
-from lendscope.llm.features import SparseRows, sample_by_label
+from lendscope.llm.arrays import offsets_of, owners
+from lendscope.llm.features import SparseRows, count_features, count_in_pieces, sample_by_label
 from lendscope.llm.ftrl import Ftrl, softmax
 from lendscope.llm.language import best_temperature, fit_language_model, identify_language, keep_identified
 from lendscope.llm.quality import fit_label_model, fit_quality_model, score_quality
 from lendscope.llm.toxicity import fit_toxicity_model, minimize_pu_risk, score_toxicity
+from lendscope.llm.words import split_words
 from tests.llm.corpus import SYLLABLES, bag, documents, prose
 from tests.support import frame, tuples
 
@@ -36,6 +37,16 @@ def test_a_sample_is_bounded_per_label_and_ignores_copies(spark):
     assert sizes["few"] == 2 and 70 <= sizes["many"] <= 100
 
 
+def test_a_huge_text_is_counted_whole_in_pieces_that_split_no_word():
+    def count_words(texts):
+        assert texts.nbytes < 2**21
+        words = split_words(texts)
+        return count_features([(owners(words.offsets), words.hashes())], len(texts), 24)
+
+    counts = count_in_pieces(count_words, pa.array(["", "few", "often once\n" + "often " * 1_000_000, "x" * 2**21]))
+    assert [sorted(counts.rows(row, row + 1).values) for row in range(4)] == [[], [1], [1, 1_000_001], [4]]
+
+
 def test_the_l1_penalty_leaves_uninformative_features_at_zero():
     trainer, state = Ftrl(l1=1.0), np.zeros((2, 3, 2), np.float32)
     # Features 0 and 1 each tell a class, and both classes have feature 2.
