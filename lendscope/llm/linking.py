@@ -33,17 +33,14 @@ def connect_within_groups(memberships: DataFrame, details: DataFrame, related: R
     members = join_lookup(memberships, materialize(groups, "link-groups"), ["group"], spread_by=["node"])
     members = materialize(members, "link-members")
 
-    two_blocks = F.array_distinct(F.array(_block(0, "blocks"), _block(1, "blocks")))
-    overlapping = members.withColumn("block", F.explode(two_blocks)).selectExpr(
-        "xxhash64(group, block) AS tile", "node", "node AS label", "true AS seeks", "true AS offers"
-    )
-    components = connected_components(_link_tiles(overlapping, details, related))
+    details = details.select("node", F.struct(*details.drop("node").columns).alias("details"))
+    components = connected_components(_link_tiles(_overlapping_tiles(members, details), related))
 
     crowded = members.where("blocks > 1")
     if crowded.isEmpty():
         return components
     labelled = crowded.join(components, "node", "left").withColumn("label", F.coalesce("component", "node"))
-    further = _link_tiles(_stray_tiles(materialize(labelled, "link-labels"), tile_weight), details, related)
+    further = _link_tiles(_stray_tiles(materialize(labelled, "link-labels"), details, tile_weight), related)
     if further.isEmpty():
         return components
     return connected_components(components.toDF("src", "dst").union(further))
@@ -53,7 +50,15 @@ def _block(draw: int, blocks: str) -> Column:
     return F.pmod(F.xxhash64("group", "node", F.lit(draw)), blocks)
 
 
-def _stray_tiles(members: DataFrame, tile_weight: int) -> DataFrame:
+def _overlapping_tiles(members: DataFrame, details: DataFrame) -> DataFrame:
+    """Tiles in which all members of a block meet. In a crowded group, each member is in two blocks."""
+    two_blocks = F.array_distinct(F.array(_block(0, "blocks"), _block(1, "blocks")))
+    rows = members.join(details, "node").withColumn("block", F.explode(two_blocks))
+    roles = ("true AS seeks", "true AS offers")
+    return rows.selectExpr("xxhash64(group, block) AS tile", "node", "node AS label", *roles, "details.*")
+
+
+def _stray_tiles(members: DataFrame, details: DataFrame, tile_weight: int) -> DataFrame:
     """Tiles in which each member outside its group's heaviest component meets every member of the group."""
     divided = (
         members.groupBy("group", "label")
@@ -66,22 +71,23 @@ def _stray_tiles(members: DataFrame, tile_weight: int) -> DataFrame:
         .where("stray_blocks > 0")
     )
     rows = join_lookup(members, materialize(divided, "link-strays"), ["group"], spread_by=["node"])
+    rows = rows.join(details, "node")
     strays = rows.where("label != main").withColumns({"i": _block(2, "stray_blocks"), "seeks": F.lit(True)})
     everyone = rows.withColumns({"j": _block(0, "blocks"), "seeks": F.lit(False)})
     return (
         strays.withColumn("j", F.expr("explode(sequence(0, blocks - 1))"))
         .unionByName(everyone.withColumn("i", F.expr("explode(sequence(0, stray_blocks - 1))")))
-        .selectExpr("xxhash64(group, i, j) AS tile", "node", "label", "seeks", "NOT seeks AS offers")
+        .selectExpr("xxhash64(group, i, j) AS tile", "node", "label", "seeks", "NOT seeks AS offers", "details.*")
     )
 
 
-def _link_tiles(tiles: DataFrame, details: DataFrame, related: Relation) -> DataFrame:
+def _link_tiles(tiles: DataFrame, related: Relation) -> DataFrame:
     """Links ``src``, ``dst`` between labels. In a tile, a row that ``seeks`` meets each later one that ``offers``."""
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (_spanning_links(rows, related) for rows in _whole_tiles(batches))
 
-    rows = tiles.join(details, "node").repartition("tile").sortWithinPartitions("tile", "offers", "node")
+    rows = tiles.repartition("tile").sortWithinPartitions("tile", "offers", "node")
     return materialize(rows.mapInArrow(link, "src long, dst long"), "links")
 
 

@@ -73,8 +73,8 @@ def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, minhash: BitMinHash = BitMinHash()
 ) -> DataFrame:
     """The rows, unchanged, that :func:`near_duplicate_groups` keeps. Of rows equal in id and text, one stays."""
-    verdicts = near_duplicate_groups(docs, shingle_words, minhash).groupBy("row", "kept").count()
-    exceptions = materialize(verdicts.where("NOT kept OR count > 1").drop("count"), "near-duplicates")
+    decisions = near_duplicate_groups(docs, shingle_words, minhash).groupBy("row", "kept").count()
+    exceptions = materialize(decisions.where("NOT kept OR count > 1").drop("count"), "near-duplicates")
     single = join_by_row(keyed(docs), exceptions.select("row"), "left_anti")
     repeated = exceptions.where("kept").select("row")
     if repeated.isEmpty():

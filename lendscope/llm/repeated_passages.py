@@ -59,9 +59,9 @@ def remove_repeated_passages(
     )
     firsts = fingerprints.groupBy("high", "low").agg(F.min(F.struct("row", "start")).alias("first"))
     originals = _spans_by_row(firsts.selectExpr("first.*", "1 AS length"), "original")
-    verdicts = materialize(suspects.join(originals, "row", "left"), "passage-verdicts")
+    decisions = materialize(suspects.join(originals, "row", "left"), "passage-decisions")
 
-    rows = join_by_row(docs.select(row_key(), F.struct("*").alias("input")), verdicts, "left")
+    rows = join_by_row(docs.select(row_key(), F.struct("*").alias("input")), decisions, "left")
     cut = text_function(partial(_cut, window), _CLEANED)
     rows = rows.withColumn("text", F.col("input.text")).withColumn("cut", cut(text(), "suspect", "original"))
     return unpack(rows, **{name: F.col("cut")[name] for name in ("text", "n_words", "n_removed", "removed")})
