@@ -6,6 +6,7 @@ the candidates whose partial distance makes it implausible that they lie within
 exactly on the original vectors. Tasks hold one bounded part of a list and a bounded block of its queries.
 """
 
+import logging
 import math
 from functools import partial
 
@@ -35,6 +36,8 @@ _PAIRS_AT_ONCE = 2**14
 _ROUNDING = 1e-12
 _FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64(), "probe": pa.int32()})
 
+_log = logging.getLogger(__name__)
+
 
 def nearest_neighbours(index: VectorIndex, queries: DataFrame, k: int = 10, n_probe: int | None = None) -> DataFrame:
     """``query_id``, ``rank``, ``vec_id`` and the Euclidean distance ``score`` of each query's ``k`` nearest found.
@@ -59,7 +62,9 @@ def probes_for_recall(
     """How many lists hold the share ``recall`` of the true neighbours, by brute force for ``sample`` queries."""
     tried = _usable_queries(index, queries).orderBy(F.xxhash64("query_id")).limit(sample)
     exact = _search(index, materialize(tried, "vector-trials"), k, n_probe=len(index.centroids))
-    return int(exact.selectExpr(f"percentile_disc({recall}) WITHIN GROUP (ORDER BY probe)").first()[0] or 0) + 1
+    n_probe = int(exact.selectExpr(f"percentile_disc({recall}) WITHIN GROUP (ORDER BY probe)").first()[0] or 0) + 1
+    _log.info("A recall of %s takes %d of %d lists.", recall, n_probe, len(index.centroids))
+    return n_probe
 
 
 def survivors(queries: np.ndarray, radii: np.ndarray, candidates: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

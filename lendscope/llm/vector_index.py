@@ -5,6 +5,7 @@ estimate a distance, which is what lets a search abandon most candidates early.
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -13,6 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lendscope.functions.columns import number_array
 from lendscope.llm.arrays import list_array, offsets_of
 from lendscope.sources.scratch import materialize
 
@@ -124,7 +126,7 @@ def rows_per_list(rows: DataFrame, n_lists: int) -> np.ndarray:
 
 def by_list(values: np.ndarray) -> Column:
     """The entry of ``values`` for a row's ``list``."""
-    return F.from_json(F.lit(str(values.tolist())), "array<int>")[F.col("list")]
+    return number_array(values.tolist())[F.col("list")].cast("int")
 
 
 def _centroids(sample: np.ndarray, n_lists: int) -> np.ndarray:
@@ -142,7 +144,7 @@ def _nearest_centroid(vectors: np.ndarray, centroids: np.ndarray) -> np.ndarray:
     return np.concatenate([distances.argmin(axis=1) for distances in _centroid_distances(vectors, centroids)])
 
 
-def _centroid_distances(vectors: np.ndarray, centroids: np.ndarray):
+def _centroid_distances(vectors: np.ndarray, centroids: np.ndarray) -> Iterator[np.ndarray]:
     """For bounded runs of rows, the squared distances to all centroids, less the row's own squared length."""
     step, lengths = max(_DISTANCES_AT_ONCE // len(centroids), 1), (centroids**2).sum(axis=1)
     return (lengths - 2 * vectors[start : start + step] @ centroids.T for start in range(0, len(vectors), step))

@@ -5,6 +5,7 @@ from collections import Counter
 import pytest
 
 import corpus_pipeline
+from lendscope.llm.__main__ import main
 from lendscope.llm.token_files import read_tokens
 from lendscope.sources.scratch import materialize
 from tests.llm.corpus import bag, documents, prose, with_changes
@@ -41,3 +42,8 @@ def test_stages_pass_on_the_rows_and_columns_that_they_got(spark, sample_dir, re
         assert kept.dtypes == docs.dtypes and set(bag(kept)) <= set(bag(docs))
         docs = kept
     assert bag(output(spark, docs, sample_dir).select("doc_id")) == bag(docs.select("doc_id"))
+
+
+def test_an_operator_runs_from_the_command_line(spark, sample_dir, sample_docs, tmp_path):
+    main(["token_counts", "--data", sample_dir, "--out", f"{tmp_path}/counts"])
+    assert spark.read.parquet(f"{tmp_path}/counts").count() == sample_docs.count()
