@@ -5,6 +5,8 @@ before it kept. All but the last return rows of ``docs`` unchanged, extra column
 table. The operators that they call state what becomes of nulls and repeated rows.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from lendscope.llm.decontamination import drop_contaminated
@@ -12,7 +14,8 @@ from lendscope.llm.language import fit_language_model, keep_identified
 from lendscope.llm.mixing import cyclic_weights, mix_sources
 from lendscope.llm.near_duplicates import drop_near_duplicates
 from lendscope.llm.queries import SOURCE_WEIGHTS, read_corpus_table, write_and_describe_tokens
-from lendscope.sources.scratch import materialize
+from lendscope.session import build_session
+from lendscope.sources.scratch import materialize, scratch_scope
 
 
 def language_id(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,3 +62,17 @@ def run(spark: SparkSession, sf_dir: str, token_path: str | None = None) -> Data
     for name, stage in filters:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return output(spark, docs, sf_dir, token_path)
+
+
+def main() -> None:
+    """Run the pipeline, print what it wrote, and remove its intermediate tables."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--data", required=True, help="folder with the tables documents and benchmark")
+    parser.add_argument("--out", required=True, help="new folder for the token files")
+    args = parser.parse_args()
+    with scratch_scope():
+        run(build_session(), args.data, args.out).selectExpr("count(*) AS documents", "sum(n_tokens) AS tokens").show()
+
+
+if __name__ == "__main__":
+    main()
