@@ -1,6 +1,7 @@
 """One interface to the vocabulary files of the ``tokenizers`` and ``sentencepiece`` libraries."""
 
 import json
+import re
 from collections.abc import Callable
 from itertools import chain
 from pathlib import Path
@@ -8,19 +9,20 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from lendscope.llm.arrays import binary_array, offsets_of, ranges, run_starts
-from lendscope.llm.words import is_white_space, split_words
+from lendscope.llm.arrays import binary_array, flat_bytes, offsets_of, ranges, run_starts
+from lendscope.llm.words import hash_spans, is_white_space, split_words
 
-# Every slice of text is looked up among all remembered words, which larger slices make cheaper per word.
-ENCODER_SLICE_BYTES = 2**23
+# Each different word of a slice of text is looked up once, which larger slices make cheaper per word.
+ENCODER_SLICE_BYTES = 2**21
 _REMEMBERED_BYTES = 2**25
 _WORDS_PER_CALL = 1024
 
-# Steps of a tokenizer that act within a word, and first steps of splitting that cut at white space and drop it.
+# Steps of a tokenizer that act within a word, and splitters that drop white space and cut after a run of letters.
 _WORDWISE_NORMALIZERS = (
     {"type": "NFC"},
     {"type": "Lowercase"},
@@ -28,7 +30,6 @@ _WORDWISE_NORMALIZERS = (
 )
 _WHITE_SPACE_SPLITTERS = (
     {"type": "Whitespace"},
-    {"type": "WhitespaceSplit"},
     {
         "type": "Split",
         "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
@@ -128,32 +129,63 @@ class _WordMemory:
     def __init__(self, tokenizer: Tokenizer):
         self._tokenizer = tokenizer
         self._forget()
+        # No word is asked for twice, so a cache within the model would only cost time.
+        if resize_cache := getattr(tokenizer.model, "_resize_cache", None):
+            resize_cache(0)
 
     def encode(self, texts: pa.Array) -> Encoded:
         if self._words.nbytes > _REMEMBERED_BYTES:
             self._forget()
-        words, known = split_words(texts), len(self._words)
-        spelled = binary_array(words.data[~is_white_space(words.data)], offsets_of(words.lengths))
-        # Codes go by first appearance, so known words keep theirs and new words follow.
-        coded = pa.concat_arrays([self._words, spelled]).dictionary_encode()
-        self._learn(coded.dictionary)
-
-        codes = coded.indices.to_numpy()[known:]
-        lengths = self._lengths[codes]
-        ids = self._ids[ranges(offsets_of(self._lengths)[codes], lengths)]
-        return Encoded(ids, offsets_of(lengths)[words.offsets])
-
-    def _learn(self, all_words: pa.Array) -> None:
-        ids, lengths = [self._ids], [self._lengths]
-        for start in range(len(self._words), len(all_words), _WORDS_PER_CALL):
-            words = all_words.slice(start, _WORDS_PER_CALL).cast(pa.string()).to_pylist()
-            encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
+        spelled, offsets = _words_and_final_marks(texts)
+        coded = spelled.dictionary_encode()
+        entries, codes = self._entries(coded.dictionary), coded.indices.to_numpy()
+        starts, ends = self._offsets[entries], self._offsets[entries + 1]
+        lengths = (ends - starts)[codes]
+        return Encoded(self._ids[ranges(starts[codes], lengths)], offsets_of(lengths)[offsets])
+
+    def _entries(self, words: pa.Array) -> np.ndarray:
+        """Where each of these different words is remembered. A hash finds the entry, and its spelling confirms it."""
+        data, offsets = flat_bytes(words)
+        hashes = hash_spans(data, offsets[:-1], np.diff(offsets))
+        order = np.argsort(hashes)
+        places = np.searchsorted(self._sorted_hashes, hashes[order])
+        entries = np.empty(len(words), np.int32)
+        entries[order] = self._sorted_entries[places]
+
+        is_new = pc.not_equal(self._words.take(entries), words).to_numpy(zero_copy_only=False)[order]
+        new = order[is_new]
+        entries[new] = len(self._words) + np.arange(len(new))
+        self._sorted_hashes = np.insert(self._sorted_hashes, places[is_new], hashes[new])
+        self._sorted_entries = np.insert(self._sorted_entries, places[is_new], entries[new])
+        self._learn(words.take(new))
+        return entries
+
+    def _learn(self, words: pa.Array) -> None:
+        ids, offsets = [self._ids], [self._offsets]
+        for start in range(0, len(words), _WORDS_PER_CALL):
+            some = words.slice(start, _WORDS_PER_CALL).cast(pa.string()).to_pylist()
+            encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
+            lengths = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(some))
             ids.append(np.array(encoding.ids, np.uint32))
-            lengths.append(np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(words)).astype(np.int32))
-        self._words, self._ids, self._lengths = all_words, np.concatenate(ids), np.concatenate(lengths)
+            offsets.append(offsets[-1][-1] + lengths.cumsum())
+        self._words = pa.concat_arrays([self._words, words])
+        self._ids, self._offsets = np.concatenate(ids), np.concatenate(offsets)
 
     def _forget(self) -> None:
-        self._words, self._ids, self._lengths = pa.array([], pa.binary()), np.zeros(0, np.uint32), np.zeros(0, np.int32)
+        """Keep only an empty word under the largest hash, so that every search ends at an entry."""
+        self._words, self._ids, self._offsets = pa.array([b""]), np.zeros(0, np.uint32), np.zeros(2, np.int64)
+        self._sorted_hashes, self._sorted_entries = np.array([2**64 - 1], np.uint64), np.zeros(1, np.int32)
+
+
+def _words_and_final_marks(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The words of the texts and their offsets. A last full stop or comma after a letter is a word of its own."""
+    words = split_words(texts)
+    last, before = (words.data[words.starts + words.lengths - back] for back in (1, 2))
+    marked = ((last == ord(".")) | (last == ord(","))) & (before >= ord("a")) & (before <= ord("z"))
+    cuts = np.flatnonzero(marked)
+    lengths = np.insert(words.lengths - marked, cuts + 1, 1)
+    spelled = binary_array(words.data[~is_white_space(words.data)], offsets_of(lengths))
+    return spelled, words.offsets + np.searchsorted(cuts, words.offsets)
 
 
 def _encodes_word_by_word(settings: dict) -> bool:
@@ -165,7 +197,7 @@ def _encodes_word_by_word(settings: dict) -> bool:
         all(step in _WORDWISE_NORMALIZERS for step in normalizers)
         and first in _WHITE_SPACE_SPLITTERS
         and all(step["type"] == "ByteLevel" for step in later)
-        and not any(character.isspace() for token in settings["added_tokens"] for character in token["content"])
+        and not any(re.search(r"[\s.,]", token["content"]) for token in settings["added_tokens"])
         and not settings["model"].get("dropout")
     )
 
