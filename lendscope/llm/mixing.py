@@ -139,16 +139,18 @@ def _settle(group: pa.Table) -> pa.Table:
 def pivot(chance: np.ndarray, mass: np.ndarray, ticket: np.ndarray) -> np.ndarray:
     """Round all chances but one to 0 or 1, keeping the expectation of each and the sum of ``chance * mass``.
 
-    The random ``ticket`` of each entry decides whom it meets and, with its partner's, who gains.
+    The one open entry meets the others from the heaviest down, so what stays open at the end tends to be light.
+    The random ``ticket`` values break ties and decide who gains.
     """
-    chance, waiting = chance.copy(), np.argsort(ticket)
-    while len(waiting) > 1:
-        first, second = waiting[:-1:2], waiting[1::2]
-        gain = np.minimum((1 - chance[first]) * mass[first], chance[second] * mass[second])
-        loss = np.minimum(chance[first] * mass[first], (1 - chance[second]) * mass[second])
-        draw = combine(ticket[first], ticket[second]) / 2.0**64
-        moved = np.where(draw * (gain + loss) < loss, gain, -loss)
-        chance[first] += moved / mass[first]
-        chance[second] -= moved / mass[second]
-        waiting = waiting[(chance[waiting] >= _CERTAIN) & (chance[waiting] <= 1 - _CERTAIN)]
-    return chance
+    order = np.lexsort((ticket, -mass))
+    draws = combine(ticket[order[:-1]], ticket[order[1:]]) / 2.0**64
+    chances, masses, (held, *others) = chance.tolist(), mass.tolist(), order.tolist()
+    for other, draw in zip(others, draws.tolist()):
+        gain = min((1 - chances[held]) * masses[held], chances[other] * masses[other])
+        loss = min(chances[held] * masses[held], (1 - chances[other]) * masses[other])
+        moved = gain if draw * (gain + loss) < loss else -loss
+        chances[held] += moved / masses[held]
+        chances[other] -= moved / masses[other]
+        if _CERTAIN <= chances[other] <= 1 - _CERTAIN:
+            held = other
+    return np.array(chances)
