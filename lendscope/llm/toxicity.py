@@ -61,7 +61,7 @@ def fit_toxicity_model(
     if not (n_toxic and n_unlabelled and prior):
         return ToxicityModel(np.zeros(0, np.int32), np.zeros(0), _log_odds(prior))
 
-    cues = _find_cues(toxic, unlabelled, n_toxic / n_unlabelled)
+    cues = _find_cues(toxic, unlabelled, n_toxic / n_unlabelled, prior)
 
     def listed(texts: pa.Array) -> pa.Array:
         found = _cues_in(cues, texts)
@@ -105,13 +105,18 @@ def minimize_pu_risk(
     return parameters[:-1], float(parameters[-1])
 
 
-def _find_cues(toxic: DataFrame, unlabelled: DataFrame, size_ratio: float) -> np.ndarray:
-    """The features, at most ``2 ** FEATURE_BITS``, with far more toxic examples than the unlabelled text predicts."""
+def _find_cues(toxic: DataFrame, unlabelled: DataFrame, size_ratio: float, prior: float) -> np.ndarray:
+    """The features, at most ``2 ** FEATURE_BITS``, with far more toxic examples than the unlabelled text predicts.
+
+    A feature of toxic text alone exceeds the prediction ``1 / prior`` times. Asking for the root of that keeps out
+    common words, whose slight leanings a large corpus makes significant.
+    """
     seen = document_frequencies(toxic, _features).toDF("feature", "seen")
     cues = (
         seen.join(document_frequencies(unlabelled, _features), "feature", "left")
         .withColumn("expected", (F.zeroifnull("documents") + 1) * size_ratio)
-        .where(f"seen > expected AND seen * ln(seen / expected) - seen + expected >= {_SIGNIFICANCE}")
+        .where(F.col("seen") * prior**0.5 > F.col("expected"))
+        .where(f"seen * ln(seen / expected) - seen + expected >= {_SIGNIFICANCE}")
     )
     return np.sort(cues.select("feature").toArrow()["feature"].to_numpy())
 
