@@ -64,17 +64,19 @@ def similar_texts(
     else:
         members = join_lookup(members, crowded, ["bucket"], spread_by=["id"], how="left")
         sparse = members.where("tiles IS NULL")
-        split = _split_by_rare_pieces(members.where("tiles IS NOT NULL").drop("tiles"), signed, threshold)
+        split = _split_by_rare_pieces(_pooled(members.where("tiles IS NOT NULL").drop("tiles")), signed, threshold)
         candidates = _plausible_pairs(sparse, sparse, ["bucket"], threshold).union(
             _tiled_pairs(split, bucket_limit, threshold)
         )
 
     pairs = materialize(candidates.distinct(), "candidate-pairs")
     for side, other in ("ab", "ba"):
-        texts = signed.selectExpr(*(f"{name} AS {name}_{side}" for name in ("id", "text", "pieces")))
+        texts = signed.selectExpr(*(f"{name} AS {name}_{side}" for name in ("id", "text", "pieces", "buckets")))
         pairs = join_lookup(pairs, texts, [f"id_{side}"], spread_by=[f"id_{other}"])
+    # Pooling lets texts meet that share no bucket, and the result is not to depend on whether it took place.
     return (
-        pairs.withColumn("shared", evaluated_once(F.size(F.array_intersect("pieces_a", "pieces_b"))))
+        pairs.where(F.arrays_overlap("buckets_a", "buckets_b"))
+        .withColumn("shared", evaluated_once(F.size(F.array_intersect("pieces_a", "pieces_b"))))
         .selectExpr("text_a", "text_b", "shared / (size(pieces_a) + size(pieces_b) - shared) AS similarity")
         .where(F.col("similarity") >= threshold)
     )
@@ -112,16 +114,27 @@ def _large_buckets(members: DataFrame, limit: int) -> DataFrame:
     return materialize(sizes.selectExpr("bucket", f"ceil(count / {limit}) AS tiles"), "large-buckets")
 
 
-def _split_by_rare_pieces(members: DataFrame, signed: DataFrame, threshold: float) -> DataFrame:
-    """Replace each bucket by one per rare piece. Two similar texts share a piece among their rarest."""
+def _pooled(members: DataFrame) -> DataFrame:
+    """The members of crowded buckets, all in one if the buckets overlap so much that this makes fewer pairs."""
     members = materialize(members, "crowded-members")
+    pool = members.withColumn("bucket", F.lit(0)).distinct()
+    pairs_by_bucket = members.groupBy("bucket").count().selectExpr("sum(pow(count, 2))").first()[0]
+    return pool if pool.count() ** 2 < pairs_by_bucket else members
+
+
+def _split_by_rare_pieces(members: DataFrame, signed: DataFrame, threshold: float) -> DataFrame:
+    """Replace each bucket by one per rare piece.
+
+    Two similar texts share a piece among their rarest, which for the smaller text is one of the very ``rarest``.
+    """
     pieces = signed.join(members.select("id").distinct(), "id").selectExpr("id", "size", "explode(pieces) AS piece")
     frequencies = materialize(pieces.groupBy("piece").count(), "piece-frequencies")
     rare_pieces = (
         join_lookup(pieces, frequencies, ["piece"], spread_by=["id"])
         .withColumn("rarity", F.row_number().over(Window.partitionBy("id").orderBy("count", "piece")))
         .where(F.col("rarity") <= F.col("size") * (1 - threshold) + 1 + _SLACK)
-        .select("id", "piece")
+        .withColumn("rarest", F.col("rarity") <= F.col("size") * (1 - threshold) / (1 + threshold) + 1 + _SLACK)
+        .select("id", "piece", "rarest")
     )
     split = members.join(rare_pieces, "id").withColumn("bucket", F.xxhash64("bucket", "piece")).drop("piece")
     return materialize(split, "split-buckets")
@@ -134,19 +147,19 @@ def _tiled_pairs(members: DataFrame, limit: int, threshold: float) -> DataFrame:
         .fillna(1, "tiles")
         .withColumn("tile", F.pmod(F.xxhash64("id"), "tiles"))
     )
-    left = tiled.selectExpr("*", "tile AS tile_a", "explode(sequence(0, tiles - 1)) AS tile_b")
+    left = tiled.where("rarest").selectExpr("*", "tile AS tile_a", "explode(sequence(0, tiles - 1)) AS tile_b")
     right = tiled.selectExpr("*", "tile AS tile_b", "explode(sequence(0, tiles - 1)) AS tile_a")
     return _plausible_pairs(left, right, ["bucket", "tile_a", "tile_b"], threshold)
 
 
 def _plausible_pairs(left: DataFrame, right: DataFrame, keys: list[str], threshold: float) -> DataFrame:
-    """Members with equal keys whose sizes and fingerprints allow them to reach the threshold."""
+    """Members with equal keys, the smaller first, whose sizes and fingerprints allow them to reach the threshold."""
     differing_bits = " + ".join(f"bit_count(a.{word} ^ b.{word})" for word in _FINGERPRINT)
     surely_differing = F.expr(f"greatest(abs(a.size - b.size), {differing_bits})")
     may_differ = F.expr("a.size + b.size") * ((1 - threshold) / (1 + threshold)) + _SLACK
     return (
         left.alias("a")
         .join(right.hint("merge").alias("b"), keys)
-        .where(F.expr("a.id < b.id") & (surely_differing <= may_differ))
+        .where(F.expr("a.size < b.size OR (a.size = b.size AND a.id < b.id)") & (surely_differing <= may_differ))
         .selectExpr("a.id AS id_a", "b.id AS id_b")
     )
