@@ -4,6 +4,7 @@ Each pass gives every task the neighborhoods of a range of nodes. A task merges
 its own edges into the smallest node. A node that different tasks merged into different nodes ties those
 together, and these ties are the much smaller graph of the next pass. With node ids that look random, a
 pass removes a constant share of the nodes, so even a long chain needs only logarithmically many passes.
+Once the edges that are left fit into one chunk, a single merge finishes them.
 """
 
 from collections.abc import Callable, Iterator
@@ -42,16 +43,16 @@ def connected_components(edges: DataFrame, edges_per_chunk: int = EDGES_PER_CHUN
     Nodes without an edge to another node are left out.
     """
     node_type = edges.schema["src"].dataType.simpleString()
-    levels = []
-    while not levels or not edges.isEmpty():
+    merge, schema = _local_merger(edges_per_chunk), f"node {node_type}, component {node_type}"
+    edges, levels = edges.select("src", "dst").where("src != dst"), []
+    while edges.count() > edges_per_chunk:
         # Ranges over both ends keep a small neighborhood in one task and cut a huge one into several.
         merged = (
-            edges.where("src != dst")
-            .selectExpr("stack(2, src, dst, dst, src) AS (src, dst)")
+            edges.selectExpr("stack(2, src, dst, dst, src) AS (src, dst)")
             .distinct()
             .repartitionByRange("src", "dst")
             .sortWithinPartitions("src", "dst")
-            .mapInArrow(_local_merger(edges_per_chunk), f"node {node_type}, component {node_type}")
+            .mapInArrow(merge, schema)
         )
         # A node gets at most one component from each chunk.
         choices = merged.groupBy("node").agg(F.sort_array(F.collect_set("component")).alias("choices"))
@@ -62,7 +63,7 @@ def connected_components(edges: DataFrame, edges_per_chunk: int = EDGES_PER_CHUN
         levels.append(level.drop("tied"))
         edges = level.selectExpr("explode(tied) AS src", "component AS dst")
 
-    components = levels.pop()
+    components = materialize(edges.repartition(1).mapInArrow(merge, schema), "components")
     for level in reversed(levels):
         later = components.toDF("component", "final")
         relabelled = join_lookup(level, later, ["component"], spread_by=["node"], how="left")
