@@ -65,9 +65,10 @@ def start_feed_health(
     table = StoredTable(feed.sparkSession, f"{output_dir}/feed_health").create(daily.schema)
 
     def replace_days(changed: DataFrame, _batch_id: int) -> None:
-        stored = table.read()
-        unchanged = stored.join(changed, [stored[key].eqNullSafe(changed[key]) for key in _DAY], "left_anti")
-        table.overwrite(unchanged.unionByName(changed).hint("rebalance"))
+        # A day's deliveries only grow, so its row with the most is the newest, also when a batch is replayed.
+        figures = F.struct("deliveries", *changed.drop(*_DAY, "deliveries").columns)
+        newest = table.read().unionByName(changed).groupBy(*_DAY).agg(F.max(figures).alias("figures"))
+        table.overwrite(newest.select(*_DAY, "figures.*"))
 
     return start_batches(daily, replace_days, table.path, interval)
 

@@ -20,7 +20,8 @@ def test_on_sample_tables_without_a_cross_join_or_rowwise_python_in_any_step(spa
     with recorded_work(spark, event_dir) as work:
         check(spark, name, sample_dir)
     nodes = list(work.plan_nodes())
-    assert nodes and not [node for node in nodes if re.match("Cartesian|BroadcastNestedLoop|BatchEvalPython", node)]
+    assert nodes
+    assert [node for node in nodes if re.match("Cartesian|BroadcastNestedLoop|BatchEvalPython", node)] == []
 
 
 @pytest.mark.parametrize("name", DEFINED)
