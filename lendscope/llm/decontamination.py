@@ -15,13 +15,11 @@ from itertools import combinations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lendscope.llm.bloom import sift
 from lendscope.llm.documents import join_by_row, keyed, row_key, text, unpack
 from lendscope.operators.joins import join_lookup
 from lendscope.sources.scratch import materialize
 
-# The Bloom filter is a table of at most this many 64-bit cells (32 MB), however large the benchmark is.
-FILTER_CELLS = 2**21
-
 _SEPARATOR = r"[^a-z\p{L}\p{M}\p{N}]+"
 
 
@@ -72,7 +70,7 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds
         _with_context(item_seeds, seeds).groupBy("seed", "context", "needed").agg(F.min("item_id").alias("item_id")),
         "benchmark-seeds",
     )
-    survivors = _bloom_filtered(_seeds(docs.select(row_key(), text()), seeds, padding=0), known)
+    survivors = sift(_seeds(docs.select(row_key(), text()), seeds, padding=0), known, "seed").possible
     probes = _with_context(survivors, seeds).selectExpr("row", "place", "seed", "context AS seen")
     probes = materialize(probes, "seed-probes")
 
@@ -136,11 +134,3 @@ def _with_context(rows: DataFrame, seeds: SpacedSeeds) -> DataFrame:
     context = F.slice("tokens", F.col("place") + 1, seeds.lead + seeds.window)
     needed = F.least("n_tokens", F.lit(seeds.window - seeds.substitutions))
     return rows.withColumns({"context": context, "needed": needed})
-
-
-def _bloom_filtered(rows: DataFrame, known: DataFrame) -> DataFrame:
-    """All rows whose ``seed`` is among the ``known``, and a few others, without a shuffle."""
-    cell = F.expr(f"shiftrightunsigned(seed, 18) % {FILTER_CELLS}").alias("cell")
-    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright(seed, {shift}) & 63))" for shift in (0, 6, 12)))
-    cells = known.groupBy(cell).agg(F.bit_or(bits).alias("filled"))
-    return rows.select("*", cell).join(F.broadcast(cells), "cell").where(F.col("filled").bitwiseAND(bits) == bits)

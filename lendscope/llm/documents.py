@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendscope.llm.arrays import offsets_of, run_starts
+from lendscope.llm.bloom import FILTER_CAPACITY, sift
 from lendscope.operators.joins import fits_broadcast
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -42,8 +43,18 @@ def keyed(docs: DataFrame, *also: str) -> DataFrame:
 
 
 def join_by_row(rows: DataFrame, results: DataFrame, how: str = "inner") -> DataFrame:
-    """Join stored ``results`` that are unique in ``row``. If they measure small, ``rows`` is not shuffled."""
-    return rows.join(F.broadcast(results) if fits_broadcast(results) else results, "row", how)
+    """Join stored ``results`` that are unique in ``row``, and shuffle as few of the bulky ``rows`` as possible.
+
+    Results that measure small are broadcast. Beyond that, only the rows that pass a Bloom filter of them are
+    shuffled, for as long as the filter is selective. A left or anti join then reads ``rows`` twice.
+    """
+    if fits_broadcast(results):
+        return rows.join(F.broadcast(results), "row", how)
+    if results.count() > FILTER_CAPACITY:
+        return rows.join(results, "row", how)
+    possible, unknown = sift(rows, results, "xxhash64(row)")
+    joined = possible.join(results, "row", how)
+    return joined.unionByName(unknown, allowMissingColumns=True) if how in ("left", "left_anti") else joined
 
 
 def unpack(rows: DataFrame, **added: Column) -> DataFrame:

@@ -25,7 +25,8 @@ from lendscope.llm.arrays import (
     run_sums,
     struct_array,
 )
-from lendscope.llm.documents import join_by_row, map_texts, row_key, text, text_function, unpack
+from lendscope.llm.bloom import sift
+from lendscope.llm.documents import join_by_row, keyed, map_texts, row_key, text, text_function, unpack
 from lendscope.llm.recompression import window_anchors
 from lendscope.llm.words import Words, split_words
 from lendscope.operators.joins import join_lookup
@@ -34,7 +35,7 @@ from lendscope.sources.scratch import materialize
 WINDOW_WORDS = 50
 ANCHOR_WORDS = 5
 
-_ROW = "row struct<doc_id: long, content: long>"
+_ANCHORED = "anchor long, row struct<doc_id: long, content: long>, start int, length int"
 _CLEANED = "text string, n_words long, n_removed long, removed array<struct<start: long, length: long>>"
 
 
@@ -53,45 +54,47 @@ def remove_repeated_passages(
         raise ValueError("A window has at least one word")
     texts = docs.where("doc_id IS NOT NULL").select(row_key(), text())
     suspects = _suspect_windows(texts, window, anchor_words)
+    originals = _original_windows(join_by_row(texts, suspects), window)
+    repeating = suspects.join(originals, "rank", "left").where("NOT suspect <=> original").drop("rank")
 
-    fingerprints = map_texts(
-        join_by_row(texts, suspects), partial(_distinct_windows, window), f"high long, low int, {_ROW}, start int"
-    )
-    firsts = fingerprints.groupBy("high", "low").agg(F.min(F.struct("row", "start")).alias("first"))
-    originals = _spans_by_row(firsts.selectExpr("first.*", "1 AS length"), "original")
-    decisions = materialize(suspects.join(originals, "row", "left"), "passage-decisions")
-
-    rows = join_by_row(docs.select(row_key(), F.struct("*").alias("input")), decisions, "left")
+    rows = join_by_row(keyed(docs), materialize(repeating, "passage-decisions"), "left")
     cut = text_function(partial(_cut, window), _CLEANED)
     rows = rows.withColumn("text", F.col("input.text")).withColumn("cut", cut(text(), "suspect", "original"))
     return unpack(rows, **{name: F.col("cut")[name] for name in ("text", "n_words", "n_removed", "removed")})
 
 
 def _suspect_windows(texts: DataFrame, window: int, anchor_words: int) -> DataFrame:
-    """For each ``row`` that has any, the spans of windows whose anchor another document has too."""
+    """For each ``row`` that has any, the spans of windows whose anchor another document has too.
+
+    ``rank`` rises with ``row``. Spark aggregates such a plain number by hashing, where a struct would need a sort.
+    """
     anchored = partial(_anchored_spans, window, anchor_words)
-    anchors = materialize(map_texts(texts, anchored, f"anchor long, {_ROW}, start int, length int"), "anchors")
+    anchors = materialize(map_texts(texts, anchored, _ANCHORED), "anchors")
     document = F.xxhash64("row")
     shared = anchors.groupBy("anchor").agg((F.min(document) != F.max(document)).alias("shared")).where("shared")
-    found = join_lookup(anchors, materialize(shared.select("anchor"), "shared-anchors"), ["anchor"], spread_by=["row"])
-    return materialize(_spans_by_row(found, "suspect"), "suspect-windows")
-
-
-def _spans_by_row(spans: DataFrame, name: str) -> DataFrame:
-    """Gather each row's disjoint spans ``start``, ``length``, and join those that touch."""
-
-    def listed(value: Column) -> Column:
-        return F.sort_array(F.collect_list(value))
-
-    edges = spans.groupBy("row").agg(
-        listed(F.col("start")).alias("starts"), listed(F.expr("start + length")).alias("ends")
-    )
-    joined = F.zip_with(
-        F.array_except("starts", "ends"),
-        F.array_except("ends", "starts"),
+    shared = materialize(shared.select("anchor"), "shared-anchors")
+    found = join_lookup(sift(anchors, shared, "anchor").possible, shared, ["anchor"], spread_by=["row"])
+    spans = _joined_spans(F.collect_list("start"), F.collect_list(F.expr("start + length")))
+    suspects = materialize(found.groupBy("row").agg(spans.alias("suspect")), "suspect-windows")
+    return materialize(suspects.orderBy("row").withColumn("rank", F.monotonically_increasing_id()), "suspect-ranks")
+
+
+def _original_windows(suspect_texts: DataFrame, window: int) -> DataFrame:
+    """For each ``rank`` that has any, the spans of suspect windows that occur there for the first time."""
+    windows = map_texts(suspect_texts, partial(_distinct_windows, window), "high long, low int, rank long, start int")
+    firsts = windows.groupBy("high", "low").agg(F.min("rank").alias("rank"), F.min_by("start", "rank").alias("start"))
+    starts = F.collect_list("start")
+    spans = _joined_spans(starts, F.transform(starts, lambda start: start + 1))
+    return firsts.groupBy("rank").agg(spans.alias("original"))
+
+
+def _joined_spans(starts: Column, ends: Column) -> Column:
+    """Disjoint spans in order, as ``start`` and ``length``, with those that touch joined."""
+    return F.zip_with(
+        F.sort_array(F.array_except(starts, ends)),
+        F.sort_array(F.array_except(ends, starts)),
         lambda start, end: F.struct(start.alias("start"), (end - start).alias("length")),
     )
-    return edges.select("row", joined.alias(name))
 
 
 def _anchored_spans(window: int, anchor_words: int, rows: pa.RecordBatch) -> pa.RecordBatch:
@@ -121,7 +124,7 @@ def _distinct_windows(window: int, rows: pa.RecordBatch) -> pa.RecordBatch:
         {
             "high": high[first].view(np.int64),
             "low": low[first].astype(np.int32),
-            "row": rows["row"].take(owner[first]),
+            "rank": rows["rank"].take(owner[first]),
             "start": (places[first] - words.offsets[owner[first]]).astype(np.int32),
         }
     )

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lendscope.llm.documents import join_by_row, row_key, text, text_function, unpack
+from lendscope.llm.documents import join_by_row, keyed, row_key, text, text_function, unpack
 from lendscope.llm.tokenizer import ENCODER_SLICE_BYTES, Encoder, Located, shared_encoder
 from lendscope.session import shuffle_partitions
 from lendscope.sources.scratch import materialize
@@ -47,14 +47,9 @@ def count_tokens(
     spliced = _count_in_chunks(docs.where(is_huge).select(row_key(), text()), encoder, chunk, overlap)
 
     count = text_function(lambda texts: pa.array(np.diff(encoder().encode(texts).offsets)), "long", ENCODER_SLICE_BYTES)
-    rows = docs.select(
-        row_key(),
-        F.struct("*").alias("input"),
-        F.octet_length(text()).cast("long").alias("n_bytes"),
-        count(F.when(is_huge, "").otherwise(text())).alias("unspliced"),
-    )
-    joined = join_by_row(rows, spliced, "left")
-    return unpack(joined, n_bytes=F.col("n_bytes"), n_tokens=F.coalesce("n_tokens", "unspliced"))
+    joined = join_by_row(keyed(docs), spliced, "left").withColumn("text", F.col("input.text"))
+    n_tokens = F.coalesce("n_tokens", count(F.when(is_huge, "").otherwise(text())))
+    return unpack(joined, n_bytes=F.octet_length(text()).cast("long"), n_tokens=n_tokens)
 
 
 def _count_in_chunks(rows: DataFrame, encoder: Callable[[], Encoder], chunk: int, overlap: int) -> DataFrame:
