@@ -11,7 +11,7 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from lendscope.functions import counts, csv_fields, formats, months, ratios, titles
-from tests import support
+from lendscope.session import session_settings
 from tests.support import frame, tuples
 
 few_examples = settings(max_examples=5, deadline=None, database=None, derandomize=True)
@@ -31,7 +31,7 @@ def test_counts_and_their_faults(spark, ansi):
         **dict.fromkeys(["12.5", "12.0", "1e3", "1_000", "0x1F", "n/a", "1 204", "１２", "\x017"], "not_integer"),
         **dict.fromkeys(["+", "-", "/", ":", "x"], "not_integer"),
     }
-    with support.settings(spark, {"spark.sql.ansi.enabled": ansi}):
+    with session_settings(spark, {"spark.sql.ansi.enabled": ansi}):
         parsed = evaluate(spark, counts.parse_count("x"), cases)
         faults = evaluate(spark, counts.count_fault("x"), cases)
     assert parsed == [outcome if isinstance(outcome, int) else None for outcome in cases.values()]
