@@ -1,15 +1,15 @@
 """Putting together CSV records whose quoted fields run over several lines."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendscope.functions.columns import evaluated_once
 from lendscope.functions.csv_fields import csv_tokens, field_count
 from lendscope.operators.export_records import classify_lines, export_layouts, layout_fault
 from lendscope.operators.joins import join_lookup
-from lendscope.operators.ordered import ROWS_PER_BLOCK, scan_blocks
+from lendscope.operators.ordered import ROWS_PER_BLOCK
 from lendscope.sources.export_files import FILE_KEY
-from lendscope.sources.exports import with_line_numbers
+from lendscope.sources.exports import place_columns
 from lendscope.sources.scratch import materialize
 from lendscope.sources.tables import REJECTED
 
@@ -25,10 +25,7 @@ def classify_multiline_records(
     open a span that runs to the end of a huge file, so a span is checked line by line and put together
     only if it makes a record. The lines of any other span are rejected one by one, with the span's reason.
     """
-    if "split" in lines.columns:
-        # Spans reach across splits, so this reading needs the true line numbers first.
-        lines = with_line_numbers(materialize(lines, "export-text"))
-    marked = materialize(_with_spans(lines, lines_per_block), "quoted-spans")
+    marked = _with_spans(lines, lines_per_block)
     in_spans = marked.where("span IS NOT NULL")
     broken_spans = materialize(_broken_spans(in_spans, headers), "broken-spans")
     in_spans = join_lookup(in_spans, broken_spans, _SPAN_KEY, spread_by=["line_no"], how="left")
@@ -51,20 +48,40 @@ def classify_multiline_records(
 
 
 def _with_spans(lines: DataFrame, lines_per_block: int) -> DataFrame:
-    """Number the stretches from a line with an odd number of quotes to the next; ``span`` is null outside."""
+    """Number the stretches from a line with an odd number of quotes to the next; ``span`` is null outside.
+
+    The text is read and stored once, with the count of odd lines within its block. A table with one row per block
+    then supplies the odd lines before the block and, for the splits of CSV files, the true line numbers.
+    """
+    block_key = [*place_columns(lines)[:-1], "block"]
     blocks = lines.selectExpr(
         "*",
         f"line_no DIV {lines_per_block} AS block",
         """(octet_length(line_text) - octet_length(replace(line_text, '"'))) % 2 AS odd""",
     )
+    so_far = Window.partitionBy(*block_key).orderBy("line_no").rowsBetween(Window.unboundedPreceding, 0)
+    stored = materialize(blocks.withColumn("odd_lines", F.sum("odd").over(so_far)), "export-text")
     return (
-        scan_blocks(blocks, FILE_KEY, ["line_no"], running_sums={"odd_lines": F.col("odd")})
+        join_lookup(stored, _block_offsets(stored, block_key), block_key, spread_by=["line_no"])
+        .selectExpr(*FILE_KEY, "line_no + shift AS line_no", "line_text", "odd", "odd_before + odd_lines AS odd_lines")
         .selectExpr("*", "(odd_lines - odd) % 2 = 1 AS starts_quoted", "odd_lines % 2 = 1 AS ends_quoted")
         .withColumn("span", F.expr("if(starts_quoted OR ends_quoted, (odd_lines + 1) DIV 2, NULL)"))
         .drop("odd", "odd_lines")
     )
 
 
+def _block_offsets(blocks: DataFrame, block_key: list[str]) -> DataFrame:
+    """For each block, the odd lines before it in its file, and the ``shift`` that makes its line numbers true."""
+    summaries = blocks.groupBy(*block_key).agg(
+        F.sum("odd").alias("odd"), F.count("*").alias("size"), F.min("line_no").alias("first_line_no")
+    )
+    earlier = Window.partitionBy(*FILE_KEY).orderBy(*block_key).rowsBetween(Window.unboundedPreceding, -1)
+    odd_before, lines_before = (F.zeroifnull(F.sum(name).over(earlier)) for name in ("odd", "size"))
+    shift = lines_before + 1 - F.col("first_line_no") if "split" in block_key else F.lit(0)
+    offsets = summaries.select(*block_key, odd_before.alias("odd_before"), shift.alias("shift"))
+    return materialize(offsets, "block-offsets")
+
+
 def _broken_spans(in_spans: DataFrame, headers: DataFrame) -> DataFrame:
     """The spans that make no record, with the ``reason``.
 

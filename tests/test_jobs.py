@@ -13,6 +13,7 @@ from lendscope.jobs import corrections, ingest, publish, refresh, reports, valid
 from lendscope.jobs.support import DataCheckError
 from lendscope.operators.multiline import classify_multiline_records
 from lendscope.plans.seasonality import SEASONALITY_STATEMENT
+from lendscope.session import session_settings
 from lendscope.sources.exports import read_exports
 from lendscope.sources.stored import StoredTable, read_stored
 from lendscope.sources.tables import CORE_COLUMNS, CSV_NAMES, read_checkouts, read_table, table_path
@@ -73,6 +74,17 @@ def test_multiline_records_may_cross_blocks(spark, awkward_dir):
     assert_rows(in_small_blocks, tuples(classify_multiline_records(*exports).select(columns)))
 
 
+def test_multiline_records_may_cross_splits_and_their_text_is_stored_once(spark, event_dir, tmp_path):
+    titles = [f"Title\nnumber\n{number}" for number in range(1000)]
+    (tmp_path / "export_1_aa").write_text("Title,Checkouts\n" + "".join(f'"{title}",1\n' for title in titles))
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
+        with recorded_work(spark, event_dir) as work:
+            load = ingest.load_exports(spark, f"{tmp_path}/export_1_aa", f"{tmp_path}/out", multiline=True)
+    expected = [(2 + 3 * number, 3, title) for number, title in enumerate(titles)]
+    assert_rows(load.records().select("line_no", "line_count", "title"), expected)
+    assert work.records("Written") < 3001 + 1001 + 100
+
+
 def test_quarantine_notices_a_lost_line(spark, tmp_path, monkeypatch):
     (tmp_path / "part").write_text(DAMAGED)
     monkeypatch.setattr(ingest, "store", lambda lines, _path: lines.where("line_no != 5"))
