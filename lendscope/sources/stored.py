@@ -22,12 +22,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from lendscope.session import session_settings
 from lendscope.sources.filesystem import SharedFolder
 
 Tag = int | str | None
 
 KEPT_VERSIONS = 10
 
+# By default a task sorts all its rows by partition before it writes any. With a file open for each partition, the
+# rows stream through instead. Open files hold buffers, so a task that meets this many partitions sorts the rest.
+OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+OPEN_FILES_PER_TASK = 8
+
 
 @dataclass(frozen=True)
 class _Commit:
@@ -131,7 +137,7 @@ class StoredTable:
         if previous and previous.partition_by != self._partition_by:
             raise FileExistsError(f"{self.path} holds another job's table, partitioned by {previous.partition_by}")
         write = f"write=w{uuid.uuid4().hex}"
-        df.write.save(f"{self.path}/{write}", self._file_format, partitionBy=self._partition_by, **self._options)
+        self._write_files(df, f"{self.path}/{write}")
 
         kept = previous.folders if previous and dropping is not None else {}
         folders = {name: folder for name, folder in kept.items() if name not in dropping}
@@ -147,6 +153,12 @@ class StoredTable:
         self._own_writes.add(write)
         self._remove_own_old_versions()
 
+    def _write_files(self, df: DataFrame, path: str) -> None:
+        spark = df.sparkSession
+        needs_default = self._partition_by and spark.conf.get(OPEN_FILES_SETTING, None) is None
+        with session_settings(spark, {OPEN_FILES_SETTING: str(OPEN_FILES_PER_TASK)} if needs_default else {}):
+            df.write.save(path, self._file_format, partitionBy=self._partition_by, **self._options)
+
     def _remove_own_old_versions(self) -> None:
         if len(self._own_commits) > KEPT_VERSIONS:
             self._folder.remove(self._own_commits.popleft().file_name)

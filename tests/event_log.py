@@ -21,12 +21,16 @@ class Work:
 
     def records(self, direction):
         """The number of records ``Read`` from or ``Written`` to files."""
+        return self.total({"Read": "input.recordsRead", "Written": "output.recordsWritten"}[direction])
+
+    def total(self, name):
+        """The sum of one of Spark's task metrics over all tasks."""
         totals = Counter()
         for event in self.events:
             for metric in event.get("Stage Info", {}).get("Accumulables", []):
                 if metric["Name"].startswith("internal.metrics."):
                     totals[metric["Name"].removeprefix("internal.metrics.")] += metric["Value"]
-        return totals[{"Read": "input.recordsRead", "Written": "output.recordsWritten"}[direction]]
+        return totals[name]
 
 
 @contextmanager

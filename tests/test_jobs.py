@@ -250,6 +250,17 @@ def test_validation_keeps_every_row_and_counts_each_fault(spark, tmp_path):
     assert_rows(result.fault_counts.read(), [("format", 1), ("year", 2), ("month", 0), ("count", 1), ("title", 1)])
 
 
+def test_validation_needs_no_more_memory_for_more_rows_in_a_task(spark, event_dir, tmp_path):
+    def memory(copies):
+        data = write_tables(tmp_path / f"in-{copies}", title_checkouts=TINY * copies)
+        with recorded_work(spark, event_dir) as work:
+            result = validation.validate_rows(read_checkouts(spark, data), f"{tmp_path}/out-{copies}")
+        assert (result.accepted().count(), result.quarantine().count()) == (14 * copies, 4 * copies)
+        return work.total("peakExecutionMemory")
+
+    assert memory(2000) <= memory(1)
+
+
 CORRECTION_JOBS = {
     "revision_upsert": (corrections.merge_revisions, "monthly_totals"),
     "restated_format_trends": (corrections.restate_format_trends, "format_trends"),

@@ -12,7 +12,7 @@ from lendscope.session import session_settings
 from lendscope.sources.export_files import ExportFileError
 from lendscope.sources.exports import list_export_files, read_exports, with_line_numbers
 from lendscope.sources.scratch import materialize, scratch_path, scratch_scope
-from lendscope.sources.stored import KEPT_VERSIONS, StoredTable, read_stored
+from lendscope.sources.stored import KEPT_VERSIONS, OPEN_FILES_PER_TASK, OPEN_FILES_SETTING, StoredTable, read_stored
 from lendscope.sources.views import register_view, run_sql
 from tests.support import assert_rows, frame
 from tests.tiny import TINY
@@ -126,6 +126,17 @@ def test_partitions_are_replaced_one_by_one(spark, tmp_path):
     assert len(table.unused_folders()) == 2
 
 
+@pytest.mark.parametrize("chosen", [{}, {OPEN_FILES_SETTING: "2"}])
+def test_a_task_writes_more_partitions_than_it_keeps_open_and_leaves_the_session_as_it_was(spark, tmp_path, chosen):
+    parts = 3 * OPEN_FILES_PER_TASK
+    rows = spark.range(0, 200, 1, 1).withColumn("part", F.col("id") % parts)
+    with session_settings(spark, chosen):
+        table = StoredTable(spark, str(tmp_path), partition_by=["part"]).overwrite(rows)
+        assert spark.conf.get(OPEN_FILES_SETTING, None) == chosen.get(OPEN_FILES_SETTING)
+    assert_rows(table.read(), [(number, number % parts) for number in range(200)])
+    assert len(list(tmp_path.glob("write=*/part=*/*.parquet"))) == parts
+
+
 def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
     table = StoredTable(spark, str(tmp_path)).overwrite(spark.range(2))
     with pytest.raises(PySparkException):
