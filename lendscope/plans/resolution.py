@@ -2,7 +2,7 @@
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendscope.functions.columns import evaluated_once
@@ -33,10 +33,12 @@ def work_resolution(checkouts: DataFrame) -> DataFrame:
     equal totals share a rank.
     """
     spellings = materialize(_spellings(checkouts), "spellings")
-    works_of_editions = _works(spellings.select("node", "main", "name", "volume", "author").distinct())
-    members = join_lookup(spellings, works_of_editions.select("node", "component"), ["node"], ["title", "creator"])
+    editions = materialize(spellings.select("node", "main", "name", "volume", "author").distinct(), "editions")
+    # Most editions stand for their own work, so only the others are looked up.
+    merged = _works(editions).where("component != node")
+    members = join_lookup(spellings, merged, ["node"], spread_by=["title", "creator"], how="left")
     titles = materialize(
-        members.groupBy("component", "title").agg(
+        members.groupBy(F.coalesce("component", "node").alias("component"), "title").agg(
             F.sum("total_checkouts").alias("title_checkouts"),
             F.expr("min((-total_checkouts, creator)) FILTER (WHERE creator IS NOT NULL)").alias("credit"),
         ),
@@ -83,7 +85,7 @@ def _spellings(checkouts: DataFrame) -> DataFrame:
 
 
 def _works(editions: DataFrame) -> DataFrame:
-    """The editions with the ``component`` that stands for their work."""
+    """Each edition's ``node`` with the ``component`` that stands for its work."""
     variants = _shared_variants(editions)
     edges = edges_by_shared_key(variants.select("node", F.struct("variant", "author").alias("key")))
     members = materialize(with_component(editions, edges), "edition-works")
@@ -97,7 +99,8 @@ def _works(editions: DataFrame) -> DataFrame:
         )
         .dropna(subset=["home", "component"])
     )
-    members = _moved(members, subtitles.groupBy("component").agg(F.min("home").alias("home")))
+    homes = subtitles.groupBy("component").agg(F.min("home").alias("home"))
+    members = _moved(members.select("node", "component"), homes)
     return _moved(members, _credits(variants.join(members.select("node", "component"), "node")))
 
 
@@ -124,27 +127,35 @@ def _moved(members: DataFrame, homes: DataFrame) -> DataFrame:
 
 
 def _shared_variants(editions: DataFrame) -> DataFrame:
-    """Each ``variant`` of an edition's name that another edition of the same volume has too.
+    """Each ``variant`` by which an edition's name meets that of another edition of the same volume.
 
     Two names that differ by a dropped, added, replaced or swapped letter become equal when at most one
     letter is deleted from each, so matching on those variants needs no comparison of pairs.
+
+    There is a variant per letter, so they are made once per different name, shuffled once and stored only if shared.
+    Editions of one name meet by the name itself. However many they are, a variant's window holds only the different
+    names that are within a letter of it.
     """
-    variants = materialize(
-        editions.select("*", F.posexplode(_variant_hashes("name")))
+    keyed = editions.withColumn("name_key", F.xxhash64("name", "volume"))
+    names = keyed.groupBy("name_key", "name", "volume").count()
+    holders = F.count("*").over(Window.partitionBy("variant"))
+    common = (
+        names.select("*", F.posexplode(_variant_hashes("name")))
         .where((F.col("pos") == 0) | (F.length("name") * MAX_SLIP_SHARE >= 1))
-        .selectExpr("node", "author", "xxhash64(col, volume) AS variant", "pos = 0 AS is_name"),
-        "name-variants",
+        .selectExpr("name_key", "xxhash64(col, volume) AS variant", "if(pos = 0, count, 0) AS namesakes")
+        .withColumn("holders", holders)
+        .where("holders > 1 OR namesakes > 1")
+        .selectExpr("name_key", "variant", "namesakes > 0 AS is_name")
     )
-    edition = F.xxhash64("node")
-    common = variants.groupBy("variant").agg((F.min(edition) != F.max(edition)).alias("is_shared")).where("is_shared")
-    shared = join_lookup(variants, materialize(common.select("variant"), "common-variants"), ["variant"], ["node"])
-    return materialize(shared, "shared-variants")
+    shared = join_lookup(keyed, materialize(common, "common-variants"), ["name_key"], spread_by=["node"])
+    return materialize(shared.select("node", "author", "variant", "is_name"), "shared-variants")
 
 
 def _variant_hashes(name: str) -> Column:
     """The hash of a name, then those of the name without each of its letters, in time linear in its length.
 
     A hash is a sum over letters and their places, so deleting a letter changes only the terms from there on.
+    Of a run of equal letters only the first is deleted, since the others give the same variant.
     """
 
     def terms(letters: np.ndarray, places: np.ndarray) -> np.ndarray:
@@ -163,7 +174,9 @@ def _variant_hashes(name: str) -> Column:
         at = np.arange(len(letters))
         in_place, shifted = terms(letters, at - start), terms(letters, at - start - 1)
         deletions = in_place[at] - in_place[start] + shifted[end] - shifted[at + 1]
-        values = np.insert(deletions, offsets[:-1], np.diff(in_place[offsets]))
-        return pa.ListArray.from_arrays(offsets + np.arange(len(offsets)), values.view(np.int64))
+        runs = np.flatnonzero((at == start) | (letters != np.roll(letters, 1)))
+        bounds = np.searchsorted(runs, offsets)
+        values = np.insert(deletions[runs], bounds[:-1], np.diff(in_place[offsets]))
+        return pa.ListArray.from_arrays(bounds + np.arange(len(bounds)), values.view(np.int64))
 
     return hashes.asNondeterministic()(name)

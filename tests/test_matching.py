@@ -2,10 +2,12 @@
 
 import itertools
 import random
+import string
 from collections import defaultdict
 
 from lendscope.plans import matching, resolution
 from lendscope.sources.tables import read_checkouts
+from tests.event_log import recorded_work
 from tests.support import assert_rows, exact_rows, frame, tuples
 
 
@@ -102,6 +104,21 @@ def test_volumes_subtitles_and_creators_anywhere_in_a_title_keep_works_apart(spa
     assert resolved(spark, editions) == sorted([*map(sorted, by_lee), *([title] for title, _ in others)])
 
 
+def test_the_variants_of_a_name_are_shuffled_once_and_stored_only_if_shared(spark, as_if_large, event_dir):
+    draw, length = random.Random(7), 2000
+    # Titles of random letters, made up for the test, each by three creators and once more with a doubled letter.
+    names = ["".join(draw.choices(string.ascii_lowercase, k=length)) for _ in range(20)]
+    works = [[(name, "Ann Lee"), (name[0] + name, "Lee, Ann")] for name in names]
+    works += [[(f"{name} / {creator}.", creator)] for name in names for creator in ("Bo Roux", "Cy Dunn")]
+    with recorded_work(spark, event_dir) as done:
+        found = resolved(spark, [edition for work in works for edition in work])
+
+    assert found == sorted(sorted(title for title, _ in work) for work in works)
+    letters = 2 * len(names) * length
+    assert done.total("shuffle.write.recordsWritten") < 1.1 * letters
+    assert done.records("Written") < 0.1 * letters
+
+
 def test_precision_and_recall_on_labelled_pairs(spark):
     draw, work_of, editions = random.Random(4), {}, []
     # Made-up works, each written in four house styles and twice more with a typing slip anywhere.
